@@ -1,0 +1,96 @@
+"""Loading raw daily files into typed feed tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from watchbook.operators import ingest
+from watchbook.schema import FEED_FILE, FEEDS, FILE_PATH, table_columns
+from watchbook.sources import raw_files
+from watchbook.sources.stored_table import StoredTable
+
+
+class RejectedFileError(ValueError):
+    """A strict load met a file that does not parse in full."""
+
+
+class FeedStore:
+    """One typed table per feed, a quarantine of rejected files and the receipts of loaded ones.
+
+    They are partitions of one table, so a load adds rows and their receipts in a single step and
+    can neither lose nor double a file when it is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._table = StoredTable(spark, path, partition_by=["section"])
+
+    def load(self, files: DataFrame, strict: bool = False, number: int | None = None) -> DataFrame:
+        """Load the files that were not accepted before, and return their receipts.
+
+        A rejected file is tried again by later loads, in case it was corrected. With ``strict``,
+        a rejected file fails the load before anything is written. ``number`` names a stream batch.
+        """
+        return self._load(self._not_loaded(files), strict, number)
+
+    def load_roots(self, *roots: str, strict: bool = False) -> DataFrame:
+        """Load lakes on disk without opening the files that were accepted before.
+
+        A root's position is its ``lake_id``, so give the roots in the same order every time.
+        """
+        listing = raw_files.list_lakes(self.spark, roots, raw_files.is_feed_file).files
+        return self._load(raw_files.with_content(self._not_loaded(listing)), strict, None)
+
+    def _not_loaded(self, files: DataFrame) -> DataFrame:
+        if not self._table.exists():
+            return files
+        loaded = self._section("accepted").selectExpr("lake_id", "feed AS folder", "file_name")
+        return files.join(loaded, list(FILE_PATH), "left_anti")
+
+    def _load(self, files: DataFrame, strict: bool, number: int | None) -> DataFrame:
+        if strict and (found := ingest.rejections(files).selectExpr(ingest.REJECTION_MESSAGE).first()):
+            raise RejectedFileError(found[0])
+        added = self._table.append(ingest.rows_and_receipts(files), number)
+        return added.where("section IN ('accepted', 'rejected')").select(
+            *FEED_FILE, "file_date", "md5", "n_rows", "reason"
+        )
+
+    def _section(self, name: str) -> DataFrame:
+        return self._table.read().where(f"section = '{name}'")
+
+    def feed(self, feed: str) -> DataFrame:
+        """The typed table of one feed; each row names the file and record that it came from."""
+        return self._section(feed).select("lake_id", "file_name", "record_no", *table_columns(feed))
+
+    def rows(self) -> DataFrame:
+        """The rows of all feeds."""
+        return self._table.read().where(f"section IN {FEEDS}").select(*ingest.RECORD_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Each rejected version of the files that are still not loaded, with reason and bytes."""
+        return (
+            self._section("rejected")
+            .select(*ingest.REJECTION_COLUMNS, "content")
+            .distinct()
+            .join(self._section("accepted").select(*FEED_FILE), list(FEED_FILE), "left_anti")
+        )
+
+
+def load_totals(receipts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Files and rows per lake and feed that ``receipts`` mention, added to ``earlier`` totals."""
+    counts = receipts.selectExpr(
+        "lake_id",
+        "feed",
+        "bigint(reason IS NULL) AS n_accepted",
+        "bigint(reason IS NOT NULL) AS n_rejected",
+        "n_rows",
+        "if(reason IS NULL, file_date, NULL) AS last_file_date",
+    )
+    if earlier is not None:
+        touched = receipts.select("lake_id", "feed").distinct()
+        counts = counts.unionByName(earlier.join(touched, ["lake_id", "feed"], "left_semi"))
+    return counts.groupBy("lake_id", "feed").agg(
+        *[F.sum(name).alias(name) for name in ("n_accepted", "n_rejected", "n_rows")],
+        F.expr("max(last_file_date) AS last_file_date"),
+    )

@@ -1,0 +1,37 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchbook.sources import storage
+
+
+def _root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="watchbook-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        root = f"file://{own_folder}"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The URI of a folder in the workspace that nothing has used yet."""
+    return storage.join(storage.qualify(spark, _root(spark)), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a checkpoint that outlives the loss of any executor."""
+    _root(rows.sparkSession)
+    return rows.checkpoint()
