@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from watchbook.days import as_day, day_of_file, days_between
 from watchbook.jobs.publish import publish_root
 from watchbook.jobs.refile import guard_status
-from watchbook.operators import audit, ingest, intake, schedule
-from watchbook.operators.advance import advance
-from watchbook.operators.feeds import calendar, stack_feeds, union_all
+from watchbook.operators import audit, draws, ingest, intake, schedule
+from watchbook.operators.advance import advance, complete_days
+from watchbook.operators.clients import sightings
+from watchbook.operators.feeds import calendar, filed_before, stack_feeds, union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
 from watchbook.sources import raw_files
@@ -95,7 +97,8 @@ def run_day(
     run = guard_day(lake, day, overwrite)
     if run.status != "written":
         return run
-    return replace(run, rows=run_range(lake, admissions, requests, run.day, run.day, policy, history))
+    rows = run_range(lake, admissions, requests, run.day, run.day, policy, history)
+    return replace(run, rows=rows)
 
 
 def run_and_publish(
@@ -132,6 +135,46 @@ def run_and_publish(
     return summary
 
 
+def run_intake_day(
+    lake: DayLake,
+    candidates: DataFrame,
+    day: date | str | None = None,
+    overwrite: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+    seed: int = draws.DEFAULT_SEED,
+    filed: Mapping[str, DataFrame] | None = None,
+) -> DayRun:
+    """Write a day at the target volumes from its candidates alone, without an inbox.
+
+    Candidates without a key get one, the quota is filled, and the day's control lookups are drawn
+    and answered; the unseen keys among them are those of candidates who were not admitted. History
+    comes from the lake unless ``filed`` supplies the feeds as tables.
+    """
+    run = guard_day(lake, day, overwrite)
+    if run.status != "written":
+        return run
+    day = run.day
+    inscription, consultation = (
+        filed_before(filed[feed], day) if filed else materialize(lake.history(feed, day))
+        for feed in ("inscription", "consultation")
+    )
+    known = sightings(inscription, consultation)
+    applicants = draws.assign_keys(
+        candidates.where(f"date_candidature = DATE '{day}'"),
+        "candidate_id",
+        union_all([known, candidates]),
+        seed,
+    )
+    events = materialize(
+        intake.intake_backfill(inscription, consultation, applicants, day, day, policy)
+    )
+    drawn = draws.sample_lookups(union_all([known, events]), applicants, day, policy, seed)
+    requests = materialize(drawn.withColumnRenamed("draw_no", "request_id"))
+    rows = materialize(complete_days(inscription, events, requests, day, day, policy))
+    lake.write_days(rows, [day])
+    return replace(run, rows=rows)
+
+
 def run_intake_range(
     lake: DayLake,
     inscription: DataFrame,
@@ -194,7 +237,7 @@ def run_branches(
 
 
 def run_branch_roots(
-    spark: SparkSession, roots: list[str], day: date, out: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, roots: Sequence[str], day: date, out: str, policy: Policy = DEFAULT_POLICY
 ) -> BranchRun:
     """:func:`run_branches` for lakes on disk. Files of ``day`` and later are not opened."""
 

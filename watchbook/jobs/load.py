@@ -49,8 +49,10 @@ class FeedStore:
         return files.join(loaded, list(FILE_PATH), "left_anti")
 
     def _load(self, files: DataFrame, strict: bool, number: int | None) -> DataFrame:
-        if strict and (found := ingest.rejections(files).selectExpr(ingest.REJECTION_MESSAGE).first()):
-            raise RejectedFileError(found[0])
+        if strict:
+            rejection = ingest.rejections(files).selectExpr(ingest.REJECTION_MESSAGE).first()
+            if rejection:
+                raise RejectedFileError(rejection[0])
         added = self._table.append(ingest.rows_and_receipts(files), number)
         return added.where("section IN ('accepted', 'rejected')").select(
             *FEED_FILE, "file_date", "md5", "n_rows", "reason"

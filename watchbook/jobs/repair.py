@@ -44,10 +44,10 @@ def repair_lakes(
 
     mended = StoredTable(spark, new_folder(spark, "mended")).replace(repair.mend_files(files))
     decisions = store("decisions", repair.settle_days(mended).where("action != 'kept'"))
-    decided = mended.join(decisions.select(*FEED_FILE, "action", "finding"), list(FEED_FILE), "left")
+    why = ("action", "finding")
+    decided = mended.join(decisions.select(*FEED_FILE, *why), list(FEED_FILE), "left")
     quarantine = store(
-        "quarantine",
-        decided.where("action IS NOT NULL").selectExpr(*_STORED_FILE, "content", "action", "finding"),
+        "quarantine", decided.where("action IS NOT NULL").selectExpr(*_STORED_FILE, "content", *why)
     )
     sound = decided.where("action IS NULL OR action = 'mended'").selectExpr(
         *_STORED_FILE, "coalesce(mended, content) AS content"
@@ -59,9 +59,8 @@ def repair_lakes(
     )
 
     layout = audit.feed_folders(files, folders)
-    new_folders = store(
-        "lake_folders", folders.unionByName(layout.selectExpr("lake_id", "feed AS folder")).distinct()
-    )
+    feed_folders = layout.selectExpr("lake_id", "feed AS folder")
+    new_folders = store("lake_folders", folders.unionByName(feed_folders).distinct())
     created = layout.where("NOT is_present").selectExpr(
         "lake_id", "feed", "'created_folder' AS action", "'missing_folder' AS finding"
     )

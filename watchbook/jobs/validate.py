@@ -34,7 +34,7 @@ class Validation:
 def validate_tables(tables: Tables, out: str, policy: Policy = DEFAULT_POLICY) -> Validation:
     """Check the three feed tables against all rules, and write the violating rows to ``out``."""
     tables.require(*FEEDS)
-    found = rules.all_violations(rules.judge_feeds(tables.feeds(), policy))
+    found = rules.all_violations(rules.flag_feeds(tables.feeds(), policy))
     stored = StoredTable(tables.spark, out).replace(found)
     return Validation(stored, rules.verdicts(stored, list(rules.RULES)))
 
@@ -68,7 +68,7 @@ def validate_files(
             parsed.where("section = 'rejected'").selectExpr(
                 *ingest.REJECTION_COLUMNS, "'parse' AS rule_id"
             ),
-            rules.all_violations(rules.judge_feeds(feeds, policy, ("lake_id", KEY))),
+            rules.all_violations(rules.flag_feeds(feeds, policy, ("lake_id", KEY))),
         ]
     )
     verdicts = rules.verdicts(found, FILE_CHECKS, per=["lake_id"])
@@ -90,13 +90,13 @@ class Quarantine:
         self._table = StoredTable(spark, path, partition_by=["verdict", "feed"])
 
     def split(self, feeds: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-        """Judge every row once against the unfiltered feeds; return the counts per filed day."""
-        judged = {
+        """Check every row once against the unfiltered feeds; return the counts per filed day."""
+        flagged = {
             feed: rules.with_broken_rules(rows, feed)
-            for feed, rows in rules.judge_feeds(feeds, policy).items()
+            for feed, rows in rules.flag_feeds(feeds, policy).items()
         }
         stored = self._table.replace(
-            stack_feeds(judged, "broken_rules").selectExpr(
+            stack_feeds(flagged, "broken_rules").selectExpr(
                 "*", "if(broken_rules IS NULL, 'clean', 'quarantined') AS verdict"
             )
         )

@@ -68,9 +68,20 @@ def advance(
         requests: Lookup requests, delivered at least once. They see their day's admissions but
             not its promotions.
     """
-    history = filed_before(history, first).select(*table_columns("inscription"))
     events = materialize(day_events(history, admissions, first, last, policy))
+    return complete_days(history, events, requests, first, last, policy)
+
 
+def complete_days(
+    history: DataFrame,
+    events: DataFrame,
+    requests: DataFrame,
+    first: date,
+    last: date,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Stack a range's ``inscription`` rows with the delistings and answers that go with them."""
+    history = filed_before(history, first).select(*table_columns("inscription"))
     is_promotion = f"statut = '{LISTED}' AND type_incident = '{PAYMENT}'"
     register = history.selectExpr("*", "0 AS days_hidden").unionByName(
         events.selectExpr("*", f"if({is_promotion}, 1, 0) AS days_hidden")

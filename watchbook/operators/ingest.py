@@ -1,6 +1,6 @@
 """Loading raw daily files into rows, either strictly or forgivingly.
 
-Both ways discard the header unchecked and bind fields to columns by position. A file is judged and
+Both ways discard the header unchecked and bind fields to columns by position. A file is checked and
 expanded in the task that reads it, so loading needs no shuffle.
 """
 
@@ -109,7 +109,8 @@ def usable_rows(files: DataFrame) -> DataFrame:
         .where(F.array_size("fields") == expected_width())
         .withColumns(bind_fields(F.col("fields")))
     )
-    return decode_rows(records, strict=False).where("NOT has_bad_date").drop("fields", "has_bad_date")
+    decoded = decode_rows(records, strict=False)
+    return decoded.where("NOT has_bad_date").drop("fields", "has_bad_date")
 
 
 def rows_and_receipts(files: DataFrame) -> DataFrame:

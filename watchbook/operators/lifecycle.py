@@ -207,7 +207,7 @@ def delisting_survival(
     """
     cases = client_days(
         listing_events(inscription).where(f"date_inscription <= DATE '{through}'"),
-        radiation.where(f"date_radiation > date_inscription AND date_radiation <= DATE '{through}'"),
+        radiation.where(f"date_radiation BETWEEN date_inscription + 1 AND DATE '{through}'"),
     ).selectExpr(
         f"stack(2, '{PAYMENT}', is_payment, '{OVER_INDEBTED}', is_over_indebted)"
         " AS (type_incident, is_case)",

@@ -23,7 +23,7 @@ HORIZON_DAYS = 60
 
 
 def _lookup_days(newest: int, oldest: int) -> str:
-    """On how many days of a span the client was looked up, capped to keep probes from dominating."""
+    """On how many days of a span the client was looked up; four or more count alike."""
     span = (1 << (oldest + 1)) - (1 << newest)
     return f"least(bit_count(recent_days & {span}L), 4)"
 

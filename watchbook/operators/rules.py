@@ -26,7 +26,7 @@ from watchbook.schema import KEY, LISTED, PAYMENT, WATCHED
 
 
 class Rule(NamedTuple):
-    """The feed whose rows a rule judges, and what it demands of them."""
+    """The feed whose rows a rule applies to, and what it demands of them."""
 
     feed: str
     demand: str
@@ -57,12 +57,12 @@ ROW_FAULTS = {
 
 
 def rules_of(feed: str) -> list[str]:
-    """The ids of the rules that judge a feed."""
+    """The ids of the rules that apply to a feed."""
     return [rule_id for rule_id, rule in RULES.items() if rule.feed == feed]
 
 
 def breaks_any(feed: str) -> str:
-    """SQL that is true for a judged row that breaks one of its feed's rules."""
+    """SQL that is true for a flagged row that breaks one of its feed's rules."""
     return f"({' OR '.join(rules_of(feed))})"
 
 
@@ -71,7 +71,7 @@ def _with_row_faults(rows: DataFrame, feed: str) -> DataFrame:
     return rows.selectExpr("*", *flags)
 
 
-def judge_inscription(
+def flag_inscription(
     inscription: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """Every row with the flags R1 to R3. Only payment listings are shuffled.
@@ -105,7 +105,7 @@ def judge_inscription(
     return _with_row_faults(promotions.unionByName(others), "inscription")
 
 
-def judge_radiation(
+def flag_radiation(
     radiation: DataFrame, inscription: DataFrame, by: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """Every delisting with the flags R4 to R6."""
@@ -130,45 +130,45 @@ def judge_radiation(
     return _with_row_faults(matched, "radiation")
 
 
-def judge_consultation(consultation: DataFrame) -> DataFrame:
+def flag_consultation(consultation: DataFrame) -> DataFrame:
     """Every lookup with the flags R7 to R10. No shuffle, so it also works on a stream."""
     return _with_row_faults(consultation, "consultation")
 
 
-def judge_feeds(
+def flag_feeds(
     feeds: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, by: Sequence[str] = (KEY,)
 ) -> dict[str, DataFrame]:
     """All three feeds with their flags."""
     return {
-        "consultation": judge_consultation(feeds["consultation"]),
-        "inscription": judge_inscription(feeds["inscription"], policy, by),
-        "radiation": judge_radiation(feeds["radiation"], feeds["inscription"], by),
+        "consultation": flag_consultation(feeds["consultation"]),
+        "inscription": flag_inscription(feeds["inscription"], policy, by),
+        "radiation": flag_radiation(feeds["radiation"], feeds["inscription"], by),
     }
 
 
-def with_broken_rules(judged: DataFrame, feed: str) -> DataFrame:
+def with_broken_rules(flagged: DataFrame, feed: str) -> DataFrame:
     """Replace a feed's flags with the array ``broken_rules``, which is null for a clean row."""
     ids = ", ".join(f"if({rule_id}, '{rule_id}', NULL)" for rule_id in rules_of(feed))
     broken = f"if({breaks_any(feed)}, split(concat_ws(',', {ids}), ','), NULL) AS broken_rules"
-    return judged.selectExpr("*", broken).drop(*rules_of(feed))
+    return flagged.selectExpr("*", broken).drop(*rules_of(feed))
 
 
-def rule_breakers(judged: DataFrame, feed: str) -> DataFrame:
+def rule_breakers(flagged: DataFrame, feed: str) -> DataFrame:
     """The rows that break a rule, once each, with their ``broken_rules``."""
-    return with_broken_rules(judged.where(breaks_any(feed)), feed)
+    return with_broken_rules(flagged.where(breaks_any(feed)), feed)
 
 
-def violations(judged: DataFrame, feed: str) -> DataFrame:
-    """One row per judged row and ``rule_id`` that it breaks."""
-    return rule_breakers(judged, feed).selectExpr(
+def violations(flagged: DataFrame, feed: str) -> DataFrame:
+    """One row per flagged row and ``rule_id`` that it breaks."""
+    return rule_breakers(flagged, feed).selectExpr(
         "explode_outer(broken_rules) AS rule_id", "* EXCEPT (broken_rules)"
     )
 
 
-def all_violations(judged: Mapping[str, DataFrame]) -> DataFrame:
-    """The violations of several judged feeds in one frame, each with its ``feed``."""
+def all_violations(flagged: Mapping[str, DataFrame]) -> DataFrame:
+    """The violations of several flagged feeds in one frame, each with its ``feed``."""
     return union_all(
-        violations(rows, feed).withColumn("feed", F.lit(feed)) for feed, rows in judged.items()
+        violations(rows, feed).withColumn("feed", F.lit(feed)) for feed, rows in flagged.items()
     )
 
 
@@ -181,10 +181,10 @@ def violations_of(
     if rule_id in ROW_FAULTS:
         return rows.where(ROW_FAULTS[rule_id])
     if feed == "inscription":
-        judged = judge_inscription(rows, policy)
+        flagged = flag_inscription(rows, policy)
     else:
-        judged = judge_radiation(rows, feeds["inscription"])
-    return judged.where(rule_id).select(*rows.columns)
+        flagged = flag_radiation(rows, feeds["inscription"])
+    return flagged.where(rule_id).select(*rows.columns)
 
 
 def verdicts(found: DataFrame, checks: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

@@ -97,7 +97,7 @@ def first_promotions(
             for the whole range.
 
     Returns:
-        The columns ``by``, ``date_surveillance``, ``due_date`` and the client's first ``listed_on``.
+        The columns ``by``, ``date_surveillance``, ``due_date`` and the first ``listed_on``.
     """
     in_order = Window.partitionBy(*by).orderBy("date_surveillance")
     whole_client = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

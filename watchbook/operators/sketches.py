@@ -49,13 +49,12 @@ def client_pool_sizes(sketches: DataFrame) -> DataFrame:
 def listing_age_quantiles(consultation: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per month, how old the listings reported to lenders were; rank error ``1 / accuracy``."""
     return (
-        consultation.where(
-            f"statut = '{LISTED}' AND date_consultation IS NOT NULL AND date_inscription IS NOT NULL"
-        )
+        consultation.where(f"statut = '{LISTED}'")
         .selectExpr(
             "trunc(file_date, 'month') AS month",
             "datediff(date_consultation, date_inscription) AS age",
         )
+        .where("age IS NOT NULL")
         .groupBy("month")
         .agg(
             F.expr("count(*) AS n_lookups"),

@@ -52,8 +52,9 @@ def merged_store(uploads: DataFrame, remote: DataFrame) -> DataFrame:
 
 def upload_manifest(store: DataFrame, uploads: DataFrame, before: DataFrame) -> DataFrame:
     """Size and digest of every path of ``store``, and what ``uploads`` did to it."""
+    description = ("bigint(length(content)) AS size_bytes", "md5(content) AS md5")
     mentions = [
-        store.selectExpr(*FILE_PATH, "bigint(length(content)) AS size_bytes", "md5(content) AS md5"),
+        store.selectExpr(*FILE_PATH, *description),
         uploads.selectExpr(*FILE_PATH, "true AS was_uploaded"),
         before.selectExpr(*FILE_PATH, "true AS was_there"),
     ]

@@ -35,7 +35,8 @@ counted AS (
 records AS (
     SELECT lake_id, feed, file_name, file_date, names, record_no,
            if(record = '', [], list_transform(
-               regexp_extract_all(',' || record, ',({_FIELD})', 1), lambda f: {_UNQUOTED})) AS fields
+               regexp_extract_all(',' || record, ',({_FIELD})', 1), lambda f: {_UNQUOTED}
+           )) AS fields
     FROM (SELECT *, regexp_extract(unnest(ended), '{_RECORD}', 1) AS record,
                  generate_subscripts(ended, 1) - 1 AS record_no
           FROM (SELECT *, list_filter(regexp_extract_all(text, '{_RECORD}'), lambda r: r != '')

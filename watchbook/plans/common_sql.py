@@ -56,9 +56,11 @@ def answers(questions: str, events: str, visible: str = "true") -> str:
     FROM (
         SELECT q.*,
                max([e.date_inscription, coalesce(e.date_surveillance, DATE '-infinity')]) FILTER (
-                   e.statut = 'INSCRIT' AND e.date_inscription <= q.date_consultation) AS listing,
+                   e.statut = 'INSCRIT' AND e.date_inscription <= q.date_consultation
+               ) AS listing,
                max(e.date_surveillance) FILTER (
-                   e.statut = 'SURVEILLANCE' AND e.date_surveillance <= q.date_consultation) AS watch
+                   e.statut = 'SURVEILLANCE' AND e.date_surveillance <= q.date_consultation
+               ) AS watch
         FROM {questions} q LEFT JOIN {events} e ON e.cle_bdf = q.cle_bdf AND {visible}
         GROUP BY ALL)"""
 

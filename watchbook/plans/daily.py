@@ -47,6 +47,13 @@ def daily_run_and_publish(spark: SparkSession, sf_dir: str, day: date = RUN_DAY)
     return daily.run_and_publish(lake, remote, *_inbox(tables), day, history=tables["inscription"])
 
 
+def daily_intake_run(spark: SparkSession, sf_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """Write a day from candidates: fill its quota, then draw and answer its control lookups."""
+    tables = Tables(spark, sf_dir)
+    lake = CsvLake(spark, new_folder(spark, "lake"))
+    return daily.run_intake_day(lake, tables["candidates"], day, filed=tables.feeds()).rows
+
+
 def register_backfill(
     spark: SparkSession,
     sf_dir: str,

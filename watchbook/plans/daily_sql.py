@@ -57,7 +57,8 @@ def register_rows(first: str, last: str, order: str = "big", on_time_only: bool
     FROM (SELECT 'consultation' AS feed, date_consultation AS file_date, * FROM answered
           UNION ALL BY NAME SELECT 'inscription' AS feed, * FROM promoted
           UNION ALL BY NAME SELECT 'inscription' AS feed, * FROM admitted
-          UNION ALL BY NAME SELECT 'radiation' AS feed, date_radiation AS file_date, * FROM delisted)
+          UNION ALL BY NAME
+          SELECT 'radiation' AS feed, date_radiation AS file_date, * FROM delisted)
     WHERE file_date BETWEEN DATE '{first}' AND DATE '{last}'
     """
 
@@ -86,8 +87,8 @@ FROM sizes
 
 DAILY_RUN_FROM_FILES = f"""
 WITH lines AS (
-    SELECT *, {real_date("date_surveillance")} AS watched, {real_date("date_inscription")} AS listed,
-           DATE '2025-11-14' AS day
+    SELECT *, {real_date("date_surveillance")} AS watched,
+           {real_date("date_inscription")} AS listed, DATE '2025-11-14' AS day
     FROM ({SCAN_FEED_LENIENT}) WHERE feed = 'inscription'),
 history AS (
     SELECT * FROM lines

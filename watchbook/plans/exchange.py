@@ -1,4 +1,4 @@
-"""Queries that move data between raw files, typed tables and the remote store."""
+"""Queries that move data between raw files and typed tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.jobs import refile
 from watchbook.jobs.load import FeedStore
-from watchbook.jobs.publish import RemoteStore
-from watchbook.operators import feeds, ingest, uploads
+from watchbook.operators import feeds, ingest
 from watchbook.sources.lake import CsvLake, ParquetLake
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
@@ -80,27 +79,3 @@ def compact_feeds(spark: SparkSession, sf_dir: str, out: str | None = None) -> D
     tables = Tables(spark, sf_dir)
     events = feeds.compact_events(tables["inscription"], tables["radiation"])
     return StoredTable(spark, out or new_folder(spark, "compacted")).replace(events)
-
-
-def _remote_store(tables: Tables, out: str | None) -> RemoteStore:
-    path = out or new_folder(tables.spark, "remote")
-    return RemoteStore(tables.spark, path, initial=tables["published_files"])
-
-
-def publish_lake(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Upload every readable lake file, and describe each path of the remote store afterwards."""
-    tables = Tables(spark, sf_dir)
-    return _remote_store(tables, out).upload(tables["lake_files"]).manifest
-
-
-def gated_publish(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Audit and validate every lake, and upload only those that pass both."""
-    tables = Tables(spark, sf_dir)
-    store = _remote_store(tables, out)
-    return store.upload_sound_lakes(tables["lake_files"], tables["lake_folders"])
-
-
-def publish_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the paths on which the lakes and the remote store disagree."""
-    tables = Tables(spark, sf_dir)
-    return uploads.drift(tables["lake_files"], tables["published_files"])

@@ -1,4 +1,4 @@
-"""Loading, exporting and uploading, stated in DuckDB SQL."""
+"""Loading and exporting, stated in DuckDB SQL."""
 
 from watchbook.plans.audit_sql import FILES, real_date
 from watchbook.plans.common_sql import CSV_HEADER, CSV_LINE, FEED_NAMES, STACKED, days
@@ -9,7 +9,8 @@ _DATE_COLUMNS = ("date_consultation", "date_surveillance", "date_inscription", "
 
 def _bound(names: tuple[str, ...], sql_type: str) -> str:
     return ", ".join(
-        f"nullif(fields[list_position(names, '{name}')], '')::{sql_type} AS {name}" for name in names
+        f"nullif(fields[list_position(names, '{name}')], '')::{sql_type} AS {name}"
+        for name in names
     )
 
 
@@ -50,9 +51,13 @@ FROM lines WHERE line_no > 1 AND len(fields) >= len(names)
 """
 
 _DECODED = ", ".join(f"{real_date(name)} AS {name}" for name in _DATE_COLUMNS)
-_ANY_BAD = " OR ".join(f"t.{n} IS NOT NULL AND {real_date('t.' + n)} IS NULL" for n in _DATE_COLUMNS)
+_ANY_BAD = " OR ".join(
+    f"t.{name} IS NOT NULL AND {real_date('t.' + name)} IS NULL" for name in _DATE_COLUMNS
+)
 
-DECODE_FEED = f"SELECT * REPLACE ({_DECODED}), {_ANY_BAD} AS has_bad_date FROM ({SCAN_FEED_LENIENT}) t"
+DECODE_FEED = f"""
+SELECT * REPLACE ({_DECODED}), {_ANY_BAD} AS has_bad_date FROM ({SCAN_FEED_LENIENT}) t
+"""
 
 ENCODE_FEED = f"WITH {STACKED} SELECT feed, file_date, {CSV_LINE} AS line FROM stacked"
 
@@ -65,6 +70,10 @@ FROM (SELECT * FROM calendar, {FEED_NAMES}) LEFT JOIN lines USING (feed, file_da
 GROUP BY feed, file_date
 """
 
+_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in _TEXT_COLUMNS)
+
+SCAN_FEED = f"WITH {STACKED} SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM stacked"
+
 _OFFERED = f"offered AS (FROM reissued_rows SEMI JOIN {FEED_NAMES} USING (feed))"
 
 WRITE_DAYS_GUARDED = f"""
@@ -101,23 +110,3 @@ SELECT * EXCLUDE (file_date, date_consultation),
        min(file_date) AS first_file_date, max(file_date) AS last_file_date, count(*) AS n_copies
 FROM stacked WHERE feed != 'consultation' GROUP BY ALL
 """
-
-PUBLISH_LAKE = """
-SELECT lake_id, folder, file_name,
-       CASE WHEN l.content IS NULL THEN 'kept'
-            WHEN r.modified_at IS NULL THEN 'added' ELSE 'replaced' END AS action,
-       octet_length(coalesce(l.content, r.content)) AS size_bytes,
-       md5(coalesce(l.content, r.content)) AS md5
-FROM (FROM lake_files WHERE content IS NOT NULL) l
-FULL JOIN published_files r USING (lake_id, folder, file_name)
-"""
-
-PUBLISH_DRIFT = """
-SELECT lake_id, folder, file_name,
-       CASE WHEN r.modified_at IS NULL THEN 'only_local'
-            WHEN l.modified_at IS NULL THEN 'only_remote'
-            WHEN l.content != r.content THEN 'different' ELSE 'unreadable' END AS drift,
-       octet_length(l.content) AS local_bytes, octet_length(r.content) AS remote_bytes
-FROM lake_files l FULL JOIN published_files r USING (lake_id, folder, file_name)
-WHERE (l.content = r.content) IS NOT TRUE
-"""

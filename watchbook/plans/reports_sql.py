@@ -142,7 +142,8 @@ sizes AS (
     GROUP BY ALL),
 compared AS (
     SELECT *, (SELECT if(count(*) = 5, median(n_rows), NULL)::BIGINT FROM sizes e
-               WHERE e.feed = s.feed AND s.file_date - e.file_date IN (7, 14, 21, 28, 35)) AS baseline
+               WHERE e.feed = s.feed
+                 AND s.file_date - e.file_date IN (7, 14, 21, 28, 35)) AS baseline
     FROM sizes s)
 SELECT *, CASE WHEN baseline IS NULL THEN 'no_baseline' WHEN n_rows < baseline / 2 THEN 'low'
                WHEN n_rows > baseline * 2 THEN 'high' ELSE 'normal' END AS verdict

@@ -30,21 +30,21 @@ def quarantine_rule_breakers(spark: SparkSession, sf_dir: str, out: str | None =
 
 def inscription_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each watch or listing once per rule that it breaks."""
-    judged = rules.judge_inscription(Tables(spark, sf_dir)["inscription"])
-    return rules.violations(judged, "inscription")
+    flagged = rules.flag_inscription(Tables(spark, sf_dir)["inscription"])
+    return rules.violations(flagged, "inscription")
 
 
 def delisting_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each delisting once per rule that it breaks."""
     tables = Tables(spark, sf_dir)
-    judged = rules.judge_radiation(tables["radiation"], tables["inscription"])
-    return rules.violations(judged, "radiation")
+    flagged = rules.flag_radiation(tables["radiation"], tables["inscription"])
+    return rules.violations(flagged, "radiation")
 
 
 def lookup_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each recorded lookup once per rule that it breaks."""
-    judged = rules.judge_consultation(Tables(spark, sf_dir)["consultation"])
-    return rules.violations(judged, "consultation")
+    flagged = rules.flag_consultation(Tables(spark, sf_dir)["consultation"])
+    return rules.violations(flagged, "consultation")
 
 
 def key_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The business rules, stated in DuckDB SQL."""
 
-from watchbook.plans.audit_sql import AUDIT_LAKE, FOLDERS
+from watchbook.plans.audit_sql import FOLDERS
 from watchbook.plans.common_sql import EVENTS, IS_LISTING, STACKED
 from watchbook.plans.exchange_sql import INGEST_LAKE, INGEST_REJECTIONS
 
@@ -87,22 +87,6 @@ LEFT JOIN found USING (lake_id, rule_id)
 GROUP BY lake_id, rule_id
 """
 
-GATED_PUBLISH = f"""
-WITH gate AS (
-    SELECT lake_id, lake_id NOT IN (SELECT lake_id FROM ({AUDIT_LAKE})) AS audit_passed,
-           bool_and(passed) AS rules_passed
-    FROM ({VALIDATE_LAKE_FILES}) GROUP BY lake_id),
-sent AS (
-    FROM lake_files JOIN gate USING (lake_id)
-    WHERE audit_passed AND rules_passed AND content IS NOT NULL),
-store AS (
-    SELECT lake_id, file_name, l.content AS uploaded, coalesce(l.content, r.content) AS content
-    FROM sent l FULL JOIN published_files r USING (lake_id, folder, file_name))
-SELECT gate.*, count(uploaded) AS n_uploaded, count(file_name) AS n_remote_files,
-       coalesce(sum(octet_length(content)), 0)::BIGINT AS remote_bytes
-FROM gate LEFT JOIN store USING (lake_id) GROUP BY ALL
-"""
-
 _BREAKS_ANY = " OR ".join(
     f"(feed = '{feed}' AND {fault})" for feed in FAULTS for fault in FAULTS[feed].values()
 )

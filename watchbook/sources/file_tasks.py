@@ -72,12 +72,21 @@ def copy_files(listing: Batches, destination: str) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("md5", pa.array(map(copy, batch.to_pylist()), pa.string()))
 
 
+def save_files(files: Batches, root: str) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``content`` to its path below ``root``, and pass on the other columns."""
+    for batch in files:
+        for folder, name, content in zip(batch["folder"], batch["file_name"], batch["content"]):
+            with storage.create_file(storage.join(root, folder.as_py(), name.as_py())) as sink:
+                sink.write(content.as_buffer())
+        yield batch.drop_columns("content")
+
+
 def encode_csv(sink: pa.NativeFile, columns: Sequence[str], pieces: Batches) -> int:
     """Write a header and each row's finished ``line``; return the length of the header."""
     header = sink.write(",".join(columns).encode() + b"\r\n")
     for piece in pieces:
-        lines = piece["line"].cast(pa.string())
-        sink.write(pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_buffer())
+        lines = pa.ListArray.from_arrays([0, len(piece)], piece["line"].cast(pa.string()))
+        sink.write(pc.binary_join(lines, "")[0].as_buffer())
     return header
 
 

@@ -171,13 +171,14 @@ class DayLake(ABC):
         file = ("file_date", "folder", "part")
         content = [name for name in entries.columns if name not in (*file, "n_parts")]
         suffix = "if(part = 0, '', format_string('.part-%05d', part))"
+        path = f"concat(folder, '/', file_date, {suffix}, '{self.extension}') AS path"
         write = partial(
             file_tasks.write_files, root=self.root, columns=FEED_COLUMNS, encode=self._encode
         )
         return materialize(
             entries.repartition(*file)
             .sortWithinPartitions(*file, *content)
-            .selectExpr("*", f"concat(folder, '/', file_date, {suffix}, '{self.extension}') AS path")
+            .selectExpr("*", path)
             .mapInArrow(write, f"{ddl(_SLOT)}, n_rows long, header_bytes long, body_bytes long")
         )
 

@@ -103,3 +103,13 @@ def copied_to(listing: DataFrame, destination: str) -> DataFrame:
     target = storage.qualify(listing.sparkSession, destination)
     schema = StructType(list(listing.schema)).add("md5", "string")
     return listing.mapInArrow(partial(file_tasks.copy_files, destination=target), schema)
+
+
+def save_lake(lake: Lakes, root: str) -> None:
+    """Write the readable files and the folders of one lake below ``root``."""
+    root = storage.qualify(lake.files.sparkSession, root)
+    for (folder,) in lake.folders.select("folder").toLocalIterator():
+        storage.make_folder(storage.join(root, folder))
+    readable = lake.files.where("content IS NOT NULL").select("folder", "file_name", "content")
+    save = partial(file_tasks.save_files, root=root)
+    readable.mapInArrow(save, "folder string, file_name string").count()

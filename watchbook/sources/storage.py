@@ -63,6 +63,8 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 def join(root: str, *names: str) -> str:
     """The URI of ``names`` below ``root``; an empty name stands for the folder itself."""
+    if any(".." in name.split("/") for name in names):
+        raise ValueError(f"{names} leads out of {root}")
     return "/".join([root, *filter(None, names)])
 
 

@@ -71,11 +71,10 @@ class DelistingMatch(StreamJob):
         listings = listing_events(inscription).selectExpr(
             KEY, "date_inscription", "file_date AS listing_filed"
         )
-        delistings = radiation.selectExpr(
-            KEY, "date_inscription", "file_date", "datediff(date_radiation, date_inscription) AS delay"
-        ).where(f"delay BETWEEN {least} AND {most}")
+        delay = F.datediff("date_radiation", "date_inscription")
+        delistings = radiation.withColumn("delay", delay).where(delay.between(least, most))
         delays = range(least, most + 1)
-        each_delay = ", ".join(f"{delay}, filed_{delay}" for delay in delays)
+        each_delay = ", ".join(f"{d}, filed_{d}" for d in delays)
         matches = (
             union_all([listings, delistings])
             .where(HAS_KEY)

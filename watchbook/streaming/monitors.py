@@ -27,7 +27,7 @@ class RuleMonitor(StreamJob):
     """Appends lookups that break a rule to ``alerts``, and keeps ``counts`` per filed day."""
 
     def __init__(self, consultation: DataFrame, folder: str):
-        super().__init__(rules.judge_consultation(consultation), folder)
+        super().__init__(rules.flag_consultation(consultation), folder)
         self.alerts = self._table("alerts")
         self.counts = self._table("counts")
 
@@ -36,7 +36,8 @@ class RuleMonitor(StreamJob):
         added = batch.selectExpr(
             "file_date", *[f"bigint({sql}) AS {name}" for name, sql in _LOOKUP_COUNTS.items()]
         )
-        days = union_all(filter(None, [added, self.counts.read_before(number)])).groupBy("file_date")
+        earlier = self.counts.read_before(number)
+        days = union_all(filter(None, [added, earlier])).groupBy("file_date")
         self.counts.replace(days.agg(*[F.sum(name).alias(name) for name in _LOOKUP_COUNTS]), number)
 
 
