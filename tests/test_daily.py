@@ -151,6 +151,8 @@ def test_branches_on_disk_tolerate_damage(spark, tmp_path):
     assert files_in(tmp_path / "out" / "lakes") == {
         "0/inscription/2025-02-04.csv": HEADERS["inscription"] + promotion,
         "0/radiation/2025-02-04.csv": HEADERS["radiation"],
+        "1/inscription/2025-02-04.csv": HEADERS["inscription"],
+        "1/radiation/2025-02-04.csv": HEADERS["radiation"],
     }
 
 

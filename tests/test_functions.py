@@ -14,7 +14,7 @@ from tests.odd_tables import ODD_TEXT
 from tests.support import bag, frame
 from watchbook import Policy
 from watchbook.days import as_day, day_of_file, days_between
-from watchbook.functions import csv_text, dates, hashing, keys
+from watchbook.functions import csv_text, dates, feed_records, hashing, keys
 from watchbook.operators import feeds
 
 
@@ -106,6 +106,16 @@ def test_only_real_padded_dates_are_dates(spark):
     assert [day_of_file(f"{text}.csv") for text in good + bad] == [d for (d,) in parsed[:-1]]
 
 
+def test_the_one_pass_check_vouches_for_no_false_date(spark):
+    texts = [f"2025-{month:02d}-{day:02d}" for month in range(14) for day in range(33)]
+    files = [("radiation", text, f"header\r\nA,{text},,B\r\n") for text in texts]
+    vouched = frame(spark, "feed string, day string, text string", files).where(
+        feed_records.is_plainly_sound(F.col("text"))
+    )
+    year = days_between(date(2025, 1, 1), date(2025, 12, 31))
+    assert [row.day for row in vouched.collect()] == list(map(str, year))
+
+
 def test_day_arguments():
     assert as_day(None) == date.today()
     for wrong in ("2025-1-5", "20250105", "2025-13-01"):

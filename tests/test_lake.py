@@ -1,11 +1,13 @@
 """Writing, reading and replacing whole days. The damaged files are made up for these tests."""
 
 import pytest
+from pyspark import TaskContext
 
 from tests.odd_tables import ODD_TEXT
 from tests.support import HEADERS, bag, day, files_in, frame, put_files, stamps_in
 from watchbook.jobs import refile
 from watchbook.jobs.audit import Audit
+from watchbook.sources import file_tasks
 from watchbook.sources.lake import CsvLake, ParquetLake
 
 FIRST, SECOND, THIRD = day("01-01"), day("01-02"), day("01-03")
@@ -44,6 +46,22 @@ def test_a_large_day_is_split_and_can_shrink_again(spark, tmp_path, make_lake):
     assert bag(lake.read_stacked()) == bag(fewer)
 
 
+def test_tasks_that_are_lost_while_writing_do_no_harm(spark, tmp_path):
+    def fails_at_first(sink, columns, rows):
+        header = file_tasks.encode_csv(sink, columns, rows)
+        if len(rows) > 0 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+        return header
+
+    class FlakyLake(CsvLake):
+        _encode = staticmethod(fails_at_first)
+
+    rows = stacked(spark, *[(feed, on, "A") for feed in HEADERS for on in (FIRST, THIRD)])
+    for name, make_lake in (("flaky", FlakyLake), ("steady", CsvLake)):
+        make_lake(spark, tmp_path / name).write_days(rows, [FIRST, SECOND, THIRD])
+    assert files_in(tmp_path / "flaky") == files_in(tmp_path / "steady")
+
+
 def test_a_split_day_measures_and_audits_like_one_file(spark, tmp_path):
     rows = stacked(spark, *[("radiation", FIRST, str(n)) for n in range(30)])
     split = CsvLake(spark, tmp_path / "split", rows_per_file=10)

@@ -27,9 +27,9 @@ def plan_of(spark, odd_dir, capsys):
         ("scan_feed_lenient", 0),
         ("missing_days", 1),
         ("promotion_calendar", 1),
-        ("lookup_answer_audit", 2),
-        ("inscription_rule_violations", 2),
-        ("status_as_of", 3),
+        ("lookup_answer_audit", 1),
+        ("inscription_rule_violations", 1),
+        ("status_as_of", 1),
         ("status_transitions", 3),
     ],
 )

@@ -1,5 +1,8 @@
 """Auditing, loading, repairing and uploading lakes. All damage is made up for these tests."""
 
+import csv
+import io
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -12,6 +15,7 @@ from watchbook.jobs.load import FeedStore, RejectedFileError
 from watchbook.jobs.repair import repair_lakes
 from watchbook.operators import catalog
 from watchbook.sources import raw_files
+from watchbook.sources.lake import CsvLake
 from watchbook.sources.tables import Tables
 
 LOOKUPS = HEADERS["consultation"]
@@ -78,12 +82,40 @@ def test_empty_folders_pass_and_an_absent_root_does_not(spark, tmp_path):
 def test_a_file_that_vanishes_after_listing_is_unreadable(spark, tmp_path):
     put_files(tmp_path / "lake", {"radiation/2025-01-01.csv": b"a"})
     listing = raw_files.list_lakes(spark, [tmp_path / "lake"]).files
+    files = raw_files.read_lakes(spark, [tmp_path / "lake"]).files
     (tmp_path / "lake/radiation/2025-01-01.csv").unlink()
-    assert bag(raw_files.with_content(listing).select("content")) == {(None,): 1}
+    assert bag(files.select("content")) == {(None,): 1}
     assert bag(raw_files.copied_to(listing, tmp_path / "copy").select("md5")) == {(None,): 1}
     assert files_in(tmp_path) == {}
 
 
+def test_large_files_are_cut_only_between_records(spark, tmp_path, monkeypatch):
+    def records(content):
+        return list(csv.reader(io.StringIO(content.decode(), newline="")))[1:]
+
+    monkeypatch.setattr(raw_files, "BYTES_PER_TASK", 64)
+    pick = random.Random(1).choices
+    texts = ["".join(["header\r\n", *pick('éa,,"\r\n\n', k=300)]) for _ in range(8)]
+    contents = {f"radiation/{day('01-01', n)}.csv": text.encode() for n, text in enumerate(texts)}
+    pieces = raw_files.read_feed_files(spark, [put_files(tmp_path, contents)]).files.collect()
+    assert len(pieces) > 2 * len(contents)
+    for path, content in contents.items():
+        own = [piece for piece in sorted(pieces) if f"radiation/{piece.file_name}".startswith(path)]
+        assert [record for piece in own for record in records(piece.content)] == records(content)
+
+
+def test_a_large_file_is_audited_scanned_and_loaded_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "BYTES_PER_TASK", 1000)
+    contents = {f"{feed}/2025-01-01.csv": header for feed, header in HEADERS.items()}
+    contents["consultation/2025-01-01.csv"] += LOOKUP * 100
+    root = put_files(tmp_path / "lake", contents)
+    assert Audit.of_roots(spark, root).passed()
+    assert CsvLake(spark, root).read("consultation").count() == 100
+    store = FeedStore(spark, tmp_path / "store")
+    assert store.load_roots(root).count() > len(contents)
+    assert (store.load_roots(root).count(), store.rows().count()) == (0, 100)
+
+
 def test_loading_again_adds_only_what_was_corrected(spark, damaged, tmp_path):
     store = FeedStore(spark, tmp_path / "store")
     with pytest.raises(RejectedFileError):
@@ -165,6 +197,9 @@ def test_repairs_worked_by_hand(spark, tmp_path):
         "consultation/2025-01-03.csv": LOOKUP + b"\r\ncut,short\r\nB,,,,,\r\n",
         "consultation/2025-01-04.csv": LOOKUPS,
         "consultation/2025-01-04_v2.csv": LOOKUPS + LOOKUP,
+        "consultation/2025-01-05.csv": LOOKUPS,
+        "consultation/2025-01-05.part-00001.csv": LOOKUPS + LOOKUP,
+        "consultation/2025-01-05_copy.csv": LOOKUPS + LOOKUP,
         "consultation/notes.csv": b"anything",
         "inscription/2025-02-03.csv": events + watch,
         "inscription/2025-02-04.csv": None,
@@ -179,6 +214,8 @@ def test_repairs_worked_by_hand(spark, tmp_path):
         "consultation/2025-01-02.csv": LOOKUPS + 'A,2025-01-02,"É,1",,\r\n'.encode(),
         "consultation/2025-01-03.csv": LOOKUPS + LOOKUP + b"B,,,,\r\n",
         "consultation/2025-01-04_v2.csv": LOOKUPS + LOOKUP,
+        "consultation/2025-01-05.csv": LOOKUPS,
+        "consultation/2025-01-05.part-00001.csv": LOOKUPS + LOOKUP,
         "inscription/2025-02-03.csv": events + watch,
         "inscription/2025-02-04.csv": events
         + b"AAAAAAAA00001,INSCRIT,PAIEMENT,2025-01-01,2025-02-04\r\n",
@@ -187,7 +224,7 @@ def test_repairs_worked_by_hand(spark, tmp_path):
         "radiation/2025-02-27.csv": ends + b"AAAAAAAA00001,2025-02-04,2025-02-27,PAIEMENT\r\n",
         "radiation/2025-02-28.csv": ends,
     }
-    actions = {"mended": 4, "superseded": 1, "quarantined": 2, "regenerated": 2}
+    actions = {"mended": 4, "superseded": 2, "quarantined": 2, "regenerated": 2}
     logged = repair.actions.collect()
     assert Counter(row.action for row in logged if row.lake_passes) == actions
     assert sum(row.n_rows_lost or 0 for row in logged) == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import day_by_day
 from tests.support import bag, day, frame
-from watchbook.operators import rules, status
+from watchbook.operators import rules, skew, status
 from watchbook.operators.skew import SLICE, HotKeys, first_per_group, salted_join
 
 HOT = "AAAAAAAA00000"
@@ -23,7 +23,7 @@ def requests(spark):
 
 
 def test_equal_rows_and_null_keys_are_spread_over_slices(requests):
-    hot = HotKeys.of(requests, ["cle_bdf"])
+    hot = HotKeys.of(["cle_bdf"], requests)
     largest = hot.scatter(requests).groupBy("cle_bdf", SLICE).count().agg(F.max("count")).first()[0]
     assert len(hot.slices) == 2
     assert largest < 15_000
@@ -36,6 +36,19 @@ def test_sliced_answers_equal_brute_force(spark, odd, requests):
     assert bag(status.status_as_of(requests, inscription)) == Counter(expected)
 
 
+def test_redelivered_requests_are_answered_once_whether_or_not_their_key_is_hot(spark, requests):
+    deliveries = requests.selectExpr("xxhash64(*) AS request_id", "*")
+    answers = status.status_as_of(deliveries, frame(spark, "inscription"), once_per="request_id")
+    assert bag(answers.select(*deliveries.columns)) == bag(deliveries.distinct())
+
+
+def test_facts_are_narrowed_only_for_few_rows(spark, monkeypatch):
+    facts, rows = spark.range(10), spark.range(3)
+    assert skew.narrowed(facts, rows, ["id"]).count() == 3
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_HASHES", 2)
+    assert skew.narrowed(facts, rows, ["id"]) is facts
+
+
 def test_every_slice_sees_all_listings_of_its_key(spark, requests):
     listing = (HOT, "INSCRIT", "PAIEMENT", None, day("09-12"), day("09-12"))
     radiation = requests.selectExpr(

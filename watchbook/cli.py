@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.days import as_day, parse_day
 from watchbook.jobs import daily, publish, refile, validate
-from watchbook.jobs.audit import Audit
+from watchbook.jobs.audit import Audit, manifest_of_roots
 from watchbook.jobs.load import FeedStore, load_totals
 from watchbook.jobs.repair import repair_lakes
-from watchbook.operators import audit, draws
+from watchbook.operators import draws
 from watchbook.plans.index import all_queries
 from watchbook.policy import BYTE_ORDERS, Policy
 from watchbook.session import build_session
@@ -113,7 +113,7 @@ def _branches(spark: SparkSession, args: Namespace) -> bool:
 
 def _manifest(spark: SparkSession, args: Namespace) -> bool:
     """List the feeds' CSV files with their dates and sizes."""
-    manifest = audit.file_manifest(raw_files.read_feed_files(spark, args.roots).files)
+    manifest = manifest_of_roots(spark, *args.roots)
     for row in manifest.orderBy(*manifest.columns).toLocalIterator():
         print(*("" if value is None else value for value in row), sep="\t")
     return True

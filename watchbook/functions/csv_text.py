@@ -11,6 +11,8 @@ Text without quotes, by far the usual case, is split without regular expressions
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,7 +92,8 @@ def quote(text: Column) -> Column:
     """``text`` as a field, quoted only if it holds a comma, a quote or a line end."""
     mark = F.lit('"')
     quoted = F.concat(mark, _replace(text, '"', '""'), mark)
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+    needs_quotes = reduce(or_, map(text.contains, ',"\r\n'))
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
 def join_fields(fields: Iterable[Column]) -> Column:

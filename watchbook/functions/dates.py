@@ -12,7 +12,7 @@ _LOW_HALF = 2**32 - 1
 
 def iso_date(text: Column) -> Column:
     """The date that ``text`` spells as exactly ``yyyy-MM-dd``; null for anything else."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when((F.octet_length(text) == 10) & text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def file_date(file_name: Column) -> Column:

@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from watchbook.functions import csv_text
 from watchbook.schema import FEED_COLUMNS, ROW_COLUMNS, is_date
 
+_PLAIN_FIELD = r'[^,"\r\n]*+'
+# The days that every year has: 28 in each month, 29 and 30 outside February, 31 in long months.
+_COMMON_DATE = (
+    "[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+
 
 def _per_feed(sql_for: Callable[[tuple[str, ...]], object]) -> Column:
     branches = " ".join(
@@ -35,6 +42,22 @@ def date_positions() -> Column:
     )
 
 
+def is_plainly_sound(text: Column) -> Column:
+    """Whether one pass over a file's text shows that all its records fit the feed.
+
+    False only means that the records must be looked at one by one, as quotes and leap days do.
+    """
+
+    def pattern(columns: tuple[str, ...]) -> str:
+        record = ",".join(f"(?:{_COMMON_DATE})?+" if is_date(c) else _PLAIN_FIELD for c in columns)
+        return rf'\A[^"\r\n]*+(?:\r?+\n{record})*+(?:\r?+\n)?+\z'
+
+    feed = F.col("feed")
+    return F.coalesce(
+        *[F.when(feed == name, text.rlike(pattern(c))) for name, c in FEED_COLUMNS.items()]
+    )
+
+
 def bind_fields(values: Column) -> dict[str, Column]:
     """Name an array of field values by position. Empty and absent fields become null."""
 

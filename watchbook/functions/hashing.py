@@ -47,7 +47,7 @@ def _swap_nibbles(word: Column) -> Column:
     """Put each byte's two hex digits back in order after the digest text was reversed."""
     low = word.bitwiseAND(_LOW_NIBBLES)
     high = F.shiftright(word, 4).bitwiseAND(_LOW_NIBBLES)
-    return F.shiftleft(low, 4) + high
+    return F.shiftleft(low, 4).bitwiseOR(high)
 
 
 def _delay(key: Column | str, salt: str, delay: tuple[int, int], byte_order: str) -> Column:
@@ -70,6 +70,11 @@ def delisting_bucket(key: Column | str, policy: Policy = DEFAULT_POLICY) -> Colu
     return hash_bucket(key, DELISTING_CHOICE_SALT, DELISTING_BUCKETS, policy.byte_order)
 
 
+def is_delisted_bucket(bucket: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """Whether the listings of the clients in a delisting bucket end."""
+    return bucket / DELISTING_BUCKETS < policy.delisting_rate
+
+
 def will_delist(key: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether this client's listings end."""
-    return delisting_bucket(key, policy) / DELISTING_BUCKETS < policy.delisting_rate
+    return is_delisted_bucket(delisting_bucket(key, policy), policy)

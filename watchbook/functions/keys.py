@@ -14,7 +14,7 @@ _BASE_26_DIGITS = (string.digits + string.ascii_uppercase)[:26]
 
 def is_well_formed(key: Column) -> Column:
     """Whether ``key`` has the pseudonym format and nothing else, not even a line end."""
-    return key.rlike(KEY_PATTERN)
+    return (F.octet_length(key) == 13) & key.rlike(KEY_PATTERN)
 
 
 def repaired_key(key: Column) -> Column:

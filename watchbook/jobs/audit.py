@@ -9,6 +9,11 @@ from watchbook.sources import raw_files
 from watchbook.sources.workspace import materialize
 
 
+def manifest_of_roots(spark: SparkSession, *roots: str) -> DataFrame:
+    """The feed files of lakes on disk, from the listing alone."""
+    return audit.file_manifest(raw_files.list_lakes(spark, roots).files, "size_bytes")
+
+
 class Audit:
     """The audit of some lakes, given as their files and their folders."""
 

@@ -17,7 +17,8 @@ from watchbook.jobs.refile import guard_status
 from watchbook.operators import audit, draws, ingest, intake, schedule
 from watchbook.operators.advance import advance, complete_days
 from watchbook.operators.clients import sightings
-from watchbook.operators.feeds import calendar, filed_before, stack_feeds, union_all
+from watchbook.operators.feeds import filed_before, stack_feeds
+from watchbook.operators.frames import calendar, union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
 from watchbook.sources import raw_files
@@ -202,12 +203,16 @@ class BranchRun:
 
 
 def run_branches(
-    files: DataFrame, day: date, out: str, policy: Policy = DEFAULT_POLICY
+    files: DataFrame,
+    day: date,
+    out: str,
+    policy: Policy = DEFAULT_POLICY,
+    folders: DataFrame | None = None,
 ) -> BranchRun:
     """Derive a day's promotions and delistings for every lake, straight from its raw history.
 
     The day's files are written as ``<out>/lakes/<lake_id>/<feed>/<day>.csv``, and the counts of
-    skipped files and lines as the table ``<out>/skipped``.
+    skipped files and lines as the table ``<out>/skipped``. ``folders`` adds lakes without files.
     """
     spark, client = files.sparkSession, ("lake_id", KEY)
     earlier = audit.feed_files(files.where("folder = 'inscription'")).where(
@@ -221,7 +226,8 @@ def run_branches(
     }
     rows = materialize(stack_feeds(due, "lake_id"))
     required = (
-        files.select("lake_id")
+        union_all([files, folders])
+        .select("lake_id")
         .distinct()
         .selectExpr("*", f"explode(array{tuple(due)}) AS feed", f"DATE '{day}' AS file_date")
     )
@@ -233,6 +239,8 @@ def run_branches(
             F.expr("count_if(skipped = 'line') AS n_lines"),
         )
     )
+    totals = skipped.selectExpr("coalesce(sum(n_files), 0)", "coalesce(sum(n_lines), 0)").first()
+    log.info("%s: skipped %d files and %d lines of history", day, *totals)
     return BranchRun(rows, skipped)
 
 
@@ -244,4 +252,5 @@ def run_branch_roots(
     def is_history(folder: str, name: str) -> bool:
         return folder == "inscription" and (day_of_file(name) or date.min) < day
 
-    return run_branches(raw_files.read_lakes(spark, roots, is_history).files, day, out, policy)
+    files, folders = raw_files.read_lakes(spark, roots, is_history)
+    return run_branches(files, day, out, policy, folders)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchbook.operators import ingest
-from watchbook.schema import FEED_FILE, FEEDS, FILE_PATH, table_columns
+from watchbook.schema import CONTINUATION_MARK, FEEDS, FEED_FILE, FILE_PATH, table_columns
 from watchbook.sources import raw_files
 from watchbook.sources.stored_table import StoredTable
 
@@ -32,23 +32,9 @@ class FeedStore:
         A rejected file is tried again by later loads, in case it was corrected. With ``strict``,
         a rejected file fails the load before anything is written. ``number`` names a stream batch.
         """
-        return self._load(self._not_loaded(files), strict, number)
-
-    def load_roots(self, *roots: str, strict: bool = False) -> DataFrame:
-        """Load lakes on disk without opening the files that were accepted before.
-
-        A root's position is its ``lake_id``, so give the roots in the same order every time.
-        """
-        listing = raw_files.list_lakes(self.spark, roots, raw_files.is_feed_file).files
-        return self._load(raw_files.with_content(self._not_loaded(listing)), strict, None)
-
-    def _not_loaded(self, files: DataFrame) -> DataFrame:
-        if not self._table.exists():
-            return files
-        loaded = self._section("accepted").selectExpr("lake_id", "feed AS folder", "file_name")
-        return files.join(loaded, list(FILE_PATH), "left_anti")
-
-    def _load(self, files: DataFrame, strict: bool, number: int | None) -> DataFrame:
+        if self._table.exists():
+            loaded = self._section("accepted").selectExpr("lake_id", "feed AS folder", "file_name")
+            files = files.join(loaded, list(FILE_PATH), "left_anti")
         if strict:
             rejection = ingest.rejections(files).selectExpr(ingest.REJECTION_MESSAGE).first()
             if rejection:
@@ -58,6 +44,20 @@ class FeedStore:
             *FEED_FILE, "file_date", "md5", "n_rows", "reason"
         )
 
+    def load_roots(self, *roots: str, strict: bool = False) -> DataFrame:
+        """Load lakes on disk without opening the files that were accepted in full before.
+
+        A root's position is its ``lake_id``, so give the roots in the same order every time. The
+        pieces of a very large file are accepted or rejected one by one.
+        """
+        done = set()
+        if self._table.exists():
+            whole_name = F.regexp_replace("file_name", CONTINUATION_MARK, "")
+            unfinished = self.quarantine().select("lake_id", "feed", whole_name)
+            accepted = self._section("accepted").select(*FEED_FILE).subtract(unfinished)
+            done = set(map(tuple, accepted.toLocalIterator()))
+        return self.load(raw_files.read_feed_files(self.spark, roots, done).files, strict)
+
     def _section(self, name: str) -> DataFrame:
         return self._table.read().where(f"section = '{name}'")
 

@@ -5,6 +5,7 @@ An upload overwrites matching paths byte for byte and removes nothing, so it can
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -16,14 +17,16 @@ from watchbook.days import day_of_file
 from watchbook.jobs.audit import Audit
 from watchbook.jobs.validate import validate_files
 from watchbook.operators import uploads
-from watchbook.operators.feeds import union_all
+from watchbook.operators.frames import union_all
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import FILE_PATH
+from watchbook.schema import FILE_PATH, PART_NAME
 from watchbook.sources import raw_files, storage
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Upload:
@@ -33,6 +36,12 @@ class Upload:
     unreadable: DataFrame
 
 
+def _reported(manifest: DataFrame, unreadable: DataFrame) -> Upload:
+    if n_unreadable := unreadable.count():
+        log.warning("%d source files could not be read and were not uploaded", n_unreadable)
+    return Upload(manifest, unreadable)
+
+
 def publish_root(
     spark: SparkSession, source: str, destination: str, days: Collection[date] | None = None
 ) -> Upload:
@@ -49,15 +58,18 @@ def publish_root(
         return days is None or day_of_file(name) in days
 
     before = raw_files.list_lakes(spark, [destination], is_chosen).files
-    copies = materialize(
-        raw_files.copied_to(raw_files.list_lakes(spark, [source], is_chosen).files, destination)
-    )
+    chosen = raw_files.list_lakes(spark, [source], is_chosen).files
+    # A day's main file says that the day is whole, so it must not overtake the day's parts.
+    is_part = F.col("file_name").rlike(PART_NAME)
+    parts, others = chosen.where(is_part), chosen.where(~is_part)
+    waves = [others] if parts.isEmpty() else [parts, others]
+    copies = union_all([materialize(raw_files.copied_to(wave, destination)) for wave in waves])
     manifest = (
         copies.where("md5 IS NOT NULL")
         .join(before.selectExpr(*FILE_PATH, "'replaced' AS action"), list(FILE_PATH), "left")
         .selectExpr(*FILE_PATH, "coalesce(action, 'added') AS action", "size_bytes", "md5")
     )
-    return Upload(manifest, copies.where("md5 IS NULL").select(*FILE_PATH))
+    return _reported(manifest, copies.where("md5 IS NULL").select(*FILE_PATH))
 
 
 class RemoteStore:
@@ -67,7 +79,7 @@ class RemoteStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self._files = StoredTable(spark, f"{path}/files")
+        self._files = StoredTable(spark, f"{path}/files", key=FILE_PATH)
         self._initial = initial
         self.unreadable = StoredTable(spark, f"{path}/unreadable_sources")
         self.held_back = StoredTable(spark, f"{path}/held_back_findings")
@@ -80,10 +92,18 @@ class RemoteStore:
         """Merge all readable ``files``, or those of some days, into the store."""
         files = uploads.of_days(files, days)
         readable = files.where("content IS NOT NULL")
-        before = self.files() or files.limit(0)
-        after = self._files.replace(uploads.merged_store(readable, before))
+        before = union_all([self.files(), files.limit(0)])
+        after = self._merge(readable)
         unreadable = self.unreadable.replace(files.where("content IS NULL").select(*FILE_PATH))
-        return Upload(uploads.upload_manifest(after, readable, before), unreadable)
+        return _reported(uploads.upload_manifest(after, readable, before), unreadable)
+
+    def _merge(self, files: DataFrame) -> DataFrame:
+        """Write ``files`` over the store. After the first upload, other files are not rewritten."""
+        if self._initial is None or self._files.exists():
+            self._files.upsert(files)
+        else:
+            self._files.replace(uploads.merged_store(files, self._initial))
+        return self._files.read()
 
     def upload_sound_lakes(
         self, files: DataFrame, folders: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -113,7 +133,7 @@ class RemoteStore:
         )
         sound = gate.where("audit_passed AND rules_passed").select("lake_id")
         chosen = salted_join(files, sound, ["lake_id"], "left_semi").where("content IS NOT NULL")
-        after = self._files.replace(uploads.merged_store(chosen, self.files() or files.limit(0)))
+        after = self._merge(chosen)
         holdings = after.groupBy("lake_id").agg(
             F.expr("count(*) AS n_remote_files"), F.expr("sum(length(content)) AS remote_bytes")
         )

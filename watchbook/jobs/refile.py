@@ -6,14 +6,14 @@ import logging
 from collections.abc import Collection, Mapping
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.days import days_between
-from watchbook.operators.feeds import EACH_FEED, stack_feeds, union_all
+from watchbook.operators.feeds import stack_feeds
+from watchbook.operators.frames import from_tuples, union_all
 from watchbook.schema import FEEDS, KEY
-from watchbook.sources.lake import DayLake, on_days
+from watchbook.sources.lake import DayLake, every_feed_on, on_days
 from watchbook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -52,13 +52,12 @@ def add_days(lake: DayLake, offered: DataFrame) -> DataFrame:
     if new_days := [day for day in days if day not in filed]:
         lake.write_days(offered, new_days)
 
-    outcomes = {"file_date": pa.array(days, pa.date32()), "status": pa.array(statuses, pa.string())}
+    outcomes = from_tuples(lake.spark, zip(days, statuses), "file_date date, status string")
     stored = lake.read_stacked().where(on_days(days)).select("file_date", "feed")
     counts = stored.groupBy("file_date").agg(
         *[F.expr(f"count_if(feed = '{feed}') AS n_{feed}") for feed in FEEDS]
     )
-    report = lake.spark.createDataFrame(pa.table(outcomes)).join(counts, "file_date", "left")
-    return materialize(report.fillna(0))
+    return materialize(outcomes.join(counts, "file_date", "left").fillna(0))
 
 
 def replace_days(lake: DayLake, offered: DataFrame) -> DataFrame:
@@ -81,10 +80,8 @@ def replace_days(lake: DayLake, offered: DataFrame) -> DataFrame:
         .groupBy(*feed_day)
         .agg(F.expr("count(*) AS n_after"), F.expr(f"count(DISTINCT {KEY}) AS n_keys"))
     )
-    filed = pa.table({"file_date": pa.array(lake.filed(), pa.date32())})
-    every_file = lake.spark.createDataFrame(filed).selectExpr(EACH_FEED, "file_date")
     return materialize(
-        union_all([before, after, every_file])
+        union_all([before, after, every_feed_on(lake.spark, lake.filed())])
         .groupBy(*feed_day)
         .agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_before", "n_after", "n_keys")])
         .selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from watchbook.jobs.audit import Audit
 from watchbook.operators import audit, repair
-from watchbook.operators.feeds import union_all
+from watchbook.operators.frames import union_all
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEED_FILE
@@ -67,8 +67,8 @@ def repair_lakes(
     filled = regenerated.selectExpr(
         *FEED_FILE, "file_date", "'regenerated' AS action", "'missing_days' AS finding", "n_rows"
     )
-    failing = Audit(new_files, new_folders).findings().selectExpr("lake_id", "true AS fails")
-    actions = salted_join(
-        materialize(union_all([decisions, filled, created])), failing.distinct(), ["lake_id"]
-    ).selectExpr("* EXCEPT (fails)", "fails IS NULL AS lake_passes")
-    return Repair(new_files, new_folders, quarantine, store("actions", actions))
+    remaining = Audit(new_files, new_folders, allow_parts=True).findings()
+    failing = remaining.selectExpr("lake_id", "true AS fails").distinct()
+    actions = salted_join(union_all([decisions, filled, created]), failing, ["lake_id"])
+    log = store("actions", actions.selectExpr("* EXCEPT (fails)", "fails IS NULL AS lake_passes"))
+    return Repair(new_files, new_folders, quarantine, log)

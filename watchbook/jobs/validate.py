@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchbook.operators import audit, ingest, rules
-from watchbook.operators.feeds import stack_feeds, union_all
+from watchbook.operators.feeds import stack_feeds
+from watchbook.operators.frames import union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, KEY, table_columns
 from watchbook.sources import raw_files, workspace

@@ -13,8 +13,9 @@ from watchbook.operators.feeds import (
     filed_before,
     incident_rows,
     stack_feeds,
-    union_all,
 )
+from watchbook.operators.frames import union_all
+from watchbook.operators.skew import narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, LISTED, PAYMENT, table_columns
 from watchbook.sources.workspace import materialize
@@ -86,10 +87,12 @@ def complete_days(
     register = history.selectExpr("*", "0 AS days_hidden").unionByName(
         events.selectExpr("*", f"if({is_promotion}, 1, 0) AS days_hidden")
     )
-    asked, hot = status.distinct_requests(
-        requests.where(f"{HAS_KEY} AND date_consultation BETWEEN DATE '{first}' AND DATE '{last}'")
+    asked = requests.select("request_id", KEY, "date_consultation").where(
+        f"{HAS_KEY} AND date_consultation BETWEEN DATE '{first}' AND DATE '{last}'"
+    )
+    answers = status.status_as_of(
+        asked, narrowed(register, asked, [KEY]), "request_id", "event_date + days_hidden"
     )
-    answers = status.status_as_of(asked, register, "event_date + days_hidden", hot)
     return stack_feeds(
         {
             "consultation": answers.selectExpr("*", "date_consultation AS file_date"),

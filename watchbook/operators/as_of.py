@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,40 +13,46 @@ from watchbook.operators.skew import SLICE, HotKeys
 def as_of(
     rows: DataFrame,
     timeline: DataFrame,
-    by: Sequence[str],
+    hot: HotKeys,
     day: str,
     so_far: Mapping[str, Column],
     ever: Mapping[str, Column] | None = None,
-    hot: HotKeys | None = None,
+    once_per: str | None = None,
 ) -> DataFrame:
     """Add aggregates over its key's timeline to every row.
 
     Rows and timeline are sorted together and swept once, so the cost is one shuffle and no pair
-    of a row and a timeline entry is ever formed. Hot keys are swept in slices.
+    of a row and a timeline entry is ever formed. A hot key is swept in slices. Its entries are
+    first merged into one per day, which bounds what a slice receives by the calendar.
 
     Args:
-        rows: Any rows; each comes back exactly once.
-        timeline: The columns ``by``, a column ``day``, none of them null, and value columns
-            that ``rows`` does not have. With one entry per key and day, a key's timeline is no
-            longer than the calendar, however many events it has.
-        by: The key columns.
+        rows: Any rows; each comes back once.
+        timeline: The key columns and a column ``day``, none of them null, and value columns that
+            ``rows`` does not have. Entries of one day may be merged into their greatest values.
+        hot: The key columns, and their hot values in the tables behind both inputs.
         day: SQL for the day that a row asks about. A null day or key sees no entry.
         so_far: Aggregates over the entries dated on or before that day, by output name.
         ever: Aggregates over all of the key's entries, by output name.
-        hot: The hot keys of ``rows``, when there is a cheaper place to find them than ``rows``.
+        once_per: An id column, never null, that is equal only in copies. One copy is kept.
     """
-    hot = hot or HotKeys.of(rows, by)
-    questions = hot.scatter(rows).selectExpr("*", f"{day} AS _day", "true AS _is_row")
-    entries = hot.replicate(timeline).withColumnRenamed("day", "_day")
+    values = [F.max(name).alias(name) for name in timeline.columns if name not in (*hot.by, "day")]
+    timeline = hot.condense(timeline, lambda entries: entries.groupBy(*hot.by, "day").agg(*values))
+    if once_per:
+        rows = hot.condense(rows, lambda copies: copies.distinct())
 
-    in_order = Window.partitionBy(*by, SLICE).orderBy("_day", F.asc_nulls_first("_is_row"))
+    # Entries have no ``_row`` and so come before the rows of their day; copies end up adjacent.
+    questions = hot.scatter(rows).selectExpr("*", f"{day} AS _day", f"{once_per or 'true'} AS _row")
+    entries = hot.replicate(timeline).withColumnRenamed("day", "_day")
+    in_order = Window.partitionBy(*hot.by, SLICE).orderBy("_day", "_row")
     until_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     always = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     added = {name: value.over(until_now) for name, value in so_far.items()}
     added |= {name: value.over(always) for name, value in (ever or {}).items()}
+    previous = F.lag("_row").over(in_order) if once_per else F.lit(None)
     return (
         questions.unionByName(entries, allowMissingColumns=True)
-        .withColumns(added)
-        .where("_is_row")
+        .withColumns({**added, "_previous": previous})
+        .where("_row IS NOT NULL AND _row IS DISTINCT FROM _previous")
         .select(*rows.columns, *added)
     )

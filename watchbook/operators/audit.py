@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from watchbook.functions import csv_text
 from watchbook.functions.dates import calendar_gaps, file_date
-from watchbook.functions.feed_records import expected_header, expected_width
-from watchbook.operators.feeds import union_all
+from watchbook.functions.feed_records import expected_header, expected_width, is_plainly_sound
+from watchbook.operators.frames import keep_where, union_all
 from watchbook.operators.skew import first_per_group, salted_join
-from watchbook.schema import FEED_FILE, FEEDS, PART_NAME
+from watchbook.schema import CONTINUATION_MARK, FEEDS, FEED_FILE
 from watchbook.sources.workspace import materialize
 
 FINDING_COLUMNS = ("lake_id", "feed", "kind", "file_name", "file_date", "n")
@@ -30,14 +30,6 @@ REPORTED_PROBLEMS = 200
 REPORTED_GROUPS = 50
 
 
-def keep_parsed(parsed: DataFrame, condition: str, *columns: str) -> DataFrame:
-    """Filter on the outcome of parsing, and select ``columns``.
-
-    A plain ``where`` is pushed below the parse, which then runs once more per mention of it.
-    """
-    return parsed.selectExpr(f"inline(if({condition}, array(struct({', '.join(columns)})), NULL))")
-
-
 def feed_files(files: DataFrame) -> DataFrame:
     """The CSV files directly inside a feed folder, with ``feed``, ``file_date`` and ``fault``.
 
@@ -62,14 +54,21 @@ def counted_files(files: DataFrame) -> DataFrame:
     return feed_files(files).where("fault IS NULL").withColumn("text", F.expr("string(content)"))
 
 
-def file_manifest(files: DataFrame) -> DataFrame:
-    """Every feed file with its date and size, readable or not."""
-    return feed_files(files).select(*FEED_FILE, "file_date", "size_bytes")
+def file_manifest(files: DataFrame, size: str = "length(content)") -> DataFrame:
+    """Every feed file, readable or not, with its date and the size that the SQL ``size`` gives."""
+    return files.where(IS_FEED_FILE).select(
+        "lake_id",
+        F.expr("folder AS feed"),
+        "file_name",
+        file_date(F.col("file_name")).alias("file_date"),
+        F.expr(f"bigint({size}) AS size_bytes"),
+    )
 
 
 def measure(located: DataFrame) -> DataFrame:
     """Add every measurement to feed files. Spark computes only those that are then selected."""
-    text, records = F.col("text"), F.col("records")
+    text = F.col("text")
+    widths = F.transform(csv_text.split_records(text), csv_text.field_count)
     return (
         located.withColumns(
             {
@@ -77,11 +76,10 @@ def measure(located: DataFrame) -> DataFrame:
                 "header": csv_text.field_values(csv_text.first_record(text)),
                 "expected": expected_header(),
                 "width": expected_width(),
+                "widths": F.when(is_plainly_sound(text), F.array()).otherwise(widths),
             }
         )
-        .withColumn(
-            "widths", F.transform(F.slice(records, 2, F.size(records)), csv_text.field_count)
-        )
+        .withColumn("widths", F.expr("slice(widths, 2, size(widths))"))
         .selectExpr(
             "*",
             "md5(content) AS md5",
@@ -109,7 +107,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def header_mismatches(files: DataFrame) -> DataFrame:
     """How each wrong header departs from its feed's columns. A byte order mark is a departure."""
-    return keep_parsed(
+    return keep_where(
         measure(counted_files(files)),
         "NOT has_header",
         *FEED_FILE,
@@ -121,7 +119,7 @@ def header_mismatches(files: DataFrame) -> DataFrame:
 
 def ragged_rows(files: DataFrame) -> DataFrame:
     """Per damaged file, its blank, short and long records and the number of the first one."""
-    return keep_parsed(
+    return keep_where(
         measure(counted_files(files)),
         "n_ragged > 0",
         *FEED_FILE,
@@ -241,7 +239,7 @@ def resaved_duplicates(files: DataFrame) -> DataFrame:
     records = F.col("records")
     data = F.transform(F.slice(records, 2, F.size(records)), csv_text.canonical_record)
     prints = materialize(
-        keep_parsed(
+        keep_where(
             counted_files(files)
             .withColumn("records", csv_text.split_records(F.col("text")))
             .withColumn("data", data),
@@ -302,7 +300,7 @@ def findings(inspected: DataFrame, layout: DataFrame, allow_parts: bool = False)
     Args:
         inspected: The result of :func:`inspect_files`, which is read more than once.
         layout: The result of :func:`feed_folders`.
-        allow_parts: Do not take the numbered parts of a large day for second files of that day.
+        allow_parts: Do not take the parts and pieces of a large day for second files of that day.
     """
     of_folders = layout.where("NOT is_present").selectExpr(
         "lake_id", "feed", "'missing_folder' AS kind"
@@ -314,7 +312,7 @@ def findings(inspected: DataFrame, layout: DataFrame, allow_parts: bool = False)
                     if(n_ragged > 0, 'ragged_rows', NULL), n_ragged) AS (kind, n)""",
     ).where("kind IS NOT NULL")
 
-    is_whole = ~F.col("file_name").rlike(PART_NAME) if allow_parts else F.lit(True)
+    is_whole = ~F.col("file_name").rlike(CONTINUATION_MARK) if allow_parts else F.lit(True)
     days = (
         inspected.where("fault IS NULL")
         .groupBy("lake_id", "feed", "file_date")

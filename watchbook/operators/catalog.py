@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from watchbook.functions.dates import file_date, iso_date
 from watchbook.functions.keys import is_well_formed
-from watchbook.operators.feeds import union_all
+from watchbook.operators.frames import union_all
 from watchbook.operators.recovery import recover_tables
-from watchbook.schema import LISTED, OVER_INDEBTED, PAYMENT, UNLISTED, WATCHED, is_date
+from watchbook.schema import KEY, LISTED, OVER_INDEBTED, PAYMENT, UNLISTED, WATCHED, is_date
 
 # The share of a column's values that must fit a type, and the share that earns it a label.
 # A label errs on the side of caution, so it needs less.
@@ -23,21 +23,26 @@ _CREDIT_TERMS = (UNLISTED, WATCHED, LISTED, PAYMENT, OVER_INDEBTED)
 def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Fill, exact distinct count, range and length of every column of every feed."""
 
-    def cells(feed: str, rows: DataFrame) -> DataFrame:
+    def cells(feed: str, weighted: DataFrame) -> DataFrame:
         # Dates are counted as they are stored; only the distinct ones are turned into text.
-        values = ", ".join(
+        values = [
             f"'{name}', string(NULL), {name}" if is_date(name) else f"'{name}', {name}, date(NULL)"
-            for name in rows.columns
-        )
-        weightless = rows.sparkSession.sql("SELECT 0 AS n")
-        return union_all([rows.selectExpr("*", "1 AS n"), weightless]).selectExpr(
+            for name in weighted.drop("n").columns
+        ]
+        # A row without weight gives the columns of an empty table their lines too.
+        return union_all([weighted, weighted.sparkSession.sql("SELECT 0L AS n")]).selectExpr(
             f"'{feed}' AS feed",
-            f"stack({len(rows.columns)}, {values}) AS (column_name, text, day)",
+            f"stack({len(values)}, {', '.join(values)}) AS (column_name, text, day)",
             "n",
         )
 
+    def weighted_parts(rows: DataFrame) -> list[DataFrame]:
+        """The keys, and the other columns, whose combinations repeat and are counted first."""
+        combinations = rows.groupBy(*rows.drop(KEY).columns).agg(F.expr("count(*) AS n"))
+        return [rows.selectExpr(KEY, "1L AS n"), combinations]
+
     return (
-        union_all(cells(feed, rows) for feed, rows in feeds.items())
+        union_all(cells(feed, part) for feed in feeds for part in weighted_parts(feeds[feed]))
         .groupBy("feed", "column_name", "text", "day")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr("feed", "column_name", "n", "coalesce(text, string(day)) AS value")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.functions.keys import pseudonym
-from watchbook.operators.feeds import HAS_KEY, union_all
+from watchbook.operators.feeds import HAS_KEY
+from watchbook.operators.frames import union_all
 from watchbook.operators.skew import first_per_group
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY

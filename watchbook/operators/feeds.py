@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.functions.dates import iso_date
 from watchbook.functions.feed_records import encoded_record
+from watchbook.operators.frames import union_all
 from watchbook.schema import (
     FEEDS,
     KEY,
@@ -30,11 +31,6 @@ HAS_KEY = f"{KEY} IS NOT NULL"
 EACH_FEED = f"explode(array{FEEDS}) AS feed"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, matched by column name; absent columns become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def stack_feeds(feeds: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     """Several feeds in one frame: ``feed``, ``file_date``, the row columns and ``carried``."""
 
@@ -46,12 +42,6 @@ def stack_feeds(feeds: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     return union_all(widened(feed, rows) for feed, rows in feeds.items())
 
 
-def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
-    """One row per day from ``first`` through ``last``, in the column ``name``."""
-    offsets = spark.range((last - first).days + 1, numPartitions=1)
-    return offsets.selectExpr(f"DATE '{first}' + int(id) AS {name}")
-
-
 def filed_before(rows: DataFrame, day: date) -> DataFrame:
     """The rows that the register held on the morning of ``day``, whatever their own dates."""
     return rows.where(f"file_date < DATE '{day}'")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchbook.operators.feeds import calendar, union_all
+from watchbook.operators.frames import calendar, union_all
 
 # A day further than this factor from the same weekday of nearby weeks is an outage or a spike.
 _OUTLIER_FACTOR = 1.5

@@ -16,9 +16,11 @@ from watchbook.functions.feed_records import (
     date_positions,
     expected_header,
     expected_width,
+    is_plainly_sound,
 )
-from watchbook.operators.audit import counted_files, feed_files, keep_parsed
+from watchbook.operators.audit import counted_files, feed_files
 from watchbook.operators.feeds import decode_rows
+from watchbook.operators.frames import keep_where
 from watchbook.schema import FEED_FILE, KEY, ROW_COLUMNS, is_date
 
 RECORD_COLUMNS = (*FEED_FILE, "record_no", "file_date", *ROW_COLUMNS)
@@ -40,26 +42,28 @@ def parse_files(files: DataFrame) -> DataFrame:
     A file is rejected whole for a bad name, unreadable content, or its first record that has the
     wrong width or a malformed date; ``record_no``, ``column_name`` and ``bad_value`` point there.
     """
-    lines, width, positions = F.col("lines"), F.col("width"), F.col("date_positions")
+    text, width, positions = F.col("text"), F.col("width"), F.col("date_positions")
 
     def is_faulty(values: Column) -> Column:
         has_bad_date = F.exists(positions, lambda at: _is_bad_date(F.get(values, at)))
         return (F.size(values) != width) | has_bad_date
 
+    faults = F.transform(F.transform("records", csv_text.field_values), is_faulty)
+    first_fault = F.when(is_plainly_sound(text), 0).otherwise(F.array_position(faults, True))
     bad_dates = F.filter(positions, lambda at: _is_bad_date(F.get("faulty", at)))
     return (
         feed_files(files)
         .withColumns(
             {
-                "lines": csv_text.split_records(F.col("text")),
+                "lines": csv_text.split_records(text),
                 "width": expected_width(),
                 "date_positions": date_positions(),
                 "names": expected_header(),
             }
         )
-        .withColumn("records", F.transform(F.slice(lines, 2, F.size(lines)), csv_text.field_values))
-        .withColumn("first_fault", F.array_position(F.transform("records", is_faulty), True))
-        .selectExpr("*", "get(records, int(first_fault) - 1) AS faulty")
+        .selectExpr("*", "slice(lines, 2, size(lines)) AS records")
+        .withColumn("first_fault", first_fault)
+        .withColumn("faulty", csv_text.field_values(F.expr("get(records, int(first_fault) - 1)")))
         .withColumn("bad_position", F.when(F.size("faulty") == width, F.get(bad_dates, 0)))
         .selectExpr(
             *FEED_FILE,
@@ -78,12 +82,18 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def rejections(files: DataFrame) -> DataFrame:
     """The files that the strict load refuses, with the first reason and where it lies."""
-    return keep_parsed(parse_files(files), "reason IS NOT NULL", *REJECTION_COLUMNS)
+    return keep_where(parse_files(files), "reason IS NOT NULL", *REJECTION_COLUMNS)
 
 
-def _typed_fields() -> dict[str, Column]:
-    fields = bind_fields(F.col("fields"))
-    return {name: text.cast("date") if is_date(name) else text for name, text in fields.items()}
+def _with_text_fields(records: DataFrame) -> DataFrame:
+    """Take the column ``record`` apart into its ``fields``, and bind those to the row columns."""
+    fields = csv_text.field_values(F.col("record"))
+    return records.withColumn("fields", fields).withColumns(bind_fields(F.col("fields")))
+
+
+def _with_typed_fields(checked: DataFrame) -> DataFrame:
+    dates = {name: F.expr(f"date({name})") for name in ROW_COLUMNS if is_date(name)}
+    return _with_text_fields(checked).withColumns(dates).drop("record", "fields")
 
 
 def typed_rows(files: DataFrame, strict: bool = False) -> DataFrame:
@@ -94,9 +104,10 @@ def typed_rows(files: DataFrame, strict: bool = False) -> DataFrame:
         .selectExpr(
             *FEED_FILE,
             "file_date",
-            f"posexplode(if(reason IS NULL, records, {rejected})) AS (position, fields)",
+            f"posexplode(if(reason IS NULL, records, {rejected})) AS (position, record)",
         )
-        .withColumns({"record_no": F.expr("position + 1L"), **_typed_fields()})
+        .selectExpr("*", "position + 1L AS record_no")
+        .transform(_with_typed_fields)
         .select(*RECORD_COLUMNS)
     )
 
@@ -105,12 +116,12 @@ def usable_rows(files: DataFrame) -> DataFrame:
     """The typed records that are sound in themselves, even if their file would be rejected."""
     records = (
         parse_files(files)
-        .selectExpr("lake_id", "feed", "file_date", "explode_outer(records) AS fields")
-        .where(F.array_size("fields") == expected_width())
-        .withColumns(bind_fields(F.col("fields")))
+        .selectExpr("lake_id", "feed", "file_date", "explode_outer(records) AS record")
+        .where(csv_text.field_count(F.col("record")) == expected_width())
+        .transform(_with_text_fields)
     )
     decoded = decode_rows(records, strict=False)
-    return decoded.where("NOT has_bad_date").drop("fields", "has_bad_date")
+    return decoded.where("NOT has_bad_date").drop("record", "fields", "has_bad_date")
 
 
 def rows_and_receipts(files: DataFrame) -> DataFrame:
@@ -128,7 +139,7 @@ def rows_and_receipts(files: DataFrame) -> DataFrame:
             "if(reason IS NULL, size(records), 0L) AS n_rows",
             "if(reason IS NULL, NULL, content) AS content",
         )
-        .selectExpr("* EXCEPT (records)", f"posexplode({receipt_first}) AS (position, fields)")
+        .selectExpr("* EXCEPT (records)", f"posexplode({receipt_first}) AS (position, record)")
         .selectExpr(
             "* EXCEPT (record_no, md5, n_rows, position)",
             "if(position > 0, position, record_no) AS record_no",
@@ -136,8 +147,7 @@ def rows_and_receipts(files: DataFrame) -> DataFrame:
             "if(position > 0, NULL, n_rows) AS n_rows",
             "if(position > 0, feed, if(reason IS NULL, 'accepted', 'rejected')) AS section",
         )
-        .withColumns(_typed_fields())
-        .drop("fields")
+        .transform(_with_typed_fields)
     )
 
 

@@ -10,14 +10,14 @@ import json
 from collections import Counter
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.days import days_between
 from watchbook.functions import hashing
 from watchbook.operators import schedule
-from watchbook.operators.feeds import HAS_KEY, calendar, filed_before, incident_rows, union_all
+from watchbook.operators.feeds import HAS_KEY, filed_before, incident_rows
+from watchbook.operators.frames import calendar, from_tuples, union_all
 from watchbook.operators.skew import first_per_group
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, OVER_INDEBTED, PAYMENT
@@ -25,6 +25,10 @@ from watchbook.sources.workspace import materialize
 
 _PRIORITY = f"md5({KEY}) || {KEY} AS priority"
 _INCIDENT_TYPE = f"if(place <= n_direct, '{OVER_INDEBTED}', '{PAYMENT}') AS type_incident"
+_PROMOTIONS_PER_DAY = "quota_date date, n_promotions bigint"
+
+# With this many candidates per place, it pays to drop the hopeless ones before the passes.
+_CROWDED = 4
 
 
 def _split_quota(days: DataFrame, policy: Policy) -> DataFrame:
@@ -115,11 +119,13 @@ def intake_backfill(
     inherited = materialize(schedule.promotion_calendar(history, first, last, policy))
     inherited_counts = Counter(dict(inherited.groupBy("due_date").count().collect()))
     pool = materialize(_candidate_pool(_applications(candidates, known, first, last), policy))
+    if pool.count() > _CROWDED * policy.daily_events * len(days):
+        pool = materialize(_with_a_chance(pool, days, policy))
 
     promotions, cutoffs = inherited_counts, {}
     while True:
-        counts = pa.table({"quota_date": days, "n_promotions": [promotions[day] for day in days]})
-        quota = _split_quota(spark.createDataFrame(counts), policy)
+        counts = [(day, promotions[day]) for day in days]
+        quota = _split_quota(from_tuples(spark, counts, _PROMOTIONS_PER_DAY), policy)
         admitted = _fill_places(_applicants(pool, days, cutoffs), quota, policy).selectExpr(
             "*", f"if(type_incident = '{PAYMENT}', date_incident + delay, NULL) AS due_date"
         )
@@ -148,16 +154,34 @@ def _candidate_pool(applications: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _applicants(pool: DataFrame, days: list[date], cutoffs: dict[date, str]) -> DataFrame:
-    """Each key on its days of candidacy, up to the first whose cutoff lets it in."""
+def _against_cutoffs(pool: DataFrame, days: list[date], cutoffs: dict[date, str]) -> DataFrame:
+    """Add ``gets_in``: which of a key's days is the first whose cutoff lets it in, or 0."""
     by_offset = F.from_json(F.lit(json.dumps([cutoffs.get(day) for day in days])), "array<string>")
-    gets_in = f"day -> (priority > cutoffs[datediff(day, DATE '{days[0]}')]) IS NOT TRUE"
-    n_tried = f"coalesce(nullif(array_position(transform(days, {gets_in}), true), 0), size(days))"
+    passes = f"day -> (priority > cutoffs[datediff(day, DATE '{days[0]}')]) IS NOT TRUE"
     return pool.withColumn("cutoffs", by_offset).selectExpr(
-        KEY, "priority", "delay", f"explode(slice(days, 1, int({n_tried}))) AS date_incident"
+        *pool.columns, f"int(array_position(transform(days, {passes}), true)) AS gets_in"
     )
 
 
+def _with_a_chance(pool: DataFrame, days: list[date], policy: Policy) -> DataFrame:
+    """The pool without the keys that no quota could admit.
+
+    Nobody is admitted before a first day of candidacy. A key that ranks behind a whole daily target
+    of such first-timers on each of its days is turned down on all of them, and displaces no one.
+    """
+    first_timers = pool.selectExpr("days[0] AS day", "priority")
+    ranked = first_per_group(first_timers, ["day"], ["priority"], policy.daily_events, "place")
+    last_places = ranked.where(f"place = {policy.daily_events}").select("day", "priority")
+    screened = _against_cutoffs(pool, days, dict(last_places.collect()))
+    return screened.where("gets_in > 0").drop("gets_in")
+
+
+def _applicants(pool: DataFrame, days: list[date], cutoffs: dict[date, str]) -> DataFrame:
+    """Each key on its days of candidacy, up to the one on which it gets in."""
+    tried = "explode(if(gets_in > 0, slice(days, 1, gets_in), days)) AS date_incident"
+    return _against_cutoffs(pool, days, cutoffs).selectExpr(KEY, "priority", "delay", tried)
+
+
 def _day_values(
     admitted: DataFrame, inherited: Counter[date], last: date, policy: Policy
 ) -> tuple[Counter[date], dict[date, str]]:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from watchbook.functions.dates import first_date, pack_dates, second_date
 from watchbook.operators.as_of import as_of
-from watchbook.operators.feeds import HAS_KEY, calendar, client_events, listing_events, union_all
+from watchbook.operators.feeds import HAS_KEY, client_events, listing_events
+from watchbook.operators.frames import calendar, union_all
 from watchbook.operators.skew import HotKeys
 from watchbook.schema import DELISTED, KEY, LISTED, OVER_INDEBTED, PAYMENT, UNLISTED, WATCHED
 
@@ -47,15 +48,16 @@ def client_days(inscription: DataFrame, radiation: DataFrame) -> DataFrame:
 
 
 def effective_status_as_of(
-    requests: DataFrame, inscription: DataFrame, radiation: DataFrame, hot: HotKeys | None = None
+    requests: DataFrame, inscription: DataFrame, radiation: DataFrame, once_per: str | None = None
 ) -> DataFrame:
     """Add the client's ``state`` on ``date_consultation``, and since when, to every request."""
     timeline = client_days(inscription, radiation).select(
         KEY, "day", "watched_on", pack_dates("listed_on", "ended_on").alias("listing")
     )
     latest = {"watched_on": F.max("watched_on"), "listing": F.max("listing")}
+    hot = HotKeys.of([KEY], requests)
     return (
-        as_of(requests, timeline, [KEY], "date_consultation", latest, hot=hot)
+        as_of(requests, timeline, hot, "date_consultation", latest, once_per=once_per)
         .withColumns({"listed_on": first_date("listing"), "ended_on": second_date("listing")})
         .selectExpr(
             *requests.columns,

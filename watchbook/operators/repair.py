@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from watchbook.functions import csv_text
 from watchbook.functions.feed_records import expected_header
 from watchbook.operators import audit, ingest, schedule
-from watchbook.operators.feeds import encode_rows, stack_feeds, union_all
+from watchbook.operators.feeds import encode_rows, stack_feeds
+from watchbook.operators.frames import union_all
 from watchbook.operators.recovery import recover_tables
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import FEED_FILE, KEY
+from watchbook.schema import CONTINUATION_MARK, FEED_FILE, KEY
 from watchbook.sources.workspace import materialize
 
 _FEED_DAY = ["lake_id", "feed", "file_date"]
@@ -81,27 +82,38 @@ def mend_files(files: DataFrame) -> DataFrame:
 def settle_days(mended: DataFrame) -> DataFrame:
     """Decide each file's ``action``: ``kept``, ``mended``, ``superseded`` or ``quarantined``.
 
-    Of several usable files for one day, the one that lost no record wins, then the latest written.
+    Of several usable versions of a day, the one with the most records wins, as a correction adds
+    what was missing. Ties go to a sound version, then to the plain name, then to the latest
+    written. The parts and pieces of a large file count as one version.
     """
-    claims = mended.selectExpr(
-        *FEED_FILE,
-        "file_date",
-        "damage",
-        "n_rows",
-        "n_rows_lost",
-        """if(damage IS NULL OR mended IS NOT NULL,
-              struct(n_rows_lost = 0 AS is_whole, modified_at, file_name), NULL) AS claim""",
+    files = mended.selectExpr(
+        "* EXCEPT (content, mended)",
+        "damage IS NULL OR mended IS NOT NULL AS is_usable",
+    ).withColumn("version", F.regexp_replace("file_name", CONTINUATION_MARK, ""))
+    versions = (
+        files.where("is_usable")
+        .groupBy(*_FEED_DAY, "version")
+        .agg(
+            F.expr(
+                """struct(sum(n_rows), count(damage) = 0, version = concat(file_date, '.csv'),
+                          max(modified_at), version) AS claim"""
+            )
+        )
+    )
+    contested = (
+        versions.groupBy(*_FEED_DAY)
+        .agg(F.expr("max(claim).version AS winner"), F.expr("count(*) AS n_versions"))
+        .where("n_versions > 1")
     )
-    winners = claims.groupBy(*_FEED_DAY).agg(F.expr("max(claim).file_name AS winner"))
     action = """
-        CASE WHEN claim IS NULL THEN 'quarantined' WHEN file_name != winner THEN 'superseded'
+        CASE WHEN NOT is_usable THEN 'quarantined' WHEN version != winner THEN 'superseded'
              WHEN damage IS NULL THEN 'kept' ELSE 'mended' END AS action
     """
-    return salted_join(claims, winners, _FEED_DAY).selectExpr(
+    return salted_join(files, contested, _FEED_DAY).selectExpr(
         *FEED_FILE,
         "file_date",
         action,
-        "if(claim IS NOT NULL AND file_name != winner, 'duplicate_date', damage) AS finding",
+        "if(is_usable AND version != winner, 'duplicate_date', damage) AS finding",
         "n_rows",
         "n_rows_lost",
     )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.functions.keys import is_well_formed
-from watchbook.operators.feeds import HAS_KEY, client_events, union_all
+from watchbook.operators.feeds import HAS_KEY, client_events
+from watchbook.operators.frames import union_all
 from watchbook.schema import KEY
 from watchbook.sources.workspace import materialize
 

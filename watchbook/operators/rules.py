@@ -14,13 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.operators.as_of import as_of
-from watchbook.operators.feeds import (
-    HAS_KEY,
-    IS_LISTING,
-    listing_events,
-    union_all,
-    watch_events,
-)
+from watchbook.operators.feeds import HAS_KEY, IS_LISTING, listing_events, watch_events
+from watchbook.operators.frames import union_all
+from watchbook.operators.skew import HotKeys
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, LISTED, PAYMENT, WATCHED
 
@@ -81,22 +77,19 @@ def flag_inscription(
     """
     least, most = policy.promotion_delay
     needs_watch = f"({IS_LISTING} AND type_incident = '{PAYMENT}')"
-    watches = (
-        watch_events(inscription.where(HAS_KEY))
-        .select(*by, "date_surveillance")
-        .distinct()
-        .selectExpr(*by, "date_surveillance AS day", "date_surveillance AS watch")
+    watches = watch_events(inscription.where(HAS_KEY)).selectExpr(
+        *by, "date_surveillance AS day", "date_surveillance AS watch"
     )
     promotions = as_of(
         inscription.where(needs_watch),
         watches,
-        by,
+        HotKeys.of(by, inscription),
         f"date_inscription - {least}",
         so_far={"old_enough": F.max("watch")},
-        ever={"n_watches": F.count("watch")},
+        ever={"any_watch": F.max("watch")},
     ).selectExpr(
         *inscription.columns,
-        "n_watches = 0 AS R1",
+        "any_watch IS NULL AS R1",
         f"(old_enough >= date_inscription - {most}) IS NOT TRUE AS R2",
     )
     others = inscription.where(f"{needs_watch} IS NOT TRUE").selectExpr(
@@ -109,22 +102,19 @@ def flag_radiation(
     radiation: DataFrame, inscription: DataFrame, by: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """Every delisting with the flags R4 to R6."""
-    listings = (
-        listing_events(inscription.where(HAS_KEY))
-        .select(*by, "date_inscription")
-        .distinct()
-        .selectExpr(*by, "date_inscription AS day", "date_inscription AS listing")
+    listings = listing_events(inscription.where(HAS_KEY)).selectExpr(
+        *by, "date_inscription AS day", "date_inscription AS listing"
     )
     matched = as_of(
         radiation,
         listings,
-        by,
+        HotKeys.of(by, radiation, inscription),
         "date_inscription",
         so_far={"nearest": F.max("listing")},
-        ever={"n_listings": F.count("listing")},
+        ever={"any_listing": F.max("listing")},
     ).selectExpr(
         *radiation.columns,
-        "n_listings = 0 AS R5",
+        "any_listing IS NULL AS R5",
         "(nearest = date_inscription) IS NOT TRUE AS R6",
     )
     return _with_row_faults(matched, "radiation")

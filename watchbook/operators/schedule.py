@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.functions import hashing
-from watchbook.operators.feeds import (
-    HAS_KEY,
-    client_events,
-    listing_events,
-    union_all,
-    watch_events,
-)
+from watchbook.operators.feeds import HAS_KEY, client_events, listing_events, watch_events
+from watchbook.operators.frames import keep_where, union_all
 from watchbook.policy import BYTE_ORDERS, DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, LISTED, PAYMENT
 
@@ -151,8 +146,13 @@ def delisting_calendar(
     listings = listing_events(inscription).where(
         _may_fall_due("date_inscription", policy.delisting_delay, first, last)
     )
-    ending = schedule_delistings(select_for_delisting(listings, policy), policy)
-    return ending.where(f"due_date BETWEEN DATE '{first}' AND DATE '{last}'")
+    ends = hashing.will_delist(KEY, policy)
+    return keep_where(
+        schedule_delistings(listings, policy).withColumn("ends", ends),
+        f"ends AND due_date BETWEEN DATE '{first}' AND DATE '{last}'",
+        *inscription.columns,
+        "due_date",
+    )
 
 
 def due_delistings(
@@ -219,23 +219,24 @@ def _in_both_orders(policy: Policy) -> list[Policy]:
 
 
 def _distinct_keys(rows: DataFrame) -> DataFrame:
-    return rows.where(HAS_KEY).select(KEY).distinct()
+    # Columns merged into the aggregate would not share their digests.
+    return keep_where(rows.select(KEY).distinct(), HAS_KEY)
 
 
 def key_schedule(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every client's delays and delisting choice, once per byte order."""
-    schedules = [
-        F.struct(
-            F.lit(variant.byte_order).alias("byte_order"),
-            hashing.promotion_delay(KEY, variant).alias("promotion_delay"),
-            hashing.delisting_bucket(KEY, variant).alias("delisting_bucket"),
-            hashing.will_delist(KEY, variant).alias("will_delist"),
-            hashing.delisting_delay(KEY, variant).alias("delisting_delay"),
-        ).alias(variant.byte_order)
+    return union_all(
+        _distinct_keys(rows)
+        .withColumns(
+            {
+                "byte_order": F.lit(variant.byte_order),
+                "promotion_delay": hashing.promotion_delay(KEY, variant),
+                "delisting_bucket": hashing.delisting_bucket(KEY, variant),
+            }
+        )
+        .withColumn("will_delist", hashing.is_delisted_bucket(F.col("delisting_bucket"), variant))
+        .withColumn("delisting_delay", hashing.delisting_delay(KEY, variant))
         for variant in _in_both_orders(policy)
-    ]
-    return (
-        _distinct_keys(rows).select(KEY, *schedules).selectExpr(KEY, "inline(array(big, little))")
     )
 
 

@@ -8,12 +8,14 @@ those rows need are copied to every slice. Which keys are cut affects speed, nev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchbook.operators.frames import union_all
+
 SLICE = "_slice"
 
 _SAMPLED_SHARE = 0.01
@@ -22,6 +24,13 @@ _ROWS_PER_SLICE = 4000
 _MOST_HOT_KEYS = 4096
 _SLICES_PER_TASK = 4
 
+# Eight bytes each, whatever the length of the keys.
+_MOST_BROADCAST_HASHES = 1_000_000
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
 
 def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
@@ -37,12 +46,12 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str]) -> HotKeys:
-        """Estimate the hot keys from one pass over the key columns."""
+    def of(cls, by: Sequence[str], *tables: DataFrame) -> HotKeys:
+        """Estimate the hot keys of some tables from one pass over their key columns."""
+        rows = union_all(table.selectExpr(f"{_hash_of(by)} AS key_hash") for table in tables)
         seen_per_slice = _ROWS_PER_SLICE * _SAMPLED_SHARE
         hottest = (
-            rows.selectExpr(f"xxhash64({', '.join(by)}) AS key_hash")
-            .sample(_SAMPLED_SHARE, seed=0)
+            rows.sample(_SAMPLED_SHARE, seed=0)
             .groupBy("key_hash")
             .count()
             .where(f"count >= {2 * seen_per_slice}")
@@ -52,11 +61,19 @@ class HotKeys:
         most = _SLICES_PER_TASK * _task_count(rows)
         return cls(tuple(by), {key: min(most, int(seen / seen_per_slice)) for key, seen in hottest})
 
-    def _slice_count(self) -> str:
-        key_hash = f"xxhash64({', '.join(self.by)})"
+    def _is_hot(self) -> str:
         hashes = ", ".join(f"{key}L" for key in self.slices)
+        return f"{_hash_of(self.by)} IN ({hashes})"
+
+    def _slice_count(self) -> str:
         counts = ", ".join(f"{key}L, {count}" for key, count in self.slices.items())
-        return f"if({key_hash} IN ({hashes}), map({counts})[{key_hash}], 1)"
+        return f"if({self._is_hot()}, map({counts})[{_hash_of(self.by)}], 1)"
+
+    def condense(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pre-aggregate the rows of hot keys with ``merge``, sparing all others that shuffle."""
+        if not self.slices:
+            return rows
+        return rows.where(f"NOT {self._is_hot()}").unionByName(merge(rows.where(self._is_hot())))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put every row in one slice of its key.
@@ -77,19 +94,27 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame,
-    facts: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    hot: HotKeys | None = None,
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Inner, left, semi or anti join of skewed ``rows`` to ``facts`` with one row per key."""
-    hot = hot or HotKeys.of(rows, on)
+    hot = HotKeys.of(on, rows)
     if not hot.slices:
         return rows.join(facts, list(on), how)
     return hot.scatter(rows).join(hot.replicate(facts), [*on, SLICE], how).drop(SLICE)
 
 
+def narrowed(facts: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Drop, as they are scanned, ``facts`` about keys that ``rows`` do not have.
+
+    This spares a small batch the shuffle of a whole history. If ``rows`` are too many to
+    broadcast, ``facts`` are returned whole.
+    """
+    if rows.count() > _MOST_BROADCAST_HASHES:
+        return facts
+    wanted = F.broadcast(rows.selectExpr(f"{_hash_of(by)} AS _wanted"))
+    return facts.join(wanted, F.expr(f"{_hash_of(by)} = _wanted"), "left_semi")
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

@@ -19,12 +19,6 @@ from watchbook.schema import FEED_COLUMNS, KEY, LISTED, PAYMENT, UNLISTED, WATCH
 ANSWER = ("statut", "date_surveillance", "date_inscription")
 
 
-def distinct_requests(deliveries: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """Each request once, however often it was delivered, and the hot keys among the requests."""
-    requests = deliveries.select("request_id", KEY, "date_consultation")
-    return requests.distinct(), HotKeys.of(requests, [KEY])
-
-
 def _latest_events(events: DataFrame, *group: Column | str) -> DataFrame:
     return events.groupBy(*group).agg(
         F.max("watched_on").alias("watch"),
@@ -46,42 +40,47 @@ def with_answer(rows: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def status_timeline(inscription: DataFrame, visible_from: str = "event_date") -> DataFrame:
-    """Per client and ``day``, the latest ``watch`` and packed ``listing`` that become visible."""
-    return _latest_events(client_events(inscription), KEY, F.expr(f"{visible_from} AS day"))
+    """Every event as a ``watch`` date or a packed ``listing``, on the ``day`` it is first seen."""
+    return client_events(inscription).select(
+        KEY,
+        F.expr(f"{visible_from} AS day"),
+        F.expr("watched_on AS watch"),
+        pack_dates("listed_on", "date_surveillance").alias("listing"),
+    )
 
 
-def _latest_events_as_of(
-    requests: DataFrame, inscription: DataFrame, visible_from: str, hot: HotKeys | None = None
-) -> DataFrame:
-    timeline = status_timeline(inscription, visible_from)
-    latest = {"watch": F.max("watch"), "listing": F.max("listing")}
-    return as_of(requests, timeline, [KEY], "date_consultation", latest, hot=hot)
+def _latest_as_of(requests: DataFrame, timeline: DataFrame, once_per: str | None) -> DataFrame:
+    latest = {name: F.max(name) for name in timeline.columns if name not in (KEY, "day")}
+    hot = HotKeys.of([KEY], requests, timeline)
+    return as_of(requests, timeline, hot, "date_consultation", latest, once_per=once_per)
 
 
 def status_as_of(
     requests: DataFrame,
     inscription: DataFrame,
+    once_per: str | None = None,
     visible_from: str = "event_date",
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the register's answer on ``date_consultation`` to every request.
 
-    ``visible_from`` is SQL for the first day on which an event counts, by default its own date.
+    Args:
+        once_per: The id column of requests that may be delivered more than once.
+        visible_from: SQL for the first day on which an event counts, by default its own date.
     """
-    return with_answer(_latest_events_as_of(requests, inscription, visible_from, hot))
+    timeline = status_timeline(inscription, visible_from)
+    return with_answer(_latest_as_of(requests, timeline, once_per))
 
 
 def listing_as_of(
-    requests: DataFrame, inscription: DataFrame, hot: HotKeys | None = None
+    requests: DataFrame, inscription: DataFrame, once_per: str | None = None
 ) -> DataFrame:
     """Add the latest listing dated on or before ``date_consultation``, with its incident type."""
-    timeline = (
-        listing_events(inscription.where(HAS_KEY))
-        .groupBy(KEY, F.expr("date_inscription AS day"))
-        .agg(F.expr("max(struct(date_inscription, date_surveillance, type_incident)) AS listing"))
+    timeline = listing_events(inscription.where(HAS_KEY)).selectExpr(
+        KEY,
+        "date_inscription AS day",
+        "struct(date_inscription, date_surveillance, type_incident) AS listing",
     )
-    latest = {"listing": F.max("listing")}
-    return as_of(requests, timeline, [KEY], "date_consultation", latest, hot=hot).select(
+    return _latest_as_of(requests, timeline, once_per).select(
         *requests.columns,
         "listing.date_inscription",
         "listing.type_incident",
@@ -90,7 +89,7 @@ def listing_as_of(
 
 
 def watch_as_of(
-    requests: DataFrame, inscription: DataFrame, hot: HotKeys | None = None
+    requests: DataFrame, inscription: DataFrame, once_per: str | None = None
 ) -> DataFrame:
     """Add the latest watch dated on or before ``date_consultation``, and how many there were."""
     timeline = (
@@ -100,7 +99,8 @@ def watch_as_of(
         .selectExpr(KEY, "date_surveillance AS day", "date_surveillance AS watch")
     )
     so_far = {"date_surveillance": F.max("watch"), "n_watches": F.count("watch")}
-    return as_of(requests, timeline, [KEY], "date_consultation", so_far, hot=hot)
+    hot = HotKeys.of([KEY], requests)
+    return as_of(requests, timeline, hot, "date_consultation", so_far, once_per=once_per)
 
 
 def wrong_answers(consultation: DataFrame, inscription: DataFrame) -> DataFrame:
@@ -113,7 +113,8 @@ def wrong_answers(consultation: DataFrame, inscription: DataFrame) -> DataFrame:
         *FEED_COLUMNS["consultation"]
     )
     visible_from = f"event_date + if(kind = 'listing' AND type_incident = '{PAYMENT}', 1, 0)"
-    recomputed = with_answer(_latest_events_as_of(lookups, inscription, visible_from), "expected_")
+    latest = _latest_as_of(lookups, status_timeline(inscription, visible_from), once_per=None)
+    recomputed = with_answer(latest, "expected_")
     return recomputed.where(" OR ".join(f"{c} IS DISTINCT FROM expected_{c}" for c in ANSWER))
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchbook.operators.feeds import union_all
+from watchbook.operators.frames import union_all
 from watchbook.schema import FILE_PATH
 
 

@@ -16,21 +16,20 @@ BASELINE_WEEKS = 5
 def lookup_activity(consultation: DataFrame) -> DataFrame:
     """Lookups and distinct clients by month and answer, with subtotals under ``ALL``.
 
-    Lookups are reduced to one row per client before the subtotals multiply them.
+    Answers travel as columns, so a client is shuffled once per month and once for all months.
     """
-    answer = f"if(statut IN {(UNLISTED, WATCHED, LISTED)}, statut, 'OTHER') AS answer"
+    named = (UNLISTED, WATCHED, LISTED)
+    answers = {answer: f"statut = '{answer}'" for answer in named}
+    answers |= {"OTHER": f"(statut IN {named}) IS NOT TRUE", "ALL": "true"}
     return (
-        consultation.selectExpr("trunc(file_date, 'month') AS month", answer, KEY)
-        .groupBy("month", "answer", KEY)
-        .agg(F.expr("count(*) AS n"))
-        .cube("month", "answer")
-        .agg(F.expr("sum(n) AS n_lookups"), F.expr(f"count(DISTINCT {KEY}) AS n_clients"))
-        .selectExpr(
-            "coalesce(date_format(month, 'yyyy-MM'), 'ALL') AS month",
-            "coalesce(answer, 'ALL') AS answer",
-            "n_lookups",
-            "n_clients",
-        )
+        consultation.selectExpr("*", "explode(array(trunc(file_date, 'month'), NULL)) AS month")
+        .groupBy("month", KEY)
+        .agg(*[F.expr(f"count_if({sql}) AS `{answer}`") for answer, sql in answers.items()])
+        .unpivot(["month", KEY], list(answers), "answer", "n")
+        .where("n > 0")
+        .groupBy("month", "answer")
+        .agg(F.expr("sum(n) AS n_lookups"), F.expr(f"count({KEY}) AS n_clients"))
+        .withColumn("month", F.expr("coalesce(date_format(month, 'yyyy-MM'), 'ALL')"))
     )
 
 

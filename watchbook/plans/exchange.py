@@ -48,13 +48,6 @@ def export_daily_files(spark: SparkSession, sf_dir: str, out: str | None = None)
     return refile.export_feeds(lake, Tables(spark, sf_dir).feeds())
 
 
-def scan_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the feeds and read the files back strictly: the rows that a recipient would get."""
-    lake = CsvLake(spark, new_folder(spark, "lake"))
-    refile.export_feeds(lake, Tables(spark, sf_dir).feeds())
-    return lake.read_stacked()
-
-
 def working_copy(tables: Tables) -> ParquetLake:
     """The feed tables as a new lake of daily files, which a job may then change."""
     lake = ParquetLake(tables.spark, new_folder(tables.spark, "lake"))

@@ -70,10 +70,6 @@ FROM (SELECT * FROM calendar, {FEED_NAMES}) LEFT JOIN lines USING (feed, file_da
 GROUP BY feed, file_date
 """
 
-_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in _TEXT_COLUMNS)
-
-SCAN_FEED = f"WITH {STACKED} SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM stacked"
-
 _OFFERED = f"offered AS (FROM reissued_rows SEMI JOIN {FEED_NAMES} USING (feed))"
 
 WRITE_DAYS_GUARDED = f"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchbook.jobs.daily import run_intake_range
 from watchbook.operators import draws, intake
 from watchbook.operators.clients import sightings
-from watchbook.operators.feeds import filed_before, union_all
+from watchbook.operators.feeds import filed_before
+from watchbook.operators.frames import union_all
 from watchbook.plans.period import LAST_INBOX_DAY, RUN_DAY
 from watchbook.schema import KEY
 from watchbook.sources.lake import CsvLake

@@ -15,33 +15,33 @@ from watchbook.sources.tables import Tables
 from watchbook.sources.workspace import new_folder
 
 
+def _requests(tables: Tables) -> DataFrame:
+    return tables["lookup_requests"].drop("received_at")
+
+
 def status_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer every request with the client's register status on the day asked about."""
     tables = Tables(spark, sf_dir)
-    requests, hot = status.distinct_requests(tables["lookup_requests"])
-    return status.status_as_of(requests, tables["inscription"], hot=hot)
+    return status.status_as_of(_requests(tables), tables["inscription"], "request_id")
 
 
 def listing_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach to every request the client's latest listing up to the day asked about."""
     tables = Tables(spark, sf_dir)
-    requests, hot = status.distinct_requests(tables["lookup_requests"])
-    return status.listing_as_of(requests, tables["inscription"], hot)
+    return status.listing_as_of(_requests(tables), tables["inscription"], "request_id")
 
 
 def watch_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach to every request the client's latest watch up to the day asked about."""
     tables = Tables(spark, sf_dir)
-    requests, hot = status.distinct_requests(tables["lookup_requests"])
-    return status.watch_as_of(requests, tables["inscription"], hot)
+    return status.watch_as_of(_requests(tables), tables["inscription"], "request_id")
 
 
 def effective_status_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer every request with delistings taken into account."""
     tables = Tables(spark, sf_dir)
-    requests, hot = status.distinct_requests(tables["lookup_requests"])
     return lifecycle.effective_status_as_of(
-        requests, tables["inscription"], tables["radiation"], hot
+        _requests(tables), tables["inscription"], tables["radiation"], "request_id"
     )
 
 
@@ -81,7 +81,10 @@ def known_clients(spark: SparkSession, sf_dir: str, before: date = CURRENT_MONTH
 
 
 def scan_history(spark: SparkSession, sf_dir: str, before: date = LAST_WHOLE_MONTH) -> DataFrame:
-    """Load the watches and listings that were on file before a day."""
+    """Load the watches and listings that were on file before a day.
+
+    :meth:`watchbook.sources.lake.DayLake.history` gives the same rows from a lake of daily files.
+    """
     history = feeds.filed_before(Tables(spark, sf_dir)["inscription"], before)
     return feeds.register_events(history).select(
         KEY, "kind", "event_date", "type_incident", "date_surveillance", "file_date"

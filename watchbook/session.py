@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Intermediate results are dropped from the workspace once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every client, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -6,9 +6,12 @@ Each function maps Arrow batches to Arrow batches and holds a bounded number of
 from __future__ import annotations
 
 import hashlib
+import posixpath
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from contextlib import suppress
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,9 +24,15 @@ from watchbook.sources import storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
-Encoder = Callable[[pa.NativeFile, Sequence[str], Batches], int]
+Encoder = Callable[[pa.NativeFile, Sequence[str], pa.Table], int]
 
 _CHUNK_BYTES = 16 * 2**20
+_LOOKAHEAD_BYTES = 2**16
+# Spark holds no value of 2 GiB.
+_LARGEST_VALUE = 2**31 - 2 * _CHUNK_BYTES
+
+# A quote at the start of a field, what it encloses, and its closing quote if there is one.
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*("?)')
 
 
 class _UnreadableSource(Exception):
@@ -38,19 +47,57 @@ def _chunks(uri: str) -> Iterator[bytes]:
         raise _UnreadableSource(uri) from error
 
 
-def read_files(listing: Batches) -> Iterator[pa.RecordBatch]:
-    """Add the ``content`` found at each ``uri``; null if there is no URI or reading fails."""
-    for batch in listing:
-        start, contents, held = 0, [], 0
-        for end, uri in enumerate(batch["uri"].to_pylist(), 1):
-            try:
-                contents.append(b"".join(_chunks(uri)) if uri else None)
-            except _UnreadableSource:
-                contents.append(None)
+def _next_line_start(source: pa.NativeFile, offset: int) -> int:
+    """The first position from ``offset`` on that follows a line feed, or the end of the file."""
+    position = offset - 1
+    while 0 <= position < source.size():
+        ahead = source.read_at(_LOOKAHEAD_BYTES, position)
+        if b"\n" in ahead:
+            return position + ahead.index(b"\n") + 1
+        position += len(ahead)
+    return source.size() if offset else 0
+
+
+def _ends_inside_quotes(block: bytes) -> bool:
+    return b'"' in block and any(not field[1] for field in _QUOTED_FIELD.finditer(block))
+
+
+def probe_blocks(blocks: Batches) -> Iterator[pa.RecordBatch]:
+    """Move each block's bounds to line starts, and tell whether it ends inside a quoted field.
+
+    That depends on whether it starts inside one, which only earlier blocks know, so both cases
+    are worked out. A block that cannot be read is left out.
+    """
+    for block in (block for batch in blocks for block in batch.to_pylist()):
+        with suppress(OSError), storage.open_file(block["uri"]) as source:
+            start, end = (_next_line_start(source, block[bound]) for bound in ("start", "end"))
+            content = source.read_at(end - start, start)
+            endings = {
+                "if_outside": _ends_inside_quotes(content),
+                "if_inside": _ends_inside_quotes(b'"' + content),
+            }
+            yield pa.RecordBatch.from_pylist([{**block, "end": end, **endings}])
+
+
+def _read_piece(uri: str, start: int, end: int) -> bytes | None:
+    """A range of whole records, behind the file's first line unless it starts there."""
+    with suppress(OSError), storage.open_file(uri) as source:
+        if end - start <= _LARGEST_VALUE:
+            header = source.read_at(_next_line_start(source, 1), 0) if start else b""
+            return header + source.read_at(end - start, start)
+    return None
+
+
+def read_pieces(pieces: Batches) -> Iterator[pa.RecordBatch]:
+    """Add the ``content`` from ``start`` to ``end`` of each ``uri``; null if reading fails."""
+    for batch in pieces:
+        first, contents, held = 0, [], 0
+        for last, piece in enumerate(batch.select(["uri", "start", "end"]).to_pylist(), 1):
+            contents.append(_read_piece(**piece))
             held += len(contents[-1] or b"")
-            if held >= _CHUNK_BYTES or end == len(batch):
-                yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
-                start, contents, held = end, [], 0
+            if held >= _CHUNK_BYTES or last == len(batch):
+                yield batch[first:last].append_column("content", pa.array(contents, pa.binary()))
+                first, contents, held = last, [], 0
 
 
 def copy_files(listing: Batches, destination: str) -> Iterator[pa.RecordBatch]:
@@ -81,44 +128,48 @@ def save_files(files: Batches, root: str) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("content")
 
 
-def encode_csv(sink: pa.NativeFile, columns: Sequence[str], pieces: Batches) -> int:
+def encode_csv(sink: pa.NativeFile, columns: Sequence[str], rows: pa.Table) -> int:
     """Write a header and each row's finished ``line``; return the length of the header."""
     header = sink.write(",".join(columns).encode() + b"\r\n")
-    for piece in pieces:
-        lines = pa.ListArray.from_arrays([0, len(piece)], piece["line"].cast(pa.string()))
-        sink.write(pc.binary_join(lines, "")[0].as_buffer())
+    lines = rows["line"].cast(pa.large_string()).combine_chunks().sort()
+    nothing = pa.scalar("", pa.large_string())
+    body = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), nothing)[0]
+    sink.write(body.as_buffer())
     return header
 
 
-def encode_parquet(sink: pa.NativeFile, columns: Sequence[str], pieces: Batches) -> int:
-    """Write the rows of one file, whose number the caller bounds, as a single row group."""
-    pq.write_table(pa.Table.from_batches(pieces).select(columns), sink, store_schema=False)
+def encode_parquet(sink: pa.NativeFile, columns: Sequence[str], rows: pa.Table) -> int:
+    """Write the feed's columns, which need no header."""
+    in_order = rows.select(columns).sort_by([(name, "ascending") for name in columns])
+    pq.write_table(in_order, sink, store_schema=False)
     return 0
 
 
-def write_files(
-    rows: Batches, root: str, columns: Mapping[str, Sequence[str]], encode: Encoder
+def write_day_files(
+    rows: Batches, root: str, extension: str, columns: Mapping[str, Sequence[str]], encode: Encoder
 ) -> Iterator[pa.RecordBatch]:
-    """Write rows that arrive sorted by ``path``, and report on each file.
+    """Write rows that arrive grouped by ``folder``, ``file_date`` and ``part``, and report on it.
 
-    A row without ``is_row`` only asks for its file to exist.
+    The caller bounds the rows of a file. They are written sorted, so that equal rows always give
+    equal bytes. A row without ``is_row`` only asks for its file to exist.
     """
     reports = []
-    for path, runs in groupby(_runs(rows), key=itemgetter(0)):
-        pieces = [piece for _, piece in runs]
-        report = pieces[0].select(["folder", "feed", "file_date"])[:1].to_pylist()[0]
-        pieces = [piece.filter(piece["is_row"]) for piece in pieces]
-        with storage.create_file(storage.join(root, path)) as sink:
-            header = encode(sink, columns[report["feed"]], pieces)
+    for (folder, day, part), runs in groupby(_runs(rows), key=itemgetter(0)):
+        entries = pa.Table.from_batches(piece for _, piece in runs)
+        content, feed = entries.filter(entries["is_row"]), posixpath.basename(folder)
+        name = f"{day}.part-{part:05d}{extension}" if part else f"{day}{extension}"
+        with storage.create_file(storage.join(root, folder, name)) as sink:
+            header = encode(sink, columns[feed], content)
             sizes = {"header_bytes": header, "body_bytes": sink.tell() - header}
-        reports.append({**report, "n_rows": sum(map(len, pieces)), **sizes})
+        slot = {"folder": folder, "feed": feed, "file_date": day}
+        reports.append({**slot, "n_rows": len(content), **sizes})
     if reports:
         yield pa.RecordBatch.from_pylist(reports)
 
 
-def _runs(rows: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _runs(rows: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in rows:
-        runs, start = pc.run_end_encode(batch["path"]), 0
-        for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield path, batch[start:end]
-            start = end
+        file = batch.select(["folder", "file_date", "part"]).columns
+        ends = {end for column in file for end in pc.run_end_encode(column).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield tuple(column[start].as_py() for column in file), batch[start:end]

@@ -14,27 +14,25 @@ from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchbook.days import ONE_DAY, day_of_file
 from watchbook.functions.csv_text import RECORD_END
 from watchbook.functions.dates import file_date
-from watchbook.functions.feed_records import encoded_record
+from watchbook.functions.feed_records import encoded_record, expected_header
 from watchbook.operators import audit, ingest
-from watchbook.operators.feeds import EACH_FEED, stack_feeds, union_all
-from watchbook.schema import FEED_COLUMNS, FEEDS, PART_NAME, ROW_COLUMNS, ddl, table_columns
-from watchbook.sources import file_tasks, storage
+from watchbook.operators.feeds import stack_feeds
+from watchbook.operators.frames import from_tuples, union_all
+from watchbook.schema import FEEDS, FEED_COLUMNS, PART_NAME, ROW_COLUMNS, ddl, table_columns
+from watchbook.sources import file_tasks, raw_files, storage
 from watchbook.sources.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
 
 _SLOT = ["folder", "feed", "file_date"]
-_PARTS = pa.schema(
-    {"folder": pa.string(), "feed": pa.string(), "file_date": pa.date32(), "n_parts": pa.int32()}
-)
 
 
 def on_days(days: Collection[date]) -> str:
@@ -43,6 +41,11 @@ def on_days(days: Collection[date]) -> str:
     return f"file_date IN ({literals})" if days else "false"
 
 
+def every_feed_on(spark: SparkSession, days: Collection[date]) -> DataFrame:
+    """One row per ``feed`` for each of ``days``."""
+    return from_tuples(spark, product(FEEDS, days), "feed string, file_date date")
+
+
 class DayLake(ABC):
     """Reads and writes whole days of the three feeds."""
 
@@ -59,8 +62,8 @@ class DayLake(ABC):
         """What the encoder needs of a stacked row."""
 
     @abstractmethod
-    def _scan(self, feed: str, days: str) -> DataFrame:
-        """The rows of the feed's files that meet the SQL condition ``days``."""
+    def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
+        """The rows of the feed's files of some days, none of which is absent."""
 
     def _names(self, feed: str) -> list[str]:
         entries = storage.list_folder(storage.join(self.root, feed))
@@ -85,11 +88,11 @@ class DayLake(ABC):
         undated = sorted(name for name in names if day_of_file(name) is None)
         if undated:
             raise ValueError(f"{self.root}/{feed} holds files without a date: {undated}")
-        if not names:
-            return self.spark.createDataFrame([], ddl(table_columns(feed))).limit(0)
+        # Parts without their main file belong to a write that did not finish.
         whole = {day_of_file(name) for name in names if not re.match(PART_NAME, name)}
-        unfinished = set(map(day_of_file, names)) - whole
-        days = f"file_date BETWEEN DATE '{first}' AND DATE '{last}' AND NOT {on_days(unfinished)}"
+        days = {day for day in whole if first <= day <= last}
+        if not days:
+            return from_tuples(self.spark, [], ddl(table_columns(feed)))
         return self._scan(feed, days).select(*table_columns(feed))
 
     def history(self, feed: str, before: date) -> DataFrame:
@@ -102,8 +105,7 @@ class DayLake(ABC):
 
     def write_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Replace all three files of each of ``days`` with that day's stacked ``rows``."""
-        calendar = self.spark.createDataFrame(pa.table({"file_date": pa.array(days, pa.date32())}))
-        return self.write(rows.where(on_days(days)), calendar.selectExpr(EACH_FEED, "file_date"))
+        return self.write(rows.where(on_days(days)), every_feed_on(self.spark, days))
 
     def write(
         self, rows: DataFrame, required: DataFrame | None = None, folder: str = "feed"
@@ -163,22 +165,23 @@ class DayLake(ABC):
         return dict(parts)
 
     def _parts_table(self, parts: dict[tuple, int]) -> DataFrame:
-        rows = [dict(zip(_PARTS.names, (*slot, n_parts))) for slot, n_parts in parts.items()]
-        return self.spark.createDataFrame(pa.Table.from_pylist(rows, _PARTS))
+        rows = [(*slot, n_parts) for slot, n_parts in parts.items()]
+        return from_tuples(self.spark, rows, f"{ddl(_SLOT)}, n_parts int")
 
     def _store(self, entries: DataFrame) -> DataFrame:
-        """Write one file per folder, day and part. Sorted rows make a rerun give the same bytes."""
+        """Write one file per folder, day and part."""
         file = ("file_date", "folder", "part")
-        content = [name for name in entries.columns if name not in (*file, "n_parts")]
-        suffix = "if(part = 0, '', format_string('.part-%05d', part))"
-        path = f"concat(folder, '/', file_date, {suffix}, '{self.extension}') AS path"
         write = partial(
-            file_tasks.write_files, root=self.root, columns=FEED_COLUMNS, encode=self._encode
+            file_tasks.write_day_files,
+            root=self.root,
+            extension=self.extension,
+            columns=FEED_COLUMNS,
+            encode=self._encode,
         )
         return materialize(
-            entries.repartition(*file)
-            .sortWithinPartitions(*file, *content)
-            .selectExpr("*", path)
+            entries.drop("feed", "n_parts")
+            .repartition(*file)
+            .sortWithinPartitions(*file)
             .mapInArrow(write, f"{ddl(_SLOT)}, n_rows long, header_bytes long, body_bytes long")
         )
 
@@ -192,35 +195,28 @@ class CsvLake(DayLake):
     def _payload(self) -> list[Column | str]:
         return [F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")]
 
-    def _files(self, feeds: Collection[str], days: str) -> DataFrame:
-        return (
-            self.spark.read.format("binaryFile")
-            .option("pathGlobFilter", f"*{self.extension}")
-            .load([storage.join(self.root, feed) for feed in feeds])
-            .selectExpr(
-                "0L AS lake_id",
-                "element_at(split(path, '/'), -2) AS folder",
-                "_metadata.file_name",
-                "content",
-            )
-            .withColumn("file_date", file_date(F.col("file_name")))
-            .where(days)
-        )
+    def _files(self, feeds: Collection[str], days: Collection[date]) -> DataFrame:
+        def is_wanted(folder: str, name: str) -> bool:
+            return folder in feeds and name.endswith(self.extension) and day_of_file(name) in days
+
+        return raw_files.read_lakes(self.spark, [self.root], is_wanted).files
 
-    def _scan(self, feed: str, days: str) -> DataFrame:
+    def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
         return ingest.typed_rows(self._files([feed], days), strict=True)
 
     def measure(self, day: date) -> DataFrame:
         """Rows and bytes of each feed of a written day, counted in the stored files.
 
-        A day in parts is sized as one file; its main file gives the length of the header.
+        A day in parts is sized as one file, with one header.
         """
-        size = "sum(size_bytes) - count_if(is_part) * min(size_bytes) AS size_bytes"
+        header = F.octet_length(F.array_join(expected_header(), ",")) + len(RECORD_END)
         return (
-            audit.file_stats(self._files(FEEDS, on_days([day])))
-            .withColumn("is_part", F.col("file_name").rlike(PART_NAME))
+            audit.file_stats(self._files(FEEDS, [day]))
             .groupBy("feed", "file_date")
-            .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(size))
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                (F.sum(F.col("size_bytes") - header) + header).alias("size_bytes"),
+            )
         )
 
 
@@ -233,11 +229,11 @@ class ParquetLake(DayLake):
     def _payload(self) -> list[Column | str]:
         return list(ROW_COLUMNS)
 
-    def _scan(self, feed: str, days: str) -> DataFrame:
+    def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
         return (
             self.spark.read.schema(ddl(FEED_COLUMNS[feed]))
             .option("pathGlobFilter", f"*{self.extension}")
             .parquet(storage.join(self.root, feed))
             .withColumn("file_date", file_date(F.col("_metadata.file_name")))
-            .where(days)
+            .where(on_days(days))
         )

@@ -1,41 +1,36 @@
 """Lake roots on disk as frames of raw files, hidden and zero-byte ones included.
 
 Names are listed where the job is planned, as Spark does for its own scans. Bytes are read and
-copied by tasks.
+copied by tasks. A file that is too large for one task is read in *pieces* of whole records, each
+behind the file's header; from the second on they are named like ``<file>.piece-00002.csv``.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from watchbook.operators.frames import from_tuples
 from watchbook.schema import FEEDS, FILE_PATH
 from watchbook.sources import file_tasks, storage
 
-_LISTING = pa.schema(
-    {
-        "lake_id": pa.int64(),
-        "folder": pa.string(),
-        "file_name": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "size_bytes": pa.int64(),
-        "uri": pa.string(),
-    }
-)
-_LISTING_DDL = (
+BYTES_PER_TASK = 64 * 2**20
+
+_ENTRY_SCHEMA = (
     "lake_id bigint, folder string, file_name string, modified_at timestamp_ntz,"
-    " size_bytes bigint, uri string"
+    " uri string, start bigint, end bigint"
 )
-_BYTES_PER_TASK = 128 * 2**20
-# A file is examined as one value, and Spark holds no value of 2 GiB.
-_LARGEST_FILE = 2**31 - 2**25
+_BLOCK_SCHEMA = "uri string, start bigint, end bigint"
+
+FileChoice = Callable[[str, str], bool]
 
 
 class Lakes(NamedTuple):
@@ -45,64 +40,120 @@ class Lakes(NamedTuple):
     folders: DataFrame
 
 
-def list_lakes(
-    spark: SparkSession, roots: Sequence[str], keep: Callable[[str, str], bool] | None = None
-) -> Lakes:
-    """Names, sizes and URIs below each root, whose position in ``roots`` is its ``lake_id``.
+class _Entry(NamedTuple):
+    """A range of a file's bytes."""
 
-    ``keep`` chooses files by folder and name. An absent root is a lake without any folder.
-    """
+    lake_id: int
+    folder: str
+    file_name: str
+    modified_at: datetime
+    uri: str
+    start: int
+    end: int
+
+
+def is_feed_file(folder: str, name: str) -> bool:
+    """Whether a file is a CSV file directly inside a feed folder."""
+    return folder in FEEDS and name.endswith(".csv")
+
+
+def _walk(
+    spark: SparkSession, roots: Sequence[str], keep: FileChoice | None
+) -> tuple[list[_Entry], DataFrame]:
     files, folders = [], []
     for lake_id, root in enumerate(storage.qualify(spark, root) for root in roots):
-        folders.append({"lake_id": lake_id, "folder": ""})
-        for path, entry in storage.list_folder(root, recursive=True).items():
+        folders.append((lake_id, ""))
+        for path, found in storage.list_folder(root, recursive=True).items():
             folder, name = posixpath.split(path)
-            if entry.type == fs.FileType.Directory:
-                folders.append({"lake_id": lake_id, "folder": path})
+            if found.type == fs.FileType.Directory:
+                folders.append((lake_id, path))
             elif not storage.is_draft(name) and (keep is None or keep(folder, name)):
-                modified_at, uri = (entry.mtime_ns or 0) // 1000, storage.join(root, path)
-                values = (lake_id, folder, name, modified_at, entry.size, uri)
-                files.append(dict(zip(_LISTING.names, values)))
+                modified_at, uri = found.mtime.replace(tzinfo=None), storage.join(root, path)
+                files.append(_Entry(lake_id, folder, name, modified_at, uri, 0, found.size or 0))
+    return files, from_tuples(spark, folders, "lake_id bigint, folder string")
 
-    listing = spark.createDataFrame(pa.Table.from_pylist(files, _LISTING), _LISTING_DDL)
-    n_tasks = sum(file["size_bytes"] or 0 for file in files) // _BYTES_PER_TASK
-    if n_tasks > 0:
-        listing = listing.repartition(max(n_tasks, spark.sparkContext.defaultParallelism))
-    return Lakes(listing, spark.createDataFrame(pa.Table.from_pylist(folders)))
 
+def _spread(spark: SparkSession, ranges: Sequence[tuple], schema: str) -> DataFrame:
+    """Tuples that end with a byte range, in enough partitions for their bytes."""
+    frame = from_tuples(spark, ranges, schema)
+    n_tasks = sum(end - start for *_, start, end in ranges) // BYTES_PER_TASK
+    if n_tasks == 0:
+        return frame
+    return frame.repartition(max(min(n_tasks, len(ranges)), spark.sparkContext.defaultParallelism))
 
-def with_content(listing: DataFrame) -> DataFrame:
-    """Read the files of a listing. One that is too large to examine counts as unreadable."""
-    readable = listing.selectExpr(
-        *FILE_PATH, "modified_at", f"if(size_bytes > {_LARGEST_FILE}, NULL, uri) AS uri"
-    )
-    schema = StructType(list(readable.schema)).add("content", "binary")
-    return readable.mapInArrow(file_tasks.read_files, schema).drop("uri")
 
+def _cuts(spark: SparkSession, files: Sequence[_Entry]) -> dict[str, list[int]]:
+    """Where large files can be cut: at the line starts between blocks that no quoted field spans.
 
-def read_lakes(
-    spark: SparkSession, roots: Sequence[str], keep: Callable[[str, str], bool] | None = None
-) -> Lakes:
-    """Lake roots in the form of the ``lake_files`` and ``lake_folders`` tables."""
-    listing, folders = list_lakes(spark, roots, keep)
-    return Lakes(with_content(listing), folders)
+    Tasks probe the blocks side by side, and only two flags per block come back to be chained.
+    """
+    blocks = [
+        (file.uri, end - BYTES_PER_TASK, end)
+        for file in files
+        for end in range(BYTES_PER_TASK, file.end, BYTES_PER_TASK)
+    ]
+    cuts, is_inside, reached = defaultdict(list), defaultdict(bool), defaultdict(int)
+    if blocks:
+        probes = _spread(spark, blocks, _BLOCK_SCHEMA).mapInArrow(
+            file_tasks.probe_blocks, f"{_BLOCK_SCHEMA}, if_outside boolean, if_inside boolean"
+        )
+        for uri, start, end, if_outside, if_inside in sorted(probes.collect()):
+            if start != reached[uri]:
+                continue
+            reached[uri] += BYTES_PER_TASK
+            is_inside[uri] = if_inside if is_inside[uri] else if_outside
+            if not is_inside[uri]:
+                cuts[uri].append(end)
+    return cuts
+
+
+def _pieces(spark: SparkSession, files: Sequence[_Entry]) -> list[_Entry]:
+    cuts = _cuts(spark, [file for file in files if is_feed_file(file.folder, file.file_name)])
+    pieces = []
+    for file in files:
+        first_end, *later_ends = sorted({*cuts[file.uri], file.end})
+        pieces.append(file._replace(end=first_end))
+        for number, (start, end) in enumerate(pairwise([first_end, *later_ends]), 2):
+            name = f"{file.file_name}.piece-{number:05d}.csv"
+            pieces.append(file._replace(file_name=name, start=start, end=end))
+    return pieces
+
+
+def list_lakes(spark: SparkSession, roots: Sequence[str], keep: FileChoice | None = None) -> Lakes:
+    """Names, sizes and URIs below each root, whose position in ``roots`` is its ``lake_id``.
 
+    ``keep`` chooses files by folder and name. An absent root is a lake without any folder.
+    """
+    files, folders = _walk(spark, roots, keep)
+    listing = _spread(spark, files, _ENTRY_SCHEMA)
+    return Lakes(listing.selectExpr(*FILE_PATH, "end AS size_bytes", "uri"), folders)
 
-def is_feed_file(folder: str, name: str) -> bool:
-    """Whether a file is a CSV file directly inside a feed folder."""
-    return folder in FEEDS and name.endswith(".csv")
+
+def read_lakes(spark: SparkSession, roots: Sequence[str], keep: FileChoice | None = None) -> Lakes:
+    """The same lakes in the form of the ``lake_files`` and ``lake_folders`` tables."""
+    files, folders = _walk(spark, roots, keep)
+    return Lakes(_read(spark, files), folders)
+
+
+def read_feed_files(
+    spark: SparkSession, roots: Sequence[str], except_paths: Collection[tuple] = ()
+) -> Lakes:
+    """Like :func:`read_lakes`, opening only feed files whose path is not among ``except_paths``."""
+    files, folders = _walk(spark, roots, is_feed_file)
+    return Lakes(_read(spark, [file for file in files if file[:3] not in except_paths]), folders)
 
 
-def read_feed_files(spark: SparkSession, roots: Sequence[str]) -> Lakes:
-    """Like :func:`read_lakes`, without opening files that belong to no feed."""
-    return read_lakes(spark, roots, is_feed_file)
+def _read(spark: SparkSession, files: Sequence[_Entry]) -> DataFrame:
+    pieces = _spread(spark, _pieces(spark, files), _ENTRY_SCHEMA)
+    contents = pieces.mapInArrow(file_tasks.read_pieces, f"{_ENTRY_SCHEMA}, content binary")
+    return contents.select(*FILE_PATH, "modified_at", "content")
 
 
 def copied_to(listing: DataFrame, destination: str) -> DataFrame:
     """A listing whose evaluation copies its files, adding ``md5``; null for an unreadable one."""
     target = storage.qualify(listing.sparkSession, destination)
-    schema = StructType(list(listing.schema)).add("md5", "string")
-    return listing.mapInArrow(partial(file_tasks.copy_files, destination=target), schema)
+    copy = partial(file_tasks.copy_files, destination=target)
+    return listing.mapInArrow(copy, f"{listing.schema.toDDL()}, md5 string")
 
 
 def save_lake(lake: Lakes, root: str) -> None:

@@ -101,7 +101,7 @@ def list_folder(uri: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file to read its bytes as they are stored."""
     system, path = resolve(uri)
-    return system.open_input_stream(path, compression=None)
+    return system.open_input_file(path)
 
 
 def is_draft(name: str) -> bool:

@@ -32,7 +32,7 @@ class _Edition(NamedTuple):
 
 
 class StoredTable:
-    """An output table with one writer. Give it a ``key`` to upsert rows by those columns."""
+    """An output table with one writer. Give it a ``key``, never null, to upsert rows by."""
 
     def __init__(
         self,
@@ -82,11 +82,15 @@ class StoredTable:
         editions = self._live(number)
         if not editions:
             return None
-        rows = self._load(editions)
-        if self.key and len(editions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("edition"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("edition", "_age")
+        if not self.key or len(editions) == 1:
+            return self._load(editions).drop("edition")
+        # The first edition is most of the table, and need not be shuffled if the changes are few.
+        base, changes = self._load(editions[:1]), self._load(editions[1:])
+        unchanged = base.join(changes, list(self.key), "left_anti")
+        if len(editions) > 2:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("edition")))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return changes.unionByName(unchanged).drop("edition")
 
     def _editions(self) -> list[_Edition]:
         markers = filter(None, map(_MARKER.fullmatch, storage.list_folder(self.path)))

@@ -8,50 +8,56 @@ from pyspark.sql import functions as F
 from watchbook.functions.dates import pack_dates
 from watchbook.operators import status
 from watchbook.operators.as_of import as_of
-from watchbook.operators.feeds import client_events, incident_rows, union_all
-from watchbook.operators.skew import HotKeys
+from watchbook.operators.feeds import incident_rows, register_events
+from watchbook.operators.frames import union_all
+from watchbook.operators.skew import HotKeys, narrowed
 from watchbook.schema import KEY
+from watchbook.sources.workspace import materialize
 from watchbook.streaming.base import StreamJob
 
 _REQUEST = ("request_id", KEY, "date_consultation")
+_KINDS = ("watch", "listing")
 
 
 def answer_on_receipt(
-    requests: DataFrame, inscription: DataFrame, admissions: DataFrame, hot: HotKeys | None = None
+    requests: DataFrame, inscription: DataFrame, admissions: DataFrame
 ) -> DataFrame:
-    """Answer from the filed register and the admissions received no later than each request.
+    """Answer each request once, from the register and the admissions received no later than it.
 
-    A client's admissions are reduced to one per kind and date, and travel through the as-of join
-    as a single array from which each request picks those that it may see.
+    The as-of join gives a request its client's admissions dated up to the day asked about, one per
+    kind and date. The last of them has nearly always been received; only otherwise are the earlier
+    ones searched.
     """
     declared = (
-        client_events(incident_rows(admissions, "received_at"))
-        .groupBy(KEY, "watched_on", "listed_on")
+        register_events(incident_rows(admissions, "received_at"))
+        .groupBy(KEY, "kind", F.expr("event_date AS day"))
         .agg(F.expr("min(received_at) AS since"))
-        .groupBy(KEY)
-        .agg(
-            F.expr("min(coalesce(watched_on, listed_on)) AS day"),
-            F.expr("collect_list(struct(watched_on, listed_on, since)) AS declared"),
+        .selectExpr(
+            KEY,
+            "day",
+            *[f"if(kind = '{k}', struct(day, since), NULL) AS declared_{k}" for k in _KINDS],
         )
     )
-    latest = {"watch": F.max("watch"), "listing": F.max("listing")}
+    so_far = {kind: F.max(kind) for kind in _KINDS}
+    so_far |= {f"declared_{kind}": F.collect_list(f"declared_{kind}") for kind in _KINDS}
     joined = as_of(
         requests,
         union_all([status.status_timeline(inscription), declared]),
-        [KEY],
+        HotKeys.of([KEY], requests, inscription),
         "date_consultation",
-        so_far={**latest, "declared": F.last("declared", ignorenulls=True)},
-        hot=hot,
+        so_far,
+        once_per="request_id",
     )
 
-    def latest_seen(date: str) -> str:
-        seen = f"d.{date} <= date_consultation AND d.since <= received_at"
-        return f"array_max(transform(declared, d -> if({seen}, d.{date}, NULL))) AS {date}"
+    def latest_received(kind: str) -> str:
+        last = f"try_element_at(declared_{kind}, -1)"
+        received = f"filter(declared_{kind}, admission -> admission.since <= received_at)"
+        return f"if({last}.since > received_at, try_element_at({received}, -1).day, {last}.day)"
 
-    merged = joined.selectExpr("*", latest_seen("watched_on"), latest_seen("listed_on")).select(
+    merged = joined.select(
         *requests.columns,
-        F.greatest("watch", "watched_on").alias("watch"),
-        F.greatest("listing", pack_dates("listed_on", "NULL")).alias("listing"),
+        F.expr(f"greatest(watch, {latest_received('watch')}) AS watch"),
+        F.greatest("listing", pack_dates(latest_received("listing"), "NULL")).alias("listing"),
     )
     return status.with_answer(merged)
 
@@ -78,22 +84,26 @@ class LookupAnswers(StreamJob):
         is_ready = f"received_at < {_moment(self._admissions.read(), 'max')}"
 
         asked = batch.where("request_id IS NOT NULL").select(*_REQUEST, "received_at")
-        queue = union_all(filter(None, [asked, self._waiting.read_before(number)]))
+        queue = union_all([asked, self._waiting.read_before(number)])
         self._answer(queue.where(is_ready))
         self._waiting.replace(queue.where(f"({is_ready}) IS NOT TRUE"), number)
 
     def _answer(self, deliveries: DataFrame) -> None:
         """Answer the requests that have no stored answer, which makes any repetition harmless."""
-        if deliveries.isEmpty():
+        earliest = _moment(deliveries, "min")
+        if earliest == "NULL":
             return
-        requests = deliveries.distinct()
+        requests = deliveries
         if self._answers.exists():
-            recent = self._answers.read().where(f"received_at >= {_moment(deliveries, 'min')}")
-            requests = requests.join(recent, "request_id", "left_anti")
-        hot = HotKeys.of(deliveries, [KEY])
-        self._answers.append(
-            answer_on_receipt(requests, self._inscription, self._admissions.read(), hot)
-        )
+            recent = self._answers.read().where(f"received_at >= {earliest}")
+            requests = materialize(deliveries.distinct().join(recent, "request_id", "left_anti"))
+
+        # What was received before all of these requests is as visible as the filed register.
+        admissions = self._admissions.read()
+        settled = incident_rows(admissions.where(f"received_at <= {earliest}"))
+        register = narrowed(union_all([self._inscription, settled]), requests, [KEY])
+        since = admissions.where(f"received_at > {earliest}")
+        self._answers.append(answer_on_receipt(requests, register, since))
 
     def flush(self) -> None:
         """Answer the waiting requests. Call it on a stopped job whose admissions are complete."""

@@ -27,19 +27,13 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _process(self, batch: DataFrame, number: int) -> None:
-        """Store what follows from one batch: new rows, or the aggregates that it changed."""
+        """Store what follows from one batch."""
 
     def _table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", key)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # A replayed batch may have nothing left to write, yet its state must still advance.
-            batch.count()
-            self._process(batch, number)
-        finally:
-            batch.unpersist()
+        self._process(batch, number)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"``, or else until the input runs out."""
@@ -55,3 +49,16 @@ class StreamJob(ABC):
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
+
+
+class AggregatingJob(StreamJob):
+    """A job on a streaming aggregation, whose batches are the aggregates that changed."""
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            # A replayed batch may have nothing left to write, yet its state must still advance.
+            batch.count()
+            self._process(batch, number)
+        finally:
+            batch.unpersist()

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchbook.operators.feeds import HAS_KEY, client_events, listing_events, union_all
+from watchbook.operators.feeds import HAS_KEY, client_events, listing_events
+from watchbook.operators.frames import union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import DELISTED, KEY, LISTED, WATCHED
-from watchbook.streaming.base import StreamJob
+from watchbook.streaming.base import AggregatingJob
 
 
-class ClientStatus(StreamJob):
+class ClientStatus(AggregatingJob):
     """Keeps one current row per client in ``clients``, whatever the order of arrival."""
 
     def __init__(self, inscription: DataFrame, radiation: DataFrame, folder: str):
@@ -55,7 +56,7 @@ class ClientStatus(StreamJob):
         self.clients.upsert(merged.selectExpr(KEY, state, f"* EXCEPT ({KEY})"), number)
 
 
-class DelistingMatch(StreamJob):
+class DelistingMatch(AggregatingJob):
     """Appends each on-schedule delisting to ``confirmed`` once its listing has been seen too."""
 
     _MATCH = [KEY, "date_inscription", "date_radiation"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchbook.functions.dates import calendar_gaps
 from watchbook.jobs.load import FeedStore, load_totals
 from watchbook.operators import audit
-from watchbook.streaming.base import StreamJob
+from watchbook.streaming.base import AggregatingJob, StreamJob
 
 
 class FileIngest(StreamJob):
@@ -24,7 +24,7 @@ class FileIngest(StreamJob):
         self.totals.upsert(load_totals(receipts, self.totals.read_before(number)), number)
 
 
-class LakeGaps(StreamJob):
+class LakeGaps(AggregatingJob):
     """Keeps the open calendar gaps of every feed; a late file shortens, splits or closes one.
 
     The state of a feed is its set of filed days. All gaps of a feed are stored in one row, so that

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.operators import rules
-from watchbook.operators.feeds import HAS_KEY, client_events, union_all
+from watchbook.operators.feeds import HAS_KEY, client_events
+from watchbook.operators.frames import union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
 from watchbook.streaming.base import StreamJob
@@ -37,7 +38,7 @@ class RuleMonitor(StreamJob):
             "file_date", *[f"bigint({sql}) AS {name}" for name, sql in _LOOKUP_COUNTS.items()]
         )
         earlier = self.counts.read_before(number)
-        days = union_all(filter(None, [added, earlier])).groupBy("file_date")
+        days = union_all([added, earlier]).groupBy("file_date")
         self.counts.replace(days.agg(*[F.sum(name).alias(name) for name in _LOOKUP_COUNTS]), number)
 
 

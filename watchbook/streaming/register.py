@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from watchbook.days import ONE_DAY, days_between
 from watchbook.operators.advance import advance
-from watchbook.operators.feeds import filed_before, union_all
+from watchbook.operators.feeds import filed_before
+from watchbook.operators.frames import union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, table_columns
 from watchbook.sources.lake import DayLake
-from watchbook.sources.stored_table import StoredTable
 from watchbook.streaming.base import StreamJob
 
 _MESSAGE = ["inbox", "message_id"]
@@ -56,7 +56,8 @@ class DailyRegister(StreamJob):
         self._lake, self._policy = lake, policy
         self._first, self._last = first, last
         self._wait = timedelta(days=grace_days + 1)
-        self._arrivals = StoredTable(self.spark, f"{self.folder}/arrivals", partition_by=["timing"])
+        self._arrivals = self._table("arrivals")
+        self._late = self._table("late_rows")
         # Each write holds some whole days and is numbered after the last of them.
         self._closed = self._table("closed")
 
@@ -71,9 +72,11 @@ class DailyRegister(StreamJob):
                  WHEN day < DATE '{self._first_open_day()}' THEN 'day_closed'
                  ELSE 'on_time' END AS timing
         """
-        self._arrivals.append(batch.selectExpr("*", timing), number)
+        timed = batch.selectExpr("*", timing)
+        self._arrivals.append(timed.where("timing = 'on_time'"), number)
+        self._late.append(timed.where("timing != 'on_time'"), number)
         reached = (
-            self._arrivals.read()
+            union_all([self._arrivals.read(), self._late.read()])
             .where(f"received_at >= TIMESTAMP_NTZ '{self._first_open_day()}'")
             .selectExpr(
                 "date(max(if(inbox = 'admissions', received_at, NULL)))",
@@ -91,7 +94,7 @@ class DailyRegister(StreamJob):
             if self._closed.exists():
                 filed_since = self.rows().where("feed = 'inscription'")
                 history = history.unionByName(filed_since.select(*history.columns))
-            on_time = self._arrivals.read().where("timing = 'on_time'")
+            on_time = self._arrivals.read()
             rows = advance(history, on_time, on_time, first, last, self._policy)
             self._closed.append(rows, last.toordinal())
         self._write_unfiled_days()
@@ -111,6 +114,5 @@ class DailyRegister(StreamJob):
 
     def late_rows(self) -> DataFrame:
         """Each message that was set aside, once, with the reason in ``timing``."""
-        arrivals = self._arrivals.read()
-        counted = arrivals.where("timing = 'on_time'").select(*_MESSAGE).distinct()
-        return arrivals.where("timing != 'on_time'").distinct().join(counted, _MESSAGE, "left_anti")
+        counted = self._arrivals.read().select(*_MESSAGE).distinct()
+        return self._late.read().distinct().join(counted, _MESSAGE, "left_anti")
