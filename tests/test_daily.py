@@ -11,6 +11,7 @@ from watchbook import Policy
 from watchbook.days import days_between
 from watchbook.jobs import daily
 from watchbook.jobs.audit import Audit
+from watchbook.jobs.branches import run_branch_roots
 from watchbook.jobs.snapshot import StatusSnapshot
 from watchbook.jobs.validate import validate_roots
 from watchbook.operators import status
@@ -125,7 +126,9 @@ def test_the_scheduled_run_uploads_only_its_day(spark, inbox, tmp_path, caplog):
 
     summary = daily.run_and_publish(lake, remote, *inbox, "2025-01-01", skip_upload=True)
     assert (summary.count(), remote.exists()) == (3, False)
-    assert daily.run_and_publish(lake, remote, *inbox, "2025-01-01") is None
+    written = stamps_in(tmp_path)
+    assert bag(daily.run_and_publish(lake, remote, *inbox, "2025-01-01")) == bag(summary)
+    assert stamps_in(tmp_path) == written
 
     summary = daily.run_and_publish(lake, remote, *inbox, "2025-01-01", overwrite=True)
     uploaded = files_in(remote)
@@ -144,7 +147,7 @@ def test_branches_on_disk_tolerate_damage(spark, tmp_path):
         "inscription/2025-02-04.csv": f"header\n{K1},INSCRIT,,,2025-01-01\n".encode(),
     }
     roots = [put_files(tmp_path / "first", history), tmp_path / "absent"]
-    run = daily.run_branch_roots(spark, roots, day("02-04"), tmp_path / "out")
+    run = run_branch_roots(spark, roots, day("02-04"), tmp_path / "out")
 
     promotion = f"{K1},INSCRIT,PAIEMENT,2025-01-01,2025-02-04\r\n".encode()
     assert bag(run.skipped) == {(0, 2, 3): 1}

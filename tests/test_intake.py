@@ -9,7 +9,7 @@ from tests import day_by_day
 from tests.support import bag, day, files_in, frame
 from watchbook import Policy
 from watchbook.days import days_between
-from watchbook.jobs import daily
+from watchbook.jobs.intake import run_intake_day
 from watchbook.jobs.validate import validate_roots
 from watchbook.operators import draws, intake
 from watchbook.plans import daily as daily_plans
@@ -126,6 +126,6 @@ def test_an_intake_day_meets_its_target_and_answers_from_the_register(spark, odd
 
 def test_an_empty_lake_can_be_started_from_keyless_candidates(spark, tmp_path):
     candidates = frame(spark, "candidates", [(n, None, FIRST) for n in range(800)])
-    run = daily.run_intake_day(CsvLake(spark, tmp_path), candidates, FIRST)
+    run = run_intake_day(CsvLake(spark, tmp_path), candidates, FIRST)
     assert bag(run.rows.select("feed")) == {("consultation",): 1000, ("inscription",): 300}
     assert validate_roots(spark, tmp_path).passed()

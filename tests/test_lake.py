@@ -1,5 +1,7 @@
 """Writing, reading and replacing whole days. The damaged files are made up for these tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark import TaskContext
 
@@ -54,7 +56,8 @@ def test_tasks_that_are_lost_while_writing_do_no_harm(spark, tmp_path):
         return header
 
     class FlakyLake(CsvLake):
-        _encode = staticmethod(fails_at_first)
+        def writer(self):
+            return replace(super().writer(), encode=fails_at_first)
 
     rows = stacked(spark, *[(feed, on, "A") for feed in HEADERS for on in (FIRST, THIRD)])
     for name, make_lake in (("flaky", FlakyLake), ("steady", CsvLake)):
@@ -65,12 +68,24 @@ def test_tasks_that_are_lost_while_writing_do_no_harm(spark, tmp_path):
 def test_a_split_day_measures_and_audits_like_one_file(spark, tmp_path):
     rows = stacked(spark, *[("radiation", FIRST, str(n)) for n in range(30)])
     split = CsvLake(spark, tmp_path / "split", rows_per_file=10)
-    manifest = split.write_days(rows, [FIRST]).drop("folder")
-    whole = CsvLake(spark, tmp_path / "whole").write_days(rows, [FIRST]).drop("folder")
+    manifest = split.write_days(rows, [FIRST])
+    whole = CsvLake(spark, tmp_path / "whole").write_days(rows, [FIRST])
     assert bag(manifest) == bag(whole) == bag(split.measure(FIRST))
     assert Audit.of_roots(spark, split.root).passed()
 
 
+def test_long_text_counts_towards_the_size_of_a_file(spark, tmp_path):
+    rows = stacked(spark, *[("radiation", FIRST, key * 1000) for key in "ABCD"])
+    CsvLake(spark, tmp_path, rows_per_file=10).write(rows)
+    assert sum(".part-" in name for name in files_in(tmp_path)) == 4
+
+
+def test_a_lake_may_give_the_status_column_its_own_heading(spark, tmp_path):
+    CsvLake(spark, tmp_path, status_heading="situation").write_days(stacked(spark), [FIRST])
+    assert files_in(tmp_path)["inscription/2025-01-01.csv"].startswith(b"cle_bdf,situation,type")
+    assert Audit.of_roots(spark, tmp_path, status_heading="situation").passed()
+
+
 def test_parts_without_their_main_file_are_no_day(spark, tmp_path):
     part = {"radiation/2025-01-01.part-00001.csv": HEADERS["radiation"] + b"A,,,\r\n"}
     lake = CsvLake(spark, put_files(tmp_path, part))
@@ -92,7 +107,8 @@ def test_history_does_not_open_later_days(spark, tmp_path, make_lake):
 
 def test_a_strict_scan_refuses_bad_names_and_ragged_rows(spark, tmp_path):
     damaged = {"inscription/notes.csv": b"", "radiation/2025-01-01.csv": b"header\nA,,\n"}
-    lake = CsvLake(spark, put_files(tmp_path, damaged))
+    lake = CsvLake(spark, put_files(tmp_path, {**damaged, "consultation/2025-01-01.csv": b""}))
+    assert lake.read("consultation").count() == 0
     with pytest.raises(ValueError, match="notes.csv"):
         lake.read("inscription")
     with pytest.raises(Exception, match="wrong_width in record 1"):

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import bag, files_in, frame, write_table
-from watchbook.sources import storage, stored_table, workspace
+from watchbook import workspace
+from watchbook.sources import storage, stored_table
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
 

@@ -153,3 +153,11 @@ def test_days_close_only_when_both_inboxes_moved_on_and_late_rows_are_set_aside(
     assert bag(job.rows().select("cle_bdf")) == {("KEY1",): 1}
     late = job.late_rows().where("inbox = 'admissions'").select("message_id", "timing")
     assert bag(late) == {(2, "received_late"): 1, (3, "day_closed"): 1}
+
+
+def test_days_can_be_closed_before_anything_has_arrived(spark, odd_dir, tmp_path):
+    tables, lake = Tables(spark, odd_dir), CsvLake(spark, tmp_path / "lake")
+    inboxes = map(tables.stream, ("admissions", "lookup_requests"))
+    job = DailyRegister(*inboxes, tables["inscription"], lake, tmp_path / "job", FIRST)
+    job.close_through(FIRST)
+    assert set(bag(lake.read_stacked().select("feed"))) == {("inscription",), ("radiation",)}

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from watchbook.days import as_day, parse_day
 from watchbook.jobs import daily, publish, refile, validate
 from watchbook.jobs.audit import Audit, manifest_of_roots
+from watchbook.jobs.branches import run_branch_roots
+from watchbook.jobs.intake import run_intake_day
 from watchbook.jobs.load import FeedStore, load_totals
 from watchbook.jobs.repair import repair_lakes
 from watchbook.operators import draws
 from watchbook.plans.index import all_queries
 from watchbook.policy import BYTE_ORDERS, Policy
+from watchbook.schema import STATUS_HEADING
 from watchbook.session import build_session
 from watchbook.sources import raw_files
 from watchbook.sources.lake import CsvLake, DayLake, ParquetLake
@@ -25,8 +28,6 @@ from watchbook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_LAKE_FORMATS = {"csv": CsvLake, "parquet": ParquetLake}
-
 _ARGUMENTS = {
     "root": {"help": "root of the lake"},
     "roots": {"nargs": "+", "help": "roots of the lakes, numbered from 0 in reports"},
@@ -36,6 +37,7 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "folder of the tables that feed the run"},
     "--out": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the result, as Parquet"},
+    "--into": {"help": "folder for the tables and files that the query maintains"},
     "--date": {"type": parse_day, "help": "yyyy-MM-dd, today by default"},
     "--first": {"type": parse_day, "required": True, "help": "first day, yyyy-MM-dd"},
     "--last": {"type": parse_day, "required": True, "help": "last day, yyyy-MM-dd"},
@@ -44,8 +46,9 @@ _ARGUMENTS = {
     "--skip-upload": {"action": "store_true", "help": "write the local files only"},
     "--strict": {"action": "store_true", "help": "fail on a rejected file"},
     "--gated": {"action": "store_true", "help": "only if the audit and the rules pass"},
-    "--format": {"choices": sorted(_LAKE_FORMATS), "default": "csv", "help": "of the daily files"},
+    "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "of the daily files"},
     "--byte-order": {"choices": BYTE_ORDERS, "default": "big", "help": "of the key schedule"},
+    "--status-heading": {"default": STATUS_HEADING, "help": "what headers call the status column"},
     "--seed": {"type": int, "default": draws.DEFAULT_SEED, "help": "for new keys and draws"},
 }
 
@@ -58,7 +61,9 @@ def _show(title: str, report: DataFrame, lakes: int = 1) -> None:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> DayLake:
-    return _LAKE_FORMATS[args.format](spark, args.root)
+    if args.format == "parquet":
+        return ParquetLake(spark, args.root)
+    return CsvLake(spark, args.root, status_heading=args.status_heading)
 
 
 def _inbox(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -82,14 +87,14 @@ def _intake(spark: SparkSession, args: Namespace) -> bool:
     """Write one day at the target volumes from the inbox's candidates."""
     lake, policy = _lake(spark, args), Policy(byte_order=args.byte_order)
     candidates = Tables(spark, args.inbox)["candidates"]
-    return _report_day(
-        daily.run_intake_day(lake, candidates, args.date, args.overwrite, policy, args.seed)
-    )
+    run = run_intake_day(lake, candidates, args.date, args.overwrite, policy, args.seed)
+    return _report_day(run)
 
 
 def _scheduled(spark: SparkSession, args: Namespace) -> bool:
     """Write one day on the little-endian schedule, upload it and log a summary."""
-    lake, inbox = CsvLake(spark, args.root), _inbox(spark, args)
+    lake = CsvLake(spark, args.root, status_heading=args.status_heading)
+    inbox = _inbox(spark, args)
     daily.run_and_publish(
         lake, args.destination, *inbox, args.date, args.overwrite, args.skip_upload
     )
@@ -106,7 +111,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
 def _branches(spark: SparkSession, args: Namespace) -> bool:
     """Derive a day's promotions and delistings for several lakes, tolerating damaged lines."""
     policy = Policy(byte_order=args.byte_order)
-    run = daily.run_branch_roots(spark, args.roots, as_day(args.date), args.out, policy)
+    run = run_branch_roots(spark, args.roots, as_day(args.date), args.out, policy)
     _show("Skipped history", run.skipped.orderBy("lake_id"), len(args.roots))
     return True
 
@@ -121,7 +126,8 @@ def _manifest(spark: SparkSession, args: Namespace) -> bool:
 
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Check folders, names, headers, row widths, doubled days and gaps."""
-    result, lakes = Audit.of_roots(spark, *args.roots), len(args.roots)
+    result = Audit.of_roots(spark, *args.roots, status_heading=args.status_heading)
+    lakes = len(args.roots)
     _show("Totals", result.verdict().orderBy("lake_id"), lakes)
     _show("Feeds", result.coverage().orderBy("lake_id", "feed"), lakes)
     _show("Findings", result.problems().orderBy("lake_id", "entry_no"), lakes)
@@ -168,7 +174,7 @@ def _repair(spark: SparkSession, args: Namespace) -> bool:
 
 def _publish(spark: SparkSession, args: Namespace) -> bool:
     """Copy a lake to another root, overwriting matching files and keeping all others."""
-    source = Namespace(roots=[args.root])
+    source = Namespace(roots=[args.root], status_heading=args.status_heading)
     if args.gated and not all([_audit(spark, source), _validate(spark, source)]):
         return False
     upload = publish.publish_root(spark, args.root, args.destination, args.days)
@@ -179,7 +185,10 @@ def _publish(spark: SparkSession, args: Namespace) -> bool:
 
 def _query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[args.name](spark, args.tables)
+    query, options = all_queries()[args.name], {"out": args.into} if args.into else {}
+    if options and "out" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} maintains nothing; use --save to keep its result")
+    result = query(spark, args.tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -187,21 +196,24 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+_DAY = "--inbox --date --overwrite"
+_LAKE = "root --format --status-heading"
+
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool], str]] = {
-    "daily": (_daily, "root --inbox --date --overwrite --format --byte-order"),
-    "intake": (_intake, "root --inbox --date --overwrite --format --byte-order --seed"),
-    "scheduled": (_scheduled, "root destination --inbox --date --overwrite --skip-upload"),
-    "backfill": (_backfill, "root --inbox --first --last --format --byte-order"),
+    "daily": (_daily, f"{_LAKE} {_DAY} --byte-order"),
+    "intake": (_intake, f"{_LAKE} {_DAY} --byte-order --seed"),
+    "scheduled": (_scheduled, f"root destination {_DAY} --skip-upload --status-heading"),
+    "backfill": (_backfill, f"{_LAKE} --inbox --first --last --byte-order"),
     "branches": (_branches, "roots --out --date --byte-order"),
     "manifest": (_manifest, "roots"),
-    "audit": (_audit, "roots"),
+    "audit": (_audit, "roots --status-heading"),
     "validate": (_validate, "roots"),
     "validate-tables": (_validate_tables, "tables --out"),
     "load": (_load, "roots --out --strict"),
-    "export": (_export, "tables root --format"),
+    "export": (_export, f"tables {_LAKE}"),
     "repair": (_repair, "root --out"),
-    "publish": (_publish, "root destination --days --gated"),
-    "query": (_query, "name tables --save"),
+    "publish": (_publish, "root destination --days --gated --status-heading"),
+    "query": (_query, "name tables --into --save"),
 }
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchbook.functions import csv_text
-from watchbook.schema import FEED_COLUMNS, ROW_COLUMNS, is_date
+from watchbook.schema import FEED_COLUMNS, ROW_COLUMNS, STATUS_HEADING, csv_headers, is_date
 
 _PLAIN_FIELD = r'[^,"\r\n]*+'
 # The days that every year has: 28 in each month, 29 and 30 outside February, 31 in long months.
@@ -18,10 +18,11 @@ _COMMON_DATE = (
 )
 
 
-def _per_feed(sql_for: Callable[[tuple[str, ...]], object]) -> Column:
-    branches = " ".join(
-        f"WHEN '{feed}' THEN {sql_for(columns)}" for feed, columns in FEED_COLUMNS.items()
-    )
+def _per_feed(
+    sql_for: Callable[[tuple[str, ...]], object],
+    columns: Mapping[str, tuple[str, ...]] = FEED_COLUMNS,
+) -> Column:
+    branches = " ".join(f"WHEN '{feed}' THEN {sql_for(names)}" for feed, names in columns.items())
     return F.expr(f"CASE feed {branches} END")
 
 
@@ -30,9 +31,9 @@ def expected_width() -> Column:
     return _per_feed(len)
 
 
-def expected_header() -> Column:
+def expected_header(status_heading: str = STATUS_HEADING) -> Column:
     """The feed's column names, as an array."""
-    return _per_feed(lambda columns: f"array{columns}")
+    return _per_feed(lambda columns: f"array{columns}", csv_headers(status_heading))
 
 
 def date_positions() -> Column:

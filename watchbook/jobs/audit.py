@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.operators import audit
+from watchbook.schema import STATUS_HEADING
 from watchbook.sources import raw_files
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 
 def manifest_of_roots(spark: SparkSession, *roots: str) -> DataFrame:
@@ -15,19 +16,32 @@ def manifest_of_roots(spark: SparkSession, *roots: str) -> DataFrame:
 
 
 class Audit:
-    """The audit of some lakes, given as their files and their folders."""
-
-    def __init__(self, files: DataFrame, folders: DataFrame, allow_parts: bool = False):
-        self._inspected = materialize(audit.inspect_files(files))
+    """The audit of some lakes, given as their files and their folders.
+
+    Args:
+        allow_parts: Do not take the parts and pieces of a large day for second files of that day.
+        status_heading: What the lakes' headers call the status column.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        folders: DataFrame,
+        allow_parts: bool = False,
+        status_heading: str = STATUS_HEADING,
+    ):
+        self._inspected = materialize(audit.inspect_files(files, status_heading))
         self._layout = audit.feed_folders(files, folders)
         self._allow_parts = allow_parts
         self.stats = self._inspected.where("fault IS NULL")
 
     @classmethod
-    def of_roots(cls, spark: SparkSession, *roots: str) -> Audit:
+    def of_roots(
+        cls, spark: SparkSession, *roots: str, status_heading: str = STATUS_HEADING
+    ) -> Audit:
         """Audit lakes on disk; a root's position is its ``lake_id``."""
         files, folders = raw_files.read_feed_files(spark, roots)
-        return cls(files, folders, allow_parts=True)
+        return cls(files, folders, allow_parts=True, status_heading=status_heading)
 
     def findings(self) -> DataFrame:
         """Every finding."""

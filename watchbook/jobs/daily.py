@@ -1,30 +1,22 @@
-"""The daily run, its catch-up over a range of days, and its variants."""
+"""The daily run, its catch-up over a range of days, and the scheduled run that also uploads."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from watchbook.days import as_day, day_of_file, days_between
+from watchbook.days import as_day, days_between
 from watchbook.jobs.publish import publish_root
 from watchbook.jobs.refile import guard_status
-from watchbook.operators import audit, draws, ingest, intake, schedule
-from watchbook.operators.advance import advance, complete_days
-from watchbook.operators.clients import sightings
-from watchbook.operators.feeds import filed_before, stack_feeds
-from watchbook.operators.frames import calendar, union_all
+from watchbook.operators.advance import advance
+from watchbook.operators.frames import union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import KEY
-from watchbook.sources import raw_files
 from watchbook.sources.lake import CsvLake, DayLake
-from watchbook.sources.stored_table import StoredTable
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +70,7 @@ def run_range(
     first, last = as_day(first), as_day(last)
     days = days_between(first, last)
     if history is None:
-        history = materialize(lake.history("inscription", first))
+        history = lake.history("inscription", first)
     rows = materialize(advance(history, admissions, requests, first, last, policy))
     lake.write_days(rows, days)
     log.info("wrote %s to %s under %s", first, last, lake.root)
@@ -112,16 +104,17 @@ def run_and_publish(
     skip_upload: bool = False,
     policy: Policy = SCHEDULED_POLICY,
     history: DataFrame | None = None,
-) -> DataFrame | None:
-    """Run a day, upload its files and summarise what each place holds; ``None`` if skipped."""
+) -> DataFrame:
+    """Run a day, upload its files and summarise what each place holds.
+
+    A day that is left alone is not uploaded either, and only its local files are summarised.
+    """
     started = time.monotonic()
     run = run_day(lake, admissions, requests, day, overwrite, policy, history)
-    if run.status != "written":
-        return None
     places = {"local": lake}
-    if not skip_upload:
+    if run.status == "written" and not skip_upload:
         publish_root(lake.spark, lake.root, remote_root, [run.day])
-        places["remote"] = CsvLake(lake.spark, remote_root)
+        places["remote"] = CsvLake(lake.spark, remote_root, status_heading=lake.status_heading)
 
     measured = union_all(
         store.measure(run.day).selectExpr(f"'{place}' AS place", "*")
@@ -134,123 +127,3 @@ def run_and_publish(
         log.info("%s %s %s: %d rows, %d of %d bytes", *row)
     log.info("%s took %.1f seconds", run.day, time.monotonic() - started)
     return summary
-
-
-def run_intake_day(
-    lake: DayLake,
-    candidates: DataFrame,
-    day: date | str | None = None,
-    overwrite: bool = False,
-    policy: Policy = DEFAULT_POLICY,
-    seed: int = draws.DEFAULT_SEED,
-    filed: Mapping[str, DataFrame] | None = None,
-) -> DayRun:
-    """Write a day at the target volumes from its candidates alone, without an inbox.
-
-    Candidates without a key get one, the quota is filled, and the day's control lookups are drawn
-    and answered; the unseen keys among them are those of candidates who were not admitted. History
-    comes from the lake unless ``filed`` supplies the feeds as tables.
-    """
-    run = guard_day(lake, day, overwrite)
-    if run.status != "written":
-        return run
-    day = run.day
-    inscription, consultation = (
-        filed_before(filed[feed], day) if filed else materialize(lake.history(feed, day))
-        for feed in ("inscription", "consultation")
-    )
-    known = sightings(inscription, consultation)
-    applicants = draws.assign_keys(
-        candidates.where(f"date_candidature = DATE '{day}'"),
-        "candidate_id",
-        union_all([known, candidates]),
-        seed,
-    )
-    events = materialize(
-        intake.intake_backfill(inscription, consultation, applicants, day, day, policy)
-    )
-    drawn = draws.sample_lookups(union_all([known, events]), applicants, day, policy, seed)
-    requests = materialize(drawn.withColumnRenamed("draw_no", "request_id"))
-    rows = materialize(complete_days(inscription, events, requests, day, day, policy))
-    lake.write_days(rows, [day])
-    return replace(run, rows=rows)
-
-
-def run_intake_range(
-    lake: DayLake,
-    inscription: DataFrame,
-    consultation: DataFrame,
-    candidates: DataFrame,
-    first: date,
-    last: date,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Write each day's ``inscription`` file under the daily event target; return the rows."""
-    rows = materialize(
-        intake.intake_backfill(inscription, consultation, candidates, first, last, policy)
-    )
-    days = calendar(lake.spark, first, last, "file_date").selectExpr("'inscription' AS feed", "*")
-    lake.write(stack_feeds({"inscription": rows}), days)
-    return rows
-
-
-@dataclass(frozen=True)
-class BranchRun:
-    """The stacked rows due in each branch lake, and per lake what its history had to do without."""
-
-    rows: DataFrame
-    skipped: DataFrame
-
-
-def run_branches(
-    files: DataFrame,
-    day: date,
-    out: str,
-    policy: Policy = DEFAULT_POLICY,
-    folders: DataFrame | None = None,
-) -> BranchRun:
-    """Derive a day's promotions and delistings for every lake, straight from its raw history.
-
-    The day's files are written as ``<out>/lakes/<lake_id>/<feed>/<day>.csv``, and the counts of
-    skipped files and lines as the table ``<out>/skipped``. ``folders`` adds lakes without files.
-    """
-    spark, client = files.sparkSession, ("lake_id", KEY)
-    earlier = audit.feed_files(files.where("folder = 'inscription'")).where(
-        f"file_date IS NULL OR file_date < DATE '{day}'"
-    )
-    salvaged = materialize(ingest.salvaged_rows(earlier))
-    history = salvaged.where("skipped IS NULL")
-    due = {
-        "inscription": schedule.due_promotions(history, day, policy, client),
-        "radiation": schedule.due_delistings(history, day, day, policy, client),
-    }
-    rows = materialize(stack_feeds(due, "lake_id"))
-    required = (
-        union_all([files, folders])
-        .select("lake_id")
-        .distinct()
-        .selectExpr("*", f"explode(array{tuple(due)}) AS feed", f"DATE '{day}' AS file_date")
-    )
-    CsvLake(spark, f"{out}/lakes").write(rows, required, folder="concat(lake_id, '/', feed)")
-
-    skipped = StoredTable(spark, f"{out}/skipped").replace(
-        salvaged.groupBy("lake_id").agg(
-            F.expr("count_if(skipped = 'file') AS n_files"),
-            F.expr("count_if(skipped = 'line') AS n_lines"),
-        )
-    )
-    totals = skipped.selectExpr("coalesce(sum(n_files), 0)", "coalesce(sum(n_lines), 0)").first()
-    log.info("%s: skipped %d files and %d lines of history", day, *totals)
-    return BranchRun(rows, skipped)
-
-
-def run_branch_roots(
-    spark: SparkSession, roots: Sequence[str], day: date, out: str, policy: Policy = DEFAULT_POLICY
-) -> BranchRun:
-    """:func:`run_branches` for lakes on disk. Files of ``day`` and later are not opened."""
-
-    def is_history(folder: str, name: str) -> bool:
-        return folder == "inscription" and (day_of_file(name) or date.min) < day
-
-    files, folders = raw_files.read_lakes(spark, roots, is_history)
-    return run_branches(files, day, out, policy, folders)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchbook.operators import ingest
-from watchbook.schema import CONTINUATION_MARK, FEEDS, FEED_FILE, FILE_PATH, table_columns
+from watchbook.schema import CONTINUATION_MARK, FEED_FILE, FEEDS, FILE_PATH, table_columns
 from watchbook.sources import raw_files
 from watchbook.sources.stored_table import StoredTable
 

@@ -23,7 +23,7 @@ from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FILE_PATH, PART_NAME
 from watchbook.sources import raw_files, storage
 from watchbook.sources.stored_table import StoredTable
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 log = logging.getLogger(__name__)
 

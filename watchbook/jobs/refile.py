@@ -14,7 +14,7 @@ from watchbook.operators.feeds import stack_feeds
 from watchbook.operators.frames import from_tuples, union_all
 from watchbook.schema import FEEDS, KEY
 from watchbook.sources.lake import DayLake, every_feed_on, on_days
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def export_feeds(lake: DayLake, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Write every day from the feeds' first to their last, and return the manifest."""
     rows = stack_feeds(feeds)
     first, last = rows.selectExpr("min(file_date)", "max(file_date)").first()
-    return lake.write_days(rows, days_between(first, last) if first else []).drop("folder")
+    return lake.write_days(rows, days_between(first, last) if first else [])
 
 
 def _offer(rows: DataFrame) -> tuple[DataFrame, list[date]]:

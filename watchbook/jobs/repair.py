@@ -13,7 +13,7 @@ from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEED_FILE
 from watchbook.sources.stored_table import StoredTable
-from watchbook.sources.workspace import materialize, new_folder
+from watchbook.workspace import materialize, scratch_table
 
 _STORED_FILE = ("lake_id", "feed AS folder", "file_name", "modified_at")
 
@@ -42,7 +42,7 @@ def repair_lakes(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return StoredTable(spark, f"{out}/{name}").replace(rows)
 
-    mended = StoredTable(spark, new_folder(spark, "mended")).replace(repair.mend_files(files))
+    mended = scratch_table(repair.mend_files(files))
     decisions = store("decisions", repair.settle_days(mended).where("action != 'kept'"))
     why = ("action", "finding")
     decided = mended.join(decisions.select(*FEED_FILE, *why), list(FEED_FILE), "left")

@@ -13,9 +13,10 @@ from watchbook.operators.feeds import stack_feeds
 from watchbook.operators.frames import union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, KEY, table_columns
-from watchbook.sources import raw_files, workspace
+from watchbook.sources import raw_files
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
+from watchbook.workspace import scratch_table
 
 FILE_CHECKS = ("structure", "parse", *rules.RULES)
 
@@ -47,14 +48,13 @@ def validate_files(
 
     No failure stops the other checks, and keys never match across lakes.
     """
-    spark = files.sparkSession
     # Lookups are most of the rows, and those that are sound in themselves play no further part.
     lookup_faults = " OR ".join(f"({rules.ROW_FAULTS[r]})" for r in rules.rules_of("consultation"))
-    scratch = StoredTable(spark, workspace.new_folder(spark, "parsed"), partition_by=["section"])
-    parsed = scratch.replace(
+    parsed = scratch_table(
         ingest.rows_and_receipts(files)
         .where(f"section != 'accepted' AND (section != 'consultation' OR {lookup_faults})")
-        .drop("content", "md5", "n_rows")
+        .drop("content", "md5", "n_rows"),
+        partition_by=["section"],
     )
     feeds = {
         feed: parsed.where(f"section = '{feed}'").select(

@@ -18,7 +18,7 @@ from watchbook.operators.frames import union_all
 from watchbook.operators.skew import narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, LISTED, PAYMENT, table_columns
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 
 def day_events(

@@ -18,8 +18,8 @@ from watchbook.functions.dates import calendar_gaps, file_date
 from watchbook.functions.feed_records import expected_header, expected_width, is_plainly_sound
 from watchbook.operators.frames import keep_where, union_all
 from watchbook.operators.skew import first_per_group, salted_join
-from watchbook.schema import CONTINUATION_MARK, FEEDS, FEED_FILE
-from watchbook.sources.workspace import materialize
+from watchbook.schema import CONTINUATION_MARK, FEED_FILE, FEEDS, STATUS_HEADING
+from watchbook.workspace import materialize
 
 FINDING_COLUMNS = ("lake_id", "feed", "kind", "file_name", "file_date", "n")
 IS_FEED_FILE = f"(folder IN {FEEDS} AND endswith(file_name, '.csv'))"
@@ -65,8 +65,11 @@ def file_manifest(files: DataFrame, size: str = "length(content)") -> DataFrame:
     )
 
 
-def measure(located: DataFrame) -> DataFrame:
-    """Add every measurement to feed files. Spark computes only those that are then selected."""
+def measure(located: DataFrame, status_heading: str = STATUS_HEADING) -> DataFrame:
+    """Add every measurement to feed files. Spark computes only those that are then selected.
+
+    ``widths`` holds the field count of each data record, or nothing if the file is plainly sound.
+    """
     text = F.col("text")
     widths = F.transform(csv_text.split_records(text), csv_text.field_count)
     return (
@@ -74,7 +77,7 @@ def measure(located: DataFrame) -> DataFrame:
             {
                 "records": csv_text.split_records(text),
                 "header": csv_text.field_values(csv_text.first_record(text)),
-                "expected": expected_header(),
+                "expected": expected_header(status_heading),
                 "width": expected_width(),
                 "widths": F.when(is_plainly_sound(text), F.array()).otherwise(widths),
             }
@@ -99,10 +102,11 @@ def file_stats(files: DataFrame) -> DataFrame:
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, status_heading: str = STATUS_HEADING) -> DataFrame:
     """All that the audit needs to know of each feed file, from one pass over the bytes."""
     measures = ("n_rows", "size_bytes", "md5", "has_header", "n_ragged")
-    return measure(feed_files(files)).select(*FEED_FILE, "file_date", "fault", *measures)
+    measured = measure(feed_files(files), status_heading)
+    return measured.select(*FEED_FILE, "file_date", "fault", *measures)
 
 
 def header_mismatches(files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from watchbook.functions.keys import is_well_formed, repaired_key
 from watchbook.operators.feeds import HAS_KEY, client_events, filed_before, stack_feeds
 from watchbook.operators.skew import salted_join
 from watchbook.schema import KEY, LISTED, UNLISTED, WATCHED
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 _RISING_ANSWERS = f"array{(UNLISTED, WATCHED, LISTED)}"
 

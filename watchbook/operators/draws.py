@@ -15,7 +15,7 @@ from watchbook.operators.frames import union_all
 from watchbook.operators.skew import first_per_group
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 DEFAULT_SEED = 42
 

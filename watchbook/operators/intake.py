@@ -21,7 +21,7 @@ from watchbook.operators.frames import calendar, from_tuples, union_all
 from watchbook.operators.skew import first_per_group
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, OVER_INDEBTED, PAYMENT
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 _PRIORITY = f"md5({KEY}) || {KEY} AS priority"
 _INCIDENT_TYPE = f"if(place <= n_direct, '{OVER_INDEBTED}', '{PAYMENT}') AS type_incident"

@@ -16,7 +16,7 @@ from watchbook.operators.recovery import recover_tables
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import CONTINUATION_MARK, FEED_FILE, KEY
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize, scratch_table
 
 _FEED_DAY = ["lake_id", "feed", "file_date"]
 _CLIENT = ("lake_id", KEY)
@@ -129,7 +129,7 @@ def regenerate_missing_days(sound: DataFrame, policy: Policy = DEFAULT_POLICY) -
         audit.missing_days(audit.feed_files(sound)).withColumnRenamed("missing_date", "file_date")
     )
     # Every lake's history is parsed once, as promotions and delistings both go back to it.
-    history = materialize(
+    history = scratch_table(
         ingest.usable_rows(sound.where("folder != 'consultation'")).where(f"{KEY} IS NOT NULL")
     )
     inscription = history.where("feed = 'inscription'")

@@ -18,7 +18,7 @@ from watchbook.functions.keys import is_well_formed
 from watchbook.operators.feeds import HAS_KEY, client_events
 from watchbook.operators.frames import union_all
 from watchbook.schema import KEY
-from watchbook.sources.workspace import materialize
+from watchbook.workspace import materialize
 
 HORIZON_DAYS = 60
 

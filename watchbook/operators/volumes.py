@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.operators.feeds import EACH_FEED, stack_feeds
+from watchbook.operators.frames import union_all
 from watchbook.schema import KEY, LISTED, UNLISTED, WATCHED
 
 BASELINE_WEEKS = 5
@@ -21,12 +22,16 @@ def lookup_activity(consultation: DataFrame) -> DataFrame:
     named = (UNLISTED, WATCHED, LISTED)
     answers = {answer: f"statut = '{answer}'" for answer in named}
     answers |= {"OTHER": f"(statut IN {named}) IS NOT TRUE", "ALL": "true"}
-    return (
+    per_client = (
         consultation.selectExpr("*", "explode(array(trunc(file_date, 'month'), NULL)) AS month")
         .groupBy("month", KEY)
         .agg(*[F.expr(f"count_if({sql}) AS `{answer}`") for answer, sql in answers.items()])
         .unpivot(["month", KEY], list(answers), "answer", "n")
         .where("n > 0")
+    )
+    grand_total = consultation.sparkSession.sql("SELECT 'ALL' AS answer, 0L AS n")
+    return (
+        union_all([per_client, grand_total])
         .groupBy("month", "answer")
         .agg(F.expr("sum(n) AS n_lookups"), F.expr(f"count({KEY}) AS n_clients"))
         .withColumn("month", F.expr("coalesce(date_format(month, 'yyyy-MM'), 'ALL')"))

@@ -10,7 +10,7 @@ from watchbook.operators import audit
 from watchbook.schema import FEED_FILE
 from watchbook.sources.raw_files import Lakes
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:

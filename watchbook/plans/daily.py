@@ -1,4 +1,4 @@
-"""Queries that run the register forward. ``out`` is the root of the lake that they write."""
+"""Queries that run the register forward. They write their daily files below ``out``."""
 
 from __future__ import annotations
 
@@ -7,19 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.jobs import daily
+from watchbook.jobs.branches import run_branches
+from watchbook.jobs.intake import run_intake_day
 from watchbook.operators import advance
 from watchbook.plans.exchange import working_copy
 from watchbook.plans.period import HALF_WRITTEN_DAY, LAST_INBOX_DAY, RUN_DAY
 from watchbook.schema import KEY
 from watchbook.sources.lake import CsvLake
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def _inbox(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tables["admissions"], tables["lookup_requests"]
 
 
+def _rows_of(run: daily.DayRun, lake: CsvLake) -> DataFrame:
+    return lake.read_stacked(run.day, run.day) if run.rows is None else run.rows
+
+
 def day_events(spark: SparkSession, sf_dir: str, day: date = RUN_DAY) -> DataFrame:
     """Make a day's ``inscription`` rows: promotions, direct listings and new watches."""
     tables = Tables(spark, sf_dir)
@@ -37,21 +43,25 @@ def daily_register_run(
     tables = Tables(spark, sf_dir)
     lake = CsvLake(spark, out or new_folder(spark, "lake"))
     run = daily.run_day(lake, *_inbox(tables), day, overwrite, history=tables["inscription"])
-    return lake.read_stacked(run.day, run.day) if run.rows is None else run.rows
+    return _rows_of(run, lake)
 
 
-def daily_run_and_publish(spark: SparkSession, sf_dir: str, day: date = RUN_DAY) -> DataFrame:
+def daily_run_and_publish(
+    spark: SparkSession, sf_dir: str, out: str | None = None, day: date = RUN_DAY
+) -> DataFrame:
     """Run a day on the scheduled job's byte order, upload it and summarise both places."""
-    tables = Tables(spark, sf_dir)
-    lake, remote = CsvLake(spark, new_folder(spark, "lake")), new_folder(spark, "remote")
+    tables, out = Tables(spark, sf_dir), out or new_folder(spark, "lakes")
+    lake, remote = CsvLake(spark, f"{out}/local"), f"{out}/remote"
     return daily.run_and_publish(lake, remote, *_inbox(tables), day, history=tables["inscription"])
 
 
-def daily_intake_run(spark: SparkSession, sf_dir: str, day: date = RUN_DAY) -> DataFrame:
+def daily_intake_run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, day: date = RUN_DAY
+) -> DataFrame:
     """Write a day from candidates: fill its quota, then draw and answer its control lookups."""
     tables = Tables(spark, sf_dir)
-    lake = CsvLake(spark, new_folder(spark, "lake"))
-    return daily.run_intake_day(lake, tables["candidates"], day, filed=tables.feeds()).rows
+    lake = CsvLake(spark, out or new_folder(spark, "lake"))
+    return _rows_of(run_intake_day(lake, tables["candidates"], day, filed=tables.feeds()), lake)
 
 
 def register_backfill(
@@ -67,11 +77,17 @@ def register_backfill(
     return daily.run_range(lake, *_inbox(tables), first, last, history=tables["inscription"])
 
 
-def regenerate_day(spark: SparkSession, sf_dir: str, day: date = HALF_WRITTEN_DAY) -> DataFrame:
-    """In a working copy of the lake, redo a past day from the history as it stood then."""
+def regenerate_day(
+    spark: SparkSession,
+    sf_dir: str,
+    out: str | None = None,
+    day: date = HALF_WRITTEN_DAY,
+    overwrite: bool = True,
+) -> DataFrame:
+    """Redo a past day of the lake from the history as it stood then, and read the day back."""
     tables = Tables(spark, sf_dir)
-    lake = working_copy(tables)
-    daily.run_day(lake, *_inbox(tables), day, overwrite=True)
+    lake = working_copy(tables, out)
+    daily.run_day(lake, *_inbox(tables), day, overwrite)
     return lake.read_stacked(day, day)
 
 
@@ -80,6 +96,6 @@ def daily_run_from_files(
 ) -> DataFrame:
     """Derive a day's promotions and delistings for every branch lake from its raw files."""
     files = Tables(spark, sf_dir)["lake_files"]
-    run = daily.run_branches(files, day, out or new_folder(spark, "branches"))
+    run = run_branches(files, day, out or new_folder(spark, "branches"))
     dates = ("date_surveillance", "date_inscription", "date_radiation")
     return run.rows.select("lake_id", "feed", KEY, "type_incident", *dates)

@@ -12,7 +12,7 @@ from watchbook.operators.clients import sightings
 from watchbook.plans.period import FIRST_FILED_DAY, LAST_FILED_DAY
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from watchbook.operators import feeds, ingest
 from watchbook.sources.lake import CsvLake, ParquetLake
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def ingest_lake(
@@ -48,23 +48,24 @@ def export_daily_files(spark: SparkSession, sf_dir: str, out: str | None = None)
     return refile.export_feeds(lake, Tables(spark, sf_dir).feeds())
 
 
-def working_copy(tables: Tables) -> ParquetLake:
-    """The feed tables as a new lake of daily files, which a job may then change."""
-    lake = ParquetLake(tables.spark, new_folder(tables.spark, "lake"))
-    lake.write(feeds.stack_feeds(tables.feeds()))
+def working_copy(tables: Tables, root: str | None = None) -> ParquetLake:
+    """The lake of daily files at ``root``, which starts as the feed tables if it is still empty."""
+    lake = ParquetLake(tables.spark, root or new_folder(tables.spark, "lake"))
+    if not lake.filed():
+        lake.write(feeds.stack_feeds(tables.feeds()))
     return lake
 
 
-def write_days_guarded(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add the reissued days to a copy of the lake, except those that have a file already."""
+def write_days_guarded(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Add the reissued days to the lake, except those that have a file already."""
     tables = Tables(spark, sf_dir)
-    return refile.add_days(working_copy(tables), tables["reissued_rows"])
+    return refile.add_days(working_copy(tables, out), tables["reissued_rows"])
 
 
-def overwrite_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replace the reissued days in a copy of the lake, and keep every other day."""
+def overwrite_days(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Replace the reissued days in the lake, and keep every other day."""
     tables = Tables(spark, sf_dir)
-    return refile.replace_days(working_copy(tables), tables["reissued_rows"])
+    return refile.replace_days(working_copy(tables, out), tables["reissued_rows"])
 
 
 def compact_feeds(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:

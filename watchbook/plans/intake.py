@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchbook.jobs.daily import run_intake_range
+from watchbook.jobs.intake import run_intake_range
 from watchbook.operators import draws, intake
 from watchbook.operators.clients import sightings
 from watchbook.operators.feeds import filed_before
@@ -15,7 +15,7 @@ from watchbook.plans.period import LAST_INBOX_DAY, RUN_DAY
 from watchbook.schema import KEY
 from watchbook.sources.lake import CsvLake
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def _known(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchbook.jobs.publish import RemoteStore
 from watchbook.operators import uploads
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def _remote_store(tables: Tables, out: str | None) -> RemoteStore:

@@ -10,7 +10,7 @@ from watchbook.operators import catalog, clients, lifecycle, volumes
 from watchbook.plans.period import FIRST_FILED_DAY, LAST_FILED_DAY, LAST_WHOLE_MONTH
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def _register(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchbook.jobs import validate
 from watchbook.operators import clients, rules
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def validate_lake(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from watchbook.plans.period import CURRENT_MONTH, LAST_WHOLE_MONTH
 from watchbook.schema import KEY
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
+from watchbook.workspace import new_folder
 
 
 def _requests(tables: Tables) -> DataFrame:

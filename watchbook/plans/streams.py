@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from watchbook.plans.period import LAST_INBOX_DAY, RUN_DAY
 from watchbook.sources.lake import CsvLake
 from watchbook.sources.tables import Tables
-from watchbook.sources.workspace import new_folder
 from watchbook.streaming.answers import LookupAnswers
 from watchbook.streaming.clients import ClientStatus, DelistingMatch
 from watchbook.streaming.files import FileIngest, LakeGaps
 from watchbook.streaming.monitors import OverdueWatches, RequestVolume, RuleMonitor
 from watchbook.streaming.register import DailyRegister
+from watchbook.workspace import new_folder
 
 
 def _inputs(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:

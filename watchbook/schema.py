@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 KEY = "cle_bdf"
+STATUS_HEADING = "statut"
 
 UNLISTED = "NON_INSCRIT"
 WATCHED = "SURVEILLANCE"
@@ -63,6 +64,14 @@ def ddl(columns: Iterable[str]) -> str:
     return ", ".join(f"{column} {column_type(column)}" for column in columns)
 
 
+def csv_headers(status_heading: str = STATUS_HEADING) -> dict[str, tuple[str, ...]]:
+    """Each feed's header, for a lake whose files give the status column that heading."""
+    return {
+        feed: tuple(status_heading if name == STATUS_HEADING else name for name in columns)
+        for feed, columns in FEED_COLUMNS.items()
+    }
+
+
 def table_columns(feed: str) -> tuple[str, ...]:
     """A feed's columns as a table, where each row also carries the day of its file."""
     return (*FEED_COLUMNS[feed], "file_date")

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression doubles the time to plan a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no artifacts, and isolation sends every class lookup of generated code over RPC.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A run has many stages, and a stream repeats them; their compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Intermediate results are dropped from the workspace once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep state for every client, which outgrows the executors' heaps.

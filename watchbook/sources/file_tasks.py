@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 
 from watchbook.sources import storage
 
+# Sent along with the tasks, like the storage helpers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
@@ -161,8 +162,7 @@ def write_day_files(
         with storage.create_file(storage.join(root, folder, name)) as sink:
             header = encode(sink, columns[feed], content)
             sizes = {"header_bytes": header, "body_bytes": sink.tell() - header}
-        slot = {"folder": folder, "feed": feed, "file_date": day}
-        reports.append({**slot, "n_rows": len(content), **sizes})
+        reports.append({"folder": folder, "file_date": day, "n_rows": len(content), **sizes})
     if reports:
         yield pa.RecordBatch.from_pylist(reports)
 

@@ -1,22 +1,18 @@
 """A lake of daily files: ``<root>/<feed>/yyyy-MM-dd.csv``, or the same layout in Parquet.
 
-A day without rows still has its file, which tells it from a day that was never written. A day with
-more rows than one task should write is stored as numbered parts beside an empty main file; the main
-file is written last, so its presence means that the day is whole.
+A day without rows still has its file, which tells it from a day that was never written.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchbook.days import ONE_DAY, day_of_file
@@ -25,15 +21,23 @@ from watchbook.functions.dates import file_date
 from watchbook.functions.feed_records import encoded_record, expected_header
 from watchbook.operators import audit, ingest
 from watchbook.operators.feeds import stack_feeds
-from watchbook.operators.frames import from_tuples, union_all
-from watchbook.schema import FEEDS, FEED_COLUMNS, PART_NAME, ROW_COLUMNS, ddl, table_columns
+from watchbook.operators.frames import from_tuples
+from watchbook.schema import (
+    FEED_COLUMNS,
+    FEEDS,
+    PART_NAME,
+    ROW_COLUMNS,
+    STATUS_HEADING,
+    csv_headers,
+    ddl,
+    table_columns,
+)
 from watchbook.sources import file_tasks, raw_files, storage
-from watchbook.sources.workspace import materialize
+from watchbook.sources.day_writer import DayWriter
+from watchbook.workspace import scratch_table
 
 ROWS_PER_FILE = 1_000_000
 
-_SLOT = ["folder", "feed", "file_date"]
-
 
 def on_days(days: Collection[date]) -> str:
     """SQL that selects the rows whose ``file_date`` is one of ``days``."""
@@ -50,7 +54,6 @@ class DayLake(ABC):
     """Reads and writes whole days of the three feeds."""
 
     extension: str
-    _encode: file_tasks.Encoder
 
     def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
@@ -58,8 +61,8 @@ class DayLake(ABC):
         self.rows_per_file = rows_per_file
 
     @abstractmethod
-    def _payload(self) -> list[Column | str]:
-        """What the encoder needs of a stacked row."""
+    def writer(self) -> DayWriter:
+        """The writer of this lake's format, for files in any folder below its root."""
 
     @abstractmethod
     def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
@@ -82,7 +85,8 @@ class DayLake(ABC):
     def read(self, feed: str, first: date = date.min, last: date = date.max) -> DataFrame:
         """A feed's rows with their ``file_date``. Files outside the range are not opened.
 
-        An absent folder gives no rows. An undated file or a malformed record is an error.
+        An absent folder or a zero-byte file gives no rows. An undated file or a malformed record
+        is an error.
         """
         names = self._names(feed)
         undated = sorted(name for name in names if day_of_file(name) is None)
@@ -107,93 +111,45 @@ class DayLake(ABC):
         """Replace all three files of each of ``days`` with that day's stacked ``rows``."""
         return self.write(rows.where(on_days(days)), every_feed_on(self.spark, days))
 
-    def write(
-        self, rows: DataFrame, required: DataFrame | None = None, folder: str = "feed"
-    ) -> DataFrame:
-        """Replace the file of every feed and day that occurs in the stacked ``rows``.
-
-        Args:
-            rows: They are read more than once, so they should be stored or materialized.
-            required: Further feeds and days, whose files are written even without rows.
-            folder: SQL for a file's folder below the root, which must end with its feed.
+    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
+        """Replace the file of every feed and day in the stacked ``rows`` or in ``required``.
 
-        Returns:
-            One row per folder and day, with ``n_rows`` and the ``size_bytes`` of one whole file.
+        Returns each feed and day with its ``n_rows`` and ``size_bytes``.
         """
-        slot = (F.expr(f"{folder} AS folder"), "feed", "file_date")
-        entries = rows.select(*slot, F.expr("true AS is_row"), *self._payload())
-        needed, existing = self._parts_needed(rows.select(*slot)), self._parts_existing()
-        if required is not None:
-            entries = union_all([entries, required.select(*slot)])
-
-        reports = []
-        if needed or existing:
-            entries = entries.join(self._parts_table(needed), _SLOT, "left")
-            slots = entries.select(*_SLOT).distinct()
-            # Parts left over from a larger version of a day are emptied.
-            most = {s: max(needed.get(s, 0), existing.get(s, 0)) for s in needed | existing}
-            every_part = slots.join(self._parts_table(most), _SLOT).selectExpr(
-                *_SLOT, "explode(sequence(1, n_parts)) AS part"
-            )
-            scattered = entries.where("is_row AND n_parts IS NOT NULL").selectExpr(
-                "*", "int(pmod(xxhash64(*, spark_partition_id()), n_parts)) + 1 AS part"
-            )
-            reports.append(self._store(union_all([scattered, every_part])))
-            entries = union_all([entries.where("n_parts IS NULL"), slots])
-        reports.append(self._store(entries.selectExpr("*", "0 AS part")))
-        return (
-            union_all(reports)
-            .groupBy(*_SLOT)
-            .agg(
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr("max(header_bytes) + sum(body_bytes) AS size_bytes"),
-            )
-        )
-
-    def _parts_needed(self, slots: DataFrame) -> dict[tuple, int]:
-        """How many parts each oversized day takes; there are fewer such days than files."""
-        oversized = slots.groupBy(*_SLOT).count().where(f"count > {self.rows_per_file}").collect()
-        return {tuple(slot): -(-n_rows // self.rows_per_file) for *slot, n_rows in oversized}
-
-    def _parts_existing(self) -> dict[tuple, int]:
-        parts = defaultdict(int)
-        for path in storage.list_folder(self.root, recursive=True):
-            folder, name = posixpath.split(path)
-            if name.endswith(self.extension) and (part := re.match(PART_NAME, name)):
-                slot = (folder, posixpath.basename(folder), day_of_file(name))
-                parts[slot] = max(parts[slot], int(part[1]))
-        return dict(parts)
-
-    def _parts_table(self, parts: dict[tuple, int]) -> DataFrame:
-        rows = [(*slot, n_parts) for slot, n_parts in parts.items()]
-        return from_tuples(self.spark, rows, f"{ddl(_SLOT)}, n_parts int")
-
-    def _store(self, entries: DataFrame) -> DataFrame:
-        """Write one file per folder, day and part."""
-        file = ("file_date", "folder", "part")
-        write = partial(
-            file_tasks.write_day_files,
-            root=self.root,
-            extension=self.extension,
-            columns=FEED_COLUMNS,
-            encode=self._encode,
-        )
-        return materialize(
-            entries.drop("feed", "n_parts")
-            .repartition(*file)
-            .sortWithinPartitions(*file)
-            .mapInArrow(write, f"{ddl(_SLOT)}, n_rows long, header_bytes long, body_bytes long")
+        folder = F.col("feed")
+        written = self.writer().write(
+            rows.withColumn("folder", folder), required and required.withColumn("folder", folder)
         )
+        return written.withColumnRenamed("folder", "feed")
 
 
 class CsvLake(DayLake):
-    """The exchange format: UTF-8 CSV with a header and CRLF. Empty text reads back as null."""
+    """The exchange format: UTF-8 CSV with a header and CRLF. Empty text reads back as null.
+
+    Fields are read by position; ``status_heading`` only names the status column in new files.
+    """
 
     extension = ".csv"
-    _encode = staticmethod(file_tasks.encode_csv)
 
-    def _payload(self) -> list[Column | str]:
-        return [F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")]
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rows_per_file: int = ROWS_PER_FILE,
+        status_heading: str = STATUS_HEADING,
+    ):
+        super().__init__(spark, root, rows_per_file)
+        self.status_heading = status_heading
+
+    def writer(self) -> DayWriter:
+        headers = csv_headers(self.status_heading)
+        line = F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")
+        encode = file_tasks.encode_csv
+        return DayWriter(self.root, self.extension, headers, [line], encode, self.rows_per_file)
+
+    def history(self, feed: str, before: date) -> DataFrame:
+        """A run goes over its history several times, so the text is parsed once, into a table."""
+        return scratch_table(super().history(feed, before))
 
     def _files(self, feeds: Collection[str], days: Collection[date]) -> DataFrame:
         def is_wanted(folder: str, name: str) -> bool:
@@ -202,7 +158,8 @@ class CsvLake(DayLake):
         return raw_files.read_lakes(self.spark, [self.root], is_wanted).files
 
     def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
-        return ingest.typed_rows(self._files([feed], days), strict=True)
+        files = self._files([feed], days).where("length(content) IS DISTINCT FROM 0")
+        return ingest.typed_rows(files, strict=True)
 
     def measure(self, day: date) -> DataFrame:
         """Rows and bytes of each feed of a written day, counted in the stored files.
@@ -224,10 +181,12 @@ class ParquetLake(DayLake):
     """The same days as typed, compressed columns, for lakes that only Spark reads."""
 
     extension = ".parquet"
-    _encode = staticmethod(file_tasks.encode_parquet)
 
-    def _payload(self) -> list[Column | str]:
-        return list(ROW_COLUMNS)
+    def writer(self) -> DayWriter:
+        encode = file_tasks.encode_parquet
+        return DayWriter(
+            self.root, self.extension, FEED_COLUMNS, ROW_COLUMNS, encode, self.rows_per_file
+        )
 
     def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
         return (

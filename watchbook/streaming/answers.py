@@ -12,8 +12,8 @@ from watchbook.operators.feeds import incident_rows, register_events
 from watchbook.operators.frames import union_all
 from watchbook.operators.skew import HotKeys, narrowed
 from watchbook.schema import KEY
-from watchbook.sources.workspace import materialize
 from watchbook.streaming.base import StreamJob
+from watchbook.workspace import materialize
 
 _REQUEST = ("request_id", KEY, "date_consultation")
 _KINDS = ("watch", "listing")
@@ -91,7 +91,7 @@ class LookupAnswers(StreamJob):
     def _answer(self, deliveries: DataFrame) -> None:
         """Answer the requests that have no stored answer, which makes any repetition harmless."""
         earliest = _moment(deliveries, "min")
-        if earliest == "NULL":
+        if earliest == "NULL" and self._answers.exists():
             return
         requests = deliveries
         if self._answers.exists():

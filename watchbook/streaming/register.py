@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from watchbook.days import ONE_DAY, days_between
 from watchbook.operators.advance import advance
 from watchbook.operators.feeds import filed_before
-from watchbook.operators.frames import union_all
+from watchbook.operators.frames import from_tuples, union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, table_columns
 from watchbook.sources.lake import DayLake
@@ -94,7 +94,8 @@ class DailyRegister(StreamJob):
             if self._closed.exists():
                 filed_since = self.rows().where("feed = 'inscription'")
                 history = history.unionByName(filed_since.select(*history.columns))
-            on_time = self._arrivals.read()
+            nothing = from_tuples(self.spark, [], self._stream.schema.toDDL())
+            on_time = self._arrivals.read() if self._arrivals.exists() else nothing
             rows = advance(history, on_time, on_time, first, last, self._policy)
             self._closed.append(rows, last.toordinal())
         self._write_unfiled_days()
