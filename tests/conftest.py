@@ -10,6 +10,9 @@ from watchbook.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"{os.environ.get('SPARK_SUBMIT_OPTS', '')} {quick_start}"
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),

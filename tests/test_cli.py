@@ -58,8 +58,11 @@ def test_refused_input(tmp_path):
     assert files_in(tmp_path) == {}
 
 
-def test_queries_are_listed_and_run_by_name(odd_dir, capsys):
+def test_queries_are_listed_and_run_by_name(odd_dir, tmp_path, capsys):
     assert run("queries") == 0
     assert "status_as_of" in capsys.readouterr().out
     assert run("query", "missing_feeds", odd_dir) == 0
     assert "consultation" in capsys.readouterr().out
+    assert run("query", "missing_feeds", odd_dir, "--into", tmp_path) == 1
+    assert run("query", "compact_feeds", odd_dir, "--into", tmp_path) == 0
+    assert any(name.endswith(".parquet") for name in files_in(tmp_path))

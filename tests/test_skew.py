@@ -29,6 +29,12 @@ def test_equal_rows_and_null_keys_are_spread_over_slices(requests):
     assert largest < 15_000
 
 
+def test_thousands_of_hot_keys_still_give_a_plan(spark):
+    rows = spark.range(4096)
+    hot = HotKeys(("id",), {key: 2 for (key,) in bag(rows.selectExpr("xxhash64(id)"))})
+    assert hot.scatter(rows).join(hot.replicate(rows), ["id", SLICE]).count() == 4096
+
+
 def test_sliced_answers_equal_brute_force(spark, odd, requests):
     events = day_by_day.history_before(odd["inscription"], day("12-31", 999))
     expected = {(*ask, *day_by_day.answer(events, *ask)): n for ask, n in bag(requests).items()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.functions.dates import file_date, iso_date
@@ -92,7 +92,8 @@ def catalog_scan(files: DataFrame) -> DataFrame:
 
     Types and labels come from the values, never from the names, so a renamed column of client
     keys is still found. In a pattern that has such a column, every other column is at least
-    ``linked_to_client``. Files without text are reported under a null ``column_name``.
+    ``linked_to_client``. Files without text are reported under a null ``column_name``. A low
+    ``prevalence`` marks a column that few of the pattern's files have, such as a cut-off name.
     """
     value = F.col("value")
     evidence = {
@@ -122,25 +123,40 @@ def catalog_scan(files: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_lakes"),
         *[F.sum(name).alias(name) for name in evidence],
     )
-    is_key = f"n_keys > {_LABEL_SHARE} * n_filled"
-    names_clients = F.expr(f"bool_or({is_key})").over(Window.partitionBy("path_pattern"))
-    return columns.withColumn("names_clients", names_clients).selectExpr(
+    return _with_types_and_labels(columns).selectExpr(
         *column,
         "position",
-        f"""CASE WHEN n_filled = 0 THEN 'unknown'
-                 WHEN n_dates >= {_TYPE_SHARE} * n_filled THEN 'date'
-                 WHEN n_integers >= {_TYPE_SHARE} * n_filled THEN 'bigint'
-                 ELSE 'string' END AS data_type""",
-        f"""CASE WHEN column_name IS NULL THEN 'unknown'
-                 WHEN {is_key} THEN 'pseudonymous_identifier'
-                 WHEN n_terms > {_LABEL_SHARE} * n_filled THEN 'credit_information'
-                 WHEN names_clients THEN 'linked_to_client'
-                 WHEN n_filled = 0 THEN 'unknown'
-                 ELSE 'none' END AS personal_data""",
+        "data_type",
+        "personal_data",
         "n_lakes",
         "n_files",
+        "n_files / max(n_files) OVER (PARTITION BY path_pattern) AS prevalence",
         "n_values",
         "n_values - n_filled AS n_null",
         "first_date",
         "last_date",
     )
+
+
+def _with_types_and_labels(columns: DataFrame) -> DataFrame:
+    """Decide from the values of a column in all path patterns of its dataset."""
+
+    def share(count: str) -> str:
+        pooled = "OVER (PARTITION BY dataset, column_name)"
+        return f"try_divide(sum(n_{count}) {pooled}, sum(n_filled) {pooled}) AS {count}"
+
+    shares = columns.selectExpr("*", *map(share, ("dates", "integers", "keys", "terms")))
+    return shares.selectExpr(
+        "*",
+        f"""CASE WHEN dates IS NULL THEN 'unknown'
+                 WHEN dates >= {_TYPE_SHARE} THEN 'date'
+                 WHEN integers >= {_TYPE_SHARE} THEN 'bigint'
+                 ELSE 'string' END AS data_type""",
+        f"""CASE WHEN column_name IS NULL THEN 'unknown'
+                 WHEN keys > {_LABEL_SHARE} THEN 'pseudonymous_identifier'
+                 WHEN terms > {_LABEL_SHARE} THEN 'credit_information'
+                 WHEN max(keys) OVER (PARTITION BY path_pattern) > {_LABEL_SHARE}
+                 THEN 'linked_to_client'
+                 WHEN keys IS NULL THEN 'unknown'
+                 ELSE 'none' END AS personal_data""",
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchbook.functions.keys import is_well_formed, repaired_key
 from watchbook.operators.feeds import HAS_KEY, client_events, filed_before, stack_feeds
-from watchbook.operators.skew import salted_join
+from watchbook.operators.skew import narrowed, salted_join
 from watchbook.schema import KEY, LISTED, UNLISTED, WATCHED
 from watchbook.workspace import materialize
 
@@ -135,7 +135,8 @@ def malformed_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.expr("count(*) AS n_rows"))
         .withColumn("repaired_key", repaired_key(key))
     )
-    register = feeds["inscription"].selectExpr(f"{KEY} AS repaired_key", "true AS found").distinct()
-    return salted_join(malformed, register, ["repaired_key"]).selectExpr(
+    register = feeds["inscription"].selectExpr(f"{KEY} AS repaired_key", "true AS found")
+    registered = narrowed(register, malformed, ["repaired_key"]).distinct()
+    return salted_join(malformed, registered, ["repaired_key"]).selectExpr(
         "feed", KEY, "n_rows", "repaired_key", "found IS NOT NULL AS in_register"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchbook.functions.keys import pseudonym
 from watchbook.operators.feeds import HAS_KEY
 from watchbook.operators.frames import union_all
-from watchbook.operators.skew import first_per_group
+from watchbook.operators.skew import first_per_group, narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
 from watchbook.workspace import materialize
@@ -39,7 +39,10 @@ def assign_keys(
     for attempt in count():
         material = F.expr(f"concat_ws(':', {seed}, {attempt}, {id_column})")
         proposals = waiting.withColumn(KEY, key_from(material))
-        claims = [proposals.selectExpr(KEY, f"{id_column} AS _claimant"), taken]
+        claims = [
+            proposals.selectExpr(KEY, f"{id_column} AS _claimant"),
+            narrowed(taken, proposals, [KEY]),
+        ]
         owners = (
             union_all(claims)
             .groupBy(KEY)

@@ -18,7 +18,7 @@ from watchbook.functions import hashing
 from watchbook.operators import schedule
 from watchbook.operators.feeds import HAS_KEY, filed_before, incident_rows
 from watchbook.operators.frames import calendar, from_tuples, union_all
-from watchbook.operators.skew import first_per_group
+from watchbook.operators.skew import first_per_group, narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, OVER_INDEBTED, PAYMENT
 from watchbook.workspace import materialize
@@ -54,7 +54,7 @@ def _applications(candidates: DataFrame, known: DataFrame, first: date, last: da
     """The candidacies of a range, and the known keys as rows without a ``date_incident``."""
     in_range = candidates.where(f"date_candidature BETWEEN DATE '{first}' AND DATE '{last}'")
     applied = in_range.selectExpr(KEY, "date_candidature AS date_incident")
-    return union_all([applied, known.select(KEY)]).where(HAS_KEY)
+    return union_all([applied, narrowed(known.select(KEY), applied, [KEY])]).where(HAS_KEY)
 
 
 def _fill_places(applicants: DataFrame, quota: DataFrame, policy: Policy) -> DataFrame:

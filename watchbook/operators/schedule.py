@@ -198,12 +198,12 @@ def missed_delistings(
             radiation.selectExpr(*listing, "true AS ended"),
         ]
     )
-    standing = (
+    listings = (
         mentions.where(f"date_inscription <= DATE '{through}' - {policy.delisting_delay[0]}")
         .groupBy(*listing)
         .agg(F.max("ended").alias("ended"))
-        .where("NOT ended")
     )
+    standing = keep_where(listings, "NOT ended", *listing)
     overdue = schedule_delistings(select_for_delisting(standing, policy), policy).where(
         f"due_date <= DATE '{through}'"
     )

@@ -106,8 +106,8 @@ def salted_join(
 def narrowed(facts: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Drop, as they are scanned, ``facts`` about keys that ``rows`` do not have.
 
-    This spares a small batch the shuffle of a whole history. If ``rows`` are too many to
-    broadcast, ``facts`` are returned whole.
+    This spares a small batch the shuffle of a whole history. Some other facts may remain, and all
+    of them do if ``rows`` are too many to broadcast, so callers still match on the keys themselves.
     """
     if rows.count() > _MOST_BROADCAST_HASHES:
         return facts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from watchbook.functions.dates import first_date, pack_dates, second_date
 from watchbook.operators.as_of import as_of
 from watchbook.operators.feeds import HAS_KEY, client_events, listing_events, watch_events
-from watchbook.operators.skew import HotKeys
+from watchbook.operators.skew import HotKeys, narrowed
 from watchbook.schema import FEED_COLUMNS, KEY, LISTED, PAYMENT, UNLISTED, WATCHED
 
 ANSWER = ("statut", "date_surveillance", "date_inscription")
@@ -143,7 +143,7 @@ def current_status(inscription: DataFrame) -> DataFrame:
 
 def status_changes(snapshot: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The entries of a :func:`current_status` snapshot that ``new_rows`` insert or update."""
-    stored = client_events(snapshot).select(
+    stored = client_events(narrowed(snapshot, new_rows, [KEY])).select(
         KEY,
         F.col("watched_on").alias("old_watch"),
         pack_dates("listed_on", "date_surveillance").alias("old_listing"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from watchbook.operators.feeds import HAS_KEY, client_events, listing_events
 from watchbook.operators.frames import union_all
+from watchbook.operators.skew import narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import DELISTED, KEY, LISTED, WATCHED
 from watchbook.streaming.base import AggregatingJob
@@ -42,7 +43,8 @@ class ClientStatus(AggregatingJob):
     def _process(self, batch: DataFrame, number: int) -> None:
         changed = batch.where("last_watch IS NOT NULL OR last_listing IS NOT NULL")
         if stored := self.clients.read_before(number):
-            changed = union_all([changed, stored.join(changed, KEY, "left_semi")])
+            earlier = narrowed(stored, changed, [KEY]).join(changed, KEY, "left_semi")
+            changed = union_all([changed, earlier])
         latest_listing_earliest_end = "struct(last_listing, -unix_date(delisted_on))"
         state = f"""
             CASE WHEN delisted_on IS NOT NULL THEN '{DELISTED}'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchbook.operators import rules
 from watchbook.operators.feeds import HAS_KEY, client_events
 from watchbook.operators.frames import union_all
+from watchbook.operators.skew import narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
 from watchbook.streaming.base import StreamJob
@@ -109,7 +110,7 @@ class OverdueWatches(StreamJob):
             f"watched_on + {self._patience} >= DATE '{_clock(self._filings.read_before(number))}'"
             f" AND watched_on + {self._patience} < DATE '{_clock(filings)}'"
         )
-        concerned = filings.join(filings.where(passed).select(KEY), KEY, "left_semi")
+        concerned = narrowed(filings, filings.where(passed), [KEY])
         listings_then_newer_watches = (
             Window.partitionBy(KEY)
             .orderBy(F.desc_nulls_first("watched_on"))
