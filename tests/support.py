@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import sys
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from watchbook.plans.index import all_queries
 from watchbook.schema import FEED_COLUMNS
 from watchbook.sources.tables import SCHEMAS
 
@@ -52,6 +54,12 @@ def bag(result):
     return Counter(tuple(round(v, 8) if isinstance(v, float) else v for v in row) for row in rows)
 
 
+def sql_of(name):
+    """The SQL beside a query, if it has any."""
+    statements = sys.modules.get(f"{all_queries()[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):

@@ -1,24 +1,15 @@
 """Every query that has SQL returns its rows, columns and types, on sample and on awkward tables."""
 
-import importlib
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import bag, run_sql
+from tests.support import bag, run_sql, sql_of
 from watchbook.plans.index import all_queries
 
 QUERIES = all_queries()
 
 
-def sql_of(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
-
 @pytest.fixture(scope="module")
 def folders(data_dir, odd_dir):
     return {"sample": str(data_dir / "sf0.001"), "odd": odd_dir}

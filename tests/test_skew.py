@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import day_by_day
-from tests.support import bag, day, frame
+from tests.support import bag, day, frame, run_sql, sql_of
 from watchbook.operators import rules, skew, status
 from watchbook.operators.skew import SLICE, HotKeys, first_per_group, salted_join
+from watchbook.plans.index import all_queries
 
 HOT = "AAAAAAAA00000"
 
@@ -35,6 +36,28 @@ def test_thousands_of_hot_keys_still_give_a_plan(spark):
     assert hot.scatter(rows).join(hot.replicate(rows), ["id", SLICE]).count() == 4096
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "effective_status_as_of",
+        "key_format_audit",
+        "listing_as_of",
+        "lookup_answer_audit",
+        "register_backfill",
+        "resaved_duplicates",
+        "stream_lookup_answers",
+        "validate_lake",
+        "validate_lake_files",
+        "watch_as_of",
+    ],
+)
+def test_queries_on_the_paths_meant_for_large_data(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "_ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_HASHES", 0)
+    assert bag(all_queries()[name](spark, odd_dir)) == bag(run_sql(sql_of(name), odd_dir))
+
+
 def test_sliced_answers_equal_brute_force(spark, odd, requests):
     events = day_by_day.history_before(odd["inscription"], day("12-31", 999))
     expected = {(*ask, *day_by_day.answer(events, *ask)): n for ask, n in bag(requests).items()}

@@ -103,6 +103,16 @@ def test_lake_gaps(deliver, expected):
     assert bag(job.open_gaps()) == expected(streams_sql.STREAM_LAKE_GAPS)
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, odd, tmp_path, expected):
+    for number in range(3):
+        path = tmp_path / f"consultation.parquet/{number}.parquet"
+        write_table(path, "consultation", odd["consultation"][number::3])
+    job = RuleMonitor(Tables(spark, tmp_path).stream("consultation", 1), tmp_path / "job")
+    job.drain()
+    assert job.counts.last_number() == 2
+    assert bag(job.counts.read()) == expected(streams_sql.STREAM_RULE_MONITOR)
+
+
 def test_lookup_answers(spark, odd_dir, deliver, expected):
     def make_job(*inboxes, folder):
         return LookupAnswers(*inboxes, Tables(spark, odd_dir)["inscription"], folder)

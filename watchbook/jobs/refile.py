@@ -30,7 +30,7 @@ def export_feeds(lake: DayLake, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Write every day from the feeds' first to their last, and return the manifest."""
     rows = stack_feeds(feeds)
     first, last = rows.selectExpr("min(file_date)", "max(file_date)").first()
-    return lake.write_days(rows, days_between(first, last) if first else [])
+    return lake.write(rows, every_feed_on(lake.spark, days_between(first, last) if first else []))
 
 
 def _offer(rows: DataFrame) -> tuple[DataFrame, list[date]]:

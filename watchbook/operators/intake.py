@@ -23,7 +23,8 @@ from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, OVER_INDEBTED, PAYMENT
 from watchbook.workspace import materialize
 
-_PRIORITY = f"md5({KEY}) || {KEY} AS priority"
+# The second hash only separates keys whose MD5 is the same.
+_PRIORITY = f"md5({KEY}) || hex(xxhash64({KEY})) AS priority"
 _INCIDENT_TYPE = f"if(place <= n_direct, '{OVER_INDEBTED}', '{PAYMENT}') AS type_incident"
 _PROMOTIONS_PER_DAY = "quota_date date, n_promotions bigint"
 

@@ -1,8 +1,7 @@
 """The ten business rules within and across the feeds.
 
 Rules are independent: a payment listing without any watch breaks both R1 and R2, and a delisting
-of an unlisted client both R5 and R6. A null key or date matches nothing. Operators that take ``by``
-match rows on those columns, so that lakes can be checked side by side.
+of an unlisted client both R5 and R6. A null key or date matches nothing.
 """
 
 from __future__ import annotations
@@ -68,22 +67,23 @@ def _with_row_faults(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def flag_inscription(
-    inscription: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = (KEY,)
+    inscription: DataFrame, policy: Policy = DEFAULT_POLICY, hot: HotKeys | None = None
 ) -> DataFrame:
     """Every row with the flags R1 to R3. Only payment listings are shuffled.
 
     Some watch lies within the delay exactly if the latest one that is old enough is not too old,
     which an as-of join answers without comparing every listing with every watch.
     """
+    hot = hot or HotKeys.of([KEY], inscription)
     least, most = policy.promotion_delay
     needs_watch = f"({IS_LISTING} AND type_incident = '{PAYMENT}')"
     watches = watch_events(inscription.where(HAS_KEY)).selectExpr(
-        *by, "date_surveillance AS day", "date_surveillance AS watch"
+        *hot.by, "date_surveillance AS day", "date_surveillance AS watch"
     )
     promotions = as_of(
         inscription.where(needs_watch),
         watches,
-        HotKeys.of(by, inscription),
+        hot,
         f"date_inscription - {least}",
         so_far={"old_enough": F.max("watch")},
         ever={"any_watch": F.max("watch")},
@@ -99,16 +99,17 @@ def flag_inscription(
 
 
 def flag_radiation(
-    radiation: DataFrame, inscription: DataFrame, by: Sequence[str] = (KEY,)
+    radiation: DataFrame, inscription: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Every delisting with the flags R4 to R6."""
+    hot = hot or HotKeys.of([KEY], radiation, inscription)
     listings = listing_events(inscription.where(HAS_KEY)).selectExpr(
-        *by, "date_inscription AS day", "date_inscription AS listing"
+        *hot.by, "date_inscription AS day", "date_inscription AS listing"
     )
     matched = as_of(
         radiation,
         listings,
-        HotKeys.of(by, radiation, inscription),
+        hot,
         "date_inscription",
         so_far={"nearest": F.max("listing")},
         ever={"any_listing": F.max("listing")},
@@ -128,11 +129,12 @@ def flag_consultation(consultation: DataFrame) -> DataFrame:
 def flag_feeds(
     feeds: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, by: Sequence[str] = (KEY,)
 ) -> dict[str, DataFrame]:
-    """All three feeds with their flags."""
+    """All three feeds with their flags. Add ``lake_id`` to ``by`` to check lakes side by side."""
+    hot = HotKeys.of(by, feeds["inscription"], feeds["radiation"])
     return {
         "consultation": flag_consultation(feeds["consultation"]),
-        "inscription": flag_inscription(feeds["inscription"], policy, by),
-        "radiation": flag_radiation(feeds["radiation"], feeds["inscription"], by),
+        "inscription": flag_inscription(feeds["inscription"], policy, hot),
+        "radiation": flag_radiation(feeds["radiation"], feeds["inscription"], hot),
     }
 
 

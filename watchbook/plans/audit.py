@@ -38,7 +38,9 @@ def problem_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repair_lake(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Write repaired copies of the lakes, and list what was done to make each one pass."""
-    return repair_lakes(*_lakes(spark, sf_dir), out or new_folder(spark, "repaired")).actions
+    tables = Tables(spark, sf_dir)
+    lakes = Lakes(tables.to_parse("lake_files"), tables["lake_folders"])
+    return repair_lakes(*lakes, out or new_folder(spark, "repaired")).actions
 
 
 def file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:

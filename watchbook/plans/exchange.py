@@ -18,7 +18,7 @@ def ingest_lake(
 ) -> DataFrame:
     """Load raw files into typed feed tables, setting aside any that does not parse in full."""
     store = FeedStore(spark, out or new_folder(spark, "feeds"))
-    store.load(Tables(spark, sf_dir)["lake_files"], strict)
+    store.load(Tables(spark, sf_dir).to_parse("lake_files"), strict)
     return store.rows()
 
 

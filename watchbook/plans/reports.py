@@ -83,4 +83,4 @@ def feed_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover the remote store's path patterns, columns, types and personal data."""
-    return catalog.catalog_scan(Tables(spark, sf_dir)["published_files"])
+    return catalog.catalog_scan(Tables(spark, sf_dir).to_parse("published_files"))

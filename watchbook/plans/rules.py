@@ -19,7 +19,7 @@ def validate_lake(spark: SparkSession, sf_dir: str, out: str | None = None) -> D
 def validate_lake_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check every branch lake from its raw files: folders, parsing and the ten rules."""
     tables = Tables(spark, sf_dir)
-    return validate.validate_files(tables["lake_files"], tables["lake_folders"]).verdicts
+    return validate.validate_files(tables.to_parse("lake_files"), tables["lake_folders"]).verdicts
 
 
 def quarantine_rule_breakers(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:

@@ -19,11 +19,19 @@ from watchbook.streaming.monitors import OverdueWatches, RequestVolume, RuleMoni
 from watchbook.streaming.register import DailyRegister
 from watchbook.workspace import new_folder
 
+_BYTES_PER_BATCH = 256 * 2**30
 
-def _inputs(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
+
+def _in_one_batch(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
+    """Streams for a job that needs rows in time order, which a backlog's files do not promise."""
     return [Tables(spark, sf_dir).stream(name) for name in names]
 
 
+def _in_batches(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
+    """Streams for a job that takes rows in any order, so a large backlog is committed in steps."""
+    return [Tables(spark, sf_dir).stream(name, _BYTES_PER_BATCH) for name in names]
+
+
 def stream_daily_register(
     spark: SparkSession,
     sf_dir: str,
@@ -33,7 +41,7 @@ def stream_daily_register(
 ) -> DataFrame:
     """Close every day of a range from the two inboxes, into the lake ``<out>/lake``."""
     out = out or new_folder(spark, "daily-register")
-    inboxes = _inputs(spark, sf_dir, "admissions", "lookup_requests")
+    inboxes = _in_one_batch(spark, sf_dir, "admissions", "lookup_requests")
     history, lake = Tables(spark, sf_dir)["inscription"], CsvLake(spark, f"{out}/lake")
     job = DailyRegister(*inboxes, history, lake, out, first, last)
     job.drain()
@@ -43,7 +51,7 @@ def stream_daily_register(
 
 def stream_lookup_answers(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Answer each request once, from the register and the incidents declared up to its arrival."""
-    inboxes = _inputs(spark, sf_dir, "lookup_requests", "admissions")
+    inboxes = _in_one_batch(spark, sf_dir, "lookup_requests", "admissions")
     register = Tables(spark, sf_dir)["inscription"]
     job = LookupAnswers(*inboxes, register, out or new_folder(spark, "lookup-answers"))
     job.drain()
@@ -53,7 +61,7 @@ def stream_lookup_answers(spark: SparkSession, sf_dir: str, out: str | None = No
 
 def stream_client_status(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Keep one current row per client from watches, listings and delistings."""
-    feeds = _inputs(spark, sf_dir, "inscription", "radiation")
+    feeds = _in_batches(spark, sf_dir, "inscription", "radiation")
     job = ClientStatus(*feeds, out or new_folder(spark, "client-status"))
     job.drain()
     return job.clients.read()
@@ -61,7 +69,7 @@ def stream_client_status(spark: SparkSession, sf_dir: str, out: str | None = Non
 
 def stream_delisting_match(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Confirm on-schedule delistings against their listings as both feeds arrive."""
-    feeds = _inputs(spark, sf_dir, "inscription", "radiation")
+    feeds = _in_one_batch(spark, sf_dir, "inscription", "radiation")
     job = DelistingMatch(*feeds, out or new_folder(spark, "delisting-match"))
     job.drain()
     return job.confirmed.read()
@@ -69,7 +77,7 @@ def stream_delisting_match(spark: SparkSession, sf_dir: str, out: str | None = N
 
 def stream_overdue_watches(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Alert on each watch whose deadline passes without a listing or a newer watch."""
-    inscription = Tables(spark, sf_dir).stream("inscription")
+    (inscription,) = _in_one_batch(spark, sf_dir, "inscription")
     job = OverdueWatches(inscription, out or new_folder(spark, "overdue-watches"))
     job.drain()
     return job.alerts.read()
@@ -77,7 +85,7 @@ def stream_overdue_watches(spark: SparkSession, sf_dir: str, out: str | None = N
 
 def stream_rule_monitor(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Keep per-day counts of the lookups that break a rule."""
-    consultation = Tables(spark, sf_dir).stream("consultation")
+    (consultation,) = _in_batches(spark, sf_dir, "consultation")
     job = RuleMonitor(consultation, out or new_folder(spark, "rule-monitor"))
     job.drain()
     return job.counts.read()
@@ -85,7 +93,7 @@ def stream_rule_monitor(spark: SparkSession, sf_dir: str, out: str | None = None
 
 def stream_request_volume(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Keep hourly request traffic from an inbox that redelivers messages."""
-    requests = Tables(spark, sf_dir).stream("lookup_requests")
+    (requests,) = _in_batches(spark, sf_dir, "lookup_requests")
     job = RequestVolume(requests, out or new_folder(spark, "request-volume"))
     job.drain()
     return job.hours.read()
@@ -93,7 +101,7 @@ def stream_request_volume(spark: SparkSession, sf_dir: str, out: str | None = No
 
 def stream_file_ingest(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Load daily files as they land, and keep totals per lake and feed."""
-    files = Tables(spark, sf_dir).stream("lake_files")
+    (files,) = _in_batches(spark, sf_dir, "lake_files")
     job = FileIngest(files, out or new_folder(spark, "file-ingest"))
     job.drain()
     return job.totals.read()
@@ -101,7 +109,7 @@ def stream_file_ingest(spark: SparkSession, sf_dir: str, out: str | None = None)
 
 def stream_lake_gaps(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Keep the open calendar gaps of every feed as files land."""
-    files = Tables(spark, sf_dir).stream("lake_files")
+    (files,) = _in_batches(spark, sf_dir, "lake_files")
     job = LakeGaps(files, out or new_folder(spark, "lake-gaps"))
     job.drain()
     return job.open_gaps()

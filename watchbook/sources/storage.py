@@ -98,6 +98,13 @@ def list_folder(uri: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
     return {posixpath.relpath(entry.path, path): entry for entry in entries}
 
 
+def size_of(uri: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, path = resolve(uri)
+    entries = [system.get_file_info(path), *list_folder(uri, recursive=True).values()]
+    return sum(entry.size for entry in entries if entry.is_file)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file to read its bytes as they are stored."""
     system, path = resolve(uri)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from watchbook.schema import FEEDS, ROW_COLUMNS, ddl, table_columns
+from watchbook.schema import FEEDS, FILE_PATH, ROW_COLUMNS, ddl, table_columns
 from watchbook.sources import storage
 
 FILES_SCHEMA = (
@@ -28,6 +28,9 @@ SCHEMAS = {
     "published_files": FILES_SCHEMA,
 }
 
+# Spark makes no split smaller than this.
+_SPLIT_BYTES = 4 * 2**20
+
 
 class Tables:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
@@ -46,11 +49,24 @@ class Tables:
         """The three feeds by name."""
         return {feed: self[feed] for feed in FEEDS}
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that land in it, oldest first."""
+    def to_parse(self, name: str) -> DataFrame:
+        """A table of files for a job that works on their records, which costs far more than a scan.
+
+        A table too small to give every core a split is dealt out over the cores first.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if storage.size_of(storage.qualify(self.spark, self._path(name))) > cores * _SPLIT_BYTES:
+            return self[name]
+        return self[name].repartition(cores, *FILE_PATH)
+
+    def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of the files that land in it, oldest first.
+
+        Without a limit, a batch takes all that has landed, so the order of a backlog is immaterial.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         if storage.is_folder(storage.qualify(self.spark, self._path(name))):
             return reader.parquet(self._path(name))
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
