@@ -49,6 +49,15 @@ def test_a_day_is_written_once_and_loaded(odd_dir, tmp_path, capsys):
     assert run("load", tmp_path / "lake", "--out", tmp_path / "tables", "--strict") == 0
 
 
+def test_following_the_inbox_resumes_at_the_first_open_day(odd_dir, tmp_path, capsys):
+    follow = ("follow", tmp_path / "lake", "--inbox", odd_dir, "--out", tmp_path / "progress")
+    assert run(*follow, "--first", "2026-01-30", "--grace-days", "60") == 0
+    assert "first open day: 2026-01-30" in capsys.readouterr().out
+    assert run(*follow, "--first", "2026-01-30", "--close-through", "2026-01-31") == 0
+    assert "first open day: 2026-02-01" in capsys.readouterr().out
+    assert len(files_in(tmp_path / "lake")) == 6
+
+
 def test_refused_input(tmp_path):
     assert run("publish", tmp_path / "absent", tmp_path / "remote") == 1
     assert run("daily", tmp_path, "--inbox", tmp_path / "absent") == 1

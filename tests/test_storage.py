@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 
 from tests.support import bag, files_in, frame, write_table
 from watchbook import workspace
@@ -48,6 +49,43 @@ def test_upserts_survive_the_periodic_rewrite(spark, tmp_path, monkeypatch):
     assert bag(table.read_before(3)) == {("a", 2): 1, ("b", 1): 1}
 
 
+def test_superseded_editions_are_those_that_nothing_reads(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for name in "ab":
+        table.append(frame(spark, PAIRS, [(name, 1)]))
+    table.compact()
+    assert table.superseded() == [], "the last write may still be replayed"
+    table.append(frame(spark, PAIRS, [("c", 1)]))
+    superseded = tuple(table.superseded())
+    assert (len(superseded), table.read().count()) == (2, 3)
+    assert not any(file.startswith(superseded) for file in table.read().inputFiles())
+
+
+def test_a_reader_needs_only_the_path_of_an_upserted_table(spark, tmp_path):
+    for n in (1, 2):
+        StoredTable(spark, tmp_path, key=["name"]).upsert(frame(spark, PAIRS, [("a", n)]))
+    assert bag(StoredTable(spark, tmp_path).read()) == {("a", 2): 1}
+
+
+def test_paths_on_a_cluster_belong_to_its_default_file_system(spark):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "hdfs://names:8020")
+    for path in ("/lake/", "hdfs:///lake", "hdfs://names:8020/lake"):
+        assert storage.qualify(session, path) == "hdfs://names:8020/lake"
+    assert storage.qualify(session, "s3a://bucket/lake") == "s3a://bucket/lake"
+    with pytest.raises(ValueError):
+        storage.qualify(session, "lake")
+
+
+def test_files_in_an_object_store(tmp_path, monkeypatch):
+    stand_in = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setitem(storage._open_stores, "s3://bucket", (stand_in, "bucket"))
+    with storage.create_file("s3a://bucket/lake/feed/a #1?.csv") as sink:
+        sink.write(b"text")
+    assert files_in(tmp_path) == {"bucket/lake/feed/a #1?.csv": b"text"}
+    assert set(storage.list_folder("s3a://bucket/lake", True)) == {"feed", "feed/a #1?.csv"}
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     stored = StoredTable(spark, tmp_path, partition_by=["name"]).replace(frame(spark, PAIRS))
     assert (stored.dtypes, stored.count()) == ([("name", "string"), ("n", "bigint")], 0)

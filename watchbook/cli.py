@@ -25,6 +25,7 @@ from watchbook.session import build_session
 from watchbook.sources import raw_files
 from watchbook.sources.lake import CsvLake, DayLake, ParquetLake
 from watchbook.sources.tables import Tables
+from watchbook.streaming.register import DailyRegister
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,9 @@ _ARGUMENTS = {
     "--first": {"type": parse_day, "required": True, "help": "first day, yyyy-MM-dd"},
     "--last": {"type": parse_day, "required": True, "help": "last day, yyyy-MM-dd"},
     "--days": {"type": parse_day, "nargs": "+", "help": "only the files of these days"},
+    "--every": {"help": "keep running, with a batch at an interval such as '5 minutes'"},
+    "--grace-days": {"type": int, "default": 0, "help": "how long a day waits for stragglers"},
+    "--close-through": {"type": parse_day, "help": "then close all days up to this one"},
     "--overwrite": {"action": "store_true", "help": "replace the day's files if any exists"},
     "--skip-upload": {"action": "store_true", "help": "write the local files only"},
     "--strict": {"action": "store_true", "help": "fail on a rejected file"},
@@ -108,6 +112,21 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _follow(spark: SparkSession, args: Namespace) -> bool:
+    """Close days from the inbox as its files land, keeping progress and late rows in OUT."""
+    lake, policy = _lake(spark, args), Policy(byte_order=args.byte_order)
+    inbox = map(Tables(spark, args.inbox).stream, ("admissions", "lookup_requests"))
+    history = lake.history("inscription", args.first)
+    job = DailyRegister(
+        *inbox, history, lake, args.out, args.first, grace_days=args.grace_days, policy=policy
+    )
+    job.start(args.every).awaitTermination()
+    if args.close_through:
+        job.close_through(args.close_through)
+    print(f"first open day: {job.first_open_day()}")
+    return True
+
+
 def _branches(spark: SparkSession, args: Namespace) -> bool:
     """Derive a day's promotions and delistings for several lakes, tolerating damaged lines."""
     policy = Policy(byte_order=args.byte_order)
@@ -204,6 +223,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool], str]] = {
     "intake": (_intake, f"{_LAKE} {_DAY} --byte-order --seed"),
     "scheduled": (_scheduled, f"root destination {_DAY} --skip-upload --status-heading"),
     "backfill": (_backfill, f"{_LAKE} --inbox --first --last --byte-order"),
+    "follow": (
+        _follow,
+        f"{_LAKE} --inbox --out --first --every --grace-days --close-through --byte-order",
+    ),
     "branches": (_branches, "roots --out --date --byte-order"),
     "manifest": (_manifest, "roots"),
     "audit": (_audit, "roots --status-heading"),

@@ -35,14 +35,16 @@ _open_stores: dict[str, tuple[fs.FileSystem, str]] = {}
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, so that Spark and Arrow both take it for the same place."""
     path = str(path).rstrip("/")
-    if urlsplit(path).scheme:
+    scheme, authority, *_ = urlsplit(path)
+    if authority or scheme == "file":
         return path
     default = spark.sql("SET fs.defaultFS").first()["value"]
-    if default.startswith("file:"):
+    if not scheme and default.startswith("file:"):
         return f"file://{os.path.abspath(path)}"
-    if not path.startswith("/"):
-        raise ValueError(f"a path on {default} must be absolute: {path!r}")
-    return default.rstrip("/") + path
+    absolute = path.removeprefix(f"{urlsplit(default).scheme}:")
+    if not absolute.startswith("/"):
+        raise ValueError(f"{path!r} is neither a full URI nor an absolute path on {default}")
+    return f"{default.rstrip('/')}/{absolute.lstrip('/')}"
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:

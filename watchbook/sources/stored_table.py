@@ -2,7 +2,7 @@
 
 Every write is an *edition*: a new folder of Parquet files, which counts once a marker file names
 it. Readers never see half a write, a replayed stream batch is recognised by its number, and a
-table can be rewritten from its own rows. Old editions are left to the store's retention rules.
+table can be rewritten from its own rows. No edition is ever deleted here.
 """
 
 from __future__ import annotations
@@ -32,7 +32,10 @@ class _Edition(NamedTuple):
 
 
 class StoredTable:
-    """An output table with one writer. Give it a ``key``, never null, to upsert rows by."""
+    """An output table with one writer. Give it a ``key``, never null, to upsert rows by.
+
+    The key and the partitioning are stored with the table, so a reader needs only its path.
+    """
 
     def __init__(
         self,
@@ -43,8 +46,10 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = storage.qualify(spark, path)
-        self.key = tuple(key)
-        self.partition_by = tuple(partition_by)
+        editions = self._editions()
+        stored = self._description(editions[-1]) if editions else {}
+        self.key = tuple(key or stored.get("key", ()))
+        self.partition_by = tuple(partition_by or stored.get("partition_by", ()))
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
@@ -67,9 +72,20 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted")
         if len(self._live()) >= _EDITIONS_PER_REWRITE and number != self.last_number():
-            self.replace(self.read(), self.last_number())
+            self.compact()
         return self.append(rows, number)
 
+    def compact(self) -> None:
+        """Rewrite the table as one edition, so that readers no longer visit many small ones."""
+        if len(self._live()) > 1:
+            self.replace(self.read(), self.last_number())
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last write needs any more."""
+        last = self.last_number()
+        needed = {*self._live(), *self._live(before=last)}
+        return [self._folder(e) for e in self._editions() if e.number != last and e not in needed]
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         rows = self.read_before(None)
@@ -116,11 +132,16 @@ class StoredTable:
             edition = _Edition(number, kind, f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}")
             rows.write.partitionBy(*self.partition_by).parquet(self._folder(edition))
             with storage.create_file(self._marker(edition)) as marker:
-                marker.write(rows.schema.json().encode())
+                layout = {"key": self.key, "partition_by": self.partition_by}
+                marker.write(json.dumps({"schema": rows.schema.jsonValue(), **layout}).encode())
         return self._load([edition]).drop("edition")
 
+    def _description(self, edition: _Edition) -> dict:
+        with storage.open_file(self._marker(edition)) as marker:
+            return json.loads(marker.read())
+
     def _load(self, editions: list[_Edition]) -> DataFrame:
-        with storage.open_file(self._marker(editions[-1])) as marker:
-            schema = StructType.fromJson(json.loads(marker.read())).add("edition", "string")
+        schema = StructType.fromJson(self._description(editions[-1])["schema"])
+        schema.add("edition", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, editions)).selectExpr(*schema.names)

@@ -61,7 +61,8 @@ class DailyRegister(StreamJob):
         # Each write holds some whole days and is numbered after the last of them.
         self._closed = self._table("closed")
 
-    def _first_open_day(self) -> date:
+    def first_open_day(self) -> date:
+        """The day that closes next."""
         number = self._closed.last_number()
         return self._first if number is None else date.fromordinal(number) + ONE_DAY
 
@@ -69,7 +70,7 @@ class DailyRegister(StreamJob):
         timing = f"""
             CASE WHEN day IS NULL THEN 'undated'
                  WHEN day < date(received_at) THEN 'received_late'
-                 WHEN day < DATE '{self._first_open_day()}' THEN 'day_closed'
+                 WHEN day < DATE '{self.first_open_day()}' THEN 'day_closed'
                  ELSE 'on_time' END AS timing
         """
         timed = batch.selectExpr("*", timing)
@@ -77,7 +78,7 @@ class DailyRegister(StreamJob):
         self._late.append(timed.where("timing != 'on_time'"), number)
         reached = (
             union_all([self._arrivals.read(), self._late.read()])
-            .where(f"received_at >= TIMESTAMP_NTZ '{self._first_open_day()}'")
+            .where(f"received_at >= TIMESTAMP_NTZ '{self.first_open_day()}'")
             .selectExpr(
                 "date(max(if(inbox = 'admissions', received_at, NULL)))",
                 "date(max(if(inbox = 'requests', received_at, NULL)))",
@@ -88,7 +89,7 @@ class DailyRegister(StreamJob):
 
     def close_through(self, day: date) -> None:
         """Close every open day up to ``day``. On a stopped job, this closes without waiting."""
-        first, last = self._first_open_day(), min(day, self._last)
+        first, last = self.first_open_day(), min(day, self._last)
         if first <= last:
             history = self._history
             if self._closed.exists():
@@ -105,7 +106,7 @@ class DailyRegister(StreamJob):
         if not self._closed.exists():
             return
         filed = self._lake.filed()
-        closed_days = days_between(self._first, self._first_open_day() - ONE_DAY)
+        closed_days = days_between(self._first, self.first_open_day() - ONE_DAY)
         if unfiled := [day for day in closed_days if len(filed.get(day, ())) < len(FEEDS)]:
             self._lake.write_days(self.rows(), unfiled)
 
