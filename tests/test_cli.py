@@ -1,3 +1,5 @@
+"""Commands and their exit status. The faulty files are made up for these tests."""
+
 import pytest
 
 from tests.support import HEADERS, files_in, put_files

@@ -1,3 +1,5 @@
+"""The daily run and its variants. All clients are made up for these tests."""
+
 import logging
 from collections import Counter
 from datetime import datetime
@@ -106,6 +108,7 @@ def test_a_half_written_day_is_reported_and_redone_only_on_request(
 ):
     whole = files_in(quarter)
     put_files(tmp_path, {name: text for name, text in whole.items() if "02-04" not in name})
+    # The cut-off file is made up for the test.
     lake = CsvLake(spark, put_files(tmp_path, {"consultation/2025-02-04.csv": b"cut sh"}))
     before = stamps_in(tmp_path)
 

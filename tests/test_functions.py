@@ -1,3 +1,5 @@
+"""Column expressions against plain Python. Keys and malformed text are made up for these tests."""
+
 import csv
 import io
 import itertools

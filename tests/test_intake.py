@@ -1,3 +1,5 @@
+"""Quotas, new keys and draws. All candidates are made up for these tests."""
+
 import re
 from collections import Counter
 from fractions import Fraction

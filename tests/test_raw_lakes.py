@@ -8,12 +8,14 @@ from datetime import datetime
 
 import pytest
 
+from tests.day_by_day import watch_day
 from tests.support import HEADERS, bag, day, files_in, frame, put_files
 from watchbook.jobs import publish, validate
 from watchbook.jobs.audit import Audit
 from watchbook.jobs.load import FeedStore, RejectedFileError
 from watchbook.jobs.repair import repair_lakes
 from watchbook.operators import catalog
+from watchbook.operators.repair import regenerate_missing_days
 from watchbook.sources import raw_files
 from watchbook.sources.lake import CsvLake
 from watchbook.sources.tables import Tables
@@ -230,6 +232,18 @@ def test_repairs_worked_by_hand(spark, tmp_path):
     assert sum(row.n_rows_lost or 0 for row in logged) == 1
 
 
+def test_a_large_regenerated_day_comes_in_parts(spark):
+    due = day("02-04")
+    watches = [f"K{n},SURVEILLANCE,PAIEMENT,{watch_day(f'K{n}', due)},\r\n" for n in range(30)]
+    around_a_gap = {
+        "inscription/2025-02-03.csv": HEADERS["inscription"] + "".join(watches).encode(),
+        "inscription/2025-02-05.csv": HEADERS["inscription"],
+    }
+    files = regenerate_missing_days(files_frame(spark, around_a_gap), rows_per_file=10)
+    sizes = dict(bag(files.select("file_name", "n_rows")).keys())
+    assert (len(sizes), sizes["2025-02-04.csv"], sum(sizes.values())) == (4, 0, 30)
+
+
 def test_repaired_lakes_pass_and_no_original_is_lost(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     repair = repair_lakes(tables["lake_files"], tables["lake_folders"], tmp_path)

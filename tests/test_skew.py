@@ -71,6 +71,12 @@ def test_redelivered_requests_are_answered_once_whether_or_not_their_key_is_hot(
     assert bag(answers.select(*deliveries.columns)) == bag(deliveries.distinct())
 
 
+def test_a_request_column_is_never_mistaken_for_an_event(spark, requests):
+    clashing = requests.selectExpr("*", "date_consultation AS watch")
+    with pytest.raises(ValueError, match="watch"):
+        status.status_as_of(clashing, frame(spark, "inscription"))
+
+
 def test_facts_are_narrowed_only_for_few_rows(spark, monkeypatch):
     facts, rows = spark.range(10), spark.range(3)
     assert skew.narrowed(facts, rows, ["id"]).count() == 3

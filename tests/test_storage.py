@@ -1,3 +1,5 @@
+"""Stored tables, named files and the workspace."""
+
 from types import SimpleNamespace
 
 import pytest

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watchbook.operators import audit, ingest, rules
 from watchbook.operators.feeds import stack_feeds
-from watchbook.operators.frames import union_all
+from watchbook.operators.frames import keep_where, union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, KEY, table_columns
 from watchbook.sources import raw_files
@@ -50,12 +50,11 @@ def validate_files(
     """
     # Lookups are most of the rows, and those that are sound in themselves play no further part.
     lookup_faults = " OR ".join(f"({rules.ROW_FAULTS[r]})" for r in rules.rules_of("consultation"))
-    parsed = scratch_table(
-        ingest.rows_and_receipts(files)
-        .where(f"section != 'accepted' AND (section != 'consultation' OR {lookup_faults})")
-        .drop("content", "md5", "n_rows"),
-        partition_by=["section"],
+    relevant = keep_where(
+        ingest.rows_and_receipts(files).drop("content", "md5", "n_rows"),
+        f"section != 'accepted' AND (section != 'consultation' OR {lookup_faults})",
     )
+    parsed = scratch_table(relevant, partition_by=["section"])
     feeds = {
         feed: parsed.where(f"section = '{feed}'").select(
             "lake_id", "file_name", "record_no", *table_columns(feed)

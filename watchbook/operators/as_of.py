@@ -35,7 +35,10 @@ def as_of(
         ever: Aggregates over all of the key's entries, by output name.
         once_per: An id column, never null, that is equal only in copies. One copy is kept.
     """
-    values = [F.max(name).alias(name) for name in timeline.columns if name not in (*hot.by, "day")]
+    names = [name for name in timeline.columns if name not in (*hot.by, "day")]
+    if clashing := set(rows.columns) & {*names, *so_far, *(ever or ())}:
+        raise ValueError(f"the as-of join needs these column names itself: {sorted(clashing)}")
+    values = [F.max(name).alias(name) for name in names]
     timeline = hot.condense(timeline, lambda entries: entries.groupBy(*hot.by, "day").agg(*values))
     if once_per:
         rows = hot.condense(rows, lambda copies: copies.distinct())

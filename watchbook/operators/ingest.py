@@ -114,14 +114,16 @@ def typed_rows(files: DataFrame, strict: bool = False) -> DataFrame:
 
 def usable_rows(files: DataFrame) -> DataFrame:
     """The typed records that are sound in themselves, even if their file would be rejected."""
-    records = (
-        parse_files(files)
-        .selectExpr("lake_id", "feed", "file_date", "explode_outer(records) AS record")
-        .where(csv_text.field_count(F.col("record")) == expected_width())
-        .transform(_with_text_fields)
+    each_record = F.posexplode(csv_text.split_records(F.col("text"))).alias("record_no", "record")
+    records = counted_files(files).select("lake_id", "feed", "file_date", each_record)
+    return keep_where(
+        decode_rows(_with_text_fields(records), strict=False).withColumn("width", expected_width()),
+        "record_no > 0 AND size(fields) = width AND NOT has_bad_date",
+        "lake_id",
+        "feed",
+        "file_date",
+        *ROW_COLUMNS,
     )
-    decoded = decode_rows(records, strict=False)
-    return decoded.where("NOT has_bad_date").drop("record", "fields", "has_bad_date")
 
 
 def rows_and_receipts(files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from watchbook.operators.frames import union_all
 from watchbook.operators.recovery import recover_tables
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import CONTINUATION_MARK, FEED_FILE, KEY
+from watchbook.schema import CONTINUATION_MARK, FEED_FILE, KEY, ROWS_PER_FILE
 from watchbook.workspace import materialize, scratch_table
 
 _FEED_DAY = ["lake_id", "feed", "file_date"]
@@ -119,7 +119,9 @@ def settle_days(mended: DataFrame) -> DataFrame:
     )
 
 
-def regenerate_missing_days(sound: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def regenerate_missing_days(
+    sound: DataFrame, policy: Policy = DEFAULT_POLICY, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """A file for every day that a feed of the ``sound`` files lacks, with its ``n_rows``.
 
     It holds the promotions or delistings that the lake's own history makes due that day and does
@@ -147,13 +149,25 @@ def regenerate_missing_days(sound: DataFrame, policy: Policy = DEFAULT_POLICY) -
     delistings = in_gaps("radiation", due).distinct().join(ended, listing, "left_anti")
 
     rows = stack_feeds({"inscription": promotions, "radiation": delistings}, "lake_id")
+    return _day_files(materialize(encode_rows(rows, "lake_id")), gaps, rows_per_file)
+
+
+def _day_files(lines: DataFrame, days: DataFrame, rows_per_file: int) -> DataFrame:
+    """A file for each of ``days``. The distinct ``lines`` of a large day go to numbered parts."""
+    oversized = (
+        lines.groupBy(*_FEED_DAY)
+        .agg(F.expr(f"ceil(count(*) / {rows_per_file}) AS n_parts"))
+        .where("n_parts > 1")
+    )
+    part = "if(n_parts IS NULL, '', printf('.part-%05d', pmod(xxhash64(line), n_parts) + 1))"
+    placed = salted_join(lines, oversized, _FEED_DAY).selectExpr("*", f"{part} AS part")
     return (
-        union_all([encode_rows(rows, "lake_id"), gaps])
-        .groupBy(*_FEED_DAY)
+        union_all([placed, days.selectExpr("*", "'' AS part")])
+        .groupBy(*_FEED_DAY, "part")
         .agg(F.expr("sort_array(collect_list(line)) AS lines"))
         .select(
             *_FEED_DAY,
-            F.expr("concat(file_date, '.csv') AS file_name"),
+            F.expr("concat(file_date, part, '.csv') AS file_name"),
             F.expr("CAST(file_date AS timestamp_ntz) AS modified_at"),
             _file_content(F.col("lines")).alias("content"),
             F.expr("bigint(size(lines)) AS n_rows"),

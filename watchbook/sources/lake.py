@@ -27,6 +27,7 @@ from watchbook.schema import (
     FEEDS,
     PART_NAME,
     ROW_COLUMNS,
+    ROWS_PER_FILE,
     STATUS_HEADING,
     csv_headers,
     ddl,
@@ -36,8 +37,6 @@ from watchbook.sources import file_tasks, raw_files, storage
 from watchbook.sources.day_writer import DayWriter
 from watchbook.workspace import scratch_table
 
-ROWS_PER_FILE = 1_000_000
-
 
 def on_days(days: Collection[date]) -> str:
     """SQL that selects the rows whose ``file_date`` is one of ``days``."""
