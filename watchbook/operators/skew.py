@@ -32,7 +32,8 @@ def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
-def _task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks the session gives a stage that is not sized by its input."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
@@ -58,7 +59,7 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(_MOST_HOT_KEYS)
         )
-        most = _SLICES_PER_TASK * _task_count(rows)
+        most = _SLICES_PER_TASK * task_count(rows)
         return cls(tuple(by), {key: min(most, int(seen / seen_per_slice)) for key, seen in hottest})
 
     def _is_hot(self) -> str:
@@ -129,6 +130,6 @@ def first_per_group(
         return candidates.withColumn(rank, number).where(F.col(rank) <= limit)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        sliced = rows.selectExpr("*", f"pmod(xxhash64(*), {_task_count(rows)}) AS {SLICE}")
+        sliced = rows.selectExpr("*", f"pmod(xxhash64(*), {task_count(rows)}) AS {SLICE}")
         rows = cut(sliced, *group, SLICE).drop(SLICE, rank)
     return cut(rows, *group)
