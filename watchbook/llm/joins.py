@@ -1,0 +1,53 @@
+"""Naming documents, and joining skewed rows to facts of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from watchbook.operators.skew import salted_join
+from watchbook.workspace import materialize
+
+DOC = "_doc"
+
+MOST_BROADCAST_BYTES = 16 * 2**20
+
+_KEY = "_key"
+
+
+def document_key() -> Column:
+    """What tells documents apart even if their ids are null or repeated.
+
+    It sorts by ``doc_id`` with nulls last, and is equal for rows of equal id and text.
+    """
+    return F.struct(
+        F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
+    ).alias(DOC)
+
+
+class Facts:
+    """A stored table with one row per value of the columns ``on``, in which null equals null.
+
+    It is broadcast if its measured size allows. Otherwise it is shuffled, and the hot keys of the
+    rows that join it are salted. The result is the same either way.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        self.table = materialize(facts)
+        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        self.n_bytes = self.table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+
+    def is_empty(self) -> bool:
+        """Whether the table has no row."""
+        return self.n_bytes == 0
+
+    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Inner, left, semi or anti join of ``rows`` to the facts."""
+        key = F.struct(*self.on)
+        keyed, facts = rows.withColumn(_KEY, key), self.table.withColumn(_KEY, key).drop(*self.on)
+        if self.n_bytes <= MOST_BROADCAST_BYTES:
+            return keyed.join(F.broadcast(facts), _KEY, how).drop(_KEY)
+        return salted_join(keyed, facts, [_KEY], how).drop(_KEY)
