@@ -108,3 +108,13 @@ def test_first_rows_of_each_group(spark, limit):
     rows = spark.range(8000).selectExpr("id % 2 AS parity", "id")
     expected = [(n % 2, n, n // 2 + 1) for n in range(2 * limit)]
     assert bag(first_per_group(rows, ["parity"], ["id"], limit, "rank")) == Counter(expected)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_facts_too_large_to_broadcast_join_alike(spark, monkeypatch, how):
+    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, NULL, id % 50) AS key", "id")
+    facts = skew.Facts(frame(spark, "key bigint, fact string", [(None, "hot"), (7, "x")]), ["key"])
+    broadcast = bag(facts.onto(rows, how))
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", 0)
+    assert bag(facts.onto(rows, how)) == broadcast
+    assert how == "left_anti" or (None, 0, "hot") in broadcast

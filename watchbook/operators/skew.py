@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.operators.frames import union_all
+from watchbook.workspace import materialize
 
 SLICE = "_slice"
+_KEY = "_key"
 
 _SAMPLED_SHARE = 0.01
 _ROWS_PER_SLICE = 4000
@@ -26,6 +28,7 @@ _SLICES_PER_TASK = 4
 
 # Eight bytes each, whatever the length of the keys.
 _MOST_BROADCAST_HASHES = 1_000_000
+MOST_BROADCAST_BYTES = 16 * 2**20
 
 
 def _hash_of(columns: Sequence[str]) -> str:
@@ -104,6 +107,34 @@ def salted_join(
     return hot.scatter(rows).join(hot.replicate(facts), [*on, SLICE], how).drop(SLICE)
 
 
+class Facts:
+    """A stored table with one row per value of the columns ``on``, in which null equals null.
+
+    It is broadcast if its measured size allows. Otherwise it is shuffled, and the hot keys of the
+    rows that join it are salted. The result is the same either way.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        self.table = materialize(facts)
+        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        self.n_bytes = self.table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+
+    def is_empty(self) -> bool:
+        """Whether the table has no row."""
+        return self.n_bytes == 0
+
+    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Inner, left, semi or anti join of ``rows`` to the facts."""
+        if how == "left_anti" and self.is_empty():
+            return rows
+        key = F.struct(*self.on)
+        keyed, facts = rows.withColumn(_KEY, key), self.table.withColumn(_KEY, key).drop(*self.on)
+        if self.n_bytes <= MOST_BROADCAST_BYTES:
+            return keyed.join(F.broadcast(facts), _KEY, how).drop(_KEY)
+        return salted_join(keyed, facts, [_KEY], how).drop(_KEY)
+
+
 def narrowed(facts: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Drop, as they are scanned, ``facts`` about keys that ``rows`` do not have.
 
