@@ -106,3 +106,27 @@ def intake_rows(inscription, consultation, candidates, first, last, target=300):
         history += events
         rows += events
     return rows
+
+
+def restated_rows(lake, first, last):
+    """The stacked rows of a lake after each day of a range was restated in turn."""
+    rows = [row for row in lake if not first <= row[1] <= last]
+
+    def events(is_chosen):
+        chosen = (r for r in lake if r[0] == "inscription" and is_chosen(r[1]))
+        return [Event(*r[2:5], *r[6:8], r[1]) for r in chosen]
+
+    history = [e for e in events(lambda filed: filed < first) if e.key is not None]
+    for day in days_between(first, last):
+        kept = [e for e in events(day.__eq__) if (e.status, e.incident) != ("INSCRIT", "PAIEMENT")]
+        promoted = _promotions(history, day)
+        for e in history:
+            if e.status == "INSCRIT" and e.listed and delisting_day(e.key, e.listed) == day:
+                rows.append(("radiation", day, e.key, None, e.incident, None, None, e.listed, day))
+        history += [e for e in kept if e.key is not None]
+        for _, _, key, _, _, asked, *_ in (r for r in lake if r[:2] == ("consultation", day)):
+            status, watched, listed = answer(history if asked else [], key, asked)
+            rows.append(("consultation", day, key, status, None, asked, watched, listed, None))
+        history += promoted
+        rows += [("inscription", day, *e[:3], None, *e[3:5], None) for e in kept + promoted]
+    return rows

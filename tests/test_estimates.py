@@ -40,10 +40,25 @@ def test_a_new_day_needs_only_the_stored_sketches(spark, tmp_path):
         return bag(estimates.approx_known_clients(spark, tmp_path, tmp_path / "sketches"))
 
     run((None, day("01-01")), ("", day("01-02")), ("A", day("01-02")))
-    sizes = run(("A", day("01-02")), ("A", day("01-03")), ("B", day("01-03")))
+    sizes = run(("A", day("01-03")), ("B", day("01-03")))
     assert set(sizes) == {(day("01-01"), 0, 0), (day("01-02"), 2, 2), (day("01-03"), 2, 3)}
 
 
+def test_backfilled_and_overwritten_days_are_sketched_again(spark, tmp_path):
+    def file(on, *keys):
+        for feed in ("inscription", "consultation"):
+            rows = [(key, None, None, None, None, day(on)) for key in keys]
+            write_table(tmp_path / f"{feed}.parquet/{on}.parquet", feed, rows)
+
+    file("01-02", "A", "B")
+    file("01-09", "A", "C")
+    estimates.approx_known_clients(spark, tmp_path, tmp_path / "sketches")
+    file("01-01", "D")
+    file("01-02", "A", "C")
+    sizes = bag(estimates.approx_known_clients(spark, tmp_path, tmp_path / "sketches"))
+    assert set(sizes) == {(day("01-01"), 1, 1), (day("01-02"), 2, 3), (day("01-09"), 2, 3)}
+
+
 def test_listing_age_quantiles(spark, folder):
     sql = """
         SELECT date_trunc('month', file_date)::DATE, date_consultation - date_inscription AS age

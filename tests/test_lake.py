@@ -1,16 +1,20 @@
 """Writing, reading and replacing whole days. The damaged files are made up for these tests."""
 
-from dataclasses import replace
+import os
 
 import pytest
 from pyspark import TaskContext
 
 from tests.odd_tables import ODD_TEXT
-from tests.support import HEADERS, bag, day, files_in, frame, put_files, stamps_in
+from tests.support import HEADERS, bag, day, files_in, frame, put_files, run_sql, sql_of, stamps_in
 from watchbook.jobs import refile
 from watchbook.jobs.audit import Audit
+from watchbook.jobs.publish import publish_root
+from watchbook.operators.feeds import stack_feeds
+from watchbook.plans.index import all_queries
 from watchbook.sources import file_tasks
 from watchbook.sources.lake import CsvLake, ParquetLake
+from watchbook.sources.tables import Tables
 
 FIRST, SECOND, THIRD = day("01-01"), day("01-02"), day("01-03")
 EVERY_FORMAT = pytest.mark.parametrize("make_lake", [CsvLake, ParquetLake])
@@ -32,12 +36,12 @@ def test_the_bytes_of_a_day(spark, tmp_path):
 
 
 @EVERY_FORMAT
-def test_a_large_day_is_split_and_can_shrink_again(spark, tmp_path, make_lake):
-    lake = make_lake(spark, tmp_path / "a lake", rows_per_file=10)
+def test_a_day_reads_back_and_can_shrink_again(spark, tmp_path, make_lake):
+    lake = make_lake(spark, tmp_path / "a lake")
     keys = [*ODD_TEXT[1:], *["copy"] * 30]
     rows = stacked(spark, ("inscription", SECOND, "A"), *[("radiation", FIRST, k) for k in keys])
-    lake.write_days(rows, [FIRST, SECOND])
-    assert sum(".part-" in name for name in files_in(tmp_path)) == 4
+    manifest = lake.write_days(rows, [FIRST, SECOND]).where("size_bytes > 0")
+    assert bag(manifest.select("n_rows")) == {(0,): 4, (1,): 1, (len(keys),): 1}
     assert bag(lake.read_stacked()) == bag(rows)
 
     lake.write_days(stacked(spark), [SECOND])
@@ -48,36 +52,51 @@ def test_a_large_day_is_split_and_can_shrink_again(spark, tmp_path, make_lake):
     assert bag(lake.read_stacked()) == bag(fewer)
 
 
-def test_tasks_that_are_lost_while_writing_do_no_harm(spark, tmp_path):
-    def fails_at_first(sink, columns, rows):
-        header = file_tasks.encode_csv(sink, columns, rows)
-        if len(rows) > 0 and TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost")
-        return header
-
-    class FlakyLake(CsvLake):
-        def writer(self):
-            return replace(super().writer(), encode=fails_at_first)
-
-    rows = stacked(spark, *[(feed, on, "A") for feed in HEADERS for on in (FIRST, THIRD)])
-    for name, make_lake in (("flaky", FlakyLake), ("steady", CsvLake)):
-        make_lake(spark, tmp_path / name).write_days(rows, [FIRST, SECOND, THIRD])
-    assert files_in(tmp_path / "flaky") == files_in(tmp_path / "steady")
-
-
-def test_a_split_day_measures_and_audits_like_one_file(spark, tmp_path):
-    rows = stacked(spark, *[("radiation", FIRST, str(n)) for n in range(30)])
-    split = CsvLake(spark, tmp_path / "split", rows_per_file=10)
-    manifest = split.write_days(rows, [FIRST])
-    whole = CsvLake(spark, tmp_path / "whole").write_days(rows, [FIRST])
-    assert bag(manifest) == bag(whole) == bag(split.measure(FIRST))
-    assert Audit.of_roots(spark, split.root).passed()
-
-
-def test_long_text_counts_towards_the_size_of_a_file(spark, tmp_path):
-    rows = stacked(spark, *[("radiation", FIRST, key * 1000) for key in "ABCD"])
-    CsvLake(spark, tmp_path, rows_per_file=10).write(rows)
-    assert sum(".part-" in name for name in files_in(tmp_path)) == 4
+def test_a_day_of_over_a_million_rows_is_one_file_like_any_other(spark, tmp_path):
+    def publish(name, n_rows):
+        keys = spark.range(n_rows).selectExpr("string(id) cle_bdf", f"DATE '{FIRST}' file_date")
+        lake = CsvLake(spark, tmp_path / name)
+        manifest = lake.write_days(stack_feeds({"radiation": keys}), [FIRST])
+        publish_root(spark, lake.root, tmp_path / "remote", [FIRST])
+        return bag(manifest)
+
+    remote = CsvLake(spark, tmp_path / "remote")
+    assert publish("large", 1_000_001) == bag(remote.measure(FIRST))
+    files = files_in(tmp_path / "remote")
+    assert (len(files), files[f"radiation/{FIRST}.csv"].count(b"\r\n")) == (3, 1_000_002)
+    assert Audit.of_roots(spark, remote.root).passed()
+    publish("small", 10)
+    assert remote.read("radiation").count() == 10
+
+
+@pytest.mark.parametrize("failing_attempts", [1, 99])
+def test_a_write_that_is_cut_off_leaves_files_wholly_old_or_new(
+    spark, tmp_path, monkeypatch, failing_attempts
+):
+    def version(root, word):
+        keys = [f"{word}{n}" for n in range(50)]
+        rows = stacked(spark, *[(feed, FIRST, key) for feed in HEADERS for key in keys])
+        CsvLake(spark, tmp_path / root).write_days(rows, [FIRST, SECOND])
+        return files_in(tmp_path / root)
+
+    old, new, write = version("lake", "old"), version("model", "new"), file_tasks.write_day_files
+
+    def cut_off(blocks):
+        for batch in blocks:
+            yield batch[:10]
+            if TaskContext.get().attemptNumber() < failing_attempts:
+                raise OSError("lost")
+            yield batch[10:]
+
+    monkeypatch.setattr(file_tasks, "write_day_files", lambda b, **rest: write(cut_off(b), **rest))
+    if failing_attempts == 1:
+        assert version("lake", "new") == new
+    else:
+        with pytest.raises(Exception, match="lost"):
+            version("lake", "new")
+        left = files_in(tmp_path / "lake")
+        assert left.keys() == old.keys() and old != left != new
+        assert all(content in (old[name], new[name]) for name, content in left.items())
 
 
 def test_a_lake_may_give_the_status_column_its_own_heading(spark, tmp_path):
@@ -86,25 +105,49 @@ def test_a_lake_may_give_the_status_column_its_own_heading(spark, tmp_path):
     assert Audit.of_roots(spark, tmp_path, status_heading="situation").passed()
 
 
-def test_parts_without_their_main_file_are_no_day(spark, tmp_path):
-    part = {"radiation/2025-01-01.part-00001.csv": HEADERS["radiation"] + b"A,,,\r\n"}
-    lake = CsvLake(spark, put_files(tmp_path, part))
-    assert (lake.filed(), lake.read("radiation").count()) == ({}, 0)
+def test_every_dated_file_is_scanned_and_audited_whatever_its_suffix(spark, tmp_path):
+    names = ("2025-01-01.csv", "2025-01-01.part-00001.csv", "2025-01-02.part-00001.csv")
+    put_files(tmp_path, {f"radiation/{name}": HEADERS["radiation"] + b"A,,,\r\n" for name in names})
+    assert CsvLake(spark, tmp_path).read("radiation").count() == 3
+    findings = Audit.of_roots(spark, tmp_path).findings()
+    assert ("duplicate_date", 2) in bag(findings.select("kind", "n"))
 
 
 @EVERY_FORMAT
 def test_history_does_not_open_later_days(spark, tmp_path, make_lake):
     lake = make_lake(spark, tmp_path)
     assert lake.history("radiation", SECOND).count() == 0
-    lake.write_days(stacked(spark, ("radiation", FIRST, "A")), [FIRST])
-    put_files(tmp_path, {f"radiation/{SECOND}{lake.extension}": b"\xff broken"})
+    lake.write(stacked(spark, ("radiation", FIRST, "A"), ("radiation", SECOND, "B")))
+    later = [name for name in files_in(tmp_path) if f"{SECOND}" in name]
+    put_files(tmp_path, dict.fromkeys(later, b"\xff broken"))
     history = lake.history("radiation", SECOND)
     with pytest.raises(Exception, match=str(SECOND)):
         lake.history("radiation", THIRD).collect()
-    (tmp_path / f"radiation/{SECOND}{lake.extension}").unlink()
     assert bag(history) == {("A", None, None, None, FIRST): 1}
 
 
+def test_history_opens_only_new_and_changed_files(spark, tmp_path):
+    def file(on, key):
+        put_files(tmp_path, {f"radiation/{day('01-01', on)}.csv": b"header\n" + key + b",,,\n"})
+
+    def history():
+        rows = CsvLake(spark, tmp_path).history("radiation", day("02-01"))
+        return sorted(row.cle_bdf for row in rows.collect())
+
+    for on, key in enumerate([b"A", b"B", b"C"]):
+        file(on, key)
+    assert history() == ["A", "B", "C"]
+
+    # Opening the first file again would now fail, but its size and time give nothing away.
+    stamp = (tmp_path / f"radiation/{FIRST}.csv").stat()
+    file(0, b"\xff")
+    os.utime(tmp_path / f"radiation/{FIRST}.csv", ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    file(1, b"b")
+    (tmp_path / f"radiation/{THIRD}.csv").unlink()
+    file(3, b"D")
+    assert history() == ["A", "D", "b"]
+
+
 def test_a_strict_scan_refuses_bad_names_and_ragged_rows(spark, tmp_path):
     damaged = {"inscription/notes.csv": b"", "radiation/2025-01-01.csv": b"header\nA,,\n"}
     lake = CsvLake(spark, put_files(tmp_path, {**damaged, "consultation/2025-01-01.csv": b""}))
@@ -138,7 +181,9 @@ def test_guarded_days_are_written_once(spark, tmp_path):
         (SECOND, "partial", 0, 0, 1),
         (THIRD, "written", 0, 2, 0),
     }
-    assert before.items() < after.items() and len(after) == len(before) + 3
+    assert before.items() < after.items()
+    added = [name for name in after.keys() - before if name.endswith(".parquet")]
+    assert len(added) == 3 and all(f"file_date={THIRD}" in name for name in added)
 
     assert (THIRD, "skipped", 0, 2, 0) in bag(refile.add_days(lake, offered))
     assert stamps_in(tmp_path) == after
@@ -147,12 +192,23 @@ def test_guarded_days_are_written_once(spark, tmp_path):
 def test_replaced_days_stay_present_and_others_untouched(spark, tmp_path):
     lake = ParquetLake(spark, tmp_path)
     lake.write(stacked(spark, ("radiation", FIRST, "old"), ("radiation", SECOND, "old")))
-    untouched = stamps_in(tmp_path)[f"radiation/{FIRST}.parquet"]
+    untouched = stamps_in(tmp_path)
     offered = stacked(spark, ("inscription", SECOND, "new"))
 
     assert ("radiation", SECOND, True, 1, 0, 0) in bag(refile.replace_days(lake, offered))
     assert lake.filed() == {FIRST: ["radiation"], SECOND: list(HEADERS)}
-    once = files_in(tmp_path)
+    once = bag(lake.read_stacked())
     refile.replace_days(lake, offered)
-    assert files_in(tmp_path) == once
-    assert stamps_in(tmp_path)[f"radiation/{FIRST}.parquet"] == untouched
+    assert bag(lake.read_stacked()) == once
+    written = dict(stamps_in(tmp_path).items() - untouched.items())
+    assert not any(f"{FIRST}" in name or name in untouched for name in written)
+
+
+@pytest.mark.parametrize("name", ["overwrite_days", "write_days_guarded", "regenerate_day"])
+def test_a_first_copy_that_was_stopped_is_finished(spark, odd_dir, tmp_path, name):
+    lake, rows = ParquetLake(spark, tmp_path), stack_feeds(Tables(spark, odd_dir).feeds())
+    lake.write(rows.where("feed != 'radiation' AND month(file_date) = 9"))
+    with pytest.raises(Exception, match="power cut"):
+        lake.write(rows.where("feed != 'radiation' OR boolean(raise_error('power cut'))"))
+    result = all_queries()[name](spark, odd_dir, out=tmp_path)
+    assert bag(result) == bag(run_sql(sql_of(name), odd_dir))

@@ -1,8 +1,6 @@
 """Auditing, loading, repairing and uploading lakes. All damage is made up for these tests."""
 
-import csv
-import io
-import random
+import hashlib
 from collections import Counter
 from datetime import datetime
 
@@ -12,12 +10,11 @@ from tests.day_by_day import watch_day
 from tests.support import HEADERS, bag, day, files_in, frame, put_files
 from watchbook.jobs import publish, validate
 from watchbook.jobs.audit import Audit
-from watchbook.jobs.load import FeedStore, RejectedFileError
-from watchbook.jobs.repair import repair_lakes
+from watchbook.jobs.repair import repair_lakes, repair_root
 from watchbook.operators import catalog
-from watchbook.operators.repair import regenerate_missing_days
-from watchbook.sources import raw_files
-from watchbook.sources.lake import CsvLake
+from watchbook.operators.audit import duplicate_report
+from watchbook.sources import raw_files, storage
+from watchbook.sources.feed_store import FeedStore, RejectedFileError
 from watchbook.sources.tables import Tables
 
 LOOKUPS = HEADERS["consultation"]
@@ -68,6 +65,14 @@ def test_audit_of_a_root_worked_by_hand(spark, damaged):
         ("radiation", "missing_days", None, day("01-02"), 29),
     }
     assert bag(audit.verdict()) == {(0, 7, 10, 10, 2, False): 1}
+    digest = hashlib.md5(LOOKUPS + LOOKUP * 2).hexdigest()
+    assert set(bag(audit.evidence().select("file_name", "detail", "byte_offset"))) == {
+        ("2025-01-01.csv", digest, None),
+        ("2025-01-01 copy:[é].csv", digest, None),
+        ("2025-01-02.csv", "zero_bytes", None),
+        ("2025-01-03.csv", "invalid_utf8", len(LOOKUPS)),
+        ("2025-01-04.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + LOOKUPS.decode().strip(), None),
+    }
 
 
 def test_empty_folders_pass_and_an_absent_root_does_not(spark, tmp_path):
@@ -91,45 +96,20 @@ def test_a_file_that_vanishes_after_listing_is_unreadable(spark, tmp_path):
     assert files_in(tmp_path) == {}
 
 
-def test_large_files_are_cut_only_between_records(spark, tmp_path, monkeypatch):
-    def records(content):
-        return list(csv.reader(io.StringIO(content.decode(), newline="")))[1:]
-
-    monkeypatch.setattr(raw_files, "BYTES_PER_TASK", 64)
-    pick = random.Random(1).choices
-    texts = ["".join(["header\r\n", *pick('éa,,"\r\n\n', k=300)]) for _ in range(8)]
-    contents = {f"radiation/{day('01-01', n)}.csv": text.encode() for n, text in enumerate(texts)}
-    pieces = raw_files.read_feed_files(spark, [put_files(tmp_path, contents)]).files.collect()
-    assert len(pieces) > 2 * len(contents)
-    for path, content in contents.items():
-        own = [piece for piece in sorted(pieces) if f"radiation/{piece.file_name}".startswith(path)]
-        assert [record for piece in own for record in records(piece.content)] == records(content)
-
-
-def test_a_large_file_is_audited_scanned_and_loaded_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(raw_files, "BYTES_PER_TASK", 1000)
-    contents = {f"{feed}/2025-01-01.csv": header for feed, header in HEADERS.items()}
-    contents["consultation/2025-01-01.csv"] += LOOKUP * 100
-    root = put_files(tmp_path / "lake", contents)
-    assert Audit.of_roots(spark, root).passed()
-    assert CsvLake(spark, root).read("consultation").count() == 100
-    store = FeedStore(spark, tmp_path / "store")
-    assert store.load_roots(root).count() > len(contents)
-    assert (store.load_roots(root).count(), store.rows().count()) == (0, 100)
-
-
 def test_loading_again_adds_only_what_was_corrected(spark, damaged, tmp_path):
     store = FeedStore(spark, tmp_path / "store")
     with pytest.raises(RejectedFileError):
         store.load_roots(damaged, strict=True)
-    assert not (tmp_path / "store").exists()
+    assert store.last_load() is None
 
     store.load_roots(damaged)
     assert (store.feed("consultation").count(), store.feed("radiation").count()) == (6, 0)
     put_files(damaged, {"consultation/2025-01-02.csv": LOOKUPS + LOOKUP})
     store.load_roots(damaged)
     assert store.rows().count() == 7
-    assert bag(store.quarantine().select("file_name", "reason", "content")) == Counter(
+    held = bag(store.quarantine().select("file_name", "reason", "copy"))
+    copies = Counter((*row[:2], storage.open_file(row[2]).read()) for row in held.elements())
+    assert copies == Counter(
         (name, reason, DAMAGED[f"consultation/{name}"])
         for name, reason in [
             (".notes.csv", "bad_name"),
@@ -199,8 +179,7 @@ def test_repairs_worked_by_hand(spark, tmp_path):
         "consultation/2025-01-03.csv": LOOKUP + b"\r\ncut,short\r\nB,,,,,\r\n",
         "consultation/2025-01-04.csv": LOOKUPS,
         "consultation/2025-01-04_v2.csv": LOOKUPS + LOOKUP,
-        "consultation/2025-01-05.csv": LOOKUPS,
-        "consultation/2025-01-05.part-00001.csv": LOOKUPS + LOOKUP,
+        "consultation/2025-01-05.csv": LOOKUPS + LOOKUP,
         "consultation/2025-01-05_copy.csv": LOOKUPS + LOOKUP,
         "consultation/notes.csv": b"anything",
         "inscription/2025-02-03.csv": events + watch,
@@ -216,8 +195,7 @@ def test_repairs_worked_by_hand(spark, tmp_path):
         "consultation/2025-01-02.csv": LOOKUPS + 'A,2025-01-02,"É,1",,\r\n'.encode(),
         "consultation/2025-01-03.csv": LOOKUPS + LOOKUP + b"B,,,,\r\n",
         "consultation/2025-01-04_v2.csv": LOOKUPS + LOOKUP,
-        "consultation/2025-01-05.csv": LOOKUPS,
-        "consultation/2025-01-05.part-00001.csv": LOOKUPS + LOOKUP,
+        "consultation/2025-01-05.csv": LOOKUPS + LOOKUP,
         "inscription/2025-02-03.csv": events + watch,
         "inscription/2025-02-04.csv": events
         + b"AAAAAAAA00001,INSCRIT,PAIEMENT,2025-01-01,2025-02-04\r\n",
@@ -232,16 +210,46 @@ def test_repairs_worked_by_hand(spark, tmp_path):
     assert sum(row.n_rows_lost or 0 for row in logged) == 1
 
 
-def test_a_large_regenerated_day_comes_in_parts(spark):
+def test_a_root_is_repaired_like_its_table_at_any_size(spark, tmp_path, monkeypatch):
     due = day("02-04")
     watches = [f"K{n},SURVEILLANCE,PAIEMENT,{watch_day(f'K{n}', due)},\r\n" for n in range(30)]
-    around_a_gap = {
+    broken = DAMAGED | {
         "inscription/2025-02-03.csv": HEADERS["inscription"] + "".join(watches).encode(),
         "inscription/2025-02-05.csv": HEADERS["inscription"],
     }
-    files = regenerate_missing_days(files_frame(spark, around_a_gap), rows_per_file=10)
-    sizes = dict(bag(files.select("file_name", "n_rows")).keys())
-    assert (len(sizes), sizes["2025-02-04.csv"], sum(sizes.values())) == (4, 0, 30)
+    tables = files_frame(spark, broken), frame(spark, "lake_folders")
+    as_table = repair_lakes(*tables, tmp_path / "tables")
+    monkeypatch.setattr(raw_files, "BYTES_PER_TASK", 256)
+    actions = repair_root(spark, put_files(tmp_path / "lake", broken), tmp_path / "out")
+
+    def by_path(files):
+        return {f"{row.folder}/{row.file_name}": row.content for row in files.collect()}
+
+    def as_lines(contents):
+        return {name: sorted(content.splitlines(True)) for name, content in contents.items()}
+
+    repaired = as_lines(files_in(tmp_path / "out/lake"))
+    assert repaired == as_lines(by_path(as_table.files))
+    assert len(repaired["inscription/2025-02-04.csv"]) == 31
+    assert files_in(tmp_path / "out/quarantine") == by_path(as_table.quarantine)
+    assert bag(actions.select(*as_table.actions.columns)) == bag(as_table.actions)
+
+
+def test_only_the_reported_groups_are_spelled_out(spark, capsys):
+    stats = [
+        (0, "radiation", day("01-01", copy // 2), f"{n_rows}-{group:03d}", n_rows)
+        for n_rows in (0, 5)
+        for group in range(60)
+        for copy in range(3)
+    ]
+    columns = "lake_id bigint, feed string, file_date date, md5 string, n_rows bigint"
+    report = duplicate_report(frame(spark, columns, stats))
+    report.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("collect_list") < plan.index("WindowGroupLimit")
+    entries = sorted(report.collect())
+    assert [row.md5 for row in entries] == [f"{n}-{k:03d}" for n in (5, 0) for k in range(50)]
+    assert entries[0].members == "radiation/2025-01-01, radiation/2025-01-01, radiation/2025-01-02"
 
 
 def test_repaired_lakes_pass_and_no_original_is_lost(spark, odd_dir, tmp_path):

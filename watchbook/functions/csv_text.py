@@ -26,6 +26,18 @@ _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
 
+# Well-formed UTF-8 as in RFC 3629, matched against bytes read as Latin-1.
+_VALID_UTF_8 = (
+    r"\A(?:[\x00-\x7F]++|(?:[\xC2-\xDF]|\xE0[\xA0-\xBF]|\xED[\x80-\x9F]"
+    r"|(?:[\xE1-\xEC\xEE\xEF]|\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF])"
+    r"[\x80-\xBF])*+"
+)
+
+
+def valid_prefix_bytes(content: Column) -> Column:
+    """The length of the longest start of ``content`` that is valid UTF-8."""
+    return F.length(F.regexp_extract(F.decode(content, "ISO-8859-1"), _VALID_UTF_8, 0))
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))

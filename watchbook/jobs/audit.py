@@ -5,34 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.operators import audit
-from watchbook.schema import STATUS_HEADING
+from watchbook.schema import FEEDS, STATUS_HEADING
 from watchbook.sources import raw_files
 from watchbook.workspace import materialize
 
 
 def manifest_of_roots(spark: SparkSession, *roots: str) -> DataFrame:
     """The feed files of lakes on disk, from the listing alone."""
-    return audit.file_manifest(raw_files.list_lakes(spark, roots).files, "size_bytes")
+    return audit.file_manifest(raw_files.list_lakes(spark, roots, FEEDS).files, "file_size")
 
 
 class Audit:
     """The audit of some lakes, given as their files and their folders.
 
-    Args:
-        allow_parts: Do not take the parts and pieces of a large day for second files of that day.
-        status_heading: What the lakes' headers call the status column.
+    ``status_heading`` is what the lakes' headers call the status column.
     """
 
-    def __init__(
-        self,
-        files: DataFrame,
-        folders: DataFrame,
-        allow_parts: bool = False,
-        status_heading: str = STATUS_HEADING,
-    ):
+    def __init__(self, files: DataFrame, folders: DataFrame, status_heading: str = STATUS_HEADING):
         self._inspected = materialize(audit.inspect_files(files, status_heading))
         self._layout = audit.feed_folders(files, folders)
-        self._allow_parts = allow_parts
         self.stats = self._inspected.where("fault IS NULL")
 
     @classmethod
@@ -40,12 +31,15 @@ class Audit:
         cls, spark: SparkSession, *roots: str, status_heading: str = STATUS_HEADING
     ) -> Audit:
         """Audit lakes on disk; a root's position is its ``lake_id``."""
-        files, folders = raw_files.read_feed_files(spark, roots)
-        return cls(files, folders, allow_parts=True, status_heading=status_heading)
+        return cls(*raw_files.read_feed_files(spark, roots), status_heading)
 
     def findings(self) -> DataFrame:
         """Every finding."""
-        return audit.findings(self._inspected, self._layout, self._allow_parts)
+        return audit.findings(self._inspected, self._layout)
+
+    def evidence(self) -> DataFrame:
+        """The headers that were found, the files of doubled days and why files cannot be read."""
+        return audit.evidence(self._inspected)
 
     def verdict(self) -> DataFrame:
         """File and row totals per lake, and whether it passes."""

@@ -10,14 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchbook.days import day_of_file
+from watchbook.functions.dates import file_date
 from watchbook.operators import audit, ingest, schedule
 from watchbook.operators.feeds import stack_feeds
 from watchbook.operators.frames import union_all
+from watchbook.operators.skew import Facts
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import KEY
-from watchbook.sources import raw_files
-from watchbook.sources.lake import CsvLake
+from watchbook.schema import FEED_FILE, IS_FEED_FILE, KEY, STATUS_HEADING
+from watchbook.sources import file_tasks, raw_files
+from watchbook.sources.day_writer import write_csv_days
 from watchbook.sources.stored_table import StoredTable
 from watchbook.workspace import materialize, scratch_table
 
@@ -38,6 +39,7 @@ def run_branches(
     out: str,
     policy: Policy = DEFAULT_POLICY,
     folders: DataFrame | None = None,
+    status_heading: str = STATUS_HEADING,
 ) -> BranchRun:
     """Derive a day's promotions and delistings for every lake, straight from its raw history.
 
@@ -49,6 +51,11 @@ def run_branches(
         f"file_date IS NULL OR file_date < DATE '{day}'"
     )
     salvaged = scratch_table(ingest.salvaged_rows(earlier))
+    lakes = union_all([files, folders])
+    if audit.is_in_pieces(files):
+        unusable = salvaged.where("skipped = 'file'").select(*FEED_FILE, "skipped").distinct()
+        unusable = Facts(unusable, FEED_FILE)
+        salvaged, lakes = union_all([unusable.onto(salvaged, "left_anti"), unusable.table]), folders
     history = salvaged.where("skipped IS NULL")
     due = {
         "inscription": schedule.due_promotions(history, day, policy, client),
@@ -56,14 +63,11 @@ def run_branches(
     }
     rows = materialize(stack_feeds(due, "lake_id"))
     required = (
-        union_all([files, folders])
-        .select("lake_id")
+        lakes.select("lake_id")
         .distinct()
         .selectExpr("*", f"explode(array{tuple(due)}) AS feed", f"DATE '{day}' AS file_date")
     )
-    folder = F.expr("concat(lake_id, '/', feed)")
-    writer = CsvLake(spark, f"{out}/lakes").writer()
-    writer.write(rows.withColumn("folder", folder), required.withColumn("folder", folder))
+    write_csv_days(f"{out}/lakes", rows, required, status_heading, "concat(lake_id, '/', feed)")
 
     skipped = StoredTable(spark, f"{out}/skipped").replace(
         salvaged.groupBy("lake_id").agg(
@@ -77,12 +81,16 @@ def run_branches(
 
 
 def run_branch_roots(
-    spark: SparkSession, roots: Sequence[str], day: date, out: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    roots: Sequence[str],
+    day: date,
+    out: str,
+    policy: Policy = DEFAULT_POLICY,
+    status_heading: str = STATUS_HEADING,
 ) -> BranchRun:
     """:func:`run_branches` for lakes on disk. Files of ``day`` and later are not opened."""
-
-    def is_history(folder: str, name: str) -> bool:
-        return folder == "inscription" and (day_of_file(name) or date.min) < day
-
-    files, folders = raw_files.read_lakes(spark, roots, is_history)
-    return run_branches(files, day, out, policy, folders)
+    listing, folders = raw_files.list_lakes(spark, roots, ["inscription"])
+    is_history = F.coalesce(file_date(F.col("file_name")) < day, F.lit(True))
+    history = listing.where(IS_FEED_FILE).where(is_history)
+    files = raw_files.read_pieces(history, file_tasks.whole_lines)
+    return run_branches(files, day, out, policy, folders, status_heading)

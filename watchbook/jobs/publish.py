@@ -13,14 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchbook.days import day_of_file
 from watchbook.jobs.audit import Audit
 from watchbook.jobs.validate import validate_files
 from watchbook.operators import uploads
 from watchbook.operators.frames import union_all
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import FILE_PATH, PART_NAME
+from watchbook.schema import FILE_PATH
 from watchbook.sources import raw_files, storage
 from watchbook.sources.stored_table import StoredTable
 from watchbook.workspace import materialize
@@ -53,21 +52,15 @@ def publish_root(
     if not storage.is_folder(source):
         raise FileNotFoundError(f"there is no lake at {source}")
     storage.make_folder(destination)
-
-    def is_chosen(folder: str, name: str) -> bool:
-        return days is None or day_of_file(name) in days
-
-    before = raw_files.list_lakes(spark, [destination], is_chosen).files
-    chosen = raw_files.list_lakes(spark, [source], is_chosen).files
-    # A day's main file says that the day is whole, so it must not overtake the day's parts.
-    is_part = F.col("file_name").rlike(PART_NAME)
-    parts, others = chosen.where(is_part), chosen.where(~is_part)
-    waves = [others] if parts.isEmpty() else [parts, others]
-    copies = union_all([materialize(raw_files.copied_to(wave, destination)) for wave in waves])
+    before, chosen = (
+        uploads.of_days(raw_files.list_lakes(spark, [root]).files, days)
+        for root in (destination, source)
+    )
+    copies = materialize(raw_files.copied_to(chosen, destination))
     manifest = (
         copies.where("md5 IS NOT NULL")
         .join(before.selectExpr(*FILE_PATH, "'replaced' AS action"), list(FILE_PATH), "left")
-        .selectExpr(*FILE_PATH, "coalesce(action, 'added') AS action", "size_bytes", "md5")
+        .selectExpr(*FILE_PATH, "nvl(action, 'added') AS action", "file_size AS size_bytes", "md5")
     )
     return _reported(manifest, copies.where("md5 IS NULL").select(*FILE_PATH))
 

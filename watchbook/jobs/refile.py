@@ -1,4 +1,4 @@
-"""Putting whole days into a lake: a full export, guarded additions and replacements."""
+"""Putting whole days into a lake: a full export, guarded additions, replacements, restatements."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchbook.days import days_between
-from watchbook.operators.feeds import stack_feeds
+from watchbook.days import ONE_DAY, days_between
+from watchbook.operators import restate
+from watchbook.operators.feeds import only_feed_columns, stack_feeds
 from watchbook.operators.frames import from_tuples, union_all
+from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, KEY
+from watchbook.sources import storage
 from watchbook.sources.lake import DayLake, every_feed_on, on_days
-from watchbook.workspace import materialize
+from watchbook.sources.stored_table import StoredTable
+from watchbook.workspace import materialize, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,24 @@ def export_feeds(lake: DayLake, feeds: Mapping[str, DataFrame]) -> DataFrame:
     return lake.write(rows, every_feed_on(lake.spark, days_between(first, last) if first else []))
 
 
+def seed(lake: DayLake, feeds: Mapping[str, DataFrame]) -> None:
+    """Give a lake each day that it lacks of the feed tables, once. A stopped copy is finished."""
+    done = storage.join(lake.root, "_SEEDED")
+    if not storage.exists(done):
+        filed = lake.filed()
+        lacking = {
+            feed: rows.where(f"NOT {on_days([day for day in filed if feed in filed[day]])}")
+            for feed, rows in feeds.items()
+        }
+        lake.write(stack_feeds(lacking))
+        storage.touch(done)
+
+
+def _read_days(lake: DayLake, days: Collection[date]) -> DataFrame:
+    span = min(days, default=date.max), max(days, default=date.min)
+    return lake.read_stacked(*span).where(on_days(days))
+
+
 def _offer(rows: DataFrame) -> tuple[DataFrame, list[date]]:
     """The rows of known feeds and their days, of which there are no more than the calendar has."""
     rows = rows.where(f"feed IN {FEEDS}")
@@ -53,7 +75,7 @@ def add_days(lake: DayLake, offered: DataFrame) -> DataFrame:
         lake.write_days(offered, new_days)
 
     outcomes = from_tuples(lake.spark, zip(days, statuses), "file_date date, status string")
-    stored = lake.read_stacked().where(on_days(days)).select("file_date", "feed")
+    stored = _read_days(lake, days)
     counts = stored.groupBy("file_date").agg(
         *[F.expr(f"count_if(feed = '{feed}') AS n_{feed}") for feed in FEEDS]
     )
@@ -67,12 +89,8 @@ def replace_days(lake: DayLake, offered: DataFrame) -> DataFrame:
     """
     offered, days = _offer(offered)
     feed_day = ("feed", "file_date")
-    before = materialize(
-        lake.read_stacked()
-        .where(on_days(days))
-        .groupBy(*feed_day)
-        .agg(F.expr("count(*) AS n_before"))
-    )
+    before = _read_days(lake, days).groupBy(*feed_day).agg(F.expr("count(*) AS n_before"))
+    before = materialize(before)
     lake.write_days(offered, days)
 
     after = (
@@ -92,3 +110,31 @@ def replace_days(lake: DayLake, offered: DataFrame) -> DataFrame:
             "n_keys",
         )
     )
+
+
+def restate_days(
+    lake: DayLake, offered: DataFrame, last: date, out: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Replace the offered days, and restate every day from the earliest of them through ``last``.
+
+    Returns the rows that restating withdrew and added, which go to the table ``out`` before
+    the lake is touched. A stopped run is finished by running it again with the same arguments; it
+    keeps the corrections that it worked out from the untouched lake.
+    """
+    offered, days = _offer(offered)
+    first = min([*days, last + ONE_DAY])
+    offered, in_range = only_feed_columns(offered), f"file_date <= DATE '{last}'"
+    others = lake.read_stacked(first, last).where(f"NOT {on_days(days)}")
+    before = scratch_table(others.unionByName(offered.where(in_range)))
+    history = lake.history("inscription", first)
+    after = scratch_table(restate.restated(history, before, first, last, policy))
+
+    table = StoredTable(lake.spark, out)
+    number = table.last_number() or 0
+    number += storage.exists(storage.join(table.path, f"_APPLIED_{number}"))
+    corrections = table.replace(restate.corrections(before, after), number)
+    if days:
+        days = {*days, *(days_between(first, last) if first <= last else ())}
+        lake.write_days(after.unionByName(offered.where(f"NOT {in_range}")), days)
+    storage.touch(storage.join(table.path, f"_APPLIED_{number}"))
+    return corrections

@@ -1,21 +1,24 @@
-"""Repairing lakes into a new store. The originals are never touched."""
+"""Repairing lakes into a new store or root. The originals are never touched."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.jobs.audit import Audit
 from watchbook.operators import audit, repair
 from watchbook.operators.frames import union_all
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import FEED_FILE
+from watchbook.schema import FEED_FILE, FILE_PATH, IS_FEED_FILE, STATUS_HEADING
+from watchbook.sources import raw_files
+from watchbook.sources.lake import CsvLake
 from watchbook.sources.stored_table import StoredTable
 from watchbook.workspace import materialize, scratch_table
 
-_STORED_FILE = ("lake_id", "feed AS folder", "file_name", "modified_at")
+_PATH = ("lake_id", "feed AS folder", "file_name")
+_STORED_FILE = (*_PATH, "modified_at")
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,28 @@ class Repair:
     actions: DataFrame
 
 
+def _with_feed_folders(folders: DataFrame, layout: DataFrame) -> DataFrame:
+    return folders.unionByName(layout.selectExpr("lake_id", "feed AS folder")).distinct()
+
+
+def _log(decisions: DataFrame, filled: DataFrame, layout: DataFrame, after: Audit) -> DataFrame:
+    created = layout.where("NOT is_present").selectExpr(
+        "lake_id", "feed", "'created_folder' AS action", "'missing_folder' AS finding"
+    )
+    regenerated = filled.selectExpr(
+        *FEED_FILE, "file_date", "'regenerated' AS action", "'missing_days' AS finding", "n_rows"
+    )
+    failing = after.findings().selectExpr("lake_id", "true AS fails").distinct()
+    actions = salted_join(union_all([decisions, regenerated, created]), failing, ["lake_id"])
+    return actions.selectExpr("* EXCEPT (fails)", "fails IS NULL AS lake_passes")
+
+
 def repair_lakes(
-    files: DataFrame, folders: DataFrame, out: str, policy: Policy = DEFAULT_POLICY
+    files: DataFrame,
+    folders: DataFrame,
+    out: str,
+    policy: Policy = DEFAULT_POLICY,
+    status_heading: str = STATUS_HEADING,
 ) -> Repair:
     """Act on every audit finding, write the result under ``out`` and audit it again.
 
@@ -42,7 +65,7 @@ def repair_lakes(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return StoredTable(spark, f"{out}/{name}").replace(rows)
 
-    mended = scratch_table(repair.mend_files(files))
+    mended = scratch_table(repair.mend_files(files, status_heading))
     decisions = store("decisions", repair.settle_days(mended).where("action != 'kept'"))
     why = ("action", "finding")
     decided = mended.join(decisions.select(*FEED_FILE, *why), list(FEED_FILE), "left")
@@ -52,23 +75,61 @@ def repair_lakes(
     sound = decided.where("action IS NULL OR action = 'mended'").selectExpr(
         *_STORED_FILE, "coalesce(mended, content) AS content"
     )
-    regenerated = materialize(repair.regenerate_missing_days(sound, policy))
-    others = files.where(f"NOT {audit.IS_FEED_FILE}")
+    filled = materialize(repair.day_files(*repair.missing_rows(sound, policy), status_heading))
+    others = files.where(f"NOT {IS_FEED_FILE}")
     new_files = store(
-        "lake_files", union_all([sound, regenerated.selectExpr(*_STORED_FILE, "content"), others])
+        "lake_files", union_all([sound, filled.selectExpr(*_STORED_FILE, "content"), others])
     )
 
     layout = audit.feed_folders(files, folders)
-    feed_folders = layout.selectExpr("lake_id", "feed AS folder")
-    new_folders = store("lake_folders", folders.unionByName(feed_folders).distinct())
-    created = layout.where("NOT is_present").selectExpr(
-        "lake_id", "feed", "'created_folder' AS action", "'missing_folder' AS finding"
+    new_folders = store("lake_folders", _with_feed_folders(folders, layout))
+    after = Audit(new_files, new_folders, status_heading)
+    log = store("actions", _log(decisions, filled, layout, after))
+    return Repair(new_files, new_folders, quarantine, log)
+
+
+def repair_root(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    policy: Policy = DEFAULT_POLICY,
+    status_heading: str = STATUS_HEADING,
+) -> DataFrame:
+    """The same for a lake on disk, into ``<out>/lake`` and ``<out>/quarantine``; return the log.
+
+    Files of any size are checked, copied and regenerated. Only one that needs mending is held
+    whole, which is an error from 2 GiB on. So is a sound or foreign file that cannot be copied.
+    """
+    listing, folders = raw_files.list_lakes(spark, [root])
+    repaired = CsvLake(spark, f"{out}/lake", status_heading)
+
+    def listed(files: DataFrame, how: str = "left_semi") -> DataFrame:
+        return materialize(listing.join(files.selectExpr(*_PATH), list(FILE_PATH), how))
+
+    pieces = raw_files.read_pieces(listing.where(IS_FEED_FILE))
+    inspected = materialize(audit.inspect_files(pieces, status_heading)).selectExpr(
+        *FEED_FILE, "file_date", "modified_at", repair.DAMAGE, "n_rows", "0L AS n_rows_lost"
     )
-    filled = regenerated.selectExpr(
-        *FEED_FILE, "file_date", "'regenerated' AS action", "'missing_days' AS finding", "n_rows"
+    to_mend = "damage != 'bad_name'"
+    damaged = raw_files.read_whole(listed(inspected.where(to_mend)))
+    mended = scratch_table(repair.mend_files(damaged, status_heading))
+    every_file = union_all([mended, inspected.where(f"({to_mend}) IS NOT TRUE")])
+    decisions = materialize(repair.settle_days(every_file).where("action != 'kept'"))
+
+    raw_files.copied_to(listed(decisions), f"{out}/quarantine").count()
+    untouched = listed(decisions, "left_anti")
+    copies = materialize(raw_files.copied_to(untouched, repaired.root))
+    if lost := copies.where("md5 IS NULL").first():
+        raise ValueError(f"{lost.uri} could not be copied")
+    chosen = mended.join(decisions.where("action = 'mended'"), list(FEED_FILE), "left_semi")
+    rewritten = chosen.selectExpr(*_PATH, "mended AS content")
+    layout = audit.feed_folders(listing, folders)
+    new_folders = _with_feed_folders(folders, layout)
+    raw_files.save_lake(raw_files.Lakes(rewritten, new_folders), repaired.root)
+
+    sound = union_all([raw_files.read_pieces(untouched.where(IS_FEED_FILE)), rewritten])
+    filled = repaired.write(*repair.missing_rows(sound, policy)).selectExpr(
+        "0L AS lake_id", "concat(file_date, '.csv') AS file_name", "*"
     )
-    remaining = Audit(new_files, new_folders, allow_parts=True).findings()
-    failing = remaining.selectExpr("lake_id", "true AS fails").distinct()
-    actions = salted_join(union_all([decisions, filled, created]), failing, ["lake_id"])
-    log = store("actions", actions.selectExpr("* EXCEPT (fails)", "fails IS NULL AS lake_passes"))
-    return Repair(new_files, new_folders, quarantine, log)
+    after = Audit.of_roots(spark, repaired.root, status_heading=status_heading)
+    return StoredTable(spark, f"{out}/actions").replace(_log(decisions, filled, layout, after))

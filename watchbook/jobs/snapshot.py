@@ -1,12 +1,17 @@
-"""A table of every client's current status, kept up to date without rereading history."""
+"""Summaries of the clients that are kept up to date without rereading history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from watchbook.operators import status
+from watchbook.operators import sketches, status
+from watchbook.operators.clients import sightings
+from watchbook.operators.frames import union_all
 from watchbook.schema import KEY
+from watchbook.sources.lake import on_days
 from watchbook.sources.stored_table import StoredTable
+from watchbook.workspace import materialize
 
 
 class StatusSnapshot:
@@ -29,3 +34,24 @@ class StatusSnapshot:
     def read(self) -> DataFrame:
         """Every client's entry."""
         return self._table.read().drop("change_kind")
+
+
+def refresh_client_sketches(
+    stored: StoredTable, inscription: DataFrame, consultation: DataFrame
+) -> DataFrame:
+    """Keep one sketch of the keys per filed day, for two feeds that are scans of files.
+
+    A day is sketched again if the paths, sizes or times of the files behind it have changed, so
+    backfilled and overwritten days are caught wherever they lie. Other days' keys are not read, and
+    a day that was archived from the feeds keeps its sketch.
+    """
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    feeds = (inscription, consultation)
+    files = (feed.selectExpr("file_date", f"{file} AS file") for feed in feeds)
+    days = union_all(files).distinct().groupBy("file_date").agg(F.bit_xor("file").alias("files"))
+    earlier = stored.read_before(None)
+    stale = materialize(days.join(earlier, days.columns, "left_anti") if earlier else days)
+    is_stale = on_days([day for day, _ in stale.collect()])
+    fresh = sketches.daily_client_sketches(sightings(inscription, consultation).where(is_stale))
+    kept = earlier and earlier.where(f"NOT {is_stale}")
+    return stored.replace(union_all([fresh.join(stale, "file_date"), kept]))

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from watchbook.operators import audit, ingest, rules
 from watchbook.operators.feeds import stack_feeds
 from watchbook.operators.frames import keep_where, union_all
+from watchbook.operators.skew import Facts
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import FEEDS, KEY, table_columns
+from watchbook.schema import FEED_FILE, FEEDS, KEY, ROW_COLUMNS, table_columns
 from watchbook.sources import raw_files
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
 from watchbook.workspace import scratch_table
 
 FILE_CHECKS = ("structure", "parse", *rules.RULES)
+LOCATED_COLUMNS = (*FEED_FILE, "record_no", "rule_id", "file_date", *ROW_COLUMNS, "last_watch")
 
 
 @dataclass(frozen=True)
@@ -41,43 +43,63 @@ def validate_tables(tables: Tables, out: str, policy: Policy = DEFAULT_POLICY) -
     return Validation(stored, rules.verdicts(stored, list(rules.RULES)))
 
 
-def validate_files(
-    files: DataFrame, folders: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> Validation:
-    """Check each lake's folders, the parsing of its files and all rules on the accepted rows.
-
-    No failure stops the other checks, and keys never match across lakes.
-    """
+def _file_violations(files: DataFrame, policy: Policy) -> DataFrame:
+    """The records that break a rule, and the rejected files under the ``rule_id`` ``parse``."""
     # Lookups are most of the rows, and those that are sound in themselves play no further part.
     lookup_faults = " OR ".join(f"({rules.ROW_FAULTS[r]})" for r in rules.rules_of("consultation"))
     relevant = keep_where(
-        ingest.rows_and_receipts(files).drop("content", "md5", "n_rows"),
+        ingest.rows_and_receipts(files),
         f"section != 'accepted' AND (section != 'consultation' OR {lookup_faults})",
+        *dict.fromkeys((*ingest.RECORD_COLUMNS, *ingest.REJECTION_COLUMNS, "section")),
     )
-    parsed = scratch_table(relevant, partition_by=["section"])
+    accepted = parsed = scratch_table(relevant, partition_by=["section"])
+    rejected = parsed.where("section = 'rejected'").select(*ingest.REJECTION_COLUMNS)
+    if audit.is_in_pieces(files):
+        rejected = ingest.first_faults(rejected)
+        accepted = Facts(rejected.select(*FEED_FILE), FEED_FILE).onto(parsed, "left_anti")
     feeds = {
-        feed: parsed.where(f"section = '{feed}'").select(
+        feed: accepted.where(f"section = '{feed}'").select(
             "lake_id", "file_name", "record_no", *table_columns(feed)
         )
         for feed in FEEDS
     }
-    layout = audit.feed_folders(files, folders)
-    found = union_all(
-        [
-            layout.selectExpr("lake_id", "if(is_present, NULL, 'structure') AS rule_id", "feed"),
-            parsed.where("section = 'rejected'").selectExpr(
-                *ingest.REJECTION_COLUMNS, "'parse' AS rule_id"
-            ),
-            rules.all_violations(rules.flag_feeds(feeds, policy, ("lake_id", KEY))),
-        ]
-    )
-    verdicts = rules.verdicts(found, FILE_CHECKS, per=["lake_id"])
-    return Validation(found.where("rule_id IS NOT NULL"), verdicts)
+    flagged = rules.flag_feeds(feeds, policy, ("lake_id", KEY), with_last_watch=True)
+    last_watch = F.expr("if(rule_id = 'R2', last_watch, NULL)")
+    broken = rules.all_violations(flagged).withColumn("last_watch", last_watch)
+    unparsed = rejected.selectExpr("*", "'parse' AS rule_id")
+    return union_all([broken.select(*LOCATED_COLUMNS), unparsed])
 
 
-def validate_roots(spark: SparkSession, *roots: str, policy: Policy = DEFAULT_POLICY) -> Validation:
+def validate_files(
+    files: DataFrame,
+    folders: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    out: str | None = None,
+) -> Validation:
+    """Check each lake's ``folders``, if given, the parsing of its files and all rules.
+
+    No failure stops the other checks, keys never match across lakes, and the rows of a rejected
+    file neither break nor satisfy a rule. Each violation names its file, record and client, and
+    all of them are written to ``out`` if it is given.
+    """
+    found = _file_violations(files, policy)
+    lakes = None
+    if folders is not None:
+        layout = audit.feed_folders(files, folders)
+        absent = layout.where("NOT is_present").selectExpr(
+            "lake_id", "feed", "'structure' AS rule_id"
+        )
+        found, lakes = union_all([found, absent]), layout.select("lake_id")
+    if out:
+        found = StoredTable(files.sparkSession, out).replace(found)
+    return Validation(found, rules.verdicts(union_all([found, lakes]), FILE_CHECKS, ["lake_id"]))
+
+
+def validate_roots(
+    spark: SparkSession, *roots: str, policy: Policy = DEFAULT_POLICY, out: str | None = None
+) -> Validation:
     """:func:`validate_files` for lakes on disk; a root's position is its ``lake_id``."""
-    return validate_files(*raw_files.read_feed_files(spark, roots), policy)
+    return validate_files(*raw_files.read_feed_files(spark, roots), policy, out)
 
 
 class Quarantine:

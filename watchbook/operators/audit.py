@@ -2,7 +2,8 @@
 
 A *files* frame has one row per stored file: ``lake_id``, ``folder``, ``file_name`` and the bytes
 in ``content``, null if they could not be read. Each file is measured in the task that reads it,
-and only the measurements are shuffled.
+and only the measurements are shuffled. :func:`inspect_files` and :func:`file_stats` also take files
+in pieces, as :mod:`watchbook.sources.raw_files` reads them.
 
 A file is *counted* if it is a dated CSV file of a feed with non-empty UTF-8 content. A wrong header
 or ragged rows leave it counted; an unreadable file leaves a gap in its feed's calendar.
@@ -18,11 +19,12 @@ from watchbook.functions.dates import calendar_gaps, file_date
 from watchbook.functions.feed_records import expected_header, expected_width, is_plainly_sound
 from watchbook.operators.frames import keep_where, union_all
 from watchbook.operators.skew import first_per_group, salted_join
-from watchbook.schema import CONTINUATION_MARK, FEED_FILE, FEEDS, STATUS_HEADING
+from watchbook.schema import FEED_FILE, FEEDS, IS_FEED_FILE, STATUS_HEADING
 from watchbook.workspace import materialize
 
 FINDING_COLUMNS = ("lake_id", "feed", "kind", "file_name", "file_date", "n")
-IS_FEED_FILE = f"(folder IN {FEEDS} AND endswith(file_name, '.csv'))"
+# What is wrong with an inspected file as a whole, if anything.
+FILE_FAULT = "coalesce(fault, if(wrong_header IS NULL, NULL, 'header_mismatch'))"
 
 # How much the readable reports show: missing days per feed, findings and duplicate groups per lake.
 PREVIEWED_DAYS = 20
@@ -30,6 +32,25 @@ REPORTED_PROBLEMS = 200
 REPORTED_GROUPS = 50
 
 
+def is_in_pieces(files: DataFrame) -> bool:
+    """Whether a file may have several rows in this frame."""
+    return "piece" in files.columns
+
+
+def as_pieces(files: DataFrame) -> DataFrame:
+    """Files with the columns of pieces; a whole file is its own only piece."""
+    if is_in_pieces(files):
+        return files
+    return files.selectExpr(
+        "*",
+        "0 AS piece",
+        "0L AS records_before",
+        "0L AS bytes_before",
+        "md5(content) AS file_md5",
+        "bigint(length(content)) AS file_size",
+    )
+
+
 def feed_files(files: DataFrame) -> DataFrame:
     """The CSV files directly inside a feed folder, with ``feed``, ``file_date`` and ``fault``.
 
@@ -95,18 +116,42 @@ def measure(located: DataFrame, status_heading: str = STATUS_HEADING) -> DataFra
 
 def file_stats(files: DataFrame) -> DataFrame:
     """Rows, size and digest of every counted file, and whether it holds only a header."""
-    return (
-        measure(counted_files(files))
-        .select(*FEED_FILE, "file_date", "n_rows", "size_bytes", "md5")
-        .selectExpr("*", "n_rows = 0 AS is_empty")
-    )
+    if is_in_pieces(files):
+        measured = inspect_files(files).where("fault IS NULL")
+    else:
+        measured = measure(counted_files(files))
+    stats = measured.select(*FEED_FILE, "file_date", "n_rows", "size_bytes", "md5")
+    return stats.selectExpr("*", "n_rows = 0 AS is_empty")
 
 
 def inspect_files(files: DataFrame, status_heading: str = STATUS_HEADING) -> DataFrame:
-    """All that the audit needs to know of each feed file, from one pass over the bytes."""
-    measures = ("n_rows", "size_bytes", "md5", "has_header", "n_ragged")
-    measured = measure(feed_files(files), status_heading)
-    return measured.select(*FEED_FILE, "file_date", "fault", *measures)
+    """All that the audit needs to know of each feed file, from one pass over the bytes.
+
+    ``wrong_header`` is the first record if it is not the feed's header. ``byte_offset`` is where
+    an unreadable file stops being UTF-8.
+    """
+    wrong_header = F.when(~F.col("has_header"), csv_text.first_record(F.col("text")))
+    valid_bytes = F.col("bytes_before") + csv_text.valid_prefix_bytes(F.col("content"))
+    file = (*FEED_FILE, "file_date", "modified_at")
+    measured = measure(feed_files(as_pieces(files)), status_heading).select(
+        *file,
+        F.expr("file_size AS size_bytes"),
+        "fault",
+        F.expr("file_md5 AS md5"),
+        F.when(F.expr("fault = 'unreadable' AND size_bytes > 0"), valid_bytes).alias("byte_offset"),
+        "n_rows",
+        "n_ragged",
+        F.when(F.col("piece") == 0, wrong_header).alias("wrong_header"),
+    )
+    if not is_in_pieces(files):
+        return measured
+    if_counted = {"n_rows": "sum", "n_ragged": "sum", "wrong_header": "max"}
+    return measured.groupBy(*file, "size_bytes").agg(
+        F.expr("max(fault) AS fault"),
+        F.expr("max(md5) AS md5"),
+        F.expr("if(count(md5) > 0, min(byte_offset), NULL) AS byte_offset"),
+        *[F.expr(f"if(count(fault) = 0, {f}({n}), NULL) AS {n}") for n, f in if_counted.items()],
+    )
 
 
 def header_mismatches(files: DataFrame) -> DataFrame:
@@ -136,8 +181,10 @@ def ragged_rows(files: DataFrame) -> DataFrame:
 
 def feed_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
     """One row per lake and feed, telling whether the feed's folder ``is_present``."""
+    # Pieces come with all their folders, and even their names would cost a reading of the bytes.
+    sources = [folders] if is_in_pieces(files) else [files, folders]
     return (
-        union_all(frame.select("lake_id", "folder") for frame in (files, folders))
+        union_all(frame.select("lake_id", "folder") for frame in sources)
         .groupBy("lake_id")
         .agg(*[F.expr(f"bool_or(folder = '{feed}') AS {feed}") for feed in FEEDS])
         .unpivot("lake_id", list(FEEDS), "feed", "is_present")
@@ -217,24 +264,24 @@ def duplicate_content(stats: DataFrame) -> DataFrame:
 
 
 def duplicate_report(stats: DataFrame, groups: int = REPORTED_GROUPS) -> DataFrame:
-    """Per lake, the first groups of reused data and then of header-only files, with members."""
-    members = (
-        stats.groupBy("lake_id", "md5", F.expr("concat(feed, '/', file_date) AS member"))
-        .agg(F.expr("count(*) AS copies"), F.expr("max(n_rows) AS n_rows"))
-        .selectExpr("*", "member || repeat(', ' || member, int(copies) - 1) AS mentions")
-    )
-    repeated = (
-        members.groupBy("lake_id", "md5")
-        .agg(
-            F.expr("sum(copies) AS n_files"),
-            F.expr("if(max(n_rows) = 0, 'header_only', 'non_empty') AS category"),
-            F.expr("array_join(sort_array(collect_list(mentions)), ', ') AS members"),
-        )
-        .where("n_files > 1")
-    )
+    """Per lake, the first groups of reused data and then of header-only files, with members.
+
+    Groups are counted and cut first, so only those shown are spelled out. ``stats`` are read more
+    than once, and should be stored or materialized.
+    """
+    group = ["lake_id", "md5"]
+    category = "if(header_only, 'header_only', 'non_empty') AS category"
+    repeated = duplicate_content(stats).selectExpr(*group, category)
     entry_no = F.row_number().over(Window.partitionBy("lake_id").orderBy(F.desc("category"), "md5"))
-    return first_per_group(repeated, ["lake_id", "category"], ["md5"], groups, "rank").select(
-        "lake_id", entry_no.alias("entry_no"), "category", "md5", "members"
+    shown = first_per_group(repeated, ["lake_id", "category"], ["md5"], groups, "rank")
+    entry = ("lake_id", "entry_no", "category", "md5")
+    members = stats.selectExpr(*group, "concat(feed, '/', file_date) AS member")
+    return (
+        salted_join(members, shown.withColumn("entry_no", entry_no), group, "inner")
+        .groupBy(*entry, "member")
+        .agg(F.expr("member || repeat(', ' || member, int(count(*)) - 1) AS mentions"))
+        .groupBy(*entry)
+        .agg(F.expr("array_join(sort_array(collect_list(mentions)), ', ') AS members"))
     )
 
 
@@ -298,13 +345,17 @@ def lake_totals(stats: DataFrame, lakes: DataFrame) -> DataFrame:
     return _sum_per_lake([counted, lakes.select("lake_id")], "n_files", "n_rows")
 
 
-def findings(inspected: DataFrame, layout: DataFrame, allow_parts: bool = False) -> DataFrame:
+def _doubled_days(inspected: DataFrame) -> DataFrame:
+    days = inspected.where("fault IS NULL").groupBy("lake_id", "feed", "file_date")
+    return days.agg(F.expr("count(*) AS n")).where("n > 1")
+
+
+def findings(inspected: DataFrame, layout: DataFrame) -> DataFrame:
     """Everything that fails a lake's audit, one row per finding. Identical content is none.
 
     Args:
         inspected: The result of :func:`inspect_files`, which is read more than once.
         layout: The result of :func:`feed_folders`.
-        allow_parts: Do not take the parts and pieces of a large day for second files of that day.
     """
     of_folders = layout.where("NOT is_present").selectExpr(
         "lake_id", "feed", "'missing_folder' AS kind"
@@ -312,17 +363,10 @@ def findings(inspected: DataFrame, layout: DataFrame, allow_parts: bool = False)
     of_files = inspected.selectExpr(
         *FEED_FILE,
         "file_date",
-        """stack(2, coalesce(fault, if(has_header, NULL, 'header_mismatch')), bigint(NULL),
-                    if(n_ragged > 0, 'ragged_rows', NULL), n_ragged) AS (kind, n)""",
+        f"""stack(2, {FILE_FAULT}, bigint(NULL),
+                     if(n_ragged > 0, 'ragged_rows', NULL), n_ragged) AS (kind, n)""",
     ).where("kind IS NOT NULL")
-
-    is_whole = ~F.col("file_name").rlike(CONTINUATION_MARK) if allow_parts else F.lit(True)
-    days = (
-        inspected.where("fault IS NULL")
-        .groupBy("lake_id", "feed", "file_date")
-        .agg(F.count_if(is_whole).alias("n"))
-    )
-    doubled = days.where("n > 1").selectExpr("*", "'duplicate_date' AS kind")
+    doubled = _doubled_days(inspected).selectExpr("*", "'duplicate_date' AS kind")
     gaps = _feed_calendars(inspected.where("fault IS NULL")).selectExpr(
         "lake_id",
         "feed",
@@ -333,6 +377,25 @@ def findings(inspected: DataFrame, layout: DataFrame, allow_parts: bool = False)
     return union_all([of_files, of_folders, doubled, gaps]).select(*FINDING_COLUMNS)
 
 
+def evidence(inspected: DataFrame) -> DataFrame:
+    """What lies behind findings, as one ``detail`` per file and ``kind``.
+
+    That is the header as it was written, why a file cannot be read, and the digest of each file of
+    a doubled day.
+    """
+    detail = """
+        CASE WHEN fault IS NULL THEN wrong_header WHEN md5 IS NULL THEN 'no_content'
+             WHEN byte_offset IS NULL THEN 'zero_bytes' ELSE 'invalid_utf8' END AS detail
+    """
+    dated = inspected.where("file_date IS NOT NULL")
+    of_files = dated.selectExpr("*", f"{FILE_FAULT} AS kind", detail).where("kind IS NOT NULL")
+    counted, day = inspected.where("fault IS NULL"), ["lake_id", "feed", "file_date"]
+    doubles = salted_join(counted, _doubled_days(inspected), day, "left_semi")
+    of_days = doubles.selectExpr("*", "'duplicate_date' AS kind", "md5 AS detail")
+    columns = (*FEED_FILE, "kind", "file_date", "detail", "byte_offset")
+    return union_all([of_files, of_days]).select(*columns)
+
+
 def verdict(stats: DataFrame, found: DataFrame, lakes: DataFrame) -> DataFrame:
     """Totals, findings and duplicate groups per lake. A lake passes if it has no finding."""
     parts = [

@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.functions.dates import iso_date
 from watchbook.functions.feed_records import encoded_record
 from watchbook.operators.frames import union_all
 from watchbook.schema import (
+    FEED_COLUMNS,
     FEEDS,
     KEY,
     LISTED,
@@ -42,6 +43,16 @@ def stack_feeds(feeds: Mapping[str, DataFrame], *carried: str) -> DataFrame:
     return union_all(widened(feed, rows) for feed, rows in feeds.items())
 
 
+def only_feed_columns(rows: DataFrame) -> DataFrame:
+    """Stacked rows with null in every column that their feed does not have."""
+
+    def owned(name: str) -> Column:
+        feeds = [feed for feed in FEEDS if name in FEED_COLUMNS[feed]]
+        return F.when(F.col("feed").isin(feeds), F.col(name)).alias(name)
+
+    return rows.select("feed", "file_date", *map(owned, ROW_COLUMNS))
+
+
 def filed_before(rows: DataFrame, day: date) -> DataFrame:
     """The rows that the register held on the morning of ``day``, whatever their own dates."""
     return rows.where(f"file_date < DATE '{day}'")

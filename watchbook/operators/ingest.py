@@ -1,7 +1,8 @@
 """Loading raw daily files into rows, either strictly or forgivingly.
 
 Both ways discard the header unchecked and bind fields to columns by position. A file is checked and
-expanded in the task that reads it, so loading needs no shuffle.
+expanded in the task that reads it, so loading needs no shuffle. A large file is checked piece by
+piece, and :func:`file_receipts` then gives the verdict on the whole.
 """
 
 from __future__ import annotations
@@ -18,19 +19,25 @@ from watchbook.functions.feed_records import (
     expected_width,
     is_plainly_sound,
 )
-from watchbook.operators.audit import counted_files, feed_files
+from watchbook.operators.audit import as_pieces, counted_files, feed_files, is_in_pieces
 from watchbook.operators.feeds import decode_rows
 from watchbook.operators.frames import keep_where
-from watchbook.schema import FEED_FILE, KEY, ROW_COLUMNS, is_date
+from watchbook.schema import FEED_FILE, FEEDS, KEY, ROW_COLUMNS, is_date
 
 RECORD_COLUMNS = (*FEED_FILE, "record_no", "file_date", *ROW_COLUMNS)
 REJECTION_COLUMNS = (*FEED_FILE, "reason", "record_no", "column_name", "bad_value")
+_STAMP = ("piece", "file_size", "modified_at")
 
 REJECTION_MESSAGE = """
     concat_ws(' ', concat(feed, '/', file_name), 'is rejected:', reason,
               concat('in record ', record_no), concat('(', column_name, ': ', bad_value, ')'))
 """
 
+# A reason without a record concerns the whole file, and sorts first.
+_FIRST_FAULT = """
+    min(if(reason IS NULL, NULL, struct(record_no, reason, column_name, bad_value))) AS fault
+"""
+
 
 def _is_bad_date(value: Column) -> Column:
     return (value != "") & iso_date(value).isNull()
@@ -52,7 +59,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     first_fault = F.when(is_plainly_sound(text), 0).otherwise(F.array_position(faults, True))
     bad_dates = F.filter(positions, lambda at: _is_bad_date(F.get("faulty", at)))
     return (
-        feed_files(files)
+        feed_files(as_pieces(files))
         .withColumns(
             {
                 "lines": csv_text.split_records(text),
@@ -68,12 +75,15 @@ def parse_files(files: DataFrame) -> DataFrame:
         .selectExpr(
             *FEED_FILE,
             "file_date",
+            *_STAMP,
+            "file_md5 AS md5",
+            "records_before",
             "content",
             "records",
             """CASE WHEN fault IS NOT NULL THEN fault
                     WHEN bad_position IS NOT NULL THEN 'bad_date'
                     WHEN first_fault > 0 THEN 'wrong_width' END AS reason""",
-            "nullif(first_fault, 0) AS record_no",
+            "records_before + nullif(first_fault, 0) AS record_no",
             "get(names, bad_position) AS column_name",
             "get(faulty, bad_position) AS bad_value",
         )
@@ -82,7 +92,14 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def rejections(files: DataFrame) -> DataFrame:
     """The files that the strict load refuses, with the first reason and where it lies."""
-    return keep_where(parse_files(files), "reason IS NOT NULL", *REJECTION_COLUMNS)
+    rejected = keep_where(parse_files(files), "reason IS NOT NULL", *REJECTION_COLUMNS)
+    return first_faults(rejected) if is_in_pieces(files) else rejected
+
+
+def first_faults(rejected: DataFrame) -> DataFrame:
+    """Of the rejections of a file's pieces, the one that stands for the file."""
+    faults = rejected.groupBy(*FEED_FILE).agg(F.expr(_FIRST_FAULT))
+    return faults.select(*FEED_FILE, "fault.*").select(*REJECTION_COLUMNS)
 
 
 def _with_text_fields(records: DataFrame) -> DataFrame:
@@ -96,17 +113,18 @@ def _with_typed_fields(checked: DataFrame) -> DataFrame:
     return _with_text_fields(checked).withColumns(dates).drop("record", "fields")
 
 
-def typed_rows(files: DataFrame, strict: bool = False) -> DataFrame:
-    """The typed records of all accepted files. With ``strict``, a rejected file fails the job."""
-    rejected = f"raise_error({REJECTION_MESSAGE})" if strict else "NULL"
+def typed_rows(files: DataFrame) -> DataFrame:
+    """The typed records of files that must all be sound: a rejected one fails the job."""
+    records = f"if(reason IS NULL, records, raise_error({REJECTION_MESSAGE}))"
     return (
         parse_files(files)
         .selectExpr(
             *FEED_FILE,
             "file_date",
-            f"posexplode(if(reason IS NULL, records, {rejected})) AS (position, record)",
+            "records_before",
+            f"posexplode({records}) AS (position, record)",
         )
-        .selectExpr("*", "position + 1L AS record_no")
+        .selectExpr("*", "records_before + position + 1 AS record_no")
         .transform(_with_typed_fields)
         .select(*RECORD_COLUMNS)
     )
@@ -131,28 +149,54 @@ def rows_and_receipts(files: DataFrame) -> DataFrame:
 
     ``section`` is the feed for a record, and ``accepted`` or ``rejected`` for a receipt. A receipt
     has the file's ``md5`` and ``n_rows``; that of a rejected file also has its reason and bytes.
+    Pieces each get a receipt, without bytes. The rows of an accepted piece count only if
+    :func:`file_receipts` accepts its file.
     """
     receipt_first = "if(reason IS NULL, array_prepend(records, NULL), array(NULL))"
+    of_receipts = ("md5", "n_rows", *_STAMP)
     return (
         parse_files(files)
         .selectExpr(
             "* EXCEPT (content)",
-            "md5(content) AS md5",
             "if(reason IS NULL, size(records), 0L) AS n_rows",
-            "if(reason IS NULL, NULL, content) AS content",
+            f"if(reason IS NULL OR {is_in_pieces(files)}, NULL, content) AS content",
         )
         .selectExpr("* EXCEPT (records)", f"posexplode({receipt_first}) AS (position, record)")
         .selectExpr(
-            "* EXCEPT (record_no, md5, n_rows, position)",
-            "if(position > 0, position, record_no) AS record_no",
-            "if(position > 0, NULL, md5) AS md5",
-            "if(position > 0, NULL, n_rows) AS n_rows",
+            f"* EXCEPT (record_no, records_before, position, {', '.join(of_receipts)})",
+            "if(position > 0, records_before + position, record_no) AS record_no",
+            *[f"if(position > 0, NULL, {name}) AS {name}" for name in of_receipts],
             "if(position > 0, feed, if(reason IS NULL, 'accepted', 'rejected')) AS section",
         )
         .transform(_with_typed_fields)
     )
 
 
+def file_receipts(parsed: DataFrame, *by: str) -> DataFrame:
+    """One receipt per file and ``by``. ``n_parsed`` counts its rows even if it is rejected."""
+    return (
+        parsed.where(f"section NOT IN {FEEDS}")
+        .groupBy(*FEED_FILE, *by)
+        .agg(
+            *[F.max(name).alias(name) for name in ("file_date", "md5", "file_size", "modified_at")],
+            F.expr("bool_or(section = 'removed') AS is_removed"),
+            F.expr("sum(n_rows) AS n_parsed"),
+            F.expr(_FIRST_FAULT),
+        )
+        .selectExpr("* EXCEPT (fault)", "if(fault IS NULL, n_parsed, 0) AS n_rows", "fault.*")
+    )
+
+
+def load_totals(receipts: DataFrame) -> DataFrame:
+    """Files and rows per lake and feed."""
+    return receipts.groupBy("lake_id", "feed").agg(
+        F.expr("count_if(reason IS NULL) AS n_accepted"),
+        F.expr("count(reason) AS n_rejected"),
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("max(if(reason IS NULL, file_date, NULL)) AS last_file_date"),
+    )
+
+
 def _plain_lines(located: DataFrame) -> DataFrame:
     """Every line of each file split at all commas. A file without text gives one row, line 0."""
     return (
@@ -189,5 +233,5 @@ def salvaged_rows(located: DataFrame) -> DataFrame:
     """
     lines = _plain_lines(located).where("line_no != 1")
     return decode_rows(lines, strict=False).selectExpr(
-        "lake_id", "feed", "file_date", *ROW_COLUMNS, skipped
+        *FEED_FILE, "file_date", *ROW_COLUMNS, skipped
     )

@@ -15,19 +15,21 @@ from watchbook.operators.frames import union_all
 from watchbook.operators.recovery import recover_tables
 from watchbook.operators.skew import salted_join
 from watchbook.policy import DEFAULT_POLICY, Policy
-from watchbook.schema import CONTINUATION_MARK, FEED_FILE, KEY, ROWS_PER_FILE
+from watchbook.schema import FEED_FILE, KEY, STATUS_HEADING
 from watchbook.workspace import materialize, scratch_table
 
 _FEED_DAY = ["lake_id", "feed", "file_date"]
 _CLIENT = ("lake_id", KEY)
 
+DAMAGE = f"coalesce({audit.FILE_FAULT}, if(n_ragged > 0, 'ragged_rows', NULL)) AS damage"
 
-def _file_content(lines: Column) -> Column:
-    header = F.array_join(expected_header(), ",")
+
+def _file_content(lines: Column, status_heading: str) -> Column:
+    header = F.array_join(expected_header(status_heading), ",")
     return F.concat_ws(csv_text.RECORD_END, header, lines, F.lit("")).cast("binary")
 
 
-def mend_files(files: DataFrame) -> DataFrame:
+def mend_files(files: DataFrame, status_heading: str = STATUS_HEADING) -> DataFrame:
     """Each feed file with its ``damage``, null if it is sound, and its ``mended`` bytes.
 
     Columns are matched by name when the header names them all, and by position otherwise. A record
@@ -43,14 +45,11 @@ def mend_files(files: DataFrame) -> DataFrame:
     def rewritten(values: Column) -> Column:
         return F.array_join(F.transform(positions, lambda at: csv_text.quote(values[at])), ",")
 
-    damage = """
-        coalesce(fault, if(has_header, NULL, 'header_mismatch'),
-                 if(n_ragged > 0, 'ragged_rows', NULL)) AS damage
-    """
     damaged = (
-        audit.measure(audit.feed_files(files))
+        audit.measure(audit.feed_files(files), status_heading)
+        .withColumn("wrong_header", F.expr("if(has_header, NULL, header)"))
         .selectExpr(
-            *FEED_FILE, "file_date", "modified_at", "expected", "n_rows", damage, "content AS bytes"
+            *FEED_FILE, "file_date", "modified_at", "expected", "n_rows", DAMAGE, "content AS bytes"
         )
         .selectExpr("*", "if(damage != 'bad_name', bytes, NULL) AS content")
     )
@@ -65,7 +64,7 @@ def mend_files(files: DataFrame) -> DataFrame:
         .selectExpr("*", "array_max(positions) + 1 AS needed_width")
         .selectExpr("*", f"if({by_name}, size(names), needed_width) AS stated_width")
         .withColumn("lines", F.transform(F.filter("records", fits), rewritten))
-        .withColumn("mended", _file_content(F.col("lines")))
+        .withColumn("mended", _file_content(F.col("lines"), status_heading))
         .selectExpr(
             *FEED_FILE,
             "file_date",
@@ -84,48 +83,38 @@ def settle_days(mended: DataFrame) -> DataFrame:
 
     Of several usable versions of a day, the one with the most records wins, as a correction adds
     what was missing. Ties go to a sound version, then to the plain name, then to the latest
-    written. The parts and pieces of a large file count as one version.
+    written.
     """
     files = mended.selectExpr(
-        "* EXCEPT (content, mended)",
-        "damage IS NULL OR mended IS NOT NULL AS is_usable",
-    ).withColumn("version", F.regexp_replace("file_name", CONTINUATION_MARK, ""))
-    versions = (
-        files.where("is_usable")
-        .groupBy(*_FEED_DAY, "version")
-        .agg(
-            F.expr(
-                """struct(sum(n_rows), count(damage) = 0, version = concat(file_date, '.csv'),
-                          max(modified_at), version) AS claim"""
-            )
-        )
+        "* EXCEPT (content, mended)", "damage IS NULL OR mended IS NOT NULL AS is_usable"
     )
+    is_plain = "file_name = concat(file_date, '.csv')"
+    claim = f"struct(n_rows, damage IS NULL, {is_plain}, modified_at, file_name)"
     contested = (
-        versions.groupBy(*_FEED_DAY)
-        .agg(F.expr("max(claim).version AS winner"), F.expr("count(*) AS n_versions"))
+        files.where("is_usable")
+        .groupBy(*_FEED_DAY)
+        .agg(F.expr(f"max({claim}).file_name AS winner"), F.expr("count(*) AS n_versions"))
         .where("n_versions > 1")
     )
     action = """
-        CASE WHEN NOT is_usable THEN 'quarantined' WHEN version != winner THEN 'superseded'
+        CASE WHEN NOT is_usable THEN 'quarantined' WHEN file_name != winner THEN 'superseded'
              WHEN damage IS NULL THEN 'kept' ELSE 'mended' END AS action
     """
     return salted_join(files, contested, _FEED_DAY).selectExpr(
         *FEED_FILE,
         "file_date",
         action,
-        "if(is_usable AND version != winner, 'duplicate_date', damage) AS finding",
+        "if(is_usable AND file_name != winner, 'duplicate_date', damage) AS finding",
         "n_rows",
         "n_rows_lost",
     )
 
 
-def regenerate_missing_days(
-    sound: DataFrame, policy: Policy = DEFAULT_POLICY, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """A file for every day that a feed of the ``sound`` files lacks, with its ``n_rows``.
+def missing_rows(sound: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """The stacked rows for the days that a feed of the ``sound`` files lacks, and those days.
 
-    It holds the promotions or delistings that the lake's own history makes due that day and does
-    not record elsewhere. Lookups and admissions cannot be derived, so none is made up.
+    They are the promotions or delistings that the lake's own history makes due on such a day and
+    does not record elsewhere. Lookups and admissions cannot be derived, so none is made up.
     """
     gaps = materialize(
         audit.missing_days(audit.feed_files(sound)).withColumnRenamed("missing_date", "file_date")
@@ -148,28 +137,20 @@ def regenerate_missing_days(
     ended = history.where("feed = 'radiation'").select(*listing).distinct()
     delistings = in_gaps("radiation", due).distinct().join(ended, listing, "left_anti")
 
-    rows = stack_feeds({"inscription": promotions, "radiation": delistings}, "lake_id")
-    return _day_files(materialize(encode_rows(rows, "lake_id")), gaps, rows_per_file)
+    return stack_feeds({"inscription": promotions, "radiation": delistings}, "lake_id"), gaps
 
 
-def _day_files(lines: DataFrame, days: DataFrame, rows_per_file: int) -> DataFrame:
-    """A file for each of ``days``. The distinct ``lines`` of a large day go to numbered parts."""
-    oversized = (
-        lines.groupBy(*_FEED_DAY)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_file}) AS n_parts"))
-        .where("n_parts > 1")
-    )
-    part = "if(n_parts IS NULL, '', printf('.part-%05d', pmod(xxhash64(line), n_parts) + 1))"
-    placed = salted_join(lines, oversized, _FEED_DAY).selectExpr("*", f"{part} AS part")
+def day_files(rows: DataFrame, days: DataFrame, status_heading: str = STATUS_HEADING) -> DataFrame:
+    """Each of ``days`` as a row of a table of files, which holds a file in one value."""
     return (
-        union_all([placed, days.selectExpr("*", "'' AS part")])
-        .groupBy(*_FEED_DAY, "part")
+        union_all([encode_rows(rows, "lake_id"), days])
+        .groupBy(*_FEED_DAY)
         .agg(F.expr("sort_array(collect_list(line)) AS lines"))
         .select(
             *_FEED_DAY,
-            F.expr("concat(file_date, part, '.csv') AS file_name"),
+            F.expr("concat(file_date, '.csv') AS file_name"),
             F.expr("CAST(file_date AS timestamp_ntz) AS modified_at"),
-            _file_content(F.col("lines")).alias("content"),
+            _file_content(F.col("lines"), status_heading).alias("content"),
             F.expr("bigint(size(lines)) AS n_rows"),
         )
     )

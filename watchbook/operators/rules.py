@@ -67,10 +67,15 @@ def _with_row_faults(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def flag_inscription(
-    inscription: DataFrame, policy: Policy = DEFAULT_POLICY, hot: HotKeys | None = None
+    inscription: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    hot: HotKeys | None = None,
+    with_last_watch: bool = False,
 ) -> DataFrame:
     """Every row with the flags R1 to R3. Only payment listings are shuffled.
 
+    ``with_last_watch`` gives those listings their client's ``last_watch``, whatever its date.
+
     Some watch lies within the delay exactly if the latest one that is old enough is not too old,
     which an as-of join answers without comparing every listing with every watch.
     """
@@ -86,16 +91,18 @@ def flag_inscription(
         hot,
         f"date_inscription - {least}",
         so_far={"old_enough": F.max("watch")},
-        ever={"any_watch": F.max("watch")},
+        ever={"last_watch": F.max("watch")},
     ).selectExpr(
         *inscription.columns,
-        "any_watch IS NULL AS R1",
+        "last_watch",
+        "last_watch IS NULL AS R1",
         f"(old_enough >= date_inscription - {most}) IS NOT TRUE AS R2",
     )
     others = inscription.where(f"{needs_watch} IS NOT TRUE").selectExpr(
         "*", "false AS R1", "false AS R2"
     )
-    return _with_row_faults(promotions.unionByName(others), "inscription")
+    flagged = _with_row_faults(union_all([promotions, others]), "inscription")
+    return flagged if with_last_watch else flagged.drop("last_watch")
 
 
 def flag_radiation(
@@ -127,13 +134,16 @@ def flag_consultation(consultation: DataFrame) -> DataFrame:
 
 
 def flag_feeds(
-    feeds: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY, by: Sequence[str] = (KEY,)
+    feeds: Mapping[str, DataFrame],
+    policy: Policy = DEFAULT_POLICY,
+    by: Sequence[str] = (KEY,),
+    with_last_watch: bool = False,
 ) -> dict[str, DataFrame]:
     """All three feeds with their flags. Add ``lake_id`` to ``by`` to check lakes side by side."""
     hot = HotKeys.of(by, feeds["inscription"], feeds["radiation"])
     return {
         "consultation": flag_consultation(feeds["consultation"]),
-        "inscription": flag_inscription(feeds["inscription"], policy, hot),
+        "inscription": flag_inscription(feeds["inscription"], policy, hot, with_last_watch),
         "radiation": flag_radiation(feeds["radiation"], feeds["inscription"], hot),
     }
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from watchbook.jobs.audit import Audit
 from watchbook.jobs.repair import repair_lakes
 from watchbook.operators import audit
-from watchbook.schema import FEED_FILE
+from watchbook.schema import FEED_FILE, STATUS_HEADING
 from watchbook.sources.raw_files import Lakes
+from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
-from watchbook.workspace import new_folder
+from watchbook.workspace import materialize, new_folder
 
 
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +27,15 @@ def audit_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Audit(*_lakes(spark, sf_dir)).findings()
 
 
+def audit_evidence(
+    spark: SparkSession, sf_dir: str, out: str | None = None, status_heading: str = STATUS_HEADING
+) -> DataFrame:
+    """Show the header that was found, each file of a doubled day and why a file is unreadable."""
+    inspected = materialize(audit.inspect_files(_files(spark, sf_dir), status_heading))
+    table = StoredTable(spark, out or new_folder(spark, "evidence"))
+    return table.replace(audit.evidence(inspected))
+
+
 def audit_verdict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sum up each lake's audit and say whether it passes."""
     return Audit(*_lakes(spark, sf_dir)).verdict()
@@ -106,7 +116,7 @@ def duplicate_content(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each lake's first groups of identical files with their members."""
-    return audit.duplicate_report(file_stats(spark, sf_dir))
+    return audit.duplicate_report(materialize(file_stats(spark, sf_dir)))
 
 
 def resaved_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

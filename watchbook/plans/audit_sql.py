@@ -66,6 +66,24 @@ FILE_MANIFEST = f"WITH {FILES} SELECT lake_id, feed, file_name, file_date, size_
 
 MISSING_FEEDS = f"WITH {FOLDERS} SELECT * FROM absent"
 
+AUDIT_EVIDENCE = f"""
+WITH {FILES}
+SELECT lake_id, feed, file_name, 'unreadable' AS kind, file_date,
+       CASE WHEN content IS NULL THEN 'no_content' WHEN size_bytes = 0 THEN 'zero_bytes'
+            ELSE 'invalid_utf8' END AS detail,
+       if(size_bytes > 0, length(regexp_extract(hex(content), '^{_UTF_8}')) // 2, NULL)
+           AS byte_offset
+FROM listed WHERE file_date IS NOT NULL AND NOT readable
+UNION ALL
+SELECT lake_id, feed, file_name, 'header_mismatch', file_date,
+       regexp_extract(text, '{_RECORD}', 1), NULL
+FROM counted SEMI JOIN (FROM records WHERE record_no = 0 AND fields != names)
+USING (lake_id, feed, file_name)
+UNION ALL
+SELECT lake_id, feed, file_name, 'duplicate_date', file_date, md5(content), NULL
+FROM counted QUALIFY count(*) OVER (PARTITION BY lake_id, feed, file_date) > 1
+"""
+
 BAD_FILENAMES = f"WITH {FILES} SELECT lake_id, feed, file_name FROM listed WHERE file_date IS NULL"
 
 UNREADABLE_FILES = f"{FILE_MANIFEST} WHERE file_date IS NOT NULL AND NOT readable"

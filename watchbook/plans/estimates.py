@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchbook.jobs.snapshot import refresh_client_sketches
 from watchbook.operators import forecast, risk, sketches
 from watchbook.operators.clients import sightings
 from watchbook.plans.period import FIRST_FILED_DAY, LAST_FILED_DAY
@@ -20,15 +21,11 @@ log = logging.getLogger(__name__)
 def approx_known_clients(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Track the size of the client pool from one stored sketch per day.
 
-    Run again on the same ``out``, it reads the feeds only from the last day that it summarised.
+    Run again on the same ``out``, it reads the keys only of days whose files are new or changed.
     """
-    tables = Tables(spark, sf_dir)
-    seen = sightings(tables["inscription"], tables["consultation"])
+    feeds = [Tables(spark, sf_dir)[name] for name in ("inscription", "consultation")]
     stored = StoredTable(spark, out or new_folder(spark, "client-sketches"))
-    if stored.exists() and (last := stored.read().selectExpr("max(file_date)").first()[0]):
-        seen = seen.where(f"file_date >= DATE '{last}'")
-    stored.append(sketches.daily_client_sketches(seen))
-    return sketches.client_pool_sizes(stored.read())
+    return sketches.client_pool_sizes(refresh_client_sketches(stored, *feeds))
 
 
 def approx_listing_age(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchbook.jobs import refile
-from watchbook.jobs.load import FeedStore
 from watchbook.operators import feeds, ingest
+from watchbook.plans.period import LAST_FILED_DAY
+from watchbook.sources.feed_store import FeedStore
 from watchbook.sources.lake import CsvLake, ParquetLake
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
@@ -22,6 +25,15 @@ def ingest_lake(
     return store.rows()
 
 
+def sync_typed_store(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Bring typed tables from the published state of the lakes to the present one, file by file."""
+    tables, store = Tables(spark, sf_dir), FeedStore(spark, out or new_folder(spark, "feeds"))
+    if store.last_load() is None:
+        store.load(tables.to_parse("published_files"))
+    store.sync(tables.to_parse("lake_files"))
+    return store.changes_since(0)
+
+
 def ingest_rejections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the files that the typed load refuses, and why."""
     return ingest.rejections(Tables(spark, sf_dir)["lake_files"])
@@ -49,10 +61,9 @@ def export_daily_files(spark: SparkSession, sf_dir: str, out: str | None = None)
 
 
 def working_copy(tables: Tables, root: str | None = None) -> ParquetLake:
-    """The lake of daily files at ``root``, which starts as the feed tables if it is still empty."""
+    """The lake of daily files at ``root``, which starts as the feed tables."""
     lake = ParquetLake(tables.spark, root or new_folder(tables.spark, "lake"))
-    if not lake.filed():
-        lake.write(feeds.stack_feeds(tables.feeds()))
+    refile.seed(lake, tables.feeds())
     return lake
 
 
@@ -68,6 +79,15 @@ def overwrite_days(spark: SparkSession, sf_dir: str, out: str | None = None) ->
     return refile.replace_days(working_copy(tables, out), tables["reissued_rows"])
 
 
+def restate_later_days(
+    spark: SparkSession, sf_dir: str, out: str | None = None, last: date = LAST_FILED_DAY
+) -> DataFrame:
+    """Carry the reissued days through ``<out>/lake``, and list the rows withdrawn and added."""
+    tables, out = Tables(spark, sf_dir), out or new_folder(spark, "restated")
+    lake = working_copy(tables, f"{out}/lake")
+    return refile.restate_days(lake, tables["reissued_rows"], last, f"{out}/corrections")
+
+
 def compact_feeds(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Store each register row once, with the days on which it was filed."""
     tables = Tables(spark, sf_dir)

@@ -106,3 +106,26 @@ SELECT * EXCLUDE (file_date, date_consultation),
        min(file_date) AS first_file_date, max(file_date) AS last_file_date, count(*) AS n_copies
 FROM stacked WHERE feed != 'consultation' GROUP BY ALL
 """
+
+_VALUES = ", ".join(("lake_id", "feed", "file_name", *_TEXT_COLUMNS, *_DATE_COLUMNS))
+
+SYNC_TYPED_STORE = f"""
+WITH old_files AS (WITH lake_files AS (FROM published_files), {FILES} FROM listed),
+new_files AS (WITH {FILES} FROM listed),
+old_rows AS (WITH lake_files AS (FROM published_files) SELECT {_VALUES} FROM ({INGEST_LAKE})),
+new_rows AS (SELECT {_VALUES} FROM ({INGEST_LAKE})),
+tallied AS (
+    SELECT *, 'before' AS side FROM old_rows UNION ALL SELECT *, 'after' FROM new_rows
+    UNION ALL SELECT *, 'inserted' FROM (FROM new_rows EXCEPT ALL FROM old_rows)
+    UNION ALL SELECT *, 'deleted' FROM (FROM old_rows EXCEPT ALL FROM new_rows))
+SELECT lake_id, feed, file_name,
+       CASE WHEN o.readable IS NULL THEN 'added' WHEN n.readable IS NULL THEN 'removed'
+            WHEN o.content IS DISTINCT FROM n.content THEN 'changed' ELSE 'unchanged' END
+           AS change_kind,
+       count(*) FILTER (side = 'before') AS n_before, count(*) FILTER (side = 'after') AS n_after,
+       count(*) FILTER (side = 'inserted') AS n_inserted,
+       count(*) FILTER (side = 'deleted') AS n_deleted
+FROM old_files o FULL JOIN new_files n USING (lake_id, feed, file_name)
+LEFT JOIN tallied USING (lake_id, feed, file_name)
+GROUP BY ALL
+"""

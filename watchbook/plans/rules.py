@@ -22,6 +22,17 @@ def validate_lake_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validate.validate_files(tables.to_parse("lake_files"), tables["lake_folders"]).verdicts
 
 
+def locate_rule_violations(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Name the file, record and client behind every broken rule of the branch lakes.
+
+    The table at ``out`` also lists the rejected files, whose records could not be judged.
+    """
+    files = Tables(spark, sf_dir).to_parse("lake_files")
+    out = out or new_folder(spark, "violations")
+    found = validate.validate_files(files, out=out).violations
+    return found.where("rule_id != 'parse'").select(*validate.LOCATED_COLUMNS)
+
+
 def quarantine_rule_breakers(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Split the feeds into clean tables and a quarantine, and count both per filed day."""
     quarantine = validate.Quarantine(spark, out or new_folder(spark, "quarantine"))

@@ -71,12 +71,24 @@ USING (rule_id) GROUP BY rule_id
 
 _WITHIN_LAKE = _faults("e.lake_id = t.lake_id AND e.cle_bdf = t.cle_bdf")
 
-VALIDATE_LAKE_FILES = f"""
-WITH {FOLDERS}, loaded AS MATERIALIZED ({INGEST_LAKE}),
+_LOADED = f"""
+loaded AS MATERIALIZED ({INGEST_LAKE}),
 consultation AS (FROM loaded WHERE feed = 'consultation'),
 inscription AS (FROM loaded WHERE feed = 'inscription'),
 radiation AS (FROM loaded WHERE feed = 'radiation'),
-{EVENTS},
+{EVENTS}"""
+
+LOCATE_RULE_VIOLATIONS = f"""
+WITH {_LOADED}
+SELECT lake_id, feed, file_name, record_no, rule_id, file_date, cle_bdf, statut, type_incident,
+       date_consultation, date_surveillance, date_inscription, date_radiation,
+       (SELECT max(e.date_surveillance) FROM watches e
+        WHERE v.rule_id = 'R2' AND e.lake_id = v.lake_id AND e.cle_bdf = v.cle_bdf) AS last_watch
+FROM ({_violations(_WITHIN_LAKE, *FAULTS)}) v
+"""
+
+VALIDATE_LAKE_FILES = f"""
+WITH {FOLDERS}, {_LOADED},
 found AS (
     SELECT lake_id, rule_id, feed FROM ({_violations(_WITHIN_LAKE, *FAULTS)})
     UNION ALL SELECT lake_id, 'structure', feed FROM absent

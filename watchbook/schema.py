@@ -43,11 +43,8 @@ ROW_COLUMNS = (
 FILE_PATH = ("lake_id", "folder", "file_name")
 FEED_FILE = ("lake_id", "feed", "file_name")
 
-# A day that is too large for one file is stored in parts named like 2025-01-31.part-00002.csv.
-ROWS_PER_FILE = 1_000_000
-PART_NAME = r"^[0-9-]{10}\.part-([0-9]{5,})\.[a-z]+$"
-# What a name gains as such a part, or as a later piece of a large file that several tasks read.
-CONTINUATION_MARK = r"\.part-[0-9]{5,}(?=\.)|\.piece-[0-9]{5,}\.csv"
+# SQL for a CSV file directly inside a feed folder.
+IS_FEED_FILE = f"(folder IN {FEEDS} AND endswith(file_name, '.csv'))"
 
 
 def is_date(column: str) -> bool:

@@ -1,126 +1,57 @@
-"""Writing rows as one named file per folder and day.
+"""Writing rows as one named CSV file per folder and day, whatever the size of a day.
 
-A day with more rows than one task should write is stored as numbered parts beside a main file
-without rows. The main file is written last, so its presence means that the day is whole.
+Many tasks encode and order a day's lines and join them into blocks. One then only streams the
+blocks into the file, which takes its name when it is complete.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchbook.days import day_of_file
-from watchbook.operators.frames import from_tuples, union_all
-from watchbook.schema import PART_NAME, ROW_COLUMNS, is_date
+from watchbook.functions.csv_text import RECORD_END
+from watchbook.functions.feed_records import encoded_record
+from watchbook.operators.frames import union_all
+from watchbook.operators.skew import task_count
+from watchbook.schema import STATUS_HEADING, csv_headers
 from watchbook.sources import file_tasks, storage
 from watchbook.workspace import materialize
 
-_DAY = ["folder", "file_date"]
-_PARTS_SCHEMA = "folder string, file_date date, n_parts int"
-_REPORT_SCHEMA = "folder string, file_date date, n_rows long, header_bytes long, body_bytes long"
+_FILE = ("file_date", "folder")
+_BLOCKS = "folder string, file_date date, slice long, position long, n_rows long, block string"
+_REPORTS = "folder string, file_date date, n_rows long, size_bytes long"
 
-# A row with long text counts as several rows, so that a file's bytes are bounded too.
-_TEXT_BYTES_PER_ROW = 128
 
-_PartCounts = dict[tuple[str, date], int]
+def write_csv_days(
+    root: str,
+    rows: DataFrame,
+    required: DataFrame | None = None,
+    status_heading: str = STATUS_HEADING,
+    folder: str = "feed",
+) -> DataFrame:
+    """Replace the file of every feed and day in the stacked ``rows`` or in ``required``.
 
-
-@dataclass(frozen=True)
-class DayWriter:
-    """Writes the files of one format below ``root``.
-
-    Attributes:
-        headers: The column names of each feed; a folder's name ends with its feed.
-        payload: What ``encode`` needs of a stacked row.
-        encode: Writes the rows of one file, inside a task.
+    ``folder`` is SQL for a row's folder below ``root``, which ends with its feed. Lines are ordered
+    by their hash, so equal rows give equal bytes on any cluster. Returns each folder and day with
+    its ``n_rows`` and ``size_bytes``.
     """
-
-    root: str
-    extension: str
-    headers: Mapping[str, Sequence[str]]
-    payload: Sequence[Column | str]
-    encode: file_tasks.Encoder
-    rows_per_file: int
-
-    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
-        """Replace the file of every ``folder`` and ``file_date`` in ``rows`` or ``required``.
-
-        ``rows`` are read more than once, so they should be stored or materialized. Returns each
-        folder and day with its ``n_rows`` and the ``size_bytes`` that it has as one file.
-        """
-        needed, existing = self._parts_needed(rows), self._parts_existing()
-        reports = []
-        if needed or existing:
-            required = materialize(union_all([rows, required]).select(*_DAY).distinct())
-            reports.append(self._write_parts(rows, required, needed, existing))
-            rows = rows.join(_as_frame(needed, rows), _DAY, "left_anti")
-        main_files = union_all([self._entries(rows), required and required.select(*_DAY)])
-        reports.append(self._store(main_files.withColumn("part", F.lit(0))))
-        return (
-            union_all(reports)
-            .groupBy(*_DAY)
-            .agg(
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr("max(header_bytes) + sum(body_bytes) AS size_bytes"),
-            )
-        )
-
-    def _parts_needed(self, rows: DataFrame) -> _PartCounts:
-        """How many parts each oversized day takes; there are fewer such days than files."""
-        text = ", ".join(name for name in ROW_COLUMNS if not is_date(name))
-        weight = f"1 + octet_length(concat_ws('', {text})) DIV {_TEXT_BYTES_PER_ROW}"
-        n_parts = F.expr(f"ceil(sum({weight}) / {self.rows_per_file}) AS n_parts")
-        oversized = rows.groupBy(*_DAY).agg(n_parts).where("n_parts > 1")
-        return {(folder, day): n for folder, day, n in oversized.collect()}
-
-    def _parts_existing(self) -> _PartCounts:
-        parts = defaultdict(int)
-        for path in storage.list_folder(self.root, recursive=True):
-            folder, name = posixpath.split(path)
-            if name.endswith(self.extension) and (part := re.match(PART_NAME, name)):
-                day = (folder, day_of_file(name))
-                parts[day] = max(parts[day], int(part[1]))
-        return dict(parts)
-
-    def _write_parts(
-        self, rows: DataFrame, days: DataFrame, needed: _PartCounts, existing: _PartCounts
-    ) -> DataFrame:
-        """Spread the oversized days, and empty the parts left by a larger version of a day.
-
-        The input partition takes part in a row's choice, so that equal rows spread out too.
-        """
-        most = {day: max(needed.get(day, 0), existing.get(day, 0)) for day in needed | existing}
-        every_part = days.join(_as_frame(most, rows), _DAY).selectExpr(
-            *_DAY, "explode(sequence(1, n_parts)) AS part"
-        )
-        choice = F.expr("int(pmod(xxhash64(*, spark_partition_id()), n_parts)) + 1 AS part")
-        scattered = self._entries(rows.join(_as_frame(needed, rows), _DAY), choice)
-        return self._store(union_all([scattered, every_part]))
-
-    def _entries(self, rows: DataFrame, *more: Column) -> DataFrame:
-        return rows.select(*_DAY, F.expr("true AS is_row"), *self.payload, *more)
-
-    def _store(self, entries: DataFrame) -> DataFrame:
-        file = ("file_date", "folder", "part")
-        write = partial(
-            file_tasks.write_day_files,
-            root=self.root,
-            extension=self.extension,
-            columns=self.headers,
-            encode=self.encode,
-        )
-        grouped = entries.repartition(*file).sortWithinPartitions(*file)
-        return materialize(grouped.mapInArrow(write, _REPORT_SCHEMA))
-
-
-def _as_frame(parts: _PartCounts, beside: DataFrame) -> DataFrame:
-    rows = [(*day, n_parts) for day, n_parts in parts.items()]
-    return from_tuples(beside.sparkSession, rows, _PARTS_SCHEMA)
+    in_folder = F.expr(folder).alias("folder")
+    line = F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")
+    hash_range = F.shiftright(F.xxhash64("line"), 64 - task_count(rows).bit_length())
+    blocks = (
+        rows.select(in_folder, "file_date", line)
+        .withColumn("slice", hash_range)
+        .repartition(*_FILE, "slice")
+        .sortWithinPartitions(*_FILE, "slice", F.xxhash64("line"), "line")
+        .mapInArrow(file_tasks.join_lines, _BLOCKS)
+        .withColumn("block", F.col("block").cast("binary"))
+    )
+    entries = union_all([blocks, required and required.select(in_folder, "file_date")])
+    target, headers = storage.qualify(rows.sparkSession, root), csv_headers(status_heading)
+    return materialize(
+        entries.repartition(*_FILE)
+        .sortWithinPartitions(*_FILE, "slice", "position")
+        .mapInArrow(partial(file_tasks.write_day_files, root=target, headers=headers), _REPORTS)
+    )

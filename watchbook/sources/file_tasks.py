@@ -1,4 +1,4 @@
-"""What a task does with named files: read them, copy them, or write its rows into them.
+"""What a task does with named files: list them, read them, copy them, or write its rows into them.
 
 Each function maps Arrow batches to Arrow batches and holds a bounded number of bytes at a time.
 """
@@ -9,14 +9,14 @@ import hashlib
 import posixpath
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import suppress
-from itertools import groupby, pairwise
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import cloudpickle
 
 from watchbook.sources import storage
@@ -25,80 +25,120 @@ from watchbook.sources import storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
-Encoder = Callable[[pa.NativeFile, Sequence[str], pa.Table], int]
+# Gives the length of the longest start of some bytes that may stand alone, and its records.
+Boundary = Callable[[bytes], tuple[int, int]]
 
-_CHUNK_BYTES = 16 * 2**20
-_LOOKAHEAD_BYTES = 2**16
+CHUNK_BYTES = 8 * 2**20
 # Spark holds no value of 2 GiB.
-_LARGEST_VALUE = 2**31 - 2 * _CHUNK_BYTES
+LARGEST_VALUE = 2**31 - 4 * CHUNK_BYTES
 
 # A quote at the start of a field, what it encloses, and its closing quote if there is one.
-_QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*("?)')
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")[^"]*(?:""[^"]*)*"?')
+
+_ENTRY = pa.schema(
+    {
+        "lake_id": pa.int64(),
+        "folder": pa.string(),
+        "file_name": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "file_size": pa.int64(),
+        "uri": pa.string(),
+    }
+)
+_PIECE = pa.schema(
+    {
+        "piece": pa.int32(),
+        "records_before": pa.int64(),
+        "bytes_before": pa.int64(),
+        "file_md5": pa.string(),
+        "content": pa.binary(),
+    }
+)
 
 
 class _UnreadableSource(Exception):
     """Reading failed, which is reported; a failed write must stop the job instead."""
 
 
-def _chunks(uri: str) -> Iterator[bytes]:
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     try:
         with storage.open_file(uri) as source:
-            yield from iter(lambda: source.read(_CHUNK_BYTES), b"")
+            size = min(size, source.size())
+            yield from iter(lambda: source.read(size), b"")
     except OSError as error:
         raise _UnreadableSource(uri) from error
 
 
-def _next_line_start(source: pa.NativeFile, offset: int) -> int:
-    """The first position from ``offset`` on that follows a line feed, or the end of the file."""
-    position = offset - 1
-    while 0 <= position < source.size():
-        ahead = source.read_at(_LOOKAHEAD_BYTES, position)
-        if b"\n" in ahead:
-            return position + ahead.index(b"\n") + 1
-        position += len(ahead)
-    return source.size() if offset else 0
-
-
-def _ends_inside_quotes(block: bytes) -> bool:
-    return b'"' in block and any(not field[1] for field in _QUOTED_FIELD.finditer(block))
-
-
-def probe_blocks(blocks: Batches) -> Iterator[pa.RecordBatch]:
-    """Move each block's bounds to line starts, and tell whether it ends inside a quoted field.
-
-    That depends on whether it starts inside one, which only earlier blocks know, so both cases
-    are worked out. A block that cannot be read is left out.
-    """
-    for block in (block for batch in blocks for block in batch.to_pylist()):
-        with suppress(OSError), storage.open_file(block["uri"]) as source:
-            start, end = (_next_line_start(source, block[bound]) for bound in ("start", "end"))
-            content = source.read_at(end - start, start)
-            endings = {
-                "if_outside": _ends_inside_quotes(content),
-                "if_inside": _ends_inside_quotes(b'"' + content),
-            }
-            yield pa.RecordBatch.from_pylist([{**block, "end": end, **endings}])
-
-
-def _read_piece(uri: str, start: int, end: int) -> bytes | None:
-    """A range of whole records, behind the file's first line unless it starts there."""
-    with suppress(OSError), storage.open_file(uri) as source:
-        if end - start <= _LARGEST_VALUE:
-            header = source.read_at(_next_line_start(source, 1), 0) if start else b""
-            return header + source.read_at(end - start, start)
-    return None
-
-
-def read_pieces(pieces: Batches) -> Iterator[pa.RecordBatch]:
-    """Add the ``content`` from ``start`` to ``end`` of each ``uri``; null if reading fails."""
-    for batch in pieces:
-        first, contents, held = 0, [], 0
-        for last, piece in enumerate(batch.select(["uri", "start", "end"]).to_pylist(), 1):
-            contents.append(_read_piece(**piece))
-            held += len(contents[-1] or b"")
-            if held >= _CHUNK_BYTES or last == len(batch):
-                yield batch[first:last].append_column("content", pa.array(contents, pa.binary()))
-                first, contents, held = last, [], 0
+def list_entries(lakes: Batches, only: Collection[str] | None) -> Iterator[pa.RecordBatch]:
+    """The files below each ``root``, or in ``only`` some folders, and a nameless row per folder."""
+    for lake in _rows(lakes):
+        pending = [""]
+        while pending:
+            place = {"lake_id": lake["lake_id"], "folder": pending.pop()}
+            folder, entries = storage.join(lake["root"], place["folder"]), [place]
+            for name, found in storage.list_folder(folder).items():
+                if found.type == fs.FileType.Directory:
+                    path = posixpath.join(place["folder"], name)
+                    pending += [path] if only is None or path in only else []
+                elif not storage.is_draft(name):
+                    stamp = {"modified_at": found.mtime, "file_size": found.size or 0}
+                    entries.append({**place, **stamp, "file_name": name, "uri": f"{folder}/{name}"})
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def whole_records(content: bytes) -> tuple[int, int]:
+    """Up to the last line end outside quotes. A final CR may be half of one, so it is left."""
+    if b'"' in content:
+        content = _QUOTED_FIELD.sub(lambda field: bytes(len(field[0])), content)
+    content = content.removesuffix(b"\r")
+    n_records = content.count(b"\n") + content.count(b"\r") - content.count(b"\r\n")
+    return max(content.rfind(b"\n"), content.rfind(b"\r")) + 1, n_records
+
+
+def whole_lines(content: bytes) -> tuple[int, int]:
+    """Up to the last line feed, for readers to whom quotes are plain text."""
+    return content.rfind(b"\n") + 1, content.count(b"\n")
+
+
+def _pieces(uri: str, piece_bytes: int, boundary: Boundary | None) -> Iterator[dict]:
+    digest, held = hashlib.md5(usedforsecurity=False), bytearray()
+    place = {"piece": 0, "records_before": 0, "bytes_before": 0}
+    try:
+        for chunk in _chunks(uri, piece_bytes):
+            end, n_records = boundary(held) if boundary else (0, 0)
+            if n_records > 1:
+                yield {**place, "content": bytes(held[:end])}
+                held[:end] = b"\n"
+                place["piece"] += 1
+                place["records_before"] += n_records - 1
+                place["bytes_before"] += end - 1
+            digest.update(chunk)
+            held += chunk
+            if len(held) > LARGEST_VALUE:
+                raise ValueError(f"{uri} has over {LARGEST_VALUE} bytes that must be read as one")
+    except _UnreadableSource:
+        yield {**place, "content": None}
+    else:
+        yield {**place, "content": bytes(held), "file_md5": digest.hexdigest()}
+
+
+def read_pieces(
+    listing: Batches, piece_bytes: int, boundary: Boundary | None
+) -> Iterator[pa.RecordBatch]:
+    """Stream each listed file, and pass on what has gathered at every ``boundary``."""
+    for batch in listing:
+        schema, pieces, n_bytes = pa.unify_schemas([batch.schema, _PIECE]), [], 0
+        for file in batch.to_pylist():
+            for piece in _pieces(file["uri"], piece_bytes, boundary):
+                pieces.append(file | piece)
+                if (n_bytes := n_bytes + len(piece["content"] or b"")) >= CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(pieces, schema)
+                    pieces, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(pieces, schema)
 
 
 def copy_files(listing: Batches, destination: str) -> Iterator[pa.RecordBatch]:
@@ -120,56 +160,45 @@ def copy_files(listing: Batches, destination: str) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("md5", pa.array(map(copy, batch.to_pylist()), pa.string()))
 
 
-def save_files(files: Batches, root: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its path below ``root``, and pass on the other columns."""
-    for batch in files:
-        for folder, name, content in zip(batch["folder"], batch["file_name"], batch["content"]):
-            with storage.create_file(storage.join(root, folder.as_py(), name.as_py())) as sink:
-                sink.write(content.as_buffer())
+def save_files(entries: Batches, root: str) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``content`` to its path below ``root``; a nameless row makes its folder."""
+    for batch in entries:
+        for entry in batch.to_pylist():
+            folder = storage.join(root, entry["folder"])
+            if entry["file_name"] is None:
+                storage.make_folder(folder)
+            else:
+                with storage.create_file(storage.join(folder, entry["file_name"])) as sink:
+                    sink.write(entry["content"])
         yield batch.drop_columns("content")
 
 
-def encode_csv(sink: pa.NativeFile, columns: Sequence[str], rows: pa.Table) -> int:
-    """Write a header and each row's finished ``line``; return the length of the header."""
-    header = sink.write(",".join(columns).encode() + b"\r\n")
-    lines = rows["line"].cast(pa.large_string()).combine_chunks().sort()
-    nothing = pa.scalar("", pa.large_string())
-    body = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), nothing)[0]
-    sink.write(body.as_buffer())
-    return header
-
-
-def encode_parquet(sink: pa.NativeFile, columns: Sequence[str], rows: pa.Table) -> int:
-    """Write the feed's columns, which need no header."""
-    in_order = rows.select(columns).sort_by([(name, "ascending") for name in columns])
-    pq.write_table(in_order, sink, store_schema=False)
-    return 0
+def join_lines(lines: Batches) -> Iterator[pa.RecordBatch]:
+    """Join the sorted lines of each ``folder``, ``file_date`` and ``slice`` into blocks."""
+    n_lines = 0
+    for batch in filter(len, lines):
+        place = batch.select(["folder", "file_date", "slice"])
+        changes = [pc.run_end_encode(column).run_ends for column in place.columns]
+        bounds = np.unique(np.concatenate([[0], *changes]))
+        blocks = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "")
+        added = {"position": n_lines + bounds[:-1], "n_rows": np.diff(bounds), "block": blocks}
+        firsts = place.take(bounds[:-1])
+        yield pa.record_batch(dict(zip(firsts.schema.names, firsts.columns)) | added)
+        n_lines += len(batch)
 
 
 def write_day_files(
-    rows: Batches, root: str, extension: str, columns: Mapping[str, Sequence[str]], encode: Encoder
+    blocks: Batches, root: str, headers: Mapping[str, Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
-    """Write rows that arrive grouped by ``folder``, ``file_date`` and ``part``, and report on it.
-
-    The caller bounds the rows of a file. They are written sorted, so that equal rows always give
-    equal bytes. A row without ``is_row`` only asks for its file to exist.
-    """
+    """Stream blocks that arrive grouped by ``folder`` and ``file_date`` into one file per group."""
     reports = []
-    for (folder, day, part), runs in groupby(_runs(rows), key=itemgetter(0)):
-        entries = pa.Table.from_batches(piece for _, piece in runs)
-        content, feed = entries.filter(entries["is_row"]), posixpath.basename(folder)
-        name = f"{day}.part-{part:05d}{extension}" if part else f"{day}{extension}"
-        with storage.create_file(storage.join(root, folder, name)) as sink:
-            header = encode(sink, columns[feed], content)
-            sizes = {"header_bytes": header, "body_bytes": sink.tell() - header}
-        reports.append({"folder": folder, "file_date": day, "n_rows": len(content), **sizes})
+    for (folder, day), own in groupby(_rows(blocks), key=itemgetter("folder", "file_date")):
+        report = {"folder": folder, "file_date": day, "n_rows": 0}
+        with storage.create_file(storage.join(root, folder, f"{day}.csv")) as sink:
+            sink.write(",".join(headers[posixpath.basename(folder)]).encode() + b"\r\n")
+            for block in filter(itemgetter("n_rows"), own):
+                sink.write(block["block"])
+                report["n_rows"] += block["n_rows"]
+            reports.append({**report, "size_bytes": sink.tell()})
     if reports:
         yield pa.RecordBatch.from_pylist(reports)
-
-
-def _runs(rows: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in rows:
-        file = batch.select(["folder", "file_date", "part"]).columns
-        ends = {end for column in file for end in pc.run_end_encode(column).run_ends.to_pylist()}
-        for start, end in pairwise([0, *sorted(ends)]):
-            yield tuple(column[start].as_py() for column in file), batch[start:end]

@@ -1,41 +1,32 @@
-"""A lake of daily files: ``<root>/<feed>/yyyy-MM-dd.csv``, or the same layout in Parquet.
+"""A lake of daily files in one of two layouts, which the caller chooses and no size changes.
 
-A day without rows still has its file, which tells it from a day that was never written.
+A day without rows is still present, which tells it from a day that was never written.
 """
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchbook.days import ONE_DAY, day_of_file
-from watchbook.functions.csv_text import RECORD_END
 from watchbook.functions.dates import file_date
-from watchbook.functions.feed_records import encoded_record, expected_header
 from watchbook.operators import audit, ingest
-from watchbook.operators.feeds import stack_feeds
-from watchbook.operators.frames import from_tuples
-from watchbook.schema import (
-    FEED_COLUMNS,
-    FEEDS,
-    PART_NAME,
-    ROW_COLUMNS,
-    ROWS_PER_FILE,
-    STATUS_HEADING,
-    csv_headers,
-    ddl,
-    table_columns,
-)
-from watchbook.sources import file_tasks, raw_files, storage
-from watchbook.sources.day_writer import DayWriter
-from watchbook.workspace import scratch_table
+from watchbook.operators.feeds import only_feed_columns
+from watchbook.operators.frames import from_tuples, union_all
+from watchbook.schema import FEEDS, IS_FEED_FILE, ROW_COLUMNS, STATUS_HEADING, ddl, table_columns
+from watchbook.sources import raw_files, storage
+from watchbook.sources.day_writer import write_csv_days
+from watchbook.sources.feed_store import FeedStore
+from watchbook.sources.stored_table import StoredTable
+from watchbook.workspace import lasting_folder
+
+_STACKED = ("feed", "file_date", *ROW_COLUMNS)
 
 
 def on_days(days: Collection[date]) -> str:
@@ -52,51 +43,36 @@ def every_feed_on(spark: SparkSession, days: Collection[date]) -> DataFrame:
 class DayLake(ABC):
     """Reads and writes whole days of the three feeds."""
 
-    extension: str
-
-    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = storage.qualify(spark, root)
-        self.rows_per_file = rows_per_file
 
     @abstractmethod
-    def writer(self) -> DayWriter:
-        """The writer of this lake's format, for files in any folder below its root."""
+    def _days(self, feed: str) -> Collection[date]:
+        """The days that were written for a feed."""
 
     @abstractmethod
-    def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
-        """The rows of the feed's files of some days, none of which is absent."""
+    def _scan(self, feeds: Collection[str], first: date, last: date) -> DataFrame:
+        """The stacked rows of some feeds, opening no file outside the range."""
 
-    def _names(self, feed: str) -> list[str]:
-        entries = storage.list_folder(storage.join(self.root, feed))
-        return [n for n, entry in entries.items() if entry.is_file and n.endswith(self.extension)]
+    @abstractmethod
+    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
+        """Replace every feed and day in the stacked ``rows`` or in ``required``.
+
+        Returns each feed and day with its ``n_rows`` and ``size_bytes``.
+        """
 
     def filed(self) -> dict[date, list[str]]:
-        """The feeds that have a file, by day."""
+        """The feeds that are present, by day."""
         feeds_by_day = defaultdict(list)
         for feed in FEEDS:
-            for name in self._names(feed):
-                day = day_of_file(name)
-                if day and name == f"{day}{self.extension}":
-                    feeds_by_day[day].append(feed)
+            for day in self._days(feed):
+                feeds_by_day[day].append(feed)
         return dict(feeds_by_day)
 
     def read(self, feed: str, first: date = date.min, last: date = date.max) -> DataFrame:
-        """A feed's rows with their ``file_date``. Files outside the range are not opened.
-
-        An absent folder or a zero-byte file gives no rows. An undated file or a malformed record
-        is an error.
-        """
-        names = self._names(feed)
-        undated = sorted(name for name in names if day_of_file(name) is None)
-        if undated:
-            raise ValueError(f"{self.root}/{feed} holds files without a date: {undated}")
-        # Parts without their main file belong to a write that did not finish.
-        whole = {day_of_file(name) for name in names if not re.match(PART_NAME, name)}
-        days = {day for day in whole if first <= day <= last}
-        if not days:
-            return from_tuples(self.spark, [], ddl(table_columns(feed)))
-        return self._scan(feed, days).select(*table_columns(feed))
+        """A feed's rows with their ``file_date``. An absent feed gives no rows."""
+        return self._scan([feed], first, last).select(*table_columns(feed))
 
     def history(self, feed: str, before: date) -> DataFrame:
         """The rows filed strictly before a day."""
@@ -104,94 +80,120 @@ class DayLake(ABC):
 
     def read_stacked(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of all three feeds in one frame."""
-        return stack_feeds({feed: self.read(feed, first, last) for feed in FEEDS})
+        return self._scan(FEEDS, first, last).select(*_STACKED)
 
     def write_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
-        """Replace all three files of each of ``days`` with that day's stacked ``rows``."""
+        """Replace all three feeds of each of ``days`` with that day's stacked ``rows``."""
         return self.write(rows.where(on_days(days)), every_feed_on(self.spark, days))
 
-    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
-        """Replace the file of every feed and day in the stacked ``rows`` or in ``required``.
-
-        Returns each feed and day with its ``n_rows`` and ``size_bytes``.
-        """
-        folder = F.col("feed")
-        written = self.writer().write(
-            rows.withColumn("folder", folder), required and required.withColumn("folder", folder)
-        )
-        return written.withColumnRenamed("folder", "feed")
-
 
 class CsvLake(DayLake):
-    """The exchange format: UTF-8 CSV with a header and CRLF. Empty text reads back as null.
+    """The exchange format: ``<root>/<feed>/yyyy-MM-dd.csv``, in UTF-8 with a header and CRLF.
 
-    Fields are read by position; ``status_heading`` only names the status column in new files.
-    """
+    Fields are read by position, and empty text reads back as null. A zero-byte file gives no rows,
+    while an undated file or a malformed record is an error.
 
-    extension = ".csv"
+    Args:
+        status_heading: What new files call the status column.
+        history_folder: Where :meth:`history` keeps its typed copy; by default in the workspace.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        rows_per_file: int = ROWS_PER_FILE,
         status_heading: str = STATUS_HEADING,
+        history_folder: str | None = None,
     ):
-        super().__init__(spark, root, rows_per_file)
+        super().__init__(spark, root)
         self.status_heading = status_heading
+        self._history_folder = history_folder
 
-    def writer(self) -> DayWriter:
-        headers = csv_headers(self.status_heading)
-        line = F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")
-        encode = file_tasks.encode_csv
-        return DayWriter(self.root, self.extension, headers, [line], encode, self.rows_per_file)
+    def _names(self, feed: str) -> list[str]:
+        entries = storage.list_folder(storage.join(self.root, feed))
+        return [name for name, entry in entries.items() if entry.is_file and name.endswith(".csv")]
 
-    def history(self, feed: str, before: date) -> DataFrame:
-        """A run goes over its history several times, so the text is parsed once, into a table."""
-        return scratch_table(super().history(feed, before))
+    def _days(self, feed: str) -> Collection[date]:
+        days = {name: day_of_file(name) for name in self._names(feed)}
+        return [day for name, day in days.items() if day and name == f"{day}.csv"]
 
-    def _files(self, feeds: Collection[str], days: Collection[date]) -> DataFrame:
-        def is_wanted(folder: str, name: str) -> bool:
-            return folder in feeds and name.endswith(self.extension) and day_of_file(name) in days
+    def _require_dates(self, feeds: Collection[str]) -> None:
+        for feed in feeds:
+            if undated := sorted(name for name in self._names(feed) if not day_of_file(name)):
+                raise ValueError(f"{self.root}/{feed} holds files without a date: {undated}")
 
-        return raw_files.read_lakes(self.spark, [self.root], is_wanted).files
+    def _pieces(self, feeds: Collection[str], first: date, last: date) -> DataFrame:
+        listing = raw_files.list_lakes(self.spark, [self.root], feeds).files
+        return raw_files.read_pieces(listing.where(IS_FEED_FILE).where(_holds_rows(first, last)))
 
-    def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
-        files = self._files([feed], days).where("length(content) IS DISTINCT FROM 0")
-        return ingest.typed_rows(files, strict=True)
+    def _scan(self, feeds: Collection[str], first: date, last: date) -> DataFrame:
+        self._require_dates(feeds)
+        return ingest.typed_rows(self._pieces(feeds, first, last))
 
-    def measure(self, day: date) -> DataFrame:
-        """Rows and bytes of each feed of a written day, counted in the stored files.
+    def history(self, feed: str, before: date) -> DataFrame:
+        """The same rows from a typed copy, for which only new and changed files are opened."""
+        self._require_dates([feed])
+        folder = self._history_folder or lasting_folder(self.spark, "history", self.root)
+        store = FeedStore(self.spark, f"{folder}/{feed}")
+        chosen = (F.col("folder") == feed) & _holds_rows(date.min, before - ONE_DAY)
+        store.sync_roots(self.root, strict=True, chosen=chosen)
+        (lake_id,) = store.lake_ids([self.root])
+        rows = store.feed(feed).where(f"lake_id = {lake_id} AND file_date < DATE '{before}'")
+        return rows.select(*table_columns(feed))
 
-        A day in parts is sized as one file, with one header.
-        """
-        header = F.octet_length(F.array_join(expected_header(), ",")) + len(RECORD_END)
+    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
+        written = write_csv_days(self.root, rows, required, self.status_heading)
+        return written.withColumnRenamed("folder", "feed")
+
+    def measure(self, day: date) -> DataFrame:
+        """Rows and bytes of each feed of a written day, counted in the stored files."""
         return (
-            audit.file_stats(self._files(FEEDS, [day]))
-            .groupBy("feed", "file_date")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                (F.sum(F.col("size_bytes") - header) + header).alias("size_bytes"),
-            )
+            audit.file_stats(self._pieces(FEEDS, day, day))
+            .where(f"file_name = '{day}.csv'")
+            .select("feed", "file_date", "n_rows", "size_bytes")
         )
 
 
+def _holds_rows(first: date, last: date) -> Column:
+    """Whether a listed file is dated within a range and has any bytes."""
+    low, high = (F.expr(f"DATE '{day}'") for day in (first, last))
+    return file_date(F.col("file_name")).between(low, high) & (F.col("file_size") > 0)
+
+
 class ParquetLake(DayLake):
-    """The same days as typed, compressed columns, for lakes that only Spark reads."""
+    """The same days as a table partitioned by feed and day, for lakes that only Spark reads.
 
-    extension = ".parquet"
+    Many tasks share a large day, in writing as in reading. A write adds all its days or none, and
+    a day is read from the latest write that has it.
+    """
 
-    def writer(self) -> DayWriter:
-        encode = file_tasks.encode_parquet
-        return DayWriter(
-            self.root, self.extension, FEED_COLUMNS, ROW_COLUMNS, encode, self.rows_per_file
-        )
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._table = StoredTable(spark, self.root, partition_by=["feed", "file_date"])
+
+    def _days(self, feed: str) -> dict[date, str]:
+        folders = (f"{edition}/feed={feed}" for edition in self._table.folders())
+        return {
+            day: f"{folder}/{name}"
+            for folder in folders
+            for name in storage.list_folder(folder)
+            if (day := day_of_file(name.removeprefix("file_date=")))
+        }
+
+    def _scan(self, feeds: Collection[str], first: date, last: date) -> DataFrame:
+        days = (day for feed in feeds for day in self._days(feed).items())
+        if not (folders := [folder for day, folder in days if first <= day <= last]):
+            return from_tuples(self.spark, [], ddl(_STACKED))
+        reader = self.spark.read.schema(f"{ddl(_STACKED)}, is_row boolean, edition string")
+        return reader.option("basePath", self.root).parquet(*folders).where("is_row")
 
-    def _scan(self, feed: str, days: Collection[date]) -> DataFrame:
+    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
+        # Spark writes no empty partition, so a required day gets a row that readers pass over.
+        entries = union_all([only_feed_columns(rows).withColumn("is_row", F.lit(True)), required])
+        stored = self._table.append(entries.hint("rebalance", "feed", "file_date"))
+        files = stored.groupBy("feed", "file_date", "_metadata.file_path", "_metadata.file_size")
         return (
-            self.spark.read.schema(ddl(FEED_COLUMNS[feed]))
-            .option("pathGlobFilter", f"*{self.extension}")
-            .parquet(storage.join(self.root, feed))
-            .withColumn("file_date", file_date(F.col("_metadata.file_name")))
-            .where(on_days(days))
+            files.agg(F.expr("count(is_row) AS n_rows"))
+            .groupBy("feed", "file_date")
+            .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(file_size) AS size_bytes"))
         )

@@ -1,36 +1,34 @@
 """Lake roots on disk as frames of raw files, hidden and zero-byte ones included.
 
-Names are listed where the job is planned, as Spark does for its own scans. Bytes are read and
-copied by tasks. A file that is too large for one task is read in *pieces* of whole records, each
-behind the file's header; from the second on they are named like ``<file>.piece-00002.csv``.
+Tasks list the folders, so a *listing* can be filtered or joined before any byte is read.
+
+A file of any size can be read in *pieces* of whole records. These are rows under the file's own
+name, numbered by ``piece`` from 0. A later piece starts with a blank line in place of the header,
+and ``records_before`` and ``bytes_before`` turn its positions into those of the file. The last
+piece carries ``file_md5``. Operators combine the pieces of a file before they judge it.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from watchbook.operators.frames import from_tuples
-from watchbook.schema import FEEDS, FILE_PATH
+from watchbook.operators.frames import from_tuples, union_all
+from watchbook.schema import FEEDS, FILE_PATH, IS_FEED_FILE
 from watchbook.sources import file_tasks, storage
+from watchbook.workspace import materialize
 
+# How much a task is given to parse. It affects speed and memory, never results.
 BYTES_PER_TASK = 64 * 2**20
 
-_ENTRY_SCHEMA = (
+_LISTING = (
     "lake_id bigint, folder string, file_name string, modified_at timestamp_ntz,"
-    " uri string, start bigint, end bigint"
+    " file_size bigint, uri string"
 )
-_BLOCK_SCHEMA = "uri string, start bigint, end bigint"
-
-FileChoice = Callable[[str, str], bool]
+_PIECE = "piece int, records_before bigint, bytes_before bigint, file_md5 string, content binary"
 
 
 class Lakes(NamedTuple):
@@ -40,127 +38,78 @@ class Lakes(NamedTuple):
     folders: DataFrame
 
 
-class _Entry(NamedTuple):
-    """A range of a file's bytes."""
-
-    lake_id: int
-    folder: str
-    file_name: str
-    modified_at: datetime
-    uri: str
-    start: int
-    end: int
-
-
-def is_feed_file(folder: str, name: str) -> bool:
-    """Whether a file is a CSV file directly inside a feed folder."""
-    return folder in FEEDS and name.endswith(".csv")
-
-
-def _walk(
-    spark: SparkSession, roots: Sequence[str], keep: FileChoice | None
-) -> tuple[list[_Entry], DataFrame]:
-    files, folders = [], []
-    for lake_id, root in enumerate(storage.qualify(spark, root) for root in roots):
-        folders.append((lake_id, ""))
-        for path, found in storage.list_folder(root, recursive=True).items():
-            folder, name = posixpath.split(path)
-            if found.type == fs.FileType.Directory:
-                folders.append((lake_id, path))
-            elif not storage.is_draft(name) and (keep is None or keep(folder, name)):
-                modified_at, uri = found.mtime.replace(tzinfo=None), storage.join(root, path)
-                files.append(_Entry(lake_id, folder, name, modified_at, uri, 0, found.size or 0))
-    return files, from_tuples(spark, folders, "lake_id bigint, folder string")
-
-
-def _spread(spark: SparkSession, ranges: Sequence[tuple], schema: str) -> DataFrame:
-    """Tuples that end with a byte range, in enough partitions for their bytes."""
-    frame = from_tuples(spark, ranges, schema)
-    n_tasks = sum(end - start for *_, start, end in ranges) // BYTES_PER_TASK
-    if n_tasks == 0:
-        return frame
-    return frame.repartition(max(min(n_tasks, len(ranges)), spark.sparkContext.defaultParallelism))
-
-
-def _cuts(spark: SparkSession, files: Sequence[_Entry]) -> dict[str, list[int]]:
-    """Where large files can be cut: at the line starts between blocks that no quoted field spans.
+def list_lakes(
+    spark: SparkSession,
+    roots: Sequence[str] | Mapping[int, str],
+    only: Collection[str] | None = None,
+) -> Lakes:
+    """Names, times, sizes and URIs of the files below each root, or in ``only`` some folders.
 
-    Tasks probe the blocks side by side, and only two flags per block come back to be chained.
+    A root's key or position is its ``lake_id``. An absent root is a lake without any folder.
     """
-    blocks = [
-        (file.uri, end - BYTES_PER_TASK, end)
-        for file in files
-        for end in range(BYTES_PER_TASK, file.end, BYTES_PER_TASK)
-    ]
-    cuts, is_inside, reached = defaultdict(list), defaultdict(bool), defaultdict(int)
-    if blocks:
-        probes = _spread(spark, blocks, _BLOCK_SCHEMA).mapInArrow(
-            file_tasks.probe_blocks, f"{_BLOCK_SCHEMA}, if_outside boolean, if_inside boolean"
-        )
-        for uri, start, end, if_outside, if_inside in sorted(probes.collect()):
-            if start != reached[uri]:
-                continue
-            reached[uri] += BYTES_PER_TASK
-            is_inside[uri] = if_inside if is_inside[uri] else if_outside
-            if not is_inside[uri]:
-                cuts[uri].append(end)
-    return cuts
-
-
-def _pieces(spark: SparkSession, files: Sequence[_Entry]) -> list[_Entry]:
-    cuts = _cuts(spark, [file for file in files if is_feed_file(file.folder, file.file_name)])
-    pieces = []
-    for file in files:
-        first_end, *later_ends = sorted({*cuts[file.uri], file.end})
-        pieces.append(file._replace(end=first_end))
-        for number, (start, end) in enumerate(pairwise([first_end, *later_ends]), 2):
-            name = f"{file.file_name}.piece-{number:05d}.csv"
-            pieces.append(file._replace(file_name=name, start=start, end=end))
-    return pieces
-
-
-def list_lakes(spark: SparkSession, roots: Sequence[str], keep: FileChoice | None = None) -> Lakes:
-    """Names, sizes and URIs below each root, whose position in ``roots`` is its ``lake_id``.
-
-    ``keep`` chooses files by folder and name. An absent root is a lake without any folder.
+    numbered = roots.items() if isinstance(roots, Mapping) else enumerate(roots)
+    qualified = ((lake_id, storage.qualify(spark, root)) for lake_id, root in numbered)
+    lakes = from_tuples(spark, qualified, "lake_id bigint, root string")
+    entries = materialize(lakes.mapInArrow(partial(file_tasks.list_entries, only=only), _LISTING))
+    folders = entries.where("file_name IS NULL").select("lake_id", "folder")
+    return Lakes(entries.where("file_name IS NOT NULL"), folders)
+
+
+def _spread(listing: DataFrame) -> tuple[DataFrame, int]:
+    """A listing in enough partitions for its bytes, and how many more its large files deserve."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    n_files, n_tasks, n_more = listing.selectExpr(
+        "count(*)", f"sum(file_size) DIV {BYTES_PER_TASK}", f"sum(file_size DIV {BYTES_PER_TASK})"
+    ).first()
+    n_tasks = max(min(n_files, max(n_tasks or 0, cores)), 1)
+    return listing.repartition(n_tasks, "uri"), n_more or 0
+
+
+def read_pieces(
+    listing: DataFrame, boundary: file_tasks.Boundary | None = file_tasks.whole_records
+) -> DataFrame:
+    """The listed files in pieces, whose ``content`` is null where reading failed.
+
+    One task streams a file, as its digest requires. The pieces of large files are then dealt out,
+    since parsing them costs far more than reading.
     """
-    files, folders = _walk(spark, roots, keep)
-    listing = _spread(spark, files, _ENTRY_SCHEMA)
-    return Lakes(listing.selectExpr(*FILE_PATH, "end AS size_bytes", "uri"), folders)
+    piece_bytes = min(BYTES_PER_TASK, file_tasks.CHUNK_BYTES)
+    read = partial(file_tasks.read_pieces, piece_bytes=piece_bytes, boundary=boundary)
+    spread, n_more = _spread(listing.select(*FILE_PATH, "modified_at", "file_size", "uri"))
+    small, large = (
+        spread.where(f"file_size {test} {BYTES_PER_TASK}").mapInArrow(read, f"{_LISTING}, {_PIECE}")
+        for test in ("<", ">=")
+    )
+    return small.union(large.repartition(n_more, "uri", "piece")) if n_more else small
 
 
-def read_lakes(spark: SparkSession, roots: Sequence[str], keep: FileChoice | None = None) -> Lakes:
-    """The same lakes in the form of the ``lake_files`` and ``lake_folders`` tables."""
-    files, folders = _walk(spark, roots, keep)
-    return Lakes(_read(spark, files), folders)
+def read_whole(listing: DataFrame) -> DataFrame:
+    """The listed files in the form of the ``lake_files`` table. One of 2 GiB is an error."""
+    return read_pieces(listing, boundary=None).select(*FILE_PATH, "modified_at", "content")
 
 
-def read_feed_files(
-    spark: SparkSession, roots: Sequence[str], except_paths: Collection[tuple] = ()
-) -> Lakes:
-    """Like :func:`read_lakes`, opening only feed files whose path is not among ``except_paths``."""
-    files, folders = _walk(spark, roots, is_feed_file)
-    return Lakes(_read(spark, [file for file in files if file[:3] not in except_paths]), folders)
+def read_lakes(spark: SparkSession, roots: Sequence[str]) -> Lakes:
+    """Lakes in the form of the ``lake_files`` and ``lake_folders`` tables."""
+    listing, folders = list_lakes(spark, roots)
+    return Lakes(read_whole(listing), folders)
 
 
-def _read(spark: SparkSession, files: Sequence[_Entry]) -> DataFrame:
-    pieces = _spread(spark, _pieces(spark, files), _ENTRY_SCHEMA)
-    contents = pieces.mapInArrow(file_tasks.read_pieces, f"{_ENTRY_SCHEMA}, content binary")
-    return contents.select(*FILE_PATH, "modified_at", "content")
+def read_feed_files(spark: SparkSession, roots: Sequence[str]) -> Lakes:
+    """The feed files of some lakes in pieces, and their feed folders."""
+    listing, folders = list_lakes(spark, roots, FEEDS)
+    return Lakes(read_pieces(listing.where(IS_FEED_FILE)), folders)
 
 
 def copied_to(listing: DataFrame, destination: str) -> DataFrame:
     """A listing whose evaluation copies its files, adding ``md5``; null for an unreadable one."""
     target = storage.qualify(listing.sparkSession, destination)
     copy = partial(file_tasks.copy_files, destination=target)
-    return listing.mapInArrow(copy, f"{listing.schema.toDDL()}, md5 string")
+    return _spread(listing)[0].mapInArrow(copy, f"{listing.schema.toDDL()}, md5 string")
 
 
 def save_lake(lake: Lakes, root: str) -> None:
     """Write the readable files and the folders of one lake below ``root``."""
-    root = storage.qualify(lake.files.sparkSession, root)
-    for (folder,) in lake.folders.select("folder").toLocalIterator():
-        storage.make_folder(storage.join(root, folder))
-    readable = lake.files.where("content IS NOT NULL").select("folder", "file_name", "content")
-    save = partial(file_tasks.save_files, root=root)
-    readable.mapInArrow(save, "folder string, file_name string").count()
+    save = partial(file_tasks.save_files, root=storage.qualify(lake.files.sparkSession, root))
+    entries = union_all([lake.files.where("content IS NOT NULL"), lake.folders])
+    entries = entries.select("folder", "file_name", "content")
+    entries.mapInArrow(save, "folder string, file_name string").count()

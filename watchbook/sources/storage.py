@@ -136,3 +136,9 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
             system.delete_file(draft)
         raise
     system.move(draft, path)
+
+
+def touch(uri: str) -> None:
+    """Write an empty file, such as the marker of a finished step."""
+    with create_file(uri):
+        pass

@@ -59,6 +59,10 @@ class StoredTable:
         """The number of the latest write."""
         return max((edition.number for edition in self._editions()), default=None)
 
+    def folders(self) -> list[str]:
+        """The folders of the editions that make up the table, oldest first."""
+        return [self._folder(edition) for edition in self._live()]
+
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, "full", number)

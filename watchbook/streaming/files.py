@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.functions.dates import calendar_gaps
-from watchbook.jobs.load import FeedStore, load_totals
-from watchbook.operators import audit
+from watchbook.operators import audit, ingest
+from watchbook.operators.skew import narrowed
+from watchbook.schema import IS_FEED_FILE
+from watchbook.sources.feed_store import FeedStore
 from watchbook.streaming.base import AggregatingJob, StreamJob
 
 
@@ -15,13 +17,14 @@ class FileIngest(StreamJob):
     """Loads each arriving file into the typed ``store`` once, and keeps ``totals`` per feed."""
 
     def __init__(self, files: DataFrame, folder: str):
-        super().__init__(files.where(audit.IS_FEED_FILE), folder)
+        super().__init__(files.where(IS_FEED_FILE), folder)
         self.store = FeedStore(self.spark, f"{self.folder}/feeds")
         self.totals = self._table("totals", key=["lake_id", "feed"])
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        receipts = self.store.load(batch, number=number)
-        self.totals.upsert(load_totals(receipts, self.totals.read_before(number)), number)
+        added = self.store.load(batch, number=number)
+        touched = narrowed(self.store.receipts(), added, self.totals.key)
+        self.totals.upsert(ingest.load_totals(touched), number)
 
 
 class LakeGaps(AggregatingJob):

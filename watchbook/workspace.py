@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -39,6 +40,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def lasting_folder(spark: SparkSession, purpose: str, subject: str) -> str:
+    """The URI of a folder that later runs on the same ``subject`` find again, for a cache."""
+    name = f"{purpose}-{hashlib.sha256(subject.encode()).hexdigest()[:32]}"
+    return storage.join(storage.qualify(spark, _root(spark)), name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a checkpoint that outlives the loss of any executor."""
     _root(rows.sparkSession)
