@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import bag, day, files_in, frame, run_sql, stamps_in, write_table
-from watchbook.plans import streams_sql
+from tests.support import bag, day, files_in, frame, run_sql, sql_of, stamps_in, write_table
+from watchbook.plans import streams, streams_sql
 from watchbook.sources.lake import CsvLake, ParquetLake
 from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
+from watchbook.streaming import base
 from watchbook.streaming.answers import LookupAnswers
 from watchbook.streaming.clients import ClientStatus, DelistingMatch
 from watchbook.streaming.files import FileIngest, LakeGaps
@@ -115,7 +117,7 @@ def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, odd, tmp_path, ex
 
 def test_lookup_answers(spark, odd_dir, deliver, expected):
     def make_job(*inboxes, folder):
-        return LookupAnswers(*inboxes, Tables(spark, odd_dir)["inscription"], folder)
+        return LookupAnswers(*inboxes, Tables(spark, odd_dir)["inscription"], folder, grace_days=0)
 
     job = deliver(make_job, "lookup_requests", "admissions", in_order=True)
     answers = expected(streams_sql.STREAM_LOOKUP_ANSWERS)
@@ -129,7 +131,7 @@ def test_daily_register(spark, odd_dir, tmp_path, deliver, expected):
     lake, history = ParquetLake(spark, tmp_path / "lake"), Tables(spark, odd_dir)["inscription"]
 
     def make_job(*inboxes, folder):
-        return DailyRegister(*inboxes, history, lake, folder, FIRST, LAST)
+        return DailyRegister(*inboxes, history, lake, folder, FIRST, LAST, grace_days=0)
 
     job = deliver(make_job, "admissions", "lookup_requests", in_order=True)
     assert bag(job.rows()) == expected(streams_sql.STREAM_DAILY_REGISTER)
@@ -150,7 +152,8 @@ def test_days_close_only_when_both_inboxes_moved_on_and_late_rows_are_set_aside(
         write_table(tmp_path / f"lookup_requests.parquet/{number}", "lookup_requests", [request])
         inboxes = map(Tables(spark, tmp_path).stream, ("admissions", "lookup_requests"))
         lake = CsvLake(spark, tmp_path / "lake")
-        job = DailyRegister(*inboxes, frame(spark, "inscription"), lake, tmp_path / "job", FIRST)
+        history = frame(spark, "inscription")
+        job = DailyRegister(*inboxes, history, lake, tmp_path / "job", FIRST, grace_days=0)
         job.drain()
         return job
 
@@ -171,3 +174,67 @@ def test_days_can_be_closed_before_anything_has_arrived(spark, odd_dir, tmp_path
     job = DailyRegister(*inboxes, tables["inscription"], lake, tmp_path / "job", FIRST)
     job.close_through(FIRST)
     assert set(bag(lake.read_stacked().select("feed"))) == {("inscription",), ("radiation",)}
+
+
+@pytest.mark.parametrize("order", ["ordered halves", "stored order", "lagging admissions"])
+@pytest.mark.parametrize("name", ["stream_daily_register", "stream_lookup_answers"])
+def test_a_query_called_after_every_delivery_equals_one_run(spark, data_dir, tmp_path, name, order):
+    sample, inbox = data_dir / "sf0.001", tmp_path / "inbox"
+    query = getattr(streams, name)
+    deliveries = [{"inscription": pq.read_table(sample / "inscription.parquet")}, {}]
+    for table in ("admissions", "lookup_requests"):
+        rows = pq.read_table(sample / f"{table}.parquet")
+        rows = rows if order == "stored order" else rows.sort_by("received_at")
+        cut = len(rows) // (10 if order == f"lagging {table}" else 2)
+        deliveries[0][table], deliveries[1][table] = rows[:cut], rows[cut:]
+    for number, delivery in enumerate(deliveries):
+        for table, rows in delivery.items():
+            (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows, inbox / f"{table}.parquet/{number}.parquet")
+        result = query(spark, inbox, tmp_path / "out")
+    one_run = bag(run_sql(sql_of(name), sample))
+    assert bag(result) == one_run
+    assert bag(query(spark, inbox, tmp_path / "out", complete=True)) == one_run
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_register",
+        "stream_lookup_answers",
+        "stream_delisting_match",
+        "stream_overdue_watches",
+    ],
+)
+def test_a_backlog_in_reverse_order_is_worked_off_in_batches_and_steps(
+    spark, odd, tmp_path, monkeypatch, expected, name
+):
+    for table in ("admissions", "lookup_requests", "inscription", "radiation"):
+        rows = sorted(odd[table], key=lambda row: row[-1], reverse=True)
+        for n in range(3):
+            share = rows[len(rows) * n // 3 : len(rows) * (n + 1) // 3]
+            write_table(tmp_path / f"{table}.parquet/{n}.parquet", table, share)
+    one_run = expected(sql_of(name))
+    monkeypatch.setattr(streams, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(base, "ROWS_PER_STEP", one_run.total() // (1 if "overdue" in name else 3))
+    assert bag(getattr(streams, name)(spark, tmp_path, tmp_path / "out")) == one_run
+    assert (tmp_path / "out/checkpoint/commits/2").exists()
+    decided = ("closed", "answers", "confirmed", "alerts")
+    assert sum(len(StoredTable(spark, tmp_path / "out" / table).folders()) for table in decided) > 1
+
+
+def test_a_running_job_decides_after_every_batch(spark, tmp_path):
+    def land(number, *rows):
+        write_table(tmp_path / f"{number}.parquet", "inscription", rows)
+        (tmp_path / f"{number}.parquet").rename(tmp_path / f"inscription.parquet/{number}.parquet")
+
+    (tmp_path / "inscription.parquet").mkdir()
+    land(0, ("A", "SURVEILLANCE", "PAIEMENT", day("01-01"), None, day("01-01")))
+    job = OverdueWatches(Tables(spark, tmp_path).stream("inscription"), tmp_path / "job")
+    running = job.start(every="100 milliseconds")
+    try:
+        land(1, (None, None, None, None, None, day("01-01", 38)))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert bag(job.alerts.read()) == {("A", day("01-01"), day("01-01", 37)): 1}

@@ -19,17 +19,12 @@ from watchbook.streaming.monitors import OverdueWatches, RequestVolume, RuleMoni
 from watchbook.streaming.register import DailyRegister
 from watchbook.workspace import new_folder
 
-_BYTES_PER_BATCH = 256 * 2**30
-
-
-def _in_one_batch(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
-    """Streams for a job that needs rows in time order, which a backlog's files do not promise."""
-    return [Tables(spark, sf_dir).stream(name) for name in names]
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def _in_batches(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
-    """Streams for a job that takes rows in any order, so a large backlog is committed in steps."""
-    return [Tables(spark, sf_dir).stream(name, _BYTES_PER_BATCH) for name in names]
+    """Streams that commit a large backlog in bounded batches."""
+    return [Tables(spark, sf_dir).stream(name, BYTES_PER_BATCH) for name in names]
 
 
 def stream_daily_register(
@@ -38,25 +33,42 @@ def stream_daily_register(
     out: str | None = None,
     first: date = RUN_DAY,
     last: date = LAST_INBOX_DAY,
+    complete: bool = False,
 ) -> DataFrame:
-    """Close every day of a range from the two inboxes, into the lake ``<out>/lake``."""
-    out = out or new_folder(spark, "daily-register")
-    inboxes = _in_one_batch(spark, sf_dir, "admissions", "lookup_requests")
-    history, lake = Tables(spark, sf_dir)["inscription"], CsvLake(spark, f"{out}/lake")
-    job = DailyRegister(*inboxes, history, lake, out, first, last)
-    job.drain()
-    job.close_through(last)
-    return job.rows()
-
+    """Give the rows of every day of a range from the two inboxes, closing days to ``<out>/lake``.
+
+    Days that may still get input are returned as they stand and stay open, unless the caller says
+    that the input is ``complete``. A run without ``out`` cannot be resumed, so it closes them too.
+    """
+    folder = out or new_folder(spark, "daily-register")
+    inboxes = _in_batches(spark, sf_dir, "admissions", "lookup_requests")
+    history, lake = Tables(spark, sf_dir)["inscription"], CsvLake(spark, f"{folder}/lake")
+    job = DailyRegister(*inboxes, history, lake, folder, first, last)
+    if complete or not out:
+        job.stage()
+        job.close_through(last)
+    else:
+        job.drain()
+    return job.rows_through(last)
+
+
+def stream_lookup_answers(
+    spark: SparkSession, sf_dir: str, out: str | None = None, complete: bool = False
+) -> DataFrame:
+    """Answer each request once, from the register and the incidents declared up to its arrival.
 
-def stream_lookup_answers(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Answer each request once, from the register and the incidents declared up to its arrival."""
-    inboxes = _in_one_batch(spark, sf_dir, "lookup_requests", "admissions")
+    Answers that an admission under way could change are returned but not stored, unless the input
+    is ``complete`` or there is no ``out`` to resume from.
+    """
+    inboxes = _in_batches(spark, sf_dir, "lookup_requests", "admissions")
     register = Tables(spark, sf_dir)["inscription"]
     job = LookupAnswers(*inboxes, register, out or new_folder(spark, "lookup-answers"))
-    job.drain()
-    job.flush()
-    return job.answers()
+    if complete or not out:
+        job.stage()
+        job.flush()
+    else:
+        job.drain()
+    return job.answers(provisional=True)
 
 
 def stream_client_status(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
@@ -69,7 +81,7 @@ def stream_client_status(spark: SparkSession, sf_dir: str, out: str | None = Non
 
 def stream_delisting_match(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Confirm on-schedule delistings against their listings as both feeds arrive."""
-    feeds = _in_one_batch(spark, sf_dir, "inscription", "radiation")
+    feeds = _in_batches(spark, sf_dir, "inscription", "radiation")
     job = DelistingMatch(*feeds, out or new_folder(spark, "delisting-match"))
     job.drain()
     return job.confirmed.read()
@@ -77,7 +89,7 @@ def stream_delisting_match(spark: SparkSession, sf_dir: str, out: str | None = N
 
 def stream_overdue_watches(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Alert on each watch whose deadline passes without a listing or a newer watch."""
-    (inscription,) = _in_one_batch(spark, sf_dir, "inscription")
+    (inscription,) = _in_batches(spark, sf_dir, "inscription")
     job = OverdueWatches(inscription, out or new_folder(spark, "overdue-watches"))
     job.drain()
     return job.alerts.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from watchbook.operators.feeds import incident_rows, register_events
 from watchbook.operators.frames import union_all
 from watchbook.operators.skew import HotKeys, narrowed
 from watchbook.schema import KEY
-from watchbook.streaming.base import StreamJob
+from watchbook.streaming.base import GRACE_DAYS, OrderedJob, steps
 from watchbook.workspace import materialize
 
 _REQUEST = ("request_id", KEY, "date_consultation")
@@ -62,57 +64,74 @@ def answer_on_receipt(
     return status.with_answer(merged)
 
 
-class LookupAnswers(StreamJob):
+class LookupAnswers(OrderedJob):
     """Appends one answer per request to a stored table.
 
-    Admissions must arrive in ``received_at`` order. A request waits until an admission received
-    after it shows that none it should see is still under way, or until :meth:`flush` says so.
+    A request waits until an admission received more than ``grace_days`` after it shows that none
+    it should see is still under way, or until :meth:`flush` says so.
     """
 
     def __init__(
-        self, requests: DataFrame, admissions: DataFrame, inscription: DataFrame, folder: str
+        self,
+        requests: DataFrame,
+        admissions: DataFrame,
+        inscription: DataFrame,
+        folder: str,
+        grace_days: int = GRACE_DAYS,
     ):
         super().__init__(union_all([requests, admissions]), folder)
-        self._inscription = inscription
+        self._inscription, self._grace_days = inscription, grace_days
         self._admissions = self._table("admissions")
         self._waiting = self._table("waiting")
-        self._answers = self._table("answers")
+        self._answers = self._table("answers", partition_by=["month"])
 
     def _process(self, batch: DataFrame, number: int) -> None:
         declared = batch.where("admission_id IS NOT NULL")
         self._admissions.append(declared.drop("request_id", "date_consultation"), number)
-        is_ready = f"received_at < {_moment(self._admissions.read(), 'max')}"
+        asked = batch.where("request_id IS NOT NULL")
+        self._waiting.append(asked.select(*_REQUEST, "received_at"), number)
 
-        asked = batch.where("request_id IS NOT NULL").select(*_REQUEST, "received_at")
-        queue = union_all([asked, self._waiting.read_before(number)])
-        self._answer(queue.where(is_ready))
-        self._waiting.replace(queue.where(f"({is_ready}) IS NOT TRUE"), number)
+    def _advance(self) -> None:
+        if self._waiting.exists():
+            latest = _moment(self._admissions.read(), "max")
+            self._release(f"received_at + INTERVAL {self._grace_days} DAYS < {latest}")
 
-    def _answer(self, deliveries: DataFrame) -> None:
+    def flush(self) -> None:
+        """Answer the waiting requests. Call it on a stopped job whose admissions are complete."""
+        if self._waiting.exists():
+            self._release("true")
+
+    def _release(self, is_ready: str) -> None:
+        queue, done = self._waiting.read(), date.min
+        if not (ready := queue.where(is_ready)).isEmpty():
+            for end in steps(ready, "date(received_at)", date.max):
+                step = ready.where(f"date(received_at) BETWEEN DATE '{done}' AND DATE '{end}'")
+                answers = self._new_answers(step)
+                self._answers.append(answers.withColumn("month", F.trunc("received_at", "MM")))
+                done = end
+            rest = queue.where(f"({is_ready}) IS NOT TRUE")
+            self._waiting.replace(rest, self._waiting.last_number())
+
+    def _new_answers(self, deliveries: DataFrame) -> DataFrame:
         """Answer the requests that have no stored answer, which makes any repetition harmless."""
-        earliest = _moment(deliveries, "min")
-        if earliest == "NULL" and self._answers.exists():
-            return
-        requests = deliveries
+        earliest, requests = _moment(deliveries, "min"), deliveries
         if self._answers.exists():
-            recent = self._answers.read().where(f"received_at >= {earliest}")
+            is_recent = f"month >= trunc(date({earliest}), 'MM') AND received_at >= {earliest}"
+            recent = self._answers.read().where(is_recent)
             requests = materialize(deliveries.distinct().join(recent, "request_id", "left_anti"))
 
         # What was received before all of these requests is as visible as the filed register.
         admissions = self._admissions.read()
         settled = incident_rows(admissions.where(f"received_at <= {earliest}"))
         register = narrowed(union_all([self._inscription, settled]), requests, [KEY])
-        since = admissions.where(f"received_at > {earliest}")
-        self._answers.append(answer_on_receipt(requests, register, since))
-
-    def flush(self) -> None:
-        """Answer the waiting requests. Call it on a stopped job whose admissions are complete."""
-        if self._waiting.exists():
-            self._answer(self._waiting.read())
-
-    def answers(self) -> DataFrame:
-        """All answers given so far."""
-        return self._answers.read().drop("received_at")
+        return answer_on_receipt(requests, register, admissions.where(f"received_at > {earliest}"))
+
+    def answers(self, provisional: bool = False) -> DataFrame:
+        """All answers given so far; if ``provisional``, also what the waiting would get now."""
+        if not provisional:
+            return self._answers.read().drop("received_at", "month")
+        so_far = [self._answers.read_before(None), self._new_answers(self._waiting.read())]
+        return union_all(so_far).drop("received_at", "month")
 
 
 def _moment(rows: DataFrame, extreme: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from watchbook.sources import storage
 from watchbook.sources.stored_table import StoredTable
 
+# Inboxes are only roughly in order: a row can be stored behind others received over a week later.
+GRACE_DAYS = 14
+
+# How many staged rows one committed step decides on. It affects restarts, never results.
+ROWS_PER_STEP = 2 * 10**9
+
 
 class StreamJob(ABC):
     """A stream whose batches are written to stored tables under their batch number.
@@ -29,8 +36,10 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, number: int) -> None:
         """Store what follows from one batch."""
 
-    def _table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", key)
+    def _table(
+        self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", key, partition_by)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         self._process(batch, number)
@@ -62,3 +71,47 @@ class AggregatingJob(StreamJob):
             self._process(batch, number)
         finally:
             batch.unpersist()
+
+
+class OrderedJob(StreamJob):
+    """A job whose decisions depend on time order, which the files of a backlog do not promise.
+
+    Its batches only stage what arrives, so they can be of any size. Decisions follow once the whole
+    backlog is staged, in date order and in steps that are committed one by one.
+    """
+
+    _is_live = False
+
+    @abstractmethod
+    def _advance(self) -> None:
+        """Make every decision that the staged rows allow. Doing so again changes nothing."""
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        super()._on_batch(batch, number)
+        if self._is_live:
+            self._advance()
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Work off the backlog, and from then on decide after every batch."""
+        self.drain()
+        self._is_live = True
+        return super().start(every)
+
+    def stage(self) -> None:
+        """Take in everything that has arrived, and decide nothing yet."""
+        self._is_live = False
+        super().start().awaitTermination()
+
+    def drain(self) -> None:
+        self.stage()
+        self._advance()
+
+
+def steps(staged: DataFrame, day: str, last: date) -> list[date]:
+    """The last ``day`` of each run of days with about ``ROWS_PER_STEP`` rows, and ``last``."""
+    counts = staged.selectExpr(f"{day} AS day").where(f"day < DATE '{last}'").groupBy("day").count()
+    ends, n_rows = [], 0
+    for end, count in sorted(counts.collect()):
+        if (n_rows := n_rows + count) >= ROWS_PER_STEP:
+            ends, n_rows = [*ends, end], 0
+    return [*ends, last]

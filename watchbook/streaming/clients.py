@@ -6,6 +6,8 @@ may come first, and rows are combined before the shuffle, so a hot key sends lit
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from watchbook.operators.frames import union_all
 from watchbook.operators.skew import narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import DELISTED, KEY, LISTED, WATCHED
-from watchbook.streaming.base import AggregatingJob
+from watchbook.streaming.base import AggregatingJob, OrderedJob, steps
 
 
 class ClientStatus(AggregatingJob):
@@ -58,7 +60,7 @@ class ClientStatus(AggregatingJob):
         self.clients.upsert(merged.selectExpr(KEY, state, f"* EXCEPT ({KEY})"), number)
 
 
-class DelistingMatch(AggregatingJob):
+class DelistingMatch(OrderedJob, AggregatingJob):
     """Appends each on-schedule delisting to ``confirmed`` once its listing has been seen too."""
 
     _MATCH = [KEY, "date_inscription", "date_radiation"]
@@ -97,12 +99,26 @@ class DelistingMatch(AggregatingJob):
             )
         )
         super().__init__(matches, folder)
+        self._matched = self._table("matched")
         self.confirmed = self._table("confirmed")
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        # A repeated row brings its match up again. Older editions are skipped by their statistics.
-        if stored := self.confirmed.read_before(number):
-            since = batch.selectExpr("min(confirmed_on)").first()[0]
-            recent = stored.where(F.col("confirmed_on") >= F.lit(since))
-            batch = batch.join(recent, self._MATCH, "left_anti")
-        self.confirmed.append(batch, number)
+        self._matched.append(batch, number)
+
+    def _advance(self) -> None:
+        if not self._matched.exists():
+            return
+        matched = self._matched.read()
+        first = matched.selectExpr("min(date_radiation)").first()[0]
+        if first is None and self.confirmed.exists():
+            return
+        for end in steps(matched, "date_radiation", date.max):
+            # A repeated row brings its match up again. Other days are skipped by their statistics.
+            in_step = f"date_radiation BETWEEN DATE '{first or end}' AND DATE '{end}'"
+            groups = matched.where(in_step).groupBy(*self._MATCH, "delay_days")
+            new = groups.agg(F.expr("min(confirmed_on) AS confirmed_on"))
+            if self.confirmed.exists():
+                new = new.join(self.confirmed.read().where(in_step), self._MATCH, "left_anti")
+            self.confirmed.append(new)
+            first = end
+        self._matched.replace(matched.limit(0), self._matched.last_number())

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.operators import rules
-from watchbook.operators.feeds import HAS_KEY, client_events
+from watchbook.operators.feeds import HAS_KEY, IS_LISTING, IS_WATCH
 from watchbook.operators.frames import union_all
-from watchbook.operators.skew import narrowed
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY
-from watchbook.streaming.base import StreamJob
+from watchbook.streaming.base import AggregatingJob, OrderedJob, StreamJob, steps
 
 _LOOKUP_COUNTS = {
     "n_rows": "true",
@@ -85,54 +84,51 @@ class RequestVolume(StreamJob):
         self.hours.upsert(hours, number)
 
 
-class OverdueWatches(StreamJob):
+class OverdueWatches(OrderedJob, AggregatingJob):
     """Appends to ``alerts`` each watch that outlives the longest promotion delay unanswered.
 
-    The feed must arrive in ``file_date`` order, and its latest ``file_date`` is the clock. When
-    each watch and each client's first listing were filed is kept in a table, so a deadline passes
-    even if its client never appears again or the job was stopped in between.
+    The feed's latest ``file_date`` is the clock. A streaming aggregation remembers when each client
+    was first listed and watched. Watches whose deadline is still to come wait in a table, so that
+    it passes even if the client never appears again, and no batch reads any others.
     """
 
     def __init__(self, inscription: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY):
-        super().__init__(inscription, folder)
+        watch = "struct(date_surveillance AS watched_on, file_date)"
+        clients = inscription.groupBy(KEY).agg(
+            F.expr("max(file_date) AS clock"),
+            F.expr(f"min(if({IS_LISTING}, file_date, NULL)) AS listed"),
+            F.expr(f"collect_set(if({IS_WATCH} AND {HAS_KEY}, {watch}, NULL)) AS watches"),
+        )
+        super().__init__(clients, folder)
         self._patience = policy.promotion_delay[1]
-        self._filings = self._table("filings")
+        self._pending = self._table("pending")
+        # Each write is numbered after the last deadline that it settles.
         self.alerts = self._table("alerts")
 
+    def _settled(self) -> date:
+        return date.fromordinal(self.alerts.last_number() or 1)
+
     def _process(self, batch: DataFrame, number: int) -> None:
-        # A null watch date stands for the client's listings, and a null key for the clock.
-        events = client_events(batch).selectExpr(KEY, "watched_on", "file_date")
-        tick = batch.selectExpr("max(file_date) AS file_date")
-        self._filings.append(union_all([self._first_filings(events), tick]), number)
-
-        filings = self._filings.read()
-        passed = (
-            f"watched_on + {self._patience} >= DATE '{_clock(self._filings.read_before(number))}'"
-            f" AND watched_on + {self._patience} < DATE '{_clock(filings)}'"
-        )
-        concerned = narrowed(filings, filings.where(passed), [KEY])
-        listings_then_newer_watches = (
-            Window.partitionBy(KEY)
-            .orderBy(F.desc_nulls_first("watched_on"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        is_open = f"watch.watched_on + {self._patience} > DATE '{self._settled()}'"
+        watches = f"inline_outer(filter(watches, watch -> {is_open}))"
+        self._pending.append(batch.selectExpr(KEY, "clock", "listed", watches), number)
+
+    def _advance(self) -> None:
+        if not self._pending.exists():
+            return
+        pending, deadline = self._pending.read(), f"watched_on + {self._patience}"
+        passed = max(pending.selectExpr("max(clock) - 1").first()[0] or date.min, self._settled())
+        newer = Window.partitionBy(KEY).orderBy(F.desc("watched_on"))
+        newer = newer.rowsBetween(Window.unboundedPreceding, -1)
         overdue = (
-            self._first_filings(concerned)
-            .withColumn("answered_on", F.min("file_date").over(listings_then_newer_watches))
-            .where(passed)
-            .selectExpr("*", f"watched_on + {self._patience} AS deadline")
-            .where("file_date <= deadline AND (answered_on <= deadline) IS NOT TRUE")
+            pending.groupBy(KEY, "watched_on")
+            .agg(F.expr("min(file_date) AS filed"), F.expr("min(listed) AS listed"))
+            .withColumn("answered", F.least("listed", F.min("filed").over(newer)))
+            .where(f"filed <= {deadline} AND (answered <= {deadline}) IS NOT TRUE")
+            .selectExpr(KEY, "watched_on AS date_surveillance", f"{deadline} AS deadline")
         )
-        self.alerts.append(
-            overdue.selectExpr(KEY, "watched_on AS date_surveillance", "deadline"), number
-        )
-
-    @staticmethod
-    def _first_filings(events: DataFrame) -> DataFrame:
-        return events.groupBy(KEY, "watched_on").agg(F.expr("min(file_date) AS file_date"))
-
-
-def _clock(filings: DataFrame | None) -> date:
-    if filings is None:
-        return date.min
-    return filings.where(f"NOT {HAS_KEY}").selectExpr("max(file_date)").first()[0] or date.min
+        for end in steps(pending.where(f"{deadline} > DATE '{self._settled()}'"), deadline, passed):
+            in_step = f"deadline > DATE '{self._settled()}' AND deadline <= DATE '{end}'"
+            self.alerts.append(overdue.where(in_step), end.toordinal())
+        still_open = pending.where(f"{deadline} > DATE '{passed}'")
+        self._pending.replace(still_open, self._pending.last_number())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchbook.days import ONE_DAY, days_between
 from watchbook.operators.advance import advance
@@ -13,12 +14,12 @@ from watchbook.operators.frames import from_tuples, union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, table_columns
 from watchbook.sources.lake import DayLake
-from watchbook.streaming.base import StreamJob
+from watchbook.streaming.base import GRACE_DAYS, OrderedJob, steps
 
 _MESSAGE = ["inbox", "message_id"]
 
 
-class DailyRegister(StreamJob):
+class DailyRegister(OrderedJob):
     """Closes each day once, in date order, and writes its three feeds to ``lake``.
 
     A day closes when both inboxes have delivered something received more than ``grace_days``
@@ -40,7 +41,7 @@ class DailyRegister(StreamJob):
         folder: str,
         first: date,
         last: date = date.max,
-        grace_days: int = 0,
+        grace_days: int = GRACE_DAYS,
         policy: Policy = DEFAULT_POLICY,
     ):
         inboxes = [
@@ -56,10 +57,11 @@ class DailyRegister(StreamJob):
         self._lake, self._policy = lake, policy
         self._first, self._last = first, last
         self._wait = timedelta(days=grace_days + 1)
-        self._arrivals = self._table("arrivals")
+        self._arrivals = self._table("arrivals", partition_by=["month"])
         self._late = self._table("late_rows")
+        self._reached = self._table("reached")
         # Each write holds some whole days and is numbered after the last of them.
-        self._closed = self._table("closed")
+        self._closed = self._table("closed", partition_by=["feed"])
 
     def first_open_day(self) -> date:
         """The day that closes next."""
@@ -74,31 +76,39 @@ class DailyRegister(StreamJob):
                  ELSE 'on_time' END AS timing
         """
         timed = batch.selectExpr("*", timing)
-        self._arrivals.append(timed.where("timing = 'on_time'"), number)
-        self._late.append(timed.where("timing != 'on_time'"), number)
-        reached = (
-            union_all([self._arrivals.read(), self._late.read()])
-            .where(f"received_at >= TIMESTAMP_NTZ '{self.first_open_day()}'")
-            .selectExpr(
-                "date(max(if(inbox = 'admissions', received_at, NULL)))",
-                "date(max(if(inbox = 'requests', received_at, NULL)))",
-            )
-            .first()
-        )
-        self.close_through(date.min if None in tuple(reached) else min(reached) - self._wait)
+        on_time = timed.where("timing = 'on_time'").selectExpr("*", "trunc(day, 'MM') AS month")
+        stored = [
+            self._arrivals.append(on_time, number),
+            self._late.append(timed.where("timing != 'on_time'"), number),
+        ]
+        received = union_all([*stored, self._reached.read_before(number)]).groupBy("inbox")
+        self._reached.replace(received.agg(F.expr("max(received_at) AS received_at")), number)
+
+    def _advance(self) -> None:
+        if self._reached.exists():
+            both = "if(count(*) = 2, date(min(received_at)), NULL)"
+            reached = self._reached.read().selectExpr(both).first()[0]
+            self.close_through(reached - self._wait if reached else date.min)
+
+    def _open_arrivals(self) -> DataFrame:
+        if not self._arrivals.exists():
+            return from_tuples(self.spark, [], self._stream.schema.toDDL())
+        day = self.first_open_day()
+        is_open = f"month >= DATE '{day.replace(day=1)}' AND day >= DATE '{day}'"
+        return self._arrivals.read().where(is_open)
+
+    def _open_rows(self, last: date) -> DataFrame:
+        history, arrivals = self._history, self._open_arrivals()
+        if self._closed.exists():
+            filed_since = self.rows().where("feed = 'inscription'")
+            history = history.unionByName(filed_since.select(*history.columns))
+        return advance(history, arrivals, arrivals, self.first_open_day(), last, self._policy)
 
     def close_through(self, day: date) -> None:
         """Close every open day up to ``day``. On a stopped job, this closes without waiting."""
-        first, last = self.first_open_day(), min(day, self._last)
-        if first <= last:
-            history = self._history
-            if self._closed.exists():
-                filed_since = self.rows().where("feed = 'inscription'")
-                history = history.unionByName(filed_since.select(*history.columns))
-            nothing = from_tuples(self.spark, [], self._stream.schema.toDDL())
-            on_time = self._arrivals.read() if self._arrivals.exists() else nothing
-            rows = advance(history, on_time, on_time, first, last, self._policy)
-            self._closed.append(rows, last.toordinal())
+        if self.first_open_day() <= (last := min(day, self._last)):
+            for end in steps(self._open_arrivals(), "day", last):
+                self._closed.append(self._open_rows(end), end.toordinal())
         self._write_unfiled_days()
 
     def _write_unfiled_days(self) -> None:
@@ -114,6 +124,11 @@ class DailyRegister(StreamJob):
         """The stacked rows of all closed days."""
         return self._closed.read()
 
+    def rows_through(self, day: date) -> DataFrame:
+        """Those rows, and the open days up to ``day`` as they stand now. No day is closed."""
+        provisional = self._open_rows(day) if self.first_open_day() <= day else None
+        return union_all([self._closed.read_before(None), provisional])
+
     def late_rows(self) -> DataFrame:
         """Each message that was set aside, once, with the reason in ``timing``."""
         counted = self._arrivals.read().select(*_MESSAGE).distinct()
