@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.support import HEADERS, files_in, put_files
+from tests.support import HEADERS, bag, day, files_in, put_files, write_table
 from watchbook.cli import main
+from watchbook.sources import file_tasks
+from watchbook.sources.stored_table import StoredTable
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,6 +46,48 @@ def test_a_repaired_copy_is_written_beside_the_untouched_lake(sound, tmp_path):
     assert (files_in(sound), files_in(tmp_path / "out" / "lake")) == (before, before | mended)
 
 
+def test_a_sound_lake_with_its_own_status_heading_is_left_as_it_is(tmp_path):
+    headers = {feed: header.replace(b"statut", b"situation") for feed, header in HEADERS.items()}
+    lake = put_files(tmp_path / "lake", {f"{f}/2025-01-01.csv": headers[f] for f in headers})
+    own = ("--status-heading", "situation", "--out", tmp_path / "out")
+    assert run("repair", lake, *own) == run("branches", lake, *own, "--date", "2025-01-02") == 0
+    assert files_in(tmp_path / "out/lake") == files_in(lake)
+    assert files_in(tmp_path / "out/lakes")["0/inscription/2025-01-02.csv"].count(b"situation")
+
+
+def test_reports_name_what_failed(spark, sound, tmp_path, capsys):
+    wrong = b"who,from,to,why\r\n" + b"CULPRIT,2025-01-01,2025-01-02,\r\n"
+    put_files(sound, {"radiation/2025-01-02 again.csv": wrong, "radiation/2025-01-03.csv": b"\xff"})
+    assert run("publish", sound, tmp_path / "remote", "--gated", "--report", tmp_path / "why") == 1
+    printed = capsys.readouterr().out
+    assert "2025-01-02 again.csv\theader_mismatch\t2025-01-02\twho,from,to,why" in printed
+    assert "2025-01-02 again.csv\tduplicate_date" in printed and "invalid_utf8\t0" in printed
+    assert "2025-01-02 again.csv\t1\tR5\t2025-01-02\tCULPRIT" in printed
+    stored = StoredTable(spark, tmp_path / "why/violations").read()
+    assert set(bag(stored.select("rule_id"))) == {("R5",), ("R6",), ("parse",)}
+    assert StoredTable(spark, tmp_path / "why/evidence").read().count() == 4
+
+
+def test_an_upload_lists_every_source_that_it_cannot_read(sound, tmp_path, capsys, monkeypatch):
+    put_files(sound, {f"radiation/locked-{n}": b"" for n in range(350)})
+    chunks = file_tasks._chunks
+    monkeypatch.setattr(file_tasks, "_chunks", lambda uri: chunks(uri.replace("locked", "absent")))
+    assert run("publish", sound, tmp_path / "remote") == 1
+    assert capsys.readouterr().out.count("locked-") == 350
+
+
+def test_a_reissued_day_is_restated_and_synced(sound, tmp_path, capsys):
+    assert run("sync", sound, "--out", tmp_path / "store") == 0
+    lookup = ("consultation", day("01-02"), "A", "INSCRIT", None, day("01-02"), None, None, None)
+    write_table(tmp_path / "reissued_rows.parquet", "reissued_rows", [lookup])
+    options = ("--inbox", tmp_path, "--last", "2025-01-02", "--out", tmp_path / "corrections")
+    assert run("restate", sound, *options) == 0
+    assert b"A,2025-01-02,NON_INSCRIT,,\r\n" in files_in(sound)["consultation/2025-01-02.csv"]
+    assert run("sync", sound, "--out", tmp_path / "store") == 0
+    only_change = "n_deleted\n0\tconsultation\t2025-01-02.csv\tchanged\t0\t1\t1\t0\n"
+    assert capsys.readouterr().out.endswith(only_change)
+
+
 def test_a_day_is_written_once_and_loaded(odd_dir, tmp_path, capsys):
     for status in ("written", "skipped"):
         assert run("daily", tmp_path / "lake", "--inbox", odd_dir, "--date", "2025-11-14") == 0

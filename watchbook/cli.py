@@ -15,17 +15,19 @@ from watchbook.jobs import daily, publish, refile, validate
 from watchbook.jobs.audit import Audit, manifest_of_roots
 from watchbook.jobs.branches import run_branch_roots
 from watchbook.jobs.intake import run_intake_day
-from watchbook.jobs.load import FeedStore, load_totals
-from watchbook.jobs.repair import repair_lakes
-from watchbook.operators import draws
+from watchbook.jobs.repair import repair_root
+from watchbook.operators import draws, ingest
 from watchbook.plans.index import all_queries
 from watchbook.policy import BYTE_ORDERS, Policy
-from watchbook.schema import STATUS_HEADING
+from watchbook.schema import FEED_FILE, STATUS_HEADING
 from watchbook.session import build_session
-from watchbook.sources import raw_files
+from watchbook.sources.feed_store import FeedStore
 from watchbook.sources.lake import CsvLake, DayLake, ParquetLake
+from watchbook.sources.stored_table import StoredTable
 from watchbook.sources.tables import Tables
+from watchbook.streaming.base import GRACE_DAYS
 from watchbook.streaming.register import DailyRegister
+from watchbook.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +41,14 @@ _ARGUMENTS = {
     "--out": {"required": True, "help": "folder to write to"},
     "--save": {"help": "new folder for the result, as Parquet"},
     "--into": {"help": "folder for the tables and files that the query maintains"},
+    "--report": {"help": "folder for the whole lists of violations and evidence, as tables"},
+    "--history": {"help": "folder for a typed copy of the lake's history, kept between runs"},
     "--date": {"type": parse_day, "help": "yyyy-MM-dd, today by default"},
     "--first": {"type": parse_day, "required": True, "help": "first day, yyyy-MM-dd"},
     "--last": {"type": parse_day, "required": True, "help": "last day, yyyy-MM-dd"},
     "--days": {"type": parse_day, "nargs": "+", "help": "only the files of these days"},
     "--every": {"help": "keep running, with a batch at an interval such as '5 minutes'"},
-    "--grace-days": {"type": int, "default": 0, "help": "how long a day waits for stragglers"},
+    "--grace-days": {"type": int, "default": GRACE_DAYS, "help": "how long a day stays open"},
     "--close-through": {"type": parse_day, "help": "then close all days up to this one"},
     "--overwrite": {"action": "store_true", "help": "replace the day's files if any exists"},
     "--skip-upload": {"action": "store_true", "help": "write the local files only"},
@@ -56,18 +60,23 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": draws.DEFAULT_SEED, "help": "for new keys and draws"},
 }
 
-_SHOWN_ROWS = 300
 
+def _print_rows(report: DataFrame) -> None:
+    for row in report.toLocalIterator():
+        texts = ("" if value is None else str(value) for value in row)
+        print(*(text if text.isprintable() else repr(text) for text in texts), sep="\t")
 
-def _show(title: str, report: DataFrame, lakes: int = 1) -> None:
-    print(title)
-    report.show(_SHOWN_ROWS * lakes, truncate=False)
+
+def _show(title: str, report: DataFrame) -> None:
+    """Print a whole report with tabs between its columns, holding one partition at a time."""
+    print(f"\n{title}", "\t".join(report.columns), sep="\n")
+    _print_rows(report)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> DayLake:
     if args.format == "parquet":
         return ParquetLake(spark, args.root)
-    return CsvLake(spark, args.root, status_heading=args.status_heading)
+    return CsvLake(spark, args.root, args.status_heading, args.history)
 
 
 def _inbox(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +106,7 @@ def _intake(spark: SparkSession, args: Namespace) -> bool:
 
 def _scheduled(spark: SparkSession, args: Namespace) -> bool:
     """Write one day on the little-endian schedule, upload it and log a summary."""
-    lake = CsvLake(spark, args.root, status_heading=args.status_heading)
+    lake = CsvLake(spark, args.root, args.status_heading, args.history)
     inbox = _inbox(spark, args)
     daily.run_and_publish(
         lake, args.destination, *inbox, args.date, args.overwrite, args.skip_upload
@@ -120,7 +129,10 @@ def _follow(spark: SparkSession, args: Namespace) -> bool:
     job = DailyRegister(
         *inbox, history, lake, args.out, args.first, grace_days=args.grace_days, policy=policy
     )
-    job.start(args.every).awaitTermination()
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.drain()
     if args.close_through:
         job.close_through(args.close_through)
     print(f"first open day: {job.first_open_day()}")
@@ -129,36 +141,40 @@ def _follow(spark: SparkSession, args: Namespace) -> bool:
 
 def _branches(spark: SparkSession, args: Namespace) -> bool:
     """Derive a day's promotions and delistings for several lakes, tolerating damaged lines."""
-    policy = Policy(byte_order=args.byte_order)
-    run = run_branch_roots(spark, args.roots, as_day(args.date), args.out, policy)
-    _show("Skipped history", run.skipped.orderBy("lake_id"), len(args.roots))
+    day, policy = as_day(args.date), Policy(byte_order=args.byte_order)
+    run = run_branch_roots(spark, args.roots, day, args.out, policy, args.status_heading)
+    _show("Skipped history", run.skipped.orderBy("lake_id"))
     return True
 
 
 def _manifest(spark: SparkSession, args: Namespace) -> bool:
     """List the feeds' CSV files with their dates and sizes."""
     manifest = manifest_of_roots(spark, *args.roots)
-    for row in manifest.orderBy(*manifest.columns).toLocalIterator():
-        print(*("" if value is None else value for value in row), sep="\t")
+    _print_rows(manifest.orderBy(*manifest.columns))
     return True
 
 
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Check folders, names, headers, row widths, doubled days and gaps."""
     result = Audit.of_roots(spark, *args.roots, status_heading=args.status_heading)
-    lakes = len(args.roots)
-    _show("Totals", result.verdict().orderBy("lake_id"), lakes)
-    _show("Feeds", result.coverage().orderBy("lake_id", "feed"), lakes)
-    _show("Findings", result.problems().orderBy("lake_id", "entry_no"), lakes)
-    _show("Missing days", result.gaps().orderBy("lake_id", "feed"), lakes)
-    _show("Identical files", result.duplicates().orderBy("lake_id", "entry_no"), lakes)
+    evidence = result.evidence()
+    if args.report:
+        evidence = StoredTable(spark, f"{args.report}/evidence").replace(evidence)
+    _show("Totals", result.verdict().orderBy("lake_id"))
+    _show("Feeds", result.coverage().orderBy("lake_id", "feed"))
+    _show("Findings", result.problems().orderBy("lake_id", "entry_no"))
+    _show("Behind the findings", evidence.orderBy("lake_id", "feed", "kind", "file_name"))
+    _show("Missing days", result.gaps().orderBy("lake_id", "feed"))
+    _show("Identical files", result.duplicates().orderBy("lake_id", "entry_no"))
     return result.passed()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> bool:
-    """Check that lakes parse and keep the business rules."""
-    result = validate.validate_roots(spark, *args.roots)
-    _show("Checks", result.verdicts, len(args.roots))
+    """Check that lakes parse and keep the business rules, and name every record that does not."""
+    out = f"{args.report}/violations" if args.report else new_folder(spark, "violations")
+    result = validate.validate_roots(spark, *args.roots, out=out)
+    _show("Violations", result.violations.orderBy(*FEED_FILE, "record_no", "rule_id"))
+    _show("Checks", result.verdicts)
     return result.passed()
 
 
@@ -170,9 +186,29 @@ def _validate_tables(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
-    """Load new daily files into typed tables."""
+    """Load new and changed daily files into typed tables."""
     receipts = FeedStore(spark, args.out).load_roots(*args.roots, strict=args.strict)
-    _show("Loaded", load_totals(receipts).orderBy("lake_id", "feed"), len(args.roots))
+    _show("Loaded", ingest.load_totals(receipts).orderBy("lake_id", "feed"))
+    return True
+
+
+def _sync(spark: SparkSession, args: Namespace) -> bool:
+    """Like load, and drop the rows of files that are gone; report what each file changed."""
+    store = FeedStore(spark, args.out)
+    before = store.last_load()
+    store.sync_roots(*args.roots, strict=args.strict)
+    changes = store.changes_since(-1 if before is None else before)
+    _show("Changes", changes.where("change_kind != 'unchanged'").orderBy(*FEED_FILE))
+    return True
+
+
+def _restate(spark: SparkSession, args: Namespace) -> bool:
+    """Replace the inbox's reissued days and correct all later ones, listing corrections in OUT."""
+    lake, policy = _lake(spark, args), Policy(byte_order=args.byte_order)
+    inbox = Tables(spark, args.inbox)
+    inbox.require("reissued_rows")
+    corrections = refile.restate_days(lake, inbox["reissued_rows"], args.last, args.out, policy)
+    _show("Corrected rows", corrections.groupBy("feed").sum("n_before", "n_after").orderBy("feed"))
     return True
 
 
@@ -185,20 +221,20 @@ def _export(spark: SparkSession, args: Namespace) -> bool:
 
 def _repair(spark: SparkSession, args: Namespace) -> bool:
     """Write a copy of a lake that passes the audit to OUT/lake, with a quarantine beside it."""
-    result = repair_lakes(*raw_files.read_lakes(spark, [args.root]), args.out)
-    raw_files.save_lake(raw_files.Lakes(result.files, result.folders), f"{args.out}/lake")
-    _show("Actions", result.actions.groupBy("action", "finding").count().orderBy("action"))
-    return result.actions.where("NOT lake_passes").isEmpty()
+    policy = Policy(byte_order=args.byte_order)
+    actions = repair_root(spark, args.root, args.out, policy, args.status_heading)
+    _show("Actions", actions.groupBy("action", "finding").count().orderBy("action"))
+    return actions.where("NOT lake_passes").isEmpty()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> bool:
     """Copy a lake to another root, overwriting matching files and keeping all others."""
-    source = Namespace(roots=[args.root], status_heading=args.status_heading)
+    source = Namespace(roots=[args.root], **vars(args))
     if args.gated and not all([_audit(spark, source), _validate(spark, source)]):
         return False
     upload = publish.publish_root(spark, args.root, args.destination, args.days)
     _show("Copied", upload.manifest.groupBy("action").count())
-    _show("Could not be read", upload.unreadable)
+    _show("Could not be read", upload.unreadable.orderBy("folder", "file_name"))
     return upload.unreadable.isEmpty()
 
 
@@ -216,26 +252,28 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 
 
 _DAY = "--inbox --date --overwrite"
-_LAKE = "root --format --status-heading"
+_LAKE = "root --format --status-heading --history"
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool], str]] = {
     "daily": (_daily, f"{_LAKE} {_DAY} --byte-order"),
     "intake": (_intake, f"{_LAKE} {_DAY} --byte-order --seed"),
-    "scheduled": (_scheduled, f"root destination {_DAY} --skip-upload --status-heading"),
+    "scheduled": (_scheduled, f"root destination {_DAY} --skip-upload --status-heading --history"),
     "backfill": (_backfill, f"{_LAKE} --inbox --first --last --byte-order"),
     "follow": (
         _follow,
         f"{_LAKE} --inbox --out --first --every --grace-days --close-through --byte-order",
     ),
-    "branches": (_branches, "roots --out --date --byte-order"),
+    "branches": (_branches, "roots --out --date --byte-order --status-heading"),
     "manifest": (_manifest, "roots"),
-    "audit": (_audit, "roots --status-heading"),
-    "validate": (_validate, "roots"),
+    "audit": (_audit, "roots --status-heading --report"),
+    "validate": (_validate, "roots --report"),
     "validate-tables": (_validate_tables, "tables --out"),
     "load": (_load, "roots --out --strict"),
+    "sync": (_sync, "roots --out --strict"),
+    "restate": (_restate, f"{_LAKE} --inbox --last --out --byte-order"),
     "export": (_export, f"tables {_LAKE}"),
-    "repair": (_repair, "root --out"),
-    "publish": (_publish, "root destination --days --gated --status-heading"),
+    "repair": (_repair, "root --out --byte-order --status-heading"),
+    "publish": (_publish, "root destination --days --gated --status-heading --report"),
     "query": (_query, "name tables --into --save"),
 }
 
