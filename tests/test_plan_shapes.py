@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from tests.support import write_table
 from watchbook.plans.index import all_queries
 
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
-    def explain(name):
-        all_queries()[name](spark, odd_dir).explain("formatted")
+    def explain(name, tables=odd_dir):
+        all_queries()[name](spark, tables).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -39,6 +40,20 @@ def test_shuffle_budget_without_python_or_nested_loops(plan_of, name, shuffles):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"), [("status_as_of", 4, 3), ("effective_status_as_of", 6, 4)]
+)
+def test_a_hot_key_adds_only_the_shuffles_that_condense_it(
+    plan_of, odd, tmp_path, name, scans, shuffles
+):
+    for table in ("lookup_requests", "inscription", "radiation"):
+        write_table(tmp_path / f"{table}.parquet", table, odd[table] + odd[table][:1] * 30_000)
+    plan = plan_of(name, str(tmp_path))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == scans
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+    assert re.search(r"hashpartitioning\(cle_bdf#\d+, _slice", plan)
+
+
 def test_date_bounds_reach_the_scan(plan_of):
     assert "LessThan(file_date,2025-10-01)" in plan_of("scan_history")
     assert "GreaterThanOrEqual(date_inscription,2025-10-21)" in plan_of("due_delistings")
