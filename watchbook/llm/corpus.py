@@ -1,9 +1,10 @@
-"""The tables of a corpus, read under declared schemas."""
+"""The tables of a corpus, with their declared columns and types."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchbook.llm import pages
 from watchbook.operators.frames import union_all
@@ -13,15 +14,17 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "item_id string, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    """The table ``<folder>/<name>.parquet``. An absent column is an error; others are dropped."""
+    stored = spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
 
 
 def document_evidence(docs: DataFrame, key: Column | str = "doc_id") -> DataFrame:

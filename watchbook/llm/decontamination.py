@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchbook.llm.batches import Columns, lists_by_owner, map_texts
-from watchbook.llm.joins import DOC, Facts, document_key
+from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.words import ALPHANUMERIC, SPANS, Words, scramble
+from watchbook.operators.skew import Facts
 from watchbook.workspace import materialize
 
 _BLOCK_WORDS = 2

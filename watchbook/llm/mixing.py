@@ -30,9 +30,9 @@ from watchbook.llm.batches import (
     offsets_of,
     text_slices,
 )
-from watchbook.llm.joins import DOC, Facts, document_key
+from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.words import Words, scramble
-from watchbook.operators.skew import task_count
+from watchbook.operators.skew import Facts, task_count
 from watchbook.workspace import materialize
 
 _SHARDS_PER_RUN = 64

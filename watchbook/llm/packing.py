@@ -38,7 +38,7 @@ from watchbook.llm.batches import (
     offsets_of,
     text_slices,
 )
-from watchbook.llm.joins import DOC, document_key
+from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.vocabulary import ENCODED_AT_ONCE, Vocabulary
 from watchbook.llm.words import cut_at, utf8
 from watchbook.operators.skew import task_count

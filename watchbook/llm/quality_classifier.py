@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from watchbook.llm import signals
 from watchbook.llm.batches import Batches, Columns, map_batches, map_texts, text_slices
 from watchbook.llm.hierarchy import nested_totals, shrunk
-from watchbook.llm.joins import Facts
 from watchbook.llm.words import ALPHABETIC, Words, cut_at, utf8
-from watchbook.operators.skew import first_per_group
+from watchbook.operators.skew import Facts, first_per_group
 from watchbook.workspace import materialize
 
 # Each share enters through ramps between these values, so that the model can bend its effect.

@@ -31,9 +31,9 @@ from watchbook.llm.batches import (
     whole_groups,
 )
 from watchbook.llm.components import EDGES, Forest, connected_components
-from watchbook.llm.joins import DOC, Facts, document_key
+from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.words import LOWERED, Words
-from watchbook.operators.skew import task_count
+from watchbook.operators.skew import Facts, task_count
 from watchbook.workspace import materialize
 
 _CELL = ["grid", "cell"]

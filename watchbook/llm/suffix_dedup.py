@@ -37,8 +37,9 @@ from watchbook.llm.batches import (
     text_slices,
     whole_groups,
 )
-from watchbook.llm.joins import DOC, Facts, document_key
+from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.words import SPANS, Words, cut_at, scramble
+from watchbook.operators.skew import Facts
 from watchbook.workspace import scratch_table
 
 _BUCKET = ["seed", "slice"]

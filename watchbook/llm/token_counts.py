@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.llm.batches import Batches, Columns, columns_of, map_batches, text_slices
-from watchbook.llm.joins import DOC, Facts, document_key
+from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.vocabulary import ENCODED_AT_ONCE, Encoding, Vocabulary
 from watchbook.operators.frames import union_all
-from watchbook.operators.skew import task_count
+from watchbook.operators.skew import Facts, task_count
 from watchbook.workspace import materialize
 
 _WIDENING = 8
