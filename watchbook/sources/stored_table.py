@@ -75,13 +75,13 @@ class StoredTable:
         """Like :meth:`append`, for rows that supersede the stored rows with their key."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted")
-        if len(self._live()) >= _EDITIONS_PER_REWRITE and number != self.last_number():
-            self.compact()
+        if number != self.last_number():
+            self.compact(if_many=True)
         return self.append(rows, number)
 
-    def compact(self) -> None:
+    def compact(self, if_many: bool = False) -> None:
         """Rewrite the table as one edition, so that readers no longer visit many small ones."""
-        if len(self._live()) > 1:
+        if len(self._live()) >= (_EDITIONS_PER_REWRITE if if_many else 2):
             self.replace(self.read(), self.last_number())
 
     def superseded(self) -> list[str]:

@@ -93,6 +93,7 @@ class LookupAnswers(OrderedJob):
 
     def _advance(self) -> None:
         if self._waiting.exists():
+            self._admissions.compact(if_many=True)
             latest = _moment(self._admissions.read(), "max")
             self._release(f"received_at + INTERVAL {self._grace_days} DAYS < {latest}")
 
@@ -128,7 +129,7 @@ class LookupAnswers(OrderedJob):
 
     def answers(self, provisional: bool = False) -> DataFrame:
         """All answers given so far; if ``provisional``, also what the waiting would get now."""
-        if not provisional:
+        if not provisional or (self._answers.exists() and self._waiting.read().isEmpty()):
             return self._answers.read().drop("received_at", "month")
         so_far = [self._answers.read_before(None), self._new_answers(self._waiting.read())]
         return union_all(so_far).drop("received_at", "month")
