@@ -88,12 +88,21 @@ class FeedStore:
         gone = gone and gone.where(F.col("lake_id").isin(list(lakes)) & chosen)
         receipts = self._write(raw_files.read_pieces(changed), gone, strict, listed=changed)
         if not strict:
-            rejected = self._as_listing().where("reason IS NOT NULL").select(*FILE_PATH)
-            folder = F.expr("concat(lake_id, '/', folder)")
-            originals = listing.join(rejected, list(FILE_PATH)).withColumn("folder", folder)
-            raw_files.copied_to(materialize(originals), self._copies).count()
+            self._copy_rejected(listing)
         return receipts
 
+    def _copy_rejected(self, listing: DataFrame) -> None:
+        """Copy the rejected files that have no copy yet, or one that is older than they are."""
+        rejected = self._as_listing().where("reason IS NOT NULL").select(*FILE_PATH)
+        folder = F.expr("concat(lake_id, '/', folder)")
+        originals = listing.join(rejected, list(FILE_PATH)).withColumn("folder", folder)
+        alike = ["folder", "file_name", "file_size"]
+        copies = raw_files.list_lakes(self.spark, [self._copies]).files
+        copies = copies.selectExpr(*alike, "modified_at AS copied_at")
+        compared = originals.join(copies, alike, "left")
+        stale = materialize(compared.where("(copied_at > modified_at) IS NOT TRUE"))
+        raw_files.copied_to(stale, self._copies).count()
+
     def _as_listing(self) -> DataFrame:
         return self.receipts().withColumnRenamed("feed", "folder")
 
