@@ -29,8 +29,3 @@ def nested_totals(rows: DataFrame, levels: Sequence[str], vector: str, width: in
         total = vector_sum(F.col(finest), width).alias(f"{level}_total")
         joined = Facts(groups.groupBy(*levels[:depth]).agg(total), levels[:depth]).onto(joined)
     return Facts(joined, levels)
-
-
-def shrunk(total: Column, count: Column, prior: Column | float, strength: float) -> Column:
-    """The mean of ``count`` observations and ``strength`` imagined ones that equal ``prior``."""
-    return (F.greatest(total, F.lit(0.0)) + prior * strength) / (count + strength)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchbook.llm.batches import Batches, Columns, map_batches, map_texts, text_slices
-from watchbook.llm.hierarchy import nested_totals, shrunk, vector_sum
+from watchbook.llm.batches import Batches, Columns, columns_of, map_batches, map_texts, text_slices
+from watchbook.llm.hierarchy import nested_totals, vector_sum
 from watchbook.llm.pages import domain_of, suffix_of
 from watchbook.llm.words import ALPHABETIC, Words
 from watchbook.workspace import materialize
@@ -38,8 +39,6 @@ NATIONAL_LANGUAGES = {
     **{"gr": "el", "jp": "ja", "kr": "ko", "mx": "es", "se": "sv", "uk": "en", "us": "en"},
 }
 
-MOST_LANGUAGES = 256
-
 _BUCKET_BITS = 16
 # The share of each language's probability that is spread evenly over all trigrams.
 _SMOOTHING = 0.01
@@ -48,7 +47,14 @@ _TEMPERATURE = 3
 _TRIGRAMS_AT_ONCE = 2**16
 _LEVELS = ("suffix", "domain", "host")
 _TRUST = 0.9
-_ADDED = ("language", "probability", "text_language", "kept")
+_ADDED = ("language", "probability", "text_language")
+
+# What a text adds to its groups: whether it declares a language, the probability that this is true,
+# and its probability of being in each language.
+_VOTE = """
+    array(double(declared IS NOT NULL AND array_max(by_text) > 0), nvl(by_text[declared], 0))
+    || by_text AS vote
+"""
 
 
 def primary_tag(language: Column | str) -> Column:
@@ -80,6 +86,10 @@ def _count_trigrams(batches: Batches, languages: Sequence[str]) -> Iterator[Colu
     yield {"number": numbers, "bucket": buckets, "n": counts[numbers, buckets]}
 
 
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class TextModel:
     """Trigram log-probabilities, a column per language. Under the last, unknown, all are equal."""
@@ -88,24 +98,27 @@ class TextModel:
     log_probabilities: np.ndarray
 
     def score(self, texts: pa.Array) -> Columns:
-        """Each whole text's log-likelihoods, less the greatest of them."""
+        """Each whole text's probabilities under even odds; zeros if it has no letters."""
         codes, bounds = _trigrams(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         for row, own in zip(sums, np.split(codes, bounds[1:-1])):
             for done in range(0, len(own), _TRIGRAMS_AT_ONCE):
                 terms = self.log_probabilities.take(own[done : done + _TRIGRAMS_AT_ONCE], axis=0)
                 row += np.einsum("ij->j", terms, dtype=np.float64)
-        relative = (sums - sums.max(axis=1, keepdims=True)) / _TEMPERATURE
-        return {"has_letters": np.diff(bounds) > 0, "log_likelihood": relative.tolist()}
+        likelihoods = np.exp((sums - sums.max(axis=1, keepdims=True)) / _TEMPERATURE)
+        has_letters = np.diff(bounds)[:, None] > 0
+        return {"by_text": (_normalized(likelihoods) * has_letters).tolist()}
 
 
-def fit_text_model(examples: DataFrame) -> TextModel:
-    """Count all of ``examples`` (``text``, ``lang``); rows with a null in either add nothing."""
+def fit_text_model(examples: DataFrame, max_languages: int = 256) -> TextModel:
+    """Count all ``examples`` (``text``, ``lang``) of the ``max_languages`` most frequent languages.
+
+    Rows with a null in either column add nothing. The model takes 256 KiB per language.
+    """
     labelled = examples.select("text", primary_tag("lang").alias("lang")).dropna(subset="lang")
-    named = labelled.select("lang").distinct().take(MOST_LANGUAGES + 1)
-    languages = sorted(row.lang for row in named)
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"the examples name more than {MOST_LANGUAGES} languages")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    languages = sorted(row.lang for row in frequent)
+    labelled = labelled.where(F.col("lang").isin(languages))
     count = partial(_count_trigrams, languages=languages)
     by_task = map_batches(labelled, count, [], "number short, bucket int, n long")
     numbers, buckets, totals = by_task.groupBy("number", "bucket").sum("n").toArrow().columns
@@ -117,50 +130,44 @@ def fit_text_model(examples: DataFrame) -> TextModel:
     return TextModel((*languages, UNKNOWN), np.log(smoothed))
 
 
-def _normalized(weights: str) -> Column:
-    total = f"aggregate({weights}, 0D, (total, weight) -> total + weight,"
-    return F.expr(f"{total} total -> transform({weights}, weight -> weight / total))")
-
-
-def _with_votes(scored: DataFrame) -> DataFrame:
-    """What each text adds to its groups: a count, a declaration, its truth, and its posteriors."""
-    posterior = scored.withColumn("likelihood", F.transform("log_likelihood", lambda x: F.exp(x)))
-    tallies = "array(1, double(declared IS NOT NULL), nvl(by_text[declared], 0))"
-    return (
-        posterior.withColumn("by_text", _normalized("likelihood"))
-        .withColumn("vote", F.expr(f"transform({tallies} || by_text, x -> if(has_letters, x, 0))"))
-        .drop("likelihood", "by_text")
-    )
-
-
-def _with_priors(voted: DataFrame, languages: Sequence[str], strength: float) -> DataFrame:
-    """Add each text's ``prior`` over the languages, and the ``trust`` in its declaration."""
-    width = 3 + len(languages)
-    totals = nested_totals(voted, _LEVELS, "vote", width)
-    overall = totals.table.select(vector_sum(F.col("host_total"), width))
-    n, declared, true, *seen = overall.first()[0]
-
-    corpus = F.lit([(count + 1) / (n + len(seen)) for count in seen])
-    national = F.create_map(*(F.lit(code) for pair in NATIONAL_LANGUAGES.items() for code in pair))
-    rows = totals.onto(voted).withColumn(
-        "national", F.array_position(F.lit(list(languages)), national[F.col("suffix")]) - 1
-    )
-
-    def hinted(share: Column, i: Column) -> Column:
-        is_national = (i == F.col("national")).cast("double")
-        return F.when(F.col("national") >= 0, (share + is_national) / 2).otherwise(share)
-
-    trust = F.lit((true + strength * _TRUST) / (declared + strength))
-    rows = rows.withColumns({"prior": F.transform(corpus, hinted), "trust": trust})
-    others = F.col("others")
-    narrowed = {
-        "prior": F.transform("prior", lambda p, i: shrunk(others[i + 3], others[0], p, strength)),
-        "trust": shrunk(others[2], others[1], F.col("trust"), strength),
-    }
-    for level, inner in zip(_LEVELS, ("domain_total", "host_total", "vote")):
-        rest = f"zip_with({level}_total, {inner}, (a, b) -> if({level} IS NULL, 0, a - b))"
-        rows = rows.withColumn("others", F.expr(rest)).withColumns(narrowed)
-    return rows
+def _priors(
+    batch: pa.RecordBatch, languages: Sequence[str], corpus: np.ndarray, strength: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's prior over the languages, and the chance that its declaration is true."""
+
+    def narrowed(prior: np.ndarray, trust: np.ndarray, votes: np.ndarray):
+        declared, true, seen = np.split(np.maximum(votes, 0), [1, 2], axis=-1)
+        trust = (true + strength * trust) / (declared + strength)
+        return _normalized(seen + strength * prior), trust
+
+    prior, trust = narrowed(_normalized(np.ones(len(languages))), _TRUST, corpus)
+    national = [[NATIONAL_LANGUAGES.get(suffix, "")] for suffix in batch["suffix"].to_pylist()]
+    prior = _normalized(prior + (np.array(national) == np.array(languages)))
+    names = [*(f"{level}_total" for level in _LEVELS), "vote"]
+    totals = [batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in names]
+    for level, (outer, inner) in zip(_LEVELS, pairwise(totals)):
+        is_known = np.asarray(batch[level].is_valid())[:, None]
+        prior, trust = narrowed(prior, trust, (outer - inner) * is_known)
+    return prior, trust
+
+
+def _fuse(
+    batches: Batches, languages: Sequence[str], corpus: np.ndarray, strength: float
+) -> Iterator[Columns]:
+    names, numbers = pa.array(languages), np.arange(len(languages))
+    for batch in filter(len, batches):
+        prior, trust = _priors(batch, languages, corpus, strength)
+        declared = batch["declared"].fill_null(-1).to_numpy()[:, None]
+        if_false = np.maximum(1 - trust, 1e-6) / max(len(languages) - 1, 1)
+        by_text = batch["by_text"].flatten().to_numpy().reshape(len(batch), -1)
+        by_text = np.where(by_text.any(axis=1, keepdims=True), by_text, numbers == numbers[-1])
+        posterior = _normalized(prior * np.where(declared == numbers, trust, if_false) * by_text)
+        yield {
+            **columns_of(batch),
+            "language": names.take(posterior.argmax(axis=1)),
+            "probability": posterior.max(axis=1),
+            "text_language": names.take(by_text.argmax(axis=1)),
+        }
 
 
 def identify_language(
@@ -183,7 +190,7 @@ def identify_language(
     A group's texts outweigh the level above once there are more than ``strength`` of them.
     """
     keep = [name for name in keep if name.lower() not in _ADDED]
-    names, n_languages = F.lit(list(model.languages)), len(model.languages)
+    names, width = F.lit(list(model.languages)), 2 + len(model.languages)
     declared = F.nullifzero(F.array_position(names, primary_tag("declared"))) - 1
     evidence = texts.select(
         F.struct(*(f"`{name}`" for name in keep)).alias("row"),
@@ -193,25 +200,14 @@ def identify_language(
         domain_of("host").alias("domain"),
         "host",
     )
-    schema = "has_letters boolean, log_likelihood array<float>"
-    scored = materialize(map_texts(evidence, model.score, ["row", "declared", *_LEVELS], schema))
-    rows = _with_priors(_with_votes(scored), model.languages, strength)
-
-    false = f"greatest(1 - trust, 1e-6) / {max(n_languages - 1, 1)}"
-    declaration = f"CASE WHEN declared IS NULL THEN 1 WHEN i = declared THEN trust ELSE {false} END"
-    joint = f"transform(prior, (p, i) -> p * exp(log_likelihood[i]) * {declaration})"
-    fused = rows.withColumn("joint", F.expr(joint)).withColumn("posterior", _normalized("joint"))
-
-    def best(scores: str) -> Column:
-        place = F.array_position(scores, F.array_max(scores)).cast("int")
-        return F.when(F.col("has_letters"), F.element_at(names, place)).otherwise(UNKNOWN)
-
-    decided = fused.select(
-        "row.*",
-        best("posterior").alias("language"),
-        F.expr("if(has_letters, array_max(posterior), 1) AS probability"),
-        best("log_likelihood").alias("text_language"),
-    )
+    carried = ["row", "declared", *_LEVELS]
+    scored = map_texts(evidence, model.score, carried, "by_text array<double>")
+    voted = materialize(scored).selectExpr("*", _VOTE)
+    totals = nested_totals(voted, _LEVELS, "vote", width)
+    corpus = np.array(totals.table.select(vector_sum(F.col("host_total"), width)).first()[0])
+    fuse = partial(_fuse, languages=model.languages, corpus=corpus, strength=strength)
+    schema = "language string, probability double, text_language string"
+    decided = map_batches(totals.onto(voted), fuse, ["row"], schema).select("row.*", *_ADDED)
     accepted = list(model.languages[:-1] if accepted is None else accepted)
     is_certain = F.col("probability") >= min_probability
     return decided.withColumn("kept", F.col("language").isin(accepted) & is_certain)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from watchbook.llm import signals
 from watchbook.llm.batches import Batches, Columns, map_batches, map_texts, text_slices
-from watchbook.llm.hierarchy import nested_totals, shrunk
-from watchbook.llm.words import ALPHABETIC, Words, cut_at, utf8
+from watchbook.llm.hierarchy import nested_totals
+from watchbook.llm.words import ALPHABETIC, Words, cut_at, scramble, utf8
 from watchbook.operators.skew import Facts, first_per_group
 from watchbook.workspace import materialize
 
@@ -215,6 +215,11 @@ def _moments(sections: DataFrame, total: int, squares: int) -> dict[str, float]:
     return sections.where(f"host IS NOT NULL AND {n} > 0").selectExpr(*sums).first().asDict()
 
 
+def _shrunk(total: Column, count: Column, prior: Column | float, strength: float) -> Column:
+    """The mean of ``count`` observations and ``strength`` imagined ones that equal ``prior``."""
+    return (F.greatest(total, F.lit(0.0)) + prior * strength) / (count + strength)
+
+
 def _log_odds(rate: Column) -> Column:
     rate = F.least(F.greatest(rate, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.log(rate / (1 - rate))
@@ -256,7 +261,7 @@ def classify(
         rates = [F.lit(corpus.first()[0])]
         strengths = prior_strengths(_moments(totals.table, 1 + i, 1 + n_targets + i))
         for level, strength in zip(_LEVELS, strengths):
-            rates.append(shrunk(others(level, 1 + i), others(level, 0), rates[-1], strength))
+            rates.append(_shrunk(others(level, 1 + i), others(level, 0), rates[-1], strength))
         fused = F.col("log_odds")[i] - _log_odds(F.lit(trained_on)) + _log_odds(rates[-1])
         by_text, posterior = (
             F.when(F.col("has_words"), chance)
