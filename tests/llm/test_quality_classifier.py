@@ -17,7 +17,7 @@ def example(n):
     pick, text = random.Random(n), prose(n, 50)
     kinds = [(text, 1)] * 3 + [(text.upper(), 0), (text.replace(" ", " | "), 0), (unclear(), n % 2)]
     (text, quality), toxic = pick.choice(kinds), int(pick.random() < 0.2)
-    return text + " Blockhead!" * toxic, quality, toxic
+    return text + f" Blockhead{prose(-n, 1)}!" * toxic, quality, toxic
 
 
 def unclear():

@@ -1,6 +1,6 @@
 """A document classifier whose prior comes from the document's own site, by empirical Bayes.
 
-Logistic regression on surface signals and cue words gives each text its log odds. The resulting
+Logistic regression on surface signals and word stems gives each text its log odds. The resulting
 probabilities are summed by host and by section of a host. A host's rate is shrunk towards that of
 the corpus, and a section's towards that of its host. How strongly is estimated from the corpus, by
 a nested analysis of variance: where sites hardly differ, a site's few pages move nothing. The
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,63 +29,73 @@ from watchbook.workspace import materialize
 
 # Each share enters through ramps between these values, so that the model can bend its effect.
 _KNOTS = np.array([0, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1])
-_LONGEST_CUE_BYTES = 64
-# The chi-squared statistic that a word unrelated to the label reaches once in a million times.
+# A stem is so many bytes from the start of a word, or a shorter word with its end.
+_STEM_BYTES = (4, 5, 6, 8)
+# The chi-squared statistic that a stem unrelated to the label reaches once in a million times.
 _SIGNIFICANT = 24
 _RIDGE = 0.3
 _LEVELS = ("host", "section")
 _STRENGTHS = (1.0, 1e6)
 
 
-def _features(texts: pa.Array, cues: Sequence[bytes]) -> np.ndarray:
-    measured, words = signals.measure(texts), Words(texts, ALPHABETIC)
+def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The stems of all words as numbers, and the text of each. They survive inflection."""
+    words = Words(texts, ALPHABETIC)
+    sizes = words.ends - words.starts + 1
+    # A short word is one stem however many lengths would hold it.
+    kinds = [(n, sizes > shorter) for shorter, n in pairwise([0, *_STEM_BYTES])]
+    stems = [words.eight_bytes(words.starts[has], np.minimum(sizes[has], n)) for n, has in kinds]
+    owners = [words.owners[has] for _, has in kinds]
+    return scramble(np.concatenate(stems)).view(np.int64), np.concatenate(owners)
+
+
+def _features(texts: pa.Array, cues: Sequence[int]) -> np.ndarray:
+    measured, (stems, owners) = signals.measure(texts), _stems(texts)
     shares = np.column_stack([measured[name] for name in signals.SHARES])
     ramps = np.clip((shares[:, :, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1)
-    found = pc.index_in(words.array(), pa.array(cues, pa.large_binary())).fill_null(len(cues))
+    found = pc.index_in(stems, pa.array(cues, pa.int64())).fill_null(len(cues))
     present = np.zeros((len(texts), len(cues) + 1), np.float32)
-    present[words.owners, found.to_numpy()] = 1
+    present[owners, found.to_numpy()] = 1
     size = np.log1p(measured["n_words"]) / 10
     columns = [np.ones(len(texts)), size, ramps.reshape(len(texts), -1), present[:, :-1]]
     return np.column_stack(columns).astype(np.float32)
 
 
-def _packed_features(texts: pa.Array, cues: Sequence[bytes]) -> Columns:
+def _packed_features(texts: pa.Array, cues: Sequence[int]) -> Columns:
     features = _features(texts, cues)
     return {"features": cut_at(features.ravel(), np.arange(len(texts) + 1) * features[0].nbytes)}
 
 
-def _word_counts(batches: Batches) -> Iterator[Columns]:
-    """Per word and target, the labelled texts that hold the word, and the positive ones."""
+def _stem_counts(batches: Batches) -> Iterator[Columns]:
+    """Per stem and target, the labelled texts that hold the stem, and the positive ones."""
     for batch in text_slices(batches):
-        words = Words(batch["text"], ALPHABETIC)
-        uses = pa.table({"word": words.array(), "owner": words.owners})
-        uses = uses.group_by(["word", "owner"], use_threads=False).aggregate([])
-        encoded = uses["word"].combine_chunks().dictionary_encode()
+        uses = pa.table(list(_stems(batch["text"])), ["stem", "owner"])
+        uses = uses.group_by(["stem", "owner"], use_threads=False).aggregate([])
+        encoded = uses["stem"].combine_chunks().dictionary_encode()
         ids, size = encoded.indices.to_numpy(), len(encoded.dictionary)
         for target, labels in enumerate(np.array(batch["labels"].to_pylist()).T):
             own = labels[uses["owner"].to_numpy()]
             yield {
                 "target": np.full(size, target),
-                "word": encoded.dictionary,
+                "stem": encoded.dictionary,
                 "n": np.bincount(ids[own >= 0], minlength=size),
                 "positive": np.bincount(ids[own > 0], minlength=size),
             }
 
 
-def _cue_words(sample: DataFrame, rates: Sequence[float], n_cues: int) -> list[bytes]:
-    """The words whose presence says most about each target."""
+def _cues(sample: DataFrame, rates: Sequence[float], n_cues: int) -> list[int]:
+    """The stems whose presence says most about each target."""
     totals = (
-        map_batches(sample, _word_counts, [], "target int, word binary, n long, positive long")
-        .where(F.length("word") <= _LONGEST_CUE_BYTES)
-        .groupBy("target", "word")
+        map_batches(sample, _stem_counts, [], "target int, stem long, n long, positive long")
+        .groupBy("target", "stem")
         .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
         .withColumn("rate", F.lit(list(rates))[F.col("target")])
         # One unit of added variance keeps words that were seen once or twice from scoring high.
         .withColumn("score", F.expr("pow(positive - n * rate, 2) / (n * rate * (1 - rate) + 1)"))
         .where(F.col("score") >= _SIGNIFICANT)
     )
-    best = first_per_group(totals, ["target"], [F.desc("score"), "word"], n_cues, "place")
-    return sorted({bytes(row.word) for row in best.collect()})
+    best = first_per_group(totals, ["target"], [F.desc("score"), "stem"], n_cues, "place")
+    return sorted({row.stem for row in best.collect()})
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -118,12 +129,13 @@ class Classifier:
     """One logistic model per target, on shared features.
 
     Attributes:
+        cues: The stems that are features.
         weights: A column per target.
         base_rates: The share of positive labels that each model was fitted on.
     """
 
     targets: tuple[str, ...]
-    cues: tuple[bytes, ...]
+    cues: tuple[int, ...]
     weights: np.ndarray
     base_rates: tuple[float, ...]
 
@@ -138,7 +150,7 @@ def fit_classifier(
     labels: DataFrame,
     targets: Sequence[str] = ("quality",),
     max_examples: int = 20_000,
-    n_cues: int = 64,
+    n_cues: int = 128,
 ) -> Classifier:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, 0 or 1 per target).
 
@@ -159,7 +171,7 @@ def fit_classifier(
         for i in range(len(targets))
     )
     rates = tuple(sample.selectExpr(*shares).first())
-    cues = _cue_words(sample, rates, n_cues)
+    cues = _cues(sample, rates, n_cues)
 
     describe = partial(_packed_features, cues=cues)
     examples = map_texts(sample, describe, ["doc_id", "labels"], "features binary").toArrow()

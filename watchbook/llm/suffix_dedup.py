@@ -49,12 +49,9 @@ _MATCHES = "start int, end int, is_later boolean, digest binary"
 
 def _word_hashes(words: Words) -> np.ndarray:
     """Hashes of each word's length and outer eight bytes. They only select; words are compared."""
-    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(words.data), "<u8", padded, strides=(1,))
     sizes = words.ends - words.starts
-    spare = (64 - 8 * np.minimum(sizes, 8)).astype(np.uint64)
-    heads = eights[words.starts] << spare
-    tails = eights[np.maximum(words.ends - 8, words.starts)] << spare
+    heads = words.eight_bytes(words.starts, sizes)
+    tails = words.eight_bytes(np.maximum(words.ends - 8, words.starts), sizes)
     return scramble(scramble(heads + sizes.view(np.uint64)) ^ tails)
 
 

@@ -90,6 +90,12 @@ class Words:
         """Numbers from 0 that are equal exactly for equal words, within this batch."""
         return self.array().dictionary_encode().indices.to_numpy()
 
+    def eight_bytes(self, positions: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        """Up to eight bytes of ``data`` from each position, as one unsigned number."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        from_every_byte = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        return from_every_byte[positions] << (64 - 8 * np.minimum(n_bytes, 8)).astype(np.uint64)
+
     def windows(self, length: int) -> np.ndarray:
         """The first word of every run of ``length`` words that lies within one text."""
         last = self.owners[length - 1 :]
