@@ -50,11 +50,6 @@ def seed(lake: DayLake, feeds: Mapping[str, DataFrame]) -> None:
         storage.touch(done)
 
 
-def _read_days(lake: DayLake, days: Collection[date]) -> DataFrame:
-    span = min(days, default=date.max), max(days, default=date.min)
-    return lake.read_stacked(*span).where(on_days(days))
-
-
 def _offer(rows: DataFrame) -> tuple[DataFrame, list[date]]:
     """The rows of known feeds and their days, of which there are no more than the calendar has."""
     rows = rows.where(f"feed IN {FEEDS}")
@@ -75,7 +70,7 @@ def add_days(lake: DayLake, offered: DataFrame) -> DataFrame:
         lake.write_days(offered, new_days)
 
     outcomes = from_tuples(lake.spark, zip(days, statuses), "file_date date, status string")
-    stored = _read_days(lake, days)
+    stored = lake.read_days(days)
     counts = stored.groupBy("file_date").agg(
         *[F.expr(f"count_if(feed = '{feed}') AS n_{feed}") for feed in FEEDS]
     )
@@ -89,7 +84,7 @@ def replace_days(lake: DayLake, offered: DataFrame) -> DataFrame:
     """
     offered, days = _offer(offered)
     feed_day = ("feed", "file_date")
-    before = _read_days(lake, days).groupBy(*feed_day).agg(F.expr("count(*) AS n_before"))
+    before = lake.read_days(days).groupBy(*feed_day).agg(F.expr("count(*) AS n_before"))
     before = materialize(before)
     lake.write_days(offered, days)
 

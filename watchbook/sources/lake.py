@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from itertools import product
 
@@ -82,6 +82,11 @@ class DayLake(ABC):
         """The rows of all three feeds in one frame."""
         return self._scan(FEEDS, first, last).select(*_STACKED)
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The stacked rows of some days."""
+        span = min(days, default=date.max), max(days, default=date.min)
+        return self.read_stacked(*span).where(on_days(days))
+
     def write_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Replace all three feeds of each of ``days`` with that day's stacked ``rows``."""
         return self.write(rows.where(on_days(days)), every_feed_on(self.spark, days))
@@ -181,11 +186,18 @@ class ParquetLake(DayLake):
         }
 
     def _scan(self, feeds: Collection[str], first: date, last: date) -> DataFrame:
+        return self._partitions(feeds, lambda day: first <= day <= last)
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        return self._partitions(FEEDS, lambda day: day in days)
+
+    def _partitions(self, feeds: Collection[str], is_wanted: Callable[[date], bool]) -> DataFrame:
         days = (day for feed in feeds for day in self._days(feed).items())
-        if not (folders := [folder for day, folder in days if first <= day <= last]):
+        if not (folders := [folder for day, folder in days if is_wanted(day)]):
             return from_tuples(self.spark, [], ddl(_STACKED))
         reader = self.spark.read.schema(f"{ddl(_STACKED)}, is_row boolean, edition string")
-        return reader.option("basePath", self.root).parquet(*folders).where("is_row")
+        stored = reader.option("basePath", self.root).parquet(*folders)
+        return stored.where("is_row").select(*_STACKED)
 
     def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
         # Spark writes no empty partition, so a required day gets a row that readers pass over.
