@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline. The corpora built here are made up."""
 
+import re
 from collections import Counter
 
 import duckdb
@@ -9,7 +10,9 @@ import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents, prose, records, save, with_clashes
 from tests.support import bag
 from watchbook.llm import queries, queries_sql
-from watchbook.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
+from watchbook.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS, read_table
+from watchbook.llm.simhash import drop_near_duplicates
+from watchbook.llm.suffix_dedup import remove_repeated_passages
 from watchbook.workspace import scratch_table
 
 QUERIES = [
@@ -77,3 +80,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
     segments = (pair for row in packed for pair in zip(row["doc_ids"], row["doc_offsets"]))
     assert Counter(n for n, at in segments if at == 0) == Counter(row["doc_id"] for row in mixed)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        drop_near_duplicates,
+        remove_repeated_passages,
+        lambda docs: queries.production_mix(docs).passages(docs),
+    ],
+)
+def test_whole_texts_are_shuffled_only_once(spark, tmp_path, capsys, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    save(tmp_path, "documents", [(n, prose(n % 2, 60), "en", "web", 0) for n in range(4)])
+    operator(read_table(session, tmp_path, "documents")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\btext#|\brow#", columns)) for columns in shuffled) == 1

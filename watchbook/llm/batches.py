@@ -35,10 +35,14 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 
 
 def result_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:
-    """The columns ``keep`` of ``rows``, then the ``added`` ones, which win a clash of names."""
+    """The columns ``keep`` of ``rows``, then the ``added`` ones, which win a clash of names.
+
+    Kept columns keep their exact type. A join on a key whose fields had become nullable would cast
+    the other side, and could then neither use nor pass on a partitioning.
+    """
     new = StructType.fromDDL(added)
     kept = [rows.schema[name] for name in dict.fromkeys(keep) if name.lower() not in new.names]
-    return StructType([*kept, *new]).toNullable()
+    return StructType([*kept, *new])
 
 
 def map_batches(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 DOC = "_doc"
 
 
-def document_key() -> Column:
+def document_key(text_hash: Column | None = None) -> Column:
     """What tells documents apart even if their ids are null or repeated.
 
-    It sorts by ``doc_id`` with nulls last, and is equal for rows of equal id and text.
+    It sorts by ``doc_id`` with nulls last, and is equal for rows of equal id and text. Rows that
+    no longer have their text give its ``text_hash``.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias(DOC)
+    text_hash = (F.xxhash64("text") if text_hash is None else text_hash).alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", text_hash).alias(DOC)

@@ -228,7 +228,7 @@ def drop_near_duplicates(
     It is the row with the smallest id, nulls last. Hashes of the other columns settle ties.
     """
     rooted = _rooted(_fingerprinted(docs, shingle_words, seed), grids, tile_size)
-    leaders = rooted.groupBy("root").agg(F.min(DOC).alias(DOC))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(leaders, DOC, "left_semi")
+    leaders = rooted.groupBy("root").agg(F.min(DOC).alias(DOC)).select(DOC)
+    rows = docs.select(document_key(), F.struct("*").alias("row")).join(leaders, DOC)
     place = F.row_number().over(Window.partitionBy(DOC).orderBy(F.xxhash64(F.to_json("row"))))
     return rows.withColumn("place", place).where("place = 1").select("row.*")

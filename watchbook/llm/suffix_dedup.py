@@ -39,8 +39,8 @@ from watchbook.llm.batches import (
 )
 from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.words import SPANS, Words, cut_at, scramble
-from watchbook.operators.skew import Facts
-from watchbook.workspace import scratch_table
+from watchbook.operators.skew import salted_join
+from watchbook.workspace import materialize, scratch_table
 
 _BUCKET = ["seed", "slice"]
 _SUFFIXES = "seed long, n_slices long, before binary, suffix binary, starts array<int>"
@@ -230,6 +230,20 @@ def _cut_repeats(batches: Batches) -> Iterator[Columns]:
         }
 
 
+def _repeated_seeds(keyed: DataFrame, index: _SparseSuffixes, slice_size: int) -> DataFrame:
+    """Per document, its seeds that occur more than once, and how many slices each one needs."""
+    # These are the most numerous rows of the job, and plain columns shuffle in half the bytes.
+    found = map_batches(keyed.select(DOC, "text"), index.seeds, [DOC], "seed long, n int")
+    uses = scratch_table(found.select(f"{DOC}.doc_id", f"{DOC}.text_hash", "seed", "n"))
+    totals = uses.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
+    sliced = materialize(totals.select("seed", F.ceil(F.col("n") / slice_size).alias("n_slices")))
+    return (
+        salted_join(uses.drop("n"), sliced, ["seed"], "inner")
+        .groupBy(document_key(F.nvl("text_hash", F.lit(0))))
+        .agg(F.collect_set(F.struct("seed", "n_slices")).alias("_repeated"))
+    )
+
+
 def _across_slices(matches: DataFrame) -> DataFrame:
     """Settle the windows that have a digest. Each slice sends a digest once, so none is hot."""
     # The other matches are settled, and only need to spread out.
@@ -266,15 +280,7 @@ def remove_repeated_passages(
     carried = [f"`{name}`" for name in dict.fromkeys([*keep, "text"]) if name != "doc_id"]
     keyed = docs.select(document_key(), *carried)
 
-    uses = scratch_table(map_batches(keyed, index.seeds, [DOC], "seed long, n int"))
-    totals = uses.groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
-    sliced = totals.select("seed", F.ceil(F.col("n") / slice_size).alias("n_slices"))
-    repeated = (
-        Facts(sliced, ["seed"])
-        .onto(uses, "inner")
-        .groupBy(DOC)
-        .agg(F.collect_set(F.struct("seed", "n_slices")).alias("_repeated"))
-    )
+    repeated = _repeated_seeds(keyed, index, slice_size)
     copy = F.row_number().over(Window.partitionBy(DOC).orderBy(DOC))
     suspects = keyed.join(repeated, DOC).withColumn("_copy", copy).where("_copy = 1")
     suffix_array = (
