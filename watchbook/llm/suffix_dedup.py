@@ -261,7 +261,7 @@ def remove_repeated_passages(
     min_words: int = 50,
     seed_words: int = 19,
     keep: Sequence[str] = ("doc_id",),
-    slice_size: int = 1024,
+    slice_size: int = 256,
 ) -> DataFrame:
     """Cut from ``docs`` (``doc_id``, ``text``) every run of ``min_words`` that occurred before.
 
