@@ -135,29 +135,37 @@ class _SparseSuffixes:
             rightwards = np.cumsum(right < self.min_words - j)
             yield j, has_window, rightwards << 32 | np.cumsum(left < j)[places]
 
+    def _compare(self, rows: pa.RecordBatch, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By row and distance leftwards: whether that window exists, comes first, and is shared."""
+        origins = pa.RecordBatch.from_struct_array(rows[DOC]).append_column("start", starts)
+        ascending = [(name, "ascending") for name in origins.schema.names]
+        in_order = pc.sort_indices(origins, ascending).to_numpy()
+        shape = (3, len(rows), self.min_words - self.seed_words + 1)
+        exists, is_first, is_shared = np.zeros(shape, bool)
+        for j, has_window, classes in self._window_classes(rows):
+            members = in_order[has_window[in_order]]
+            equal = np.unique_all(classes[members])
+            exists[members, j] = True
+            is_first[members[equal.indices], j] = True
+            is_shared[members, j] = equal.counts[equal.inverse_indices] > 1
+        return exists, is_first, is_shared
+
     def matches(self, batches: Batches) -> Iterator[Columns]:
         """From sorted suffixes: the spans that occur again, and those that occurred before."""
         for rows in whole_groups(batches, _BUCKET):
-            starts = pc.list_element(rows["starts"], 0).to_numpy()
-            origins = pa.table([*rows[DOC].flatten(), starts], list("abcd"))
-            in_order = pc.sort_indices(origins, [(name, "ascending") for name in "abcd"]).to_numpy()
-            shape = (len(rows), self.min_words - self.seed_words + 1)
-            exists, is_first, is_shared = (np.zeros(shape, bool) for _ in range(3))
-            for j, has_window, classes in self._window_classes(rows):
-                members = in_order[has_window[in_order]]
-                _, firsts, inverse, counts = np.unique(classes[members], True, True, True)
-                exists[members, j], is_first[members[firsts], j] = True, True
-                is_shared[members, j] = counts[inverse] > 1
-
             owners = pc.list_parent_indices(rows["starts"]).to_numpy()
-            again = np.flatnonzero(np.diff(owners, prepend=-1) == 0)
+            positions = rows["starts"].flatten().to_numpy()
+            # A row is compared at its first position. Its other positions repeat all its windows.
+            again = np.diff(owners, prepend=-1) == 0
+            every_row, starts = owners[~again], positions[~again]
+            exists, is_first, is_shared = self._compare(rows, starts)
             is_shared[owners[again]] = exists[owners[again]]
-            later_starts = rows["starts"].flatten().to_numpy()[again]
-            everyone = np.arange(len(rows))
-            yield self._spans(rows, everyone, starts, is_shared, False)
-            yield self._spans(rows, everyone, starts, exists & ~is_first, True)
-            yield self._spans(rows, owners[again], later_starts, exists, True)
-            yield self._digests(rows, starts, is_first & (rows["n_slices"].to_numpy() > 1)[:, None])
+
+            yield self._spans(rows, every_row, starts, is_shared, later=False)
+            yield self._spans(rows, every_row, starts, exists & ~is_first, later=True)
+            yield self._spans(rows, owners[again], positions[again], exists, later=True)
+            is_sliced = rows["n_slices"].to_numpy()[:, None] > 1
+            yield self._digests(rows, starts, is_first & is_sliced)
 
     def _spans(
         self,
