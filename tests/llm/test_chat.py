@@ -2,8 +2,9 @@
 
 from collections import Counter
 
-from tests.llm.samples import records, table, with_clashes
+from tests.llm.samples import records, save, table, with_clashes
 from watchbook.llm.chat import END, render_perspectives
+from watchbook.llm.queries import chat_perspectives
 
 
 def render(spark, rows, **options):
@@ -57,8 +58,9 @@ def test_huge_dialogues_come_in_bounded_parts_and_lose_no_turn(spark):
     assert max(row["n_turns"] for row in views) <= 25
 
 
-def test_one_shuffle_and_no_python(spark, capsys):
-    render_perspectives(table(spark, "conversations", [(1, 0, "a", "text")] * 2)).explain()
+def test_one_shuffle_and_no_python(spark, tmp_path, capsys):
+    save(tmp_path, "conversations", [(1, 0, "a", "text")] * 2)
+    chat_perspectives(spark, str(tmp_path)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1
     assert not any(name in plan for name in ("Python", "Arrow", "Pandas"))

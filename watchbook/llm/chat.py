@@ -28,8 +28,7 @@ UNNAMED = "unknown"
 # A user named "assistant" would contradict the role that the rendering gives that speaker.
 NEUTRAL_NAMES = MappingProxyType({"user": "speaker_1", "assistant": "speaker_2"})
 
-_PART = ("conv_id", "part", "overflow")
-_VIEW = (*_PART, "perspective")
+_VIEW = ("dialogue", "perspective")
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
@@ -67,10 +66,13 @@ def rotate_turns(
     who = F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNNAMED))
     tidy = turns.select("conv_id", "turn", who.alias("speaker"), F.expr("nvl(text, '') AS text"))
     in_order = ("turn", "speaker", "text")
-    once = _in_parts(tidy, part_turns).repartition(*_PART).distinct()
+    # One key for all steps: Spark would fold a constant column out of some of their partitionings.
+    key = F.struct("conv_id", "part", "overflow").alias("dialogue")
+    once = _in_parts(tidy, part_turns).select(key, *in_order).repartition("dialogue").distinct()
 
     is_system, is_own = F.col("speaker") == SYSTEM, F.col("speaker") == F.col("perspective")
-    speakers = F.collect_set(F.when(~is_system, F.col("speaker"))).over(Window.partitionBy(*_PART))
+    together = Window.partitionBy("dialogue")
+    speakers = F.collect_set(F.when(~is_system, F.col("speaker"))).over(together)
     seen = once.withColumn("speakers", speakers).withColumn("perspective", F.explode("speakers"))
     cast = seen.select(
         *_VIEW,
@@ -82,12 +84,12 @@ def rotate_turns(
 
     header = F.concat_ws(" name=", F.concat(F.lit(START), "role"), "name")
     message = F.concat(header, F.lit("\n"), "content", F.lit(END + "\n"))
-    dialogue = Window.partitionBy(*_VIEW).orderBy(*in_order)
-    end = F.sum(F.length("message")).over(dialogue.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    view = Window.partitionBy(*_VIEW).orderBy(*in_order)
+    end = F.sum(F.length("message")).over(view.rowsBetween(Window.unboundedPreceding, 0)) - 1
     span = F.struct((end - F.length("content") - len(END)).alias("start"), end.alias("end"))
     return cast.withColumn("message", message).select(
         *_VIEW,
-        F.row_number().over(dialogue).alias("position"),
+        F.row_number().over(view).alias("position"),
         "turn",
         "role",
         "name",
@@ -124,7 +126,8 @@ def render_perspectives(
         .agg(F.sort_array(F.collect_list(message)).alias("turns"))
     )
     return dialogues.selectExpr(
-        *_VIEW,
+        "dialogue.*",
+        "perspective",
         "array_join(turns.message, '') AS text",
         "size(turns) AS n_turns",
         "transform(turns, turn -> turn.loss_span IS NOT NULL) AS turn_mask",
