@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from watchbook.llm.batches import (
     Batches,
     Columns,
     columns_of,
+    group_starts,
     lists_by_owner,
     map_batches,
     map_groups,
@@ -45,6 +47,7 @@ from watchbook.operators.skew import task_count
 from watchbook.sources import storage
 
 _INDEX = "index"
+_ROWS_PER_READ = 128
 
 
 class CapacityTree:
@@ -169,11 +172,15 @@ def _write_shard(
 
 def _with_ids(batches: Batches, folder: str) -> Iterator[Columns]:
     for batch in batches:
-        for shard in pc.unique(batch["shard"]):
-            rows = batch.filter(pc.equal(batch["shard"], shard))
-            ids = _load(folder, shard.as_py(), "ids")[rows["row"].to_numpy()]
-            input_ids = cut_at(ids.ravel(), np.arange(len(ids) + 1) * ids[0].nbytes)
-            yield {**columns_of(rows), "input_ids": input_ids}
+        bounds = np.flatnonzero(group_starts(batch, ["shard", "page"]))
+        for rows in (batch[a:b] for a, b in pairwise([*bounds, len(batch)])):
+            with storage.open_file(_file(folder, rows["shard"][0].as_py(), "ids")) as source:
+                np.lib.format.read_magic(source)
+                (_, length), _, dtype = np.lib.format.read_array_header_1_0(source)
+                size = length * dtype.itemsize
+                start = source.tell() + rows["row"][0].as_py() * size
+                ids = source.read_at(len(rows) * size, start)
+            yield {**columns_of(rows), "input_ids": cut_at(ids, np.arange(len(rows) + 1) * size)}
 
 
 @dataclass(frozen=True)
@@ -192,7 +199,11 @@ class PackedCorpus:
     def sequences(self, spark: SparkSession) -> DataFrame:
         """The index with each row of the matrices as ``input_ids``, in little-endian bytes."""
         index = self.index(spark)
-        dealt = index.repartition(task_count(index), "shard").sortWithinPartitions("shard", "row")
+        dealt = (
+            index.withColumn("page", F.expr(f"row DIV {_ROWS_PER_READ}"))
+            .repartition(task_count(index), "shard", "page")
+            .sortWithinPartitions("shard", "row")
+        )
         read = partial(_with_ids, folder=self.folder)
         return map_batches(dealt, read, index.columns, "input_ids binary")
 
@@ -231,13 +242,16 @@ def pack_documents(
 
     # A document costs a shard some memory even if it has no text.
     n_bytes = docs.selectExpr("sum(nvl(octet_length(text), 0) + 64L)").first()[0] or 1
+    n_shards = math.ceil(n_bytes / shard_bytes)
     keyed = docs.select("doc_id", "text", document_key())
     keyed = keyed.select("doc_id", "text", F.xxhash64(DOC).alias("key_hash"))
     cut = partial(_segments, vocabulary=vocabulary, **layout)
     segments = (
         map_batches(keyed, cut, ["doc_id", "key_hash"], "copy long, offset long, ids binary")
         .selectExpr("doc_id", "offset", "ids", "xxhash64(key_hash, copy, offset) AS draw")
-        .withColumn("shard", F.pmod("draw", F.lit(math.ceil(n_bytes / shard_bytes))))
+        .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+        # Shards are of equal size, so dealing them in turn is more even than hashing them.
+        .repartitionById(task_count(docs), "shard")
     )
     index = (
         "shard int, row int, n_tokens int, cu_seqlens array<int>,"
