@@ -51,7 +51,13 @@ def map_batches(
     """``mapInArrow`` for a function that yields columns by name; see :func:`result_schema`."""
     schema = result_schema(rows, keep, added)
     arrow = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda given: (as_batch(made, arrow) for made in work(given)), schema)
+
+    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, arrow) for columns in work(batches))
+        # A worker outlives its task, and would hold on to the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(

@@ -41,7 +41,7 @@ from watchbook.llm.batches import (
     text_slices,
 )
 from watchbook.llm.keys import DOC, document_key
-from watchbook.llm.vocabulary import ENCODED_AT_ONCE, Vocabulary
+from watchbook.llm.vocabulary import Vocabulary
 from watchbook.llm.words import cut_at, utf8
 from watchbook.operators.skew import task_count
 from watchbook.sources import storage
@@ -110,7 +110,7 @@ def _segments(
 ) -> Iterator[Columns]:
     """Encode and cut. Equal rows are numbered, so that a repeated document goes to other shards."""
     encoder, seen = None, Counter()
-    for batch in text_slices(batches, ENCODED_AT_ONCE):
+    for batch in text_slices(batches, vocabulary.batch_bytes()):
         encoder, copies = encoder or vocabulary.encoder(), []
         for key in batch["key_hash"].to_pylist():
             copies.append(seen[key])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from watchbook.llm.batches import Batches, Columns, columns_of, map_batches, text_slices
 from watchbook.llm.keys import DOC, document_key
-from watchbook.llm.vocabulary import ENCODED_AT_ONCE, Encoding, Vocabulary
+from watchbook.llm.vocabulary import Encoding, Vocabulary
 from watchbook.operators.frames import union_all
 from watchbook.operators.skew import Facts, task_count
 from watchbook.workspace import materialize
@@ -35,7 +35,7 @@ _ENCODED = (
 
 def _encode_whole(batches: Batches, vocabulary: Vocabulary) -> Iterator[Columns]:
     encoder = None
-    for batch in text_slices(batches, ENCODED_AT_ONCE):
+    for batch in text_slices(batches, vocabulary.batch_bytes()):
         encoder = encoder or vocabulary.encoder()
         ids = encoder.encode(batch["text"])
         yield {**columns_of(batch), "n_tokens": pc.list_value_length(ids), "ids": ids}

@@ -26,9 +26,6 @@ BYTE_LEVEL_SPLIT = (
     r"|(?:(?>\s{256})(?=\s\s))*\s+(?!\S)|\s+"
 )
 
-# A good number of bytes for one call of ``Encoder.encode``: more words repeat in a larger batch.
-ENCODED_AT_ONCE = 6 * 2**20
-
 # Control characters, and the bytes with which a Unicode white space character can begin.
 _MAY_OPEN_WHITE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -227,6 +224,13 @@ class Vocabulary:
             path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.suffix, path.read_bytes())
 
+    def batch_bytes(self) -> int:
+        """How much text to encode at once.
+
+        More words repeat in a larger batch, which is worth its memory only to the slowest library.
+        """
+        return (6 if self.kind == ".json" else 2) * 2**20
+
     def encoder(self) -> Encoder:
         """Build the encoder, which a task should do only once."""
         return _ENCODERS[self.kind](self.content)
