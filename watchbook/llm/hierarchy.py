@@ -16,7 +16,7 @@ def vector_sum(vector: Column, width: int) -> Column:
     return F.array(*(F.coalesce(F.sum(vector[i]), F.lit(0.0)) for i in range(width)))
 
 
-def nested_totals(rows: DataFrame, levels: Sequence[str], vector: str, width: int) -> Facts:
+def nested_totals(rows: DataFrame, levels: Sequence[str], vector: str, width: int) -> DataFrame:
     """One row per group of the last of ``levels``, with a ``<level>_total`` for every level.
 
     That is the sum of ``vector`` over the level's group, which lies within the levels before it.
@@ -28,4 +28,4 @@ def nested_totals(rows: DataFrame, levels: Sequence[str], vector: str, width: in
     for depth, level in enumerate(levels[:-1], 1):
         total = vector_sum(F.col(finest), width).alias(f"{level}_total")
         joined = Facts(groups.groupBy(*levels[:depth]).agg(total), levels[:depth]).onto(joined)
-    return Facts(joined, levels)
+    return joined

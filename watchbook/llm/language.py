@@ -21,13 +21,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchbook.llm.batches import Batches, Columns, columns_of, map_batches, map_texts, text_slices
+from watchbook.llm.batches import Batches, Columns, columns_of, map_batches, text_slices
 from watchbook.llm.hierarchy import nested_totals, vector_sum
 from watchbook.llm.pages import domain_of, suffix_of
 from watchbook.llm.words import ALPHABETIC, Words
+from watchbook.operators.skew import Facts
 from watchbook.workspace import materialize
 
 UNKNOWN = "und"
@@ -57,10 +58,14 @@ _VOTE = """
 """
 
 
-def primary_tag(language: Column | str) -> Column:
-    """``en`` for ``en-GB`` or ``EN``; null for anything that names no language."""
-    tag = F.regexp_extract(F.lower(language), r"^\s*([a-z]{2,8})(?![a-z])", 1)
-    return F.when(~tag.isin("", UNKNOWN), tag)
+def primary_tags(names: pa.Array) -> pa.Array:
+    """``en`` for ``en-GB`` or ``EN``; null for anything that is no language tag."""
+    found = pc.extract_regex(pc.ascii_lower(names), r"^\s*(?P<tag>[a-z]{2,8})(?:[^a-z]|$)")
+    return pc.struct_field(found, "tag")
+
+
+def _numbers(names: pa.Array, languages: Sequence[str]) -> pa.Array:
+    return pc.index_in(primary_tags(names), pa.array(languages, pa.string()))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +83,10 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_trigrams(batches: Batches, languages: Sequence[str]) -> Iterator[Columns]:
     counts = np.zeros((len(languages), 2**_BUCKET_BITS), np.int64)
     for batch in text_slices(batches):
-        for language in pc.unique(batch["lang"]):
-            codes, _ = _trigrams(batch["text"].filter(pc.equal(batch["lang"], language)))
-            row = counts[languages.index(language.as_py())]
-            row += np.bincount(codes, minlength=len(row))
+        numbers = _numbers(batch["lang"], languages)
+        for number in pc.unique(numbers).drop_null().to_pylist():
+            codes, _ = _trigrams(batch["text"].filter(pc.equal(numbers, number)))
+            counts[number] += np.bincount(codes, minlength=2**_BUCKET_BITS)
     numbers, buckets = counts.nonzero()
     yield {"number": numbers, "bucket": buckets, "n": counts[numbers, buckets]}
 
@@ -97,7 +102,7 @@ class TextModel:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
-    def score(self, texts: pa.Array) -> Columns:
+    def score(self, texts: pa.Array) -> np.ndarray:
         """Each whole text's probabilities under even odds; zeros if it has no letters."""
         codes, bounds = _trigrams(texts)
         sums = np.zeros((len(texts), len(self.languages)))
@@ -107,7 +112,11 @@ class TextModel:
                 row += np.einsum("ij->j", terms, dtype=np.float64)
         likelihoods = np.exp((sums - sums.max(axis=1, keepdims=True)) / _TEMPERATURE)
         has_letters = np.diff(bounds)[:, None] > 0
-        return {"by_text": (_normalized(likelihoods) * has_letters).tolist()}
+        return _normalized(likelihoods) * has_letters
+
+
+def _with_tags(batches: Batches) -> Iterator[Columns]:
+    return ({**columns_of(batch), "tag": primary_tags(batch["lang"])} for batch in batches)
 
 
 def fit_text_model(examples: DataFrame, max_languages: int = 256) -> TextModel:
@@ -115,10 +124,10 @@ def fit_text_model(examples: DataFrame, max_languages: int = 256) -> TextModel:
 
     Rows with a null in either column add nothing. The model takes 256 KiB per language.
     """
-    labelled = examples.select("text", primary_tag("lang").alias("lang")).dropna(subset="lang")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    languages = sorted(row.lang for row in frequent)
-    labelled = labelled.where(F.col("lang").isin(languages))
+    labelled = examples.select("text", F.col("lang").cast("string"))
+    tags = map_batches(labelled.groupBy("lang").count(), _with_tags, ["count"], "tag string")
+    totals = tags.where(F.col("tag") != UNKNOWN).groupBy("tag").agg(F.sum("count").alias("n"))
+    languages = sorted(row.tag for row in totals.orderBy(F.desc("n"), "tag").take(max_languages))
     count = partial(_count_trigrams, languages=languages)
     by_task = map_batches(labelled, count, [], "number short, bucket int, n long")
     numbers, buckets, totals = by_task.groupBy("number", "bucket").sum("n").toArrow().columns
@@ -130,6 +139,15 @@ def fit_text_model(examples: DataFrame, max_languages: int = 256) -> TextModel:
     return TextModel((*languages, UNKNOWN), np.log(smoothed))
 
 
+def _read_evidence(batches: Batches, model: TextModel) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        yield {
+            **columns_of(batch),
+            "declared": _numbers(batch["declared"], model.languages[:-1]),
+            "by_text": model.score(batch["text"]).tolist(),
+        }
+
+
 def _priors(
     batch: pa.RecordBatch, languages: Sequence[str], corpus: np.ndarray, strength: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -189,21 +207,15 @@ def identify_language(
 
     A group's texts outweigh the level above once there are more than ``strength`` of them.
     """
-    keep = [name for name in keep if name.lower() not in _ADDED]
-    names, width = F.lit(list(model.languages)), 2 + len(model.languages)
-    declared = F.nullifzero(F.array_position(names, primary_tag("declared"))) - 1
-    evidence = texts.select(
-        F.struct(*(f"`{name}`" for name in keep)).alias("row"),
-        "text",
-        declared.cast("int").alias("declared"),
-        suffix_of("host").alias("suffix"),
-        domain_of("host").alias("domain"),
-        "host",
-    )
-    carried = ["row", "declared", *_LEVELS]
-    scored = map_texts(evidence, model.score, carried, "by_text array<double>")
-    voted = materialize(scored).selectExpr("*", _VOTE)
-    totals = nested_totals(voted, _LEVELS, "vote", width)
+    row = F.struct(*(f"`{name}`" for name in keep if name.lower() not in _ADDED)).alias("row")
+    given = texts.select(row, "text", *(F.col(n).cast("string") for n in ("declared", "host")))
+    read = partial(_read_evidence, model=model)
+    evidence = map_batches(given, read, ["row", "host"], "declared int, by_text array<double>")
+    voted, width = materialize(evidence).selectExpr("*", _VOTE), 2 + len(model.languages)
+
+    hosts = voted.groupBy("host").agg(vector_sum(F.col("vote"), width).alias("vote"))
+    hosts = hosts.withColumns({"suffix": suffix_of("host"), "domain": domain_of("host")})
+    totals = Facts(nested_totals(hosts, _LEVELS, "vote", width), ["host"])
     corpus = np.array(totals.table.select(vector_sum(F.col("host_total"), width)).first()[0])
     fuse = partial(_fuse, languages=model.languages, corpus=corpus, strength=strength)
     schema = "language string, probability double, text_language string"

@@ -261,7 +261,7 @@ def classify(
         "transform(log_odds, x -> if(has_words, 1 / (1 + exp(-x)), 0)) AS chances",
         "array(double(has_words)) || chances || transform(chances, x -> x * x) AS vote",
     )
-    totals = nested_totals(voted, _LEVELS, "vote", 1 + 2 * n_targets)
+    totals = Facts(nested_totals(voted, _LEVELS, "vote", 1 + 2 * n_targets), _LEVELS)
 
     def others(level: str, place: int) -> Column:
         return F.expr(f"if(host IS NULL, 0, {level}_total[{place}] - vote[{place}])")
