@@ -33,7 +33,7 @@ from watchbook.llm.batches import (
 from watchbook.llm.components import EDGES, Forest, connected_components
 from watchbook.llm.keys import DOC, document_key
 from watchbook.llm.words import LOWERED, Words
-from watchbook.operators.skew import Facts, task_count
+from watchbook.operators.skew import Facts, salted_join, task_count
 from watchbook.workspace import materialize
 
 _CELL = ["grid", "cell"]
@@ -208,11 +208,11 @@ def near_duplicate_groups(
     and never changes the result.
     """
     printed = _fingerprinted(docs, shingle_words, seed)
-    rooted = _rooted(printed, grids, tile_size)
-    smallest = rooted.groupBy("root").agg(F.min(f"{DOC}.doc_id").alias("component_id"))
-    named = Facts(smallest, ["root"]).onto(rooted).select("fingerprint", "component_id")
+    rooted = materialize(_rooted(printed, grids, tile_size))
+    smallest = materialize(rooted.groupBy("root").agg(F.min(f"{DOC}.doc_id").alias("component_id")))
+    named = salted_join(rooted, smallest, ["root"]).select("fingerprint", "component_id")
     in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
-    grouped = Facts(named, ["fingerprint"]).onto(printed)
+    grouped = salted_join(printed, named, ["fingerprint"])
     return grouped.selectExpr(f"{DOC}.doc_id", in_hex, "component_id")
 
 
