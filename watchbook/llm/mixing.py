@@ -229,19 +229,17 @@ def _lay_out(docs: DataFrame, seed: int) -> DataFrame:
     keyed = docs.select(document_key(), "source", "text")
     sized = map_texts(keyed, _sizes, [DOC, "source"], "size long")
     range_bits = (4 * task_count(docs)).bit_length()
-    ranged = materialize(sized).selectExpr(
-        "*", f"xxhash64({DOC}, {seed}) AS draw", f"shiftright(draw, {64 - range_bits}) AS range"
-    )
+    in_range = f"struct(source, shiftright(draw, {64 - range_bits}) AS number) AS range"
+    ranged = materialize(sized).selectExpr("*", f"xxhash64({DOC}, {seed}) AS draw", in_range)
 
-    def total_before(group: Sequence[str], *order: str) -> Column:
-        in_order = Window.partitionBy(*group).orderBy(*order)
+    def total_before(group: str, *order: str) -> Column:
+        in_order = Window.partitionBy(group).orderBy(*order)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("size").over(so_far) - F.col("size")
 
-    ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("size"))
-    bases = ranges.select("source", "range", total_before(["source"], "range").alias("base"))
-    within = ranged.withColumn("within", total_before(["source", "range"], "draw", DOC))
-    placed = Facts(bases, ["source", "range"]).onto(within)
+    ranges = ranged.groupBy("range").agg(F.sum("size").alias("size"))
+    bases = ranges.select("range", total_before("range.source", "range.number").alias("base"))
+    placed = ranged.withColumn("within", total_before("range", "draw", DOC)).join(bases, "range")
     return materialize(placed.selectExpr(DOC, "source", "size", "base + within AS start"))
 
 
