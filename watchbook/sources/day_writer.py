@@ -39,12 +39,13 @@ def write_csv_days(
     """
     in_folder = F.expr(folder).alias("folder")
     line = F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")
-    hash_range = F.shiftright(F.xxhash64("line"), 64 - task_count(rows).bit_length())
+    hash_range = F.shiftright("rank", 64 - task_count(rows).bit_length())
     blocks = (
         rows.select(in_folder, "file_date", line)
+        .withColumn("rank", F.xxhash64("line"))
         .withColumn("slice", hash_range)
         .repartition(*_FILE, "slice")
-        .sortWithinPartitions(*_FILE, "slice", F.xxhash64("line"), "line")
+        .sortWithinPartitions(*_FILE, "rank", "line")
         .mapInArrow(file_tasks.join_lines, _BLOCKS)
         .withColumn("block", F.col("block").cast("binary"))
     )
