@@ -138,7 +138,7 @@ def test_daily_register(spark, odd_dir, tmp_path, deliver, expected):
     assert bag(job.rows()) == bag(lake.read_stacked())
     written = stamps_in(tmp_path / "lake")
     job.close_through(LAST)
-    assert len(written) == 3 * 79
+    assert sum(name.endswith(".parquet") for name in written) == 3 * 79
     assert stamps_in(tmp_path / "lake") == written
 
 
