@@ -1,5 +1,6 @@
 """Perspective rotation. All chat turns are made up for these tests."""
 
+import re
 from collections import Counter
 
 from tests.llm.samples import records, save, table, with_clashes
@@ -54,8 +55,35 @@ def test_huge_dialogues_come_in_bounded_parts_and_lose_no_turn(spark):
     assert Counter(text for row in views for text in learned(row)) == Counter(
         text + END for *_, text in turns
     )
-    assert {row["n_turns"] for row in views if row["conv_id"] == 1} == {10}
-    assert max(row["n_turns"] for row in views) <= 25
+    assert {row["n_turns"] for row in views} == {10}
+
+
+def test_a_short_dialogue_stays_whole_however_it_is_numbered(spark):
+    numbers = (-(2**63), -1, 1023, 1024, 2**63 - 1, None)
+    views = render(spark, [(1, turn, "ab"[n % 2], f"t{n}") for n, turn in enumerate(numbers)])
+    assert sorted((row["perspective"], row["part"], learned(row)) for row in views) == [
+        ("a", 0, [f"t0{END}", f"t2{END}", f"t4{END}"]),
+        ("b", 0, [f"t1{END}", f"t3{END}", f"t5{END}"]),
+    ]
+
+
+def test_parts_are_consecutive_turns_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    sizes = {None: 45, 1: 10, 2: 11, 3: 64}
+    turns = [
+        (conv_id, n // 4 * 5000 if n < 40 else None, "a", f"t{n:02d}")
+        for conv_id, size in sizes.items()
+        for n in range(size)
+    ]
+    views = render(session, turns[::-1] * 2, part_turns=10)
+    found = {(row["conv_id"], row["part"]): re.findall(r"t\d+", row["text"]) for row in views}
+    assert len(views) == len(found) and found == {
+        (conv_id, first // 10): [f"t{n:02d}" for n in range(first, min(first + 10, size))]
+        for conv_id, size in sizes.items()
+        for first in range(0, size, 10)
+    }
 
 
 def test_one_shuffle_and_no_python(spark, tmp_path, capsys):

@@ -8,7 +8,7 @@ Messages take the ChatML form. For the participant ``ann``::
     Hi.<|im_end|>
 
 The loss mask covers the content and the end marker of the assistant's messages, and nothing else.
-Only built-in functions are used, and the turns are shuffled once.
+Only built-in functions are used. The turns of a dialogue that fits one row are shuffled once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchbook.operators.skew import Facts
+from watchbook.workspace import scratch_table
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -29,20 +30,32 @@ UNNAMED = "unknown"
 NEUTRAL_NAMES = MappingProxyType({"user": "speaker_1", "assistant": "speaker_2"})
 
 _VIEW = ("dialogue", "perspective")
+_TURN = ("turn", "speaker", "text")
+
+
+def _in_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _TURN]
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Bound what one task must hold of a conversation, even if its turn numbers are all equal."""
-    part = F.expr(f"(turn - pmod(turn, {part_turns})) DIV {part_turns}")
-    turns, number = turns.withColumns({"part": part, "overflow": F.lit(0)}), ["conv_id", "turn"]
-    crowded = Facts(turns.groupBy(*number).count().where(F.col("count") > part_turns), number)
-    if crowded.is_empty():
-        return turns
-    tied = crowded.onto(turns, "left_semi").distinct()
-    overflow = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / part_turns))
-    spread = Facts(tied.groupBy(*number).count(), number).onto(tied)
-    spread = spread.withColumn("overflow", overflow.cast("int")).drop("count")
-    return crowded.onto(turns, "left_anti").unionByName(spread)
+    """Add each turn's ``part``: its place in the dialogue, divided by ``part_turns``.
+
+    Only a long dialogue needs its places. They are counted within sorted ranges and then over the
+    ranges' totals, so no task holds such a dialogue whole.
+    """
+    sizes = turns.groupBy("conv_id").count()
+    long = Facts(sizes.where(F.col("count") > part_turns).drop("count"), ["conv_id"])
+    whole = long.onto(turns, "left_anti").selectExpr("*", "0L AS part")
+    if long.is_empty():
+        return whole
+    ordered = long.onto(turns, "left_semi").distinct().orderBy("conv_id", *_in_order())
+    numbering = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered, stretch = scratch_table(ordered.withColumns(numbering)), ["conv_id", "range"]
+    ranges = numbered.groupBy(*stretch).agg(F.count("*").alias("n"), F.max("number").alias("last"))
+    so_far = F.sum("n").over(Window.partitionBy("conv_id").orderBy("range"))
+    shifts = Facts(ranges.select(*stretch, (so_far - 1 - F.col("last")).alias("shift")), stretch)
+    part = f"(number + shift) DIV {part_turns} AS part"
+    return whole.unionByName(shifts.onto(numbered).selectExpr(*turns.columns, part))
 
 
 def _display_name(names: Mapping[str, str]) -> Column:
@@ -65,10 +78,9 @@ def rotate_turns(
     """
     who = F.coalesce(F.nullif(F.col(speaker).cast("string"), F.lit("")), F.lit(UNNAMED))
     tidy = turns.select("conv_id", "turn", who.alias("speaker"), F.expr("nvl(text, '') AS text"))
-    in_order = ("turn", "speaker", "text")
     # One key for all steps: Spark would fold a constant column out of some of their partitionings.
-    key = F.struct("conv_id", "part", "overflow").alias("dialogue")
-    once = _in_parts(tidy, part_turns).select(key, *in_order).repartition("dialogue").distinct()
+    key = F.struct("conv_id", "part").alias("dialogue")
+    once = _in_parts(tidy, part_turns).select(key, *_TURN).repartition("dialogue").distinct()
 
     is_system, is_own = F.col("speaker") == SYSTEM, F.col("speaker") == F.col("perspective")
     together = Window.partitionBy("dialogue")
@@ -76,7 +88,7 @@ def rotate_turns(
     seen = once.withColumn("speakers", speakers).withColumn("perspective", F.explode("speakers"))
     cast = seen.select(
         *_VIEW,
-        *in_order,
+        *_TURN,
         F.when(is_system, SYSTEM).when(is_own, "assistant").otherwise("user").alias("role"),
         F.when(~is_system & ~is_own, _display_name(names)).alias("name"),
         F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("content"),
@@ -84,7 +96,7 @@ def rotate_turns(
 
     header = F.concat_ws(" name=", F.concat(F.lit(START), "role"), "name")
     message = F.concat(header, F.lit("\n"), "content", F.lit(END + "\n"))
-    view = Window.partitionBy(*_VIEW).orderBy(*in_order)
+    view = Window.partitionBy(*_VIEW).orderBy(*_in_order())
     end = F.sum(F.length("message")).over(view.rowsBetween(Window.unboundedPreceding, 0)) - 1
     span = F.struct((end - F.length("content") - len(END)).alias("start"), end.alias("end"))
     return cast.withColumn("message", message).select(
@@ -115,9 +127,9 @@ def render_perspectives(
     spaced out so that it cannot forge a turn. Turns of equal number are ordered by speaker and
     text, and a turn that is equal in all of these counts once. Other columns are ignored.
 
-    A long dialogue gives a row per ``part`` of ``part_turns`` turn numbers, for those who speak in
-    it. Turns without a number form the part null, as those without ``conv_id`` form a dialogue. If
-    more than ``part_turns`` turns share a number, most move to rows with an ``overflow`` above 0.
+    Turn numbers only give the order, and turns without one come last. Turns without ``conv_id``
+    form one dialogue. Every ``part_turns`` consecutive turns of a dialogue are a ``part``, numbered
+    from 0, which gives a row for each participant who speaks in it.
     """
     message = F.struct("position", "message", "loss_span")
     dialogues = (
