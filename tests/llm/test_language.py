@@ -79,3 +79,17 @@ def test_what_a_page_says_about_itself(spark):
         (None, None, "", None, None),
         (None, None, None, None, None),
     ]
+
+
+def test_references_are_decoded_once_and_custom_elements_are_content(spark):
+    unchanged = "R&D && &nosuch; &#; &#0; &#xD800; &#x110000; &#xFFFFFFFF; &#123456789012; &amp &"
+    expected = {
+        "&Eacute;t&eacute;&nbsp;&#1069;&#x442;&#X43E; &#128512;&apos;": "Été Это 😀'",
+        "&amp;#65; &#38;lt; &lt;b&gt;": "&#65; &lt; <b>",
+        "<nav-card>One</nav-card> two<nav class=a>Menu</nav>three": "One two three",
+        unchanged: unchanged,
+        "": "",
+        None: None,
+    }
+    crawl = table(spark, "html string", zip(expected))
+    assert dict(crawl.select("html", pages.main_text("html")).collect()) == expected

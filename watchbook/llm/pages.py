@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An element that is never closed runs to the end, which also keeps matching linear.
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|$)|<(script|style|title|nav|footer)\b.*?(?:</\1\s*>|$)"
+_NOT_CONTENT = r"(?is)<!--.*?(?:-->|$)|<(script|style|title|nav|footer)(?![\w-]).*?(?:</\1\s*>|$)"
 _LINE_BREAK = r"(?i)</?(?:p|div|br|li|tr|td|h[1-6]|article|section|blockquote)\b[^<>]*>"
 _TAG = r"</?[A-Za-z!?][^<>]*>"
-# The ampersand comes last, so that what it yields is not decoded again.
-_ENTITIES = {"&nbsp;": " ", "&quot;": '"', "&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+
+# What follows the ampersand of a character reference: a decimal or hexadecimal number, or a name.
+_REFERENCE = r"^(?:#([0-9]{1,8})|#[xX]([0-9A-Fa-f]{1,8})|([A-Za-z0-9]{2,8}));"
+_LONGEST_REFERENCE = 11
+_NAMED = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
+_SURROGATES = (0xD800, 0xDFFF)
 
 _ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]+)"""
 _META_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]+)"""
@@ -24,14 +31,30 @@ def _found(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
+def _resolved(following: Column) -> Column:
+    """An ampersand and the text ``following`` it, with the character if they refer to one."""
+    head = F.substring(following, 1, _LONGEST_REFERENCE)
+    whole, decimal, in_hex, name = (F.regexp_extract(head, _REFERENCE, n) for n in range(4))
+    spellings = (F.str_to_map(F.lit(_NAMED))[name], decimal, F.conv(in_hex, 16, 10))
+    code = F.coalesce(*(digits.try_cast("int") for digits in spellings))
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    is_valid = code.between(1, sys.maxunicode) & ~code.between(*_SURROGATES)
+    resolved = F.concat(character, F.substr(following, F.length(whole) + 1))
+    return F.when(is_valid, resolved).otherwise(F.concat(F.lit("&"), following))
+
+
 def main_text(html: Column | str) -> Column:
-    """The text outside scripts, styles, comments, navigation and footers, a block per line."""
+    """The text outside scripts, styles, comments, navigation and footers, a block per line.
+
+    Numeric references and the names of HTML 4 are decoded once; any other stays as it is written.
+    """
     text = html
     for pattern, replacement in ((_NOT_CONTENT, " "), (_LINE_BREAK, "\n"), (_TAG, "")):
         text = F.regexp_replace(text, pattern, replacement)
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+    pieces = F.transform(
+        F.split(text, "&"), lambda piece, n: F.when(n > 0, _resolved(piece)).otherwise(piece)
+    )
+    return F.replace(F.array_join(pieces, ""), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
 
 
 def declared_language(html: Column | str) -> Column:
