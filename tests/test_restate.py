@@ -2,17 +2,20 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from tests import day_by_day
 from tests.support import bag, day, files_in, frame, run_sql
+from watchbook.jobs import refile
 from watchbook.jobs.refile import restate_days
 from watchbook.operators.restate import restated
 from watchbook.plans.common_sql import STACKED
 from watchbook.plans.exchange import restate_later_days
 from watchbook.schema import FEED_COLUMNS, FEEDS, ROW_COLUMNS, table_columns
 from watchbook.sources.lake import CsvLake, ParquetLake
+from watchbook.workspace import scratch_table
 
 FIRST, LAST = day("02-10"), day("04-10")
 
@@ -61,6 +64,48 @@ def test_a_range_equals_its_days_in_turn_and_restating_again_changes_nothing(spa
         assert bag(restated(history, start, FIRST, LAST)) == Counter(expected)
 
 
+def lookup(key, asked_on, filed=FIRST):
+    return ("consultation", filed, key, None, None, asked_on, None, None, None)
+
+
+def test_equal_lookups_all_come_back_and_many_tasks_share_them(spark):
+    watch = ("inscription", FIRST, "A", "SURVEILLANCE", "PAIEMENT", None, FIRST, None, None)
+    copies = {("A", FIRST): 40_001, ("A", None): 1000, (None, FIRST): 999, ("", None): 1}
+    rows = [watch, *(lookup(*question) for question in Counter(copies).elements())]
+    filed = frame(spark, "reissued_rows", rows)
+    after = restated(frame(spark, "inscription"), filed, FIRST, FIRST)
+    assert bag(after) == Counter(day_by_day.restated_rows(rows, FIRST, FIRST))
+    assert max(bag(after.selectExpr("spark_partition_id()")).values()) < len(rows) / 2
+
+
+def test_history_is_read_once_and_the_range_once_per_feed_that_it_needs(spark):
+    def counting(rows):
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), n_read
+
+    watch = ("A", "SURVEILLANCE", "PAIEMENT", day("02-01"), None, day("02-01"))
+    history, history_reads = counting(frame(spark, "inscription", [watch]))
+    filed, range_reads = counting(frame(spark, "reissued_rows", [lookup("A", FIRST)]))
+    restated(history, filed, FIRST, LAST).collect()
+    assert (history_reads.value, range_reads.value) == (1, 2)
+
+
+def test_the_days_of_a_parquet_lake_are_not_copied_first(spark, tmp_path, monkeypatch):
+    lake, last = ParquetLake(spark, tmp_path / "lake"), day("02-11")
+    rows, offered = [lookup("A", last, last)] * 2, [lookup(None, FIRST)]
+    lake.write(frame(spark, "reissued_rows", rows))
+    monkeypatch.setattr(refile, "scratch_table", stored := Mock(wraps=scratch_table))
+    corrections = restate_days(lake, frame(spark, "reissued_rows", offered), last, tmp_path / "out")
+    assert (bag(lake.read_stacked()), bag(corrections)) == modelled(rows, offered, last)
+    assert stored.call_count == 1
+
+
 def test_the_query_on_awkward_tables(spark, odd, odd_dir, tmp_path):
     lake = bag(run_sql(f"WITH {STACKED} FROM stacked", odd_dir)).elements()
     after, corrections = modelled(lake, odd["reissued_rows"], day("11-13"))

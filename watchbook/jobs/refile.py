restate_later_days: read the lake fewer times

Symptom: Restating read about seven rows for every row of its input.
Evidence: The range was first copied whole, its lookups were then scanned three times to be answered, and history was scanned three times; 4.6 million input rows made 33,743,817 rows read.
Fix: Read each part once for its purpose: Parquet days are read in place, the register rows that stay are stored once, and equal lookups are counted, answered and spelled out again instead of joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1779 -> 1532 s, shuffle 6.87 -> 6.56 GB, spill 0.00 -> 0.11 GB, read 4.64 -> 3.31 GB, longest task 16 -> 30 s, peak JVM execution memory of a task 805 -> 884 MB; at 6 GB of input CPU 8337 -> 6751 s, shuffle 38.07 -> 36.49 GB, spill 8.09 -> 6.20 GB, read 27.71 -> 19.28 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 1409 -> 1242 MB; with hot keys, at 1 GB of input CPU 1597 -> 1617 s, shuffle 6.87 -> 6.56 GB, spill 0.00 -> 0.11 GB, read 4.64 -> 3.31 GB, longest task 15 -> 31 s, peak JVM execution memory of a task 805 -> 884 MB.

@@ -16,7 +16,7 @@ from watchbook.operators.frames import from_tuples, union_all
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import FEEDS, KEY
 from watchbook.sources import storage
-from watchbook.sources.lake import DayLake, every_feed_on, on_days
+from watchbook.sources.lake import DayLake, ParquetLake, every_feed_on, on_days
 from watchbook.sources.stored_table import StoredTable
 from watchbook.workspace import materialize, scratch_table
 
@@ -120,7 +120,10 @@ def restate_days(
     first = min([*days, last + ONE_DAY])
     offered, in_range = only_feed_columns(offered), f"file_date <= DATE '{last}'"
     others = lake.read_stacked(first, last).where(f"NOT {on_days(days)}")
-    before = scratch_table(others.unionByName(offered.where(in_range)))
+    before = others.unionByName(offered.where(in_range))
+    if not isinstance(lake, ParquetLake):
+        # Text is parsed once, whereas Parquet days are read in place, by feed and column.
+        before = scratch_table(before)
     history = lake.history("inscription", first)
     after = scratch_table(restate.restated(history, before, first, last, policy))
 

@@ -15,11 +15,14 @@ from watchbook.functions.dates import pack_dates
 from watchbook.operators import schedule
 from watchbook.operators.feeds import client_events, stack_feeds
 from watchbook.operators.frames import union_all
-from watchbook.operators.skew import salted_join
+from watchbook.operators.skew import salted_join, task_count
 from watchbook.operators.status import with_answer
 from watchbook.policy import DEFAULT_POLICY, Policy
 from watchbook.schema import KEY, LISTED, PAYMENT, table_columns
-from watchbook.workspace import materialize
+from watchbook.workspace import materialize, scratch_table
+
+_QUESTION = (KEY, "date_consultation", "file_date")
+_COPIES_PER_RUN = 1000
 
 
 def _promotions(kept: DataFrame, first: date, last: date, policy: Policy) -> DataFrame:
@@ -44,6 +47,17 @@ def _promotions(kept: DataFrame, first: date, last: date, policy: Policy) -> Dat
     return schedule.promotion_rows(due)
 
 
+def _spelled_out(counted: DataFrame) -> DataFrame:
+    """Every row ``n_copies`` times. Many tasks share the copies of a frequent row, in runs."""
+    return (
+        counted.selectExpr("*", f"explode(sequence(n_copies, 1, -{_COPIES_PER_RUN})) AS n_left")
+        .drop("n_copies")
+        .repartition(task_count(counted), *_QUESTION, "n_left")
+        .selectExpr("*", f"explode(sequence(1, least(n_left, {_COPIES_PER_RUN}))) AS copy")
+        .drop("n_left", "copy")
+    )
+
+
 def _answers(consultation: DataFrame, register: DataFrame) -> DataFrame:
     """Answer each lookup from the events dated up to its date and known on its ``file_date``.
 
@@ -58,21 +72,18 @@ def _answers(consultation: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(F.expr("collect_list(struct(event_date, known_from, watched_on, listing)) AS events"))
     )
-    lookups = consultation.selectExpr(f"struct({KEY}, date_consultation, file_date) AS question")
-    questions = materialize(lookups.distinct()).select("question", f"question.{KEY}")
+    questions = materialize(consultation.groupBy(*_QUESTION).agg(F.expr("count(*) AS n_copies")))
     seen = """
-        filter(events, event -> event.event_date <= question.date_consultation
-                                AND event.known_from <= question.file_date) AS seen
+        filter(events, event -> event.event_date <= date_consultation
+                                AND event.known_from <= file_date) AS seen
     """
+    latest = ("array_max(seen.watched_on) AS watch", "array_max(seen.listing) AS listing")
     answers = (
         salted_join(questions, timelines, [KEY])
-        .selectExpr("question", seen)
-        .selectExpr(
-            "question", "array_max(seen.watched_on) AS watch", "array_max(seen.listing) AS listing"
-        )
+        .selectExpr(*questions.columns, seen)
+        .selectExpr(*questions.columns, *latest)
     )
-    answered = salted_join(lookups, answers, ["question"])
-    return with_answer(answered.select("question.*", "watch", "listing"))
+    return with_answer(_spelled_out(answers))
 
 
 def restated(
@@ -90,8 +101,7 @@ def restated(
     """
     is_promotion = f"(statut = '{LISTED}' AND type_incident = '{PAYMENT}')"
     staying = filed.where(f"feed = 'inscription' AND {is_promotion} IS NOT TRUE")
-    staying = staying.select(*table_columns("inscription"))
-    kept = history.unionByName(staying)
+    kept = scratch_table(history.unionByName(staying.select(*table_columns("inscription"))))
     promotions = materialize(_promotions(kept, first, last, policy))
     register = kept.selectExpr("*", "file_date AS known_from").unionByName(
         promotions.selectExpr("*", "file_date + 1 AS known_from")
@@ -102,7 +112,7 @@ def restated(
     return stack_feeds(
         {
             "consultation": _answers(filed.where("feed = 'consultation'"), register),
-            "inscription": staying.unionByName(promotions),
+            "inscription": kept.where(f"file_date >= DATE '{first}'").unionByName(promotions),
             "radiation": ending.select(KEY, "date_inscription", "type_incident", due).withColumns(
                 {"date_radiation": due, "file_date": due}
             ),
