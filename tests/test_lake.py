@@ -1,6 +1,7 @@
 """Writing, reading and replacing whole days. The damaged files are made up for these tests."""
 
 import os
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -12,9 +13,10 @@ from watchbook.jobs.audit import Audit
 from watchbook.jobs.publish import publish_root
 from watchbook.operators.feeds import stack_feeds
 from watchbook.plans.index import all_queries
-from watchbook.sources import file_tasks
+from watchbook.sources import day_writer, file_tasks
 from watchbook.sources.lake import CsvLake, ParquetLake
 from watchbook.sources.tables import Tables
+from watchbook.workspace import materialize
 
 FIRST, SECOND, THIRD = day("01-01"), day("01-02"), day("01-03")
 EVERY_FORMAT = pytest.mark.parametrize("make_lake", [CsvLake, ParquetLake])
@@ -168,6 +170,35 @@ def test_an_export_can_be_repeated(spark, tmp_path):
     assert files_in(tmp_path) == before
 
 
+@pytest.mark.parametrize(
+    ("copies", "shuffles"),
+    [((2, 0), 1), ((30_000, 30_000), 1), ((60_000, 2), 3), ((60_000, 60_000), 2)],
+)
+def test_an_export_slices_only_large_days_and_gives_the_same_bytes(
+    spark, tmp_path, monkeypatch, capsys, copies, shuffles
+):
+    rows = [
+        (key, None, None, None, on)
+        for on, n_copies in zip((FIRST, THIRD), copies)
+        for key in (None, *ODD_TEXT, *["copy"] * n_copies)
+    ]
+    feeds = {"radiation": frame(spark, "radiation", rows)}
+    model = CsvLake(spark, tmp_path / "model")
+    manifest = bag(model.write_days(stack_feeds(feeds), [FIRST, SECOND, THIRD]))
+
+    monkeypatch.setattr(day_writer, "materialize", run := Mock(wraps=materialize))
+    assert bag(refile.export_feeds(CsvLake(spark, tmp_path / "lake"), feeds)) == manifest
+    assert files_in(tmp_path / "lake") == files_in(tmp_path / "model")
+    run.call_args.args[0].select("*").explain()
+    assert capsys.readouterr().out.count("- Exchange ") == shuffles
+
+
+def test_an_export_of_no_rows_writes_nothing(spark, tmp_path):
+    feeds = {"radiation": frame(spark, "radiation")}
+    assert refile.export_feeds(CsvLake(spark, tmp_path), feeds).count() == 0
+    assert files_in(tmp_path) == {}
+
+
 def test_guarded_days_are_written_once(spark, tmp_path):
     lake = ParquetLake(spark, tmp_path)
     lake.write(stacked(spark, ("radiation", SECOND, "old"), *[(f, FIRST, "old") for f in HEADERS]))

export_daily_files: shuffle an ordinary day once

Symptom: Exporting 46 MB of feeds wrote and read 211 MB of shuffle.
Evidence: Every line was shuffled twice, first with its sort hash to be ordered (137 MB) and then in blocks to its file (75 MB), although each day fitted one task.
Fix: The pass that found the date range now counts each day, and days that fit one task go straight to the task that writes them; larger days are still ordered in slices, and the sort hash is taken after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 485 -> 570 s, shuffle 2.13 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 1891 -> 2050 s, shuffle 12.76 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 3.35 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 269 -> 738 MB; with hot keys, at 1 GB of input CPU 462 -> 603 s, shuffle 2.13 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -33,8 +33,9 @@ def guard_status(existing: Collection[str]) -> str:
 def export_feeds(lake: DayLake, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Write every day from the feeds' first to their last, and return the manifest."""
     rows = stack_feeds(feeds)
-    first, last = rows.selectExpr("min(file_date)", "max(file_date)").first()
-    return lake.write(rows, every_feed_on(lake.spark, days_between(first, last) if first else []))
+    sizes = dict(rows.where("file_date IS NOT NULL").groupBy("file_date").count().collect())
+    days = days_between(min(sizes), max(sizes)) if sizes else []
+    return lake.write(rows, every_feed_on(lake.spark, days), sizes)
 
 
 def seed(lake: DayLake, feeds: Mapping[str, DataFrame]) -> None:

@@ -1,11 +1,14 @@
 """Writing rows as one named CSV file per folder and day, whatever the size of a day.
 
-Many tasks encode and order a day's lines and join them into blocks. One then only streams the
-blocks into the file, which takes its name when it is complete.
+A day that is known to fit one task is shuffled once, to the task that orders and writes it. For any
+other day, many tasks order the lines and join them into blocks, and one then only streams the
+blocks into the file. The bytes are the same, and a file takes its name when it is complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,16 +16,73 @@ from pyspark.sql import functions as F
 
 from watchbook.functions.csv_text import RECORD_END
 from watchbook.functions.feed_records import encoded_record
-from watchbook.operators.frames import union_all
+from watchbook.operators.frames import from_tuples, union_all
 from watchbook.operators.skew import task_count
 from watchbook.schema import STATUS_HEADING, csv_headers
 from watchbook.sources import file_tasks, storage
 from watchbook.workspace import materialize
 
 _FILE = ("file_date", "folder")
-_BLOCKS = "folder string, file_date date, slice long, position long, n_rows long, block string"
+_BLOCKS = "folder string, file_date date, slice long, position long, n_rows long, block binary"
 _REPORTS = "folder string, file_date date, n_rows long, size_bytes long"
 
+# Fewer lines than this are not worth a task of their own.
+_LEAST_SHARE = 50_000
+
+
+def _deal_days(day_sizes: Mapping[date, int], n_tasks: int) -> dict[date, int]:
+    """A task for each day that fits one. No task gets more than an even share of the rows."""
+    share = max(sum(day_sizes.values()) // n_tasks, _LEAST_SHARE)
+    tasks, task, load = {}, 0, 0
+    for day, n_rows in sorted(day_sizes.items()):
+        if n_rows > share:
+            continue
+        if load + n_rows > share:
+            task, load = task + 1, 0
+        tasks[day] = task
+        load += n_rows
+    return tasks
+
+
+def _write_whole(
+    lines: DataFrame, files: DataFrame | None, write: Callable, tasks: Mapping[date, int]
+) -> DataFrame:
+    # One row per calendar day, so the broadcast does not grow with the data.
+    dealt = F.broadcast(from_tuples(lines.sparkSession, tasks.items(), "file_date date, task int"))
+    in_turn = F.unix_date("file_date")
+    return (
+        union_all([lines, files])
+        .join(dealt, "file_date", "left")
+        .repartitionById(max(tasks.values()) + 1, F.coalesce("task", in_turn))
+        .drop("task")
+        .withColumn("rank", F.xxhash64("line"))
+        .sortWithinPartitions(*_FILE, "rank", "line")
+        .select(*_FILE, "line")
+        .mapInArrow(partial(file_tasks.write_lines, write=write), _REPORTS)
+    )
+
+
+def _write_in_slices(
+    lines: DataFrame, files: DataFrame | None, write: Callable, n_tasks: int | None = None
+) -> DataFrame:
+    rank = F.xxhash64("line")
+    hash_range = F.shiftright(rank, 64 - task_count(lines).bit_length())
+    # Hashes do not compress, so they are taken again after the shuffle instead of sent through it.
+    by = (*_FILE, hash_range)
+    dealt = lines.repartition(n_tasks, *by) if n_tasks else lines.repartition(*by)
+    blocks = (
+        dealt.withColumns({"rank": rank, "slice": hash_range})
+        .sortWithinPartitions(*_FILE, "rank", "line")
+        .select("folder", "file_date", "slice", "line")
+        .mapInArrow(file_tasks.join_lines, _BLOCKS)
+    )
+    return (
+        union_all([blocks, files])
+        .repartition(*_FILE)
+        .sortWithinPartitions(*_FILE, "slice", "position")
+        .mapInArrow(write, _REPORTS)
+    )
+
 
 def write_csv_days(
     root: str,
@@ -30,29 +90,33 @@ def write_csv_days(
     required: DataFrame | None = None,
     status_heading: str = STATUS_HEADING,
     folder: str = "feed",
+    day_sizes: Mapping[date, int] | None = None,
 ) -> DataFrame:
     """Replace the file of every feed and day in the stacked ``rows`` or in ``required``.
 
     ``folder`` is SQL for a row's folder below ``root``, which ends with its feed. Lines are ordered
-    by their hash, so equal rows give equal bytes on any cluster. Returns each folder and day with
-    its ``n_rows`` and ``size_bytes``.
+    by their hash, so equal rows give equal bytes on any cluster. ``day_sizes``, the rows of each
+    day, affect only the cost. Returns each folder and day with its ``n_rows`` and ``size_bytes``.
     """
     in_folder = F.expr(folder).alias("folder")
     line = F.concat(encoded_record(), F.lit(RECORD_END)).alias("line")
-    hash_range = F.shiftright("rank", 64 - task_count(rows).bit_length())
-    blocks = (
-        rows.select(in_folder, "file_date", line)
-        .withColumn("rank", F.xxhash64("line"))
-        .withColumn("slice", hash_range)
-        .repartition(*_FILE, "slice")
-        .sortWithinPartitions(*_FILE, "rank", "line")
-        .mapInArrow(file_tasks.join_lines, _BLOCKS)
-        .withColumn("block", F.col("block").cast("binary"))
-    )
-    entries = union_all([blocks, required and required.select(in_folder, "file_date")])
+    lines = rows.select(in_folder, "file_date", line)
+    files = required and required.select(in_folder, "file_date")
     target, headers = storage.qualify(rows.sparkSession, root), csv_headers(status_heading)
-    return materialize(
-        entries.repartition(*_FILE)
-        .sortWithinPartitions(*_FILE, "slice", "position")
-        .mapInArrow(partial(file_tasks.write_day_files, root=target, headers=headers), _REPORTS)
-    )
+    write = partial(file_tasks.write_day_files, root=target, headers=headers)
+
+    if not day_sizes:
+        return materialize(_write_in_slices(lines, files, write))
+
+    # Large days get a set number of tasks, since Spark would merge slices that compress well.
+    n_tasks = task_count(rows)
+    tasks = _deal_days(day_sizes, n_tasks)
+    large_days = [day for day in day_sizes if day not in tasks]
+    if not large_days:
+        return materialize(_write_whole(lines, files, write, tasks))
+    if not tasks:
+        return materialize(_write_in_slices(lines, files, write, n_tasks))
+    large = F.col("file_date").isin(large_days)
+    whole = _write_whole(lines.where(~large), files and files.where(~large), write, tasks)
+    sliced = _write_in_slices(lines.where(large), files and files.where(large), write, n_tasks)
+    return materialize(whole.unionByName(sliced))

@@ -174,14 +174,15 @@ def save_files(entries: Batches, root: str) -> Iterator[pa.RecordBatch]:
 
 
 def join_lines(lines: Batches) -> Iterator[pa.RecordBatch]:
-    """Join the sorted lines of each ``folder``, ``file_date`` and ``slice`` into blocks."""
+    """Join each run of rows that differ only in ``line`` into a block. A null line is no row."""
     n_lines = 0
     for batch in filter(len, lines):
-        place = batch.select(["folder", "file_date", "slice"])
+        place, line = batch.drop_columns("line"), batch["line"].cast(pa.binary())
         changes = [pc.run_end_encode(column).run_ends for column in place.columns]
         bounds = np.unique(np.concatenate([[0], *changes]))
-        blocks = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "")
-        added = {"position": n_lines + bounds[:-1], "n_rows": np.diff(bounds), "block": blocks}
+        blocks = pc.binary_join(pa.ListArray.from_arrays(bounds, line.fill_null(b"")), b"")
+        n_rows = np.add.reduceat(np.asarray(line.is_valid()), bounds[:-1], dtype=np.int64)
+        added = {"position": n_lines + bounds[:-1], "n_rows": n_rows, "block": blocks}
         firsts = place.take(bounds[:-1])
         yield pa.record_batch(dict(zip(firsts.schema.names, firsts.columns)) | added)
         n_lines += len(batch)
@@ -202,3 +203,8 @@ def write_day_files(
             reports.append({**report, "size_bytes": sink.tell()})
     if reports:
         yield pa.RecordBatch.from_pylist(reports)
+
+
+def write_lines(lines: Batches, write: Callable[[Batches], Batches]) -> Batches:
+    """Join sorted lines into blocks and ``write`` them, in a task that has their whole files."""
+    return write(join_lines(lines))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from itertools import product
 
@@ -56,10 +56,16 @@ class DayLake(ABC):
         """The stacked rows of some feeds, opening no file outside the range."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        required: DataFrame | None = None,
+        day_sizes: Mapping[date, int] | None = None,
+    ) -> DataFrame:
         """Replace every feed and day in the stacked ``rows`` or in ``required``.
 
-        Returns each feed and day with its ``n_rows`` and ``size_bytes``.
+        ``day_sizes`` are the rows of each day, if known. They can spare a shuffle and change no
+        file. Returns each feed and day with its ``n_rows`` and ``size_bytes``.
         """
 
     def filed(self) -> dict[date, list[str]]:
@@ -146,8 +152,15 @@ class CsvLake(DayLake):
         rows = store.feed(feed).where(f"lake_id = {lake_id} AND file_date < DATE '{before}'")
         return rows.select(*table_columns(feed))
 
-    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
-        written = write_csv_days(self.root, rows, required, self.status_heading)
+    def write(
+        self,
+        rows: DataFrame,
+        required: DataFrame | None = None,
+        day_sizes: Mapping[date, int] | None = None,
+    ) -> DataFrame:
+        written = write_csv_days(
+            self.root, rows, required, self.status_heading, day_sizes=day_sizes
+        )
         return written.withColumnRenamed("folder", "feed")
 
     def measure(self, day: date) -> DataFrame:
@@ -199,7 +212,12 @@ class ParquetLake(DayLake):
         stored = reader.option("basePath", self.root).parquet(*folders)
         return stored.where("is_row").select(*_STACKED)
 
-    def write(self, rows: DataFrame, required: DataFrame | None = None) -> DataFrame:
+    def write(
+        self,
+        rows: DataFrame,
+        required: DataFrame | None = None,
+        day_sizes: Mapping[date, int] | None = None,
+    ) -> DataFrame:
         # Spark writes no empty partition, so a required day gets a row that readers pass over.
         entries = union_all([only_feed_columns(rows).withColumn("is_row", F.lit(True)), required])
         stored = self._table.append(entries.hint("rebalance", "feed", "file_date"))
