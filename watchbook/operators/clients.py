known_client_share: shuffle the clients once

Symptom: The report wrote and read 127 MB of shuffle for 42 MB of input.
Evidence: Grouping by client and day (59 MB) only cut 4.1 million rows to 3.5 million, which were then shuffled again by client (69 MB).
Fix: Rank each client's incidents and lookups after one shuffle by client; a hot key is spread over tasks and settled from its daily totals.
Effect: at 1 GB of input CPU 330 -> 285 s, shuffle 1.44 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.75 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1207 -> 808 s, shuffle 8.68 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 4.53 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 293 -> 310 s, shuffle 1.44 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.75 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from watchbook.functions.keys import is_well_formed, repaired_key
 from watchbook.operators.feeds import HAS_KEY, client_events, filed_before, stack_feeds
-from watchbook.operators.skew import narrowed, salted_join
+from watchbook.operators.skew import SLICE, HotKeys, narrowed, salted_join, task_count
 from watchbook.schema import KEY, LISTED, UNLISTED, WATCHED
 from watchbook.workspace import materialize
 
@@ -41,23 +41,38 @@ def known_clients(inscription: DataFrame, consultation: DataFrame, before: date)
 def known_client_share(inscription: DataFrame, consultation: DataFrame) -> DataFrame:
     """Per day, the share of lookups about clients who were known already.
 
-    An incident makes a client known on its own day, a lookup from the day after.
+    An incident makes a client known on its own day, a lookup from the day after. So with incidents
+    sorted before the lookups of their day, only the lookups that rank first are about a new client.
+    One shuffle settles that. A hot key is cut into slices, and ranked by its daily totals instead.
     """
-    client_days = (
-        sightings(inscription, consultation)
-        .groupBy(KEY, "file_date")
-        .agg(F.expr("count_if(is_lookup) AS n"), F.expr("bool_and(is_lookup) AS only_looked_up"))
+
+    def in_order(*client: str) -> WindowSpec:
+        return Window.partitionBy(*client).orderBy("file_date", "is_lookup")
+
+    seen = sightings(inscription, consultation)
+    hot, in_slice = HotKeys.of([KEY], seen), in_order(KEY, SLICE)
+    day_and_input = F.hash("file_date", F.spark_partition_id())
+    totals = (
+        seen.withColumn(SLICE, F.when(hot.is_sliced(), day_and_input).otherwise(0))
+        # Repeats are sorted unmerged, so more tasks keep the share of each small.
+        .repartition(2 * task_count(seen), KEY, SLICE)
+        .withColumns({"rank": F.rank().over(in_slice), "number": F.row_number().over(in_slice)})
+        .withColumn("is_hot", F.expr(HAS_KEY) & hot.is_sliced())
+        .groupBy("is_hot", F.expr(f"if(is_hot, {KEY}, '') AS hot_key"), "file_date", "is_lookup")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"count_if({HAS_KEY} AND rank > 1) AS n_known"),
+            F.expr(f"count_if({HAS_KEY} AND number = 1) AS n_new"),
+        )
     )
-    known_from = F.expr("min(file_date + int(only_looked_up))").over(Window.partitionBy(KEY))
-    is_known = f"{HAS_KEY} AND known_from <= file_date"
     return (
-        client_days.withColumn("known_from", known_from)
-        .where("n > 0")
+        totals.withColumn("is_first", F.rank().over(in_order("is_hot", "hot_key")) == 1)
+        .where("is_lookup")
         .groupBy("file_date")
         .agg(
             F.expr("sum(n) AS n_lookups"),
-            F.expr(f"sum(if({is_known}, n, 0)) AS n_known"),
-            F.expr(f"count_if({HAS_KEY} AND known_from > file_date) AS n_new_clients"),
+            F.expr("sum(if(is_hot, if(is_first, 0, n), n_known)) AS n_known"),
+            F.expr("sum(if(is_hot, int(is_first), n_new)) AS n_new_clients"),
         )
         .selectExpr("*", "n_known / n_lookups AS known_share")
     )

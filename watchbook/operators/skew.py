@@ -73,6 +73,10 @@ class HotKeys:
         counts = ", ".join(f"{key}L, {count}" for key, count in self.slices.items())
         return f"if({self._is_hot()}, map({counts})[{_hash_of(self.by)}], 1)"
 
+    def is_sliced(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return F.expr(self._is_hot()) if self.slices else F.lit(False)
+
     def condense(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pre-aggregate the rows of hot keys with ``merge``, sparing all others that shuffle."""
         if not self.slices:
